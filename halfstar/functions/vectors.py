@@ -1,8 +1,5 @@
 """Factor vectors held in array columns."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +11,9 @@ def is_usable_vector(vector: Column, dim: int) -> Column:
     return vector.isNotNull() & (F.size(vector) == dim) & F.forall(vector, is_finite)
 
 
-def dot(left: Column, right: Column, dim: int) -> Column:
-    """The dot product in double precision; null if either vector is.
+def dot(left: str, right: str, dim: int) -> Column:
+    """The dot product of two named columns in double precision; null if either vector is.
 
     It is spelled out term by term because Spark compiles arithmetic but interprets ``zip_with``.
     """
-    return reduce(add, (left[index].cast("double") * right[index] for index in range(dim)))
+    return F.expr(" + ".join(f"double(`{left}`[{index}]) * `{right}`[{index}]" for index in range(dim)))

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import dot, is_usable_vector
-from halfstar.models.als import Blocking, Shape, factorize
+from halfstar.models.als import Blocking, factorize
+from halfstar.models.als_block import Shape
 from halfstar.models.folds import FOLDS, SEED, cross_validation_folds
-from halfstar.models.ridge import sum_by_key, to_lists, unpack_rows
+from halfstar.models.packing import to_lists, unpack_rows
+from halfstar.models.ridge import sum_by_key
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import mark_best
 from halfstar.operators.splits import stack
@@ -83,7 +85,7 @@ class FactorModel:
     def estimate(self, rows: DataFrame) -> DataFrame:
         """Add ``estimate``, the dot product; null unless the user and the movie both have a vector."""
         paired = lookup(rows, user_id=self.users, item_id=self.items)
-        return paired.select(*rows.columns, dot(F.col("p"), F.col("q"), self.dim).alias("estimate"))
+        return paired.select(*rows.columns, dot("p", "q", self.dim).alias("estimate"))
 
 
 class Training(NamedTuple):

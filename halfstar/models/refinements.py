@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.measures import root_mean_square
 from halfstar.models.bias import SHARED_LAMBDA, fit_biases, shrunk
-from halfstar.operators.features import with_rate_year, with_age, with_year_features, split_titles
+from halfstar.operators.features import split_titles, with_age, with_rate_year, with_year_features
 from halfstar.operators.lookup import SALT, HotKeys, find_hot_keys, lookup
 from halfstar.operators.splits import stack
 from halfstar.operators.totals import centered_sum, rating_totals
 from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import RollingCheckpoint, materialize
 
 # The terms that follow the movie and the user bias, in the order of fitting, and their columns.
 FEATURE_TERMS = {"genres": "genres", "age": "age_at_rating", "release_year": "release_year"}
@@ -36,12 +36,18 @@ def alternating_biases(ratings: DataFrame, passes: int = 10, lam: float = SHARED
     pairs = materialize(totals.select("user_id", "item_id", "n_ratings", centered_sum(first.mean).alias("s")))
     hot = find_hot_keys(pairs, ["user_id", "item_id"])
     partitions = shuffle_partitions(ratings.sparkSession)
-    placed = {key: hot[key].salt(pairs).repartition(partitions, key, SALT).persist() for key in hot}
+    placed = {
+        key: hot[key].salt(pairs).repartition(partitions, key, SALT).sortWithinPartitions(key, SALT).persist()
+        for key in hot
+    }
+    checkpoint = RollingCheckpoint(ratings.sparkSession)
     try:
         items, users = starts.values()
-        for _ in range(passes - 1):
-            items = materialize(_refit(placed["user_id"], hot["user_id"], users, "item_id", lam))
-            users = materialize(_refit(placed["item_id"], hot["item_id"], items, "user_id", lam))
+        for number in range(2, passes + 1):
+            items = _refit(placed["user_id"], hot["user_id"], users, "item_id", lam)
+            if number == passes:
+                items = materialize(items)
+            users = checkpoint.advance(_refit(placed["item_id"], hot["item_id"], items, "user_id", lam))
     finally:
         for rows in placed.values():
             rows.unpersist()

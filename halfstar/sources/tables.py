@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.sources.store import StoredTable
+
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
 _RATING = "user_id bigint, item_id bigint, rating double, ts bigint"
@@ -38,6 +40,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The columns of the named kind of table, from plain Parquet or from a table that a job stored."""
+    stored = StoredTable(spark, path)
+    if stored.exists():
+        return stored.read().select(*StructType.fromDDL(SCHEMAS[kind]).names)
+    return spark.read.schema(SCHEMAS[kind]).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few literal rows, such as labels or a parameter grid, as a relation whose size Spark knows."""
     struct = StructType.fromDDL(schema)
