@@ -1,4 +1,4 @@
-"""Queries that fit, tune and judge bias models. Unless they split it, they fit on the history and score the probe."""
+"""Queries that fit, tune and assess bias models. Unless they split it, they fit on the history and score the probe."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -21,13 +21,13 @@ TITLES = [
     "Line End (1999)\n",
     "Glued(1999)",
     "Range (1999-2003)",
-    "Hard (1999)",
-    "Wide (１９９９)",
+    "Hard\u00a0(1999)",
+    "Wide (\uff11\uff19\uff19\uff19)",
     " (1999)",
-    "Café (0001)",
-    "Café (2030)",
+    "Cafe\u0301 (0001)",
+    "Caf\u00e9 (2030)",
     "\U0001f3ac (2010)",
-    "Ａ (2010)",
+    "\uff21 (2010)",
     'Quote " and \\ (1988)',
     "",
     None,
@@ -54,7 +54,7 @@ RATING_LINES = [
     "user::movie::rating::time",
     "-1::2::4::5",
     "1\t::2::4::5",
-    "١::2::4::5",
+    "\u0661::2::4::5",
     "1234567890123456789::2::4::5",
     "123456789012345678::002::4::5",
     "1::2.0::4::5",

@@ -85,6 +85,11 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def stop(*_arguments: object) -> None:
+    """Stands in for a step, to end a job there as a crash would."""
+    raise InterruptedError("stopped by the test")
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float | int):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
