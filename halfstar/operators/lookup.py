@@ -17,19 +17,25 @@ from halfstar.session import shuffle_partitions
 SALT = "_salt"
 # At most this many keys of a column are salted. Milder skew is left to AQE's skew join.
 _MAX_HOT_KEYS = 1000
+# Salts are hashed to partitions, so it takes several for each to load them evenly.
+_SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The popular values of a key column, whose rows are each spread over ``ways`` tasks."""
+    """The popular values of a key column, whose rows are each divided ``ways`` ways."""
 
     key: str
     values: tuple
     ways: int
 
     def salt(self, rows: DataFrame) -> DataFrame:
-        """Salt the many side by input partition: that separates even identical rows, and a retry repeats it."""
-        return rows.withColumn(SALT, F.spark_partition_id() % self._copies())
+        """Salt the many side by its ids and input partition, which parts even identical rows.
+
+        Neither depends on the order of rows, so a retried task sends each row to the same place again.
+        """
+        ids = [name for name in rows.columns if name.endswith("_id")]
+        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), self._copies()))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each popular row of the one side once per salt."""
@@ -44,9 +50,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
     """In one pass, every value that would fill half a shuffle partition, and maybe some that would not."""
     if not keys:
         return {}
-    ways = shuffle_partitions(rows.sparkSession)
-    support = 1 / min(2 * ways, _MAX_HOT_KEYS)
-    frequent = rows.select(*keys).coalesce(ways).freqItems(list(keys), support).first()
+    partitions = shuffle_partitions(rows.sparkSession)
+    support, ways = 1 / min(2 * partitions, _MAX_HOT_KEYS), _SALTS_PER_PARTITION * partitions
+    frequent = rows.select(*keys).coalesce(partitions).freqItems(list(keys), support).first()
     return {
         key: HotKeys(key, tuple(value for value in values if value is not None), ways)
         for key, values in zip(keys, frequent, strict=True)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import find_hot_keys, lookup, will_broadcast
+from halfstar.session import shuffle_partitions
 from tests.support import assert_same_rows, settings
 
 
@@ -36,10 +37,10 @@ def test_no_task_gets_all_rows_of_a_popular_key(spark, skewed, names, without_br
         assert largest_task(lookup(skewed, item_id=names)) < 3_000
 
 
-def test_hot_keys_are_few(skewed):
+def test_hot_keys_are_few(spark, skewed):
     hot = find_hot_keys(skewed, ["item_id"])["item_id"]
     assert 7 in hot.values
-    assert len(hot.values) <= 2 * hot.ways
+    assert len(hot.values) <= 2 * shuffle_partitions(spark)
 
 
 def test_broadcast_depends_on_size(spark, names):
