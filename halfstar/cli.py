@@ -17,7 +17,8 @@ from halfstar.operators.splits import describe_parts, train_test_split
 from halfstar.plans import exploration, hybrid, ingest, leaderboard, refresh, study, upserts
 from halfstar.session import build_session
 from halfstar.sources.archives import read_archive_folder
-from halfstar.sources.store import OutputFolder, StoredTable
+from halfstar.sources.outputs import OutputFolder
+from halfstar.sources.store import StoredTable
 from halfstar.sources.tables import read_input
 from halfstar.streaming import factor_updates, monitors
 from halfstar.streaming.feed import Feed
@@ -119,7 +120,7 @@ def follow_factors(out: OutputFolder, feed: Feed, model: OutputFolder) -> DataFr
 
 
 def _biases(model: OutputFolder) -> BiasModel:
-    return BiasModel.load(model.table("biases"))
+    return BiasModel.from_table(model.table("biases").read())
 
 
 JOBS = {

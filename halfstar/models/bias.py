@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import as_double
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import first_rows
+from halfstar.operators.sizing import spread_if_small
 from halfstar.operators.splits import stack
-from halfstar.operators.totals import as_double, as_totals, centered_sum, overall_mean, roll_up, side_totals
+from halfstar.operators.totals import as_totals, centered_sum, overall_mean, roll_up, side_totals
 from halfstar.sources.scratch import materialize
-from halfstar.sources.store import StoredTable
 from halfstar.sources.tables import small_table
 
 # Default regularization: one lambda for both biases, or one each for movies and users.
@@ -65,28 +66,21 @@ class BiasModel(ItemBiases):
 
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """What the model leaves unexplained, as ``user_id``, ``item_id`` and ``residual``."""
-        return self.score(ratings).select("user_id", "item_id", "residual")
+        return self.score(spread_if_small(ratings, "user_id")).select("user_id", "item_id", "residual")
 
-    def save(self, table: StoredTable, batch: int | None = None) -> DataFrame:
-        """Replace the stored model and return it as ``term``, ``key_id``, ``n_ratings`` and ``value``.
-
-        The mean, the movies and the users each get a table folder, and are committed together.
-        """
-        schema = "key_id bigint, n_ratings bigint, value double"
-        mean = small_table(table.spark, [(None, self.n_ratings, self.mu)] if self.n_ratings else [], schema)
+    def to_table(self) -> DataFrame:
+        """The model as ``term`` (mean, item or user), ``key_id``, ``n_ratings`` and ``value``."""
+        overall = [(None, self.n_ratings, self.mu)] if self.n_ratings else []
+        mean = small_table(self.items.sparkSession, overall, "key_id bigint, n_ratings bigint, value double")
         terms = {"mean": mean, "item": self.items.toDF(*mean.columns), "user": self.users.toDF(*mean.columns)}
-        return table.replace(stack("term", terms).select("term", *mean.columns), "term", batch)
+        return stack("term", terms).select("term", *mean.columns)
 
     @classmethod
-    def load(cls, table: StoredTable) -> BiasModel:
-        """The model that :meth:`save` stored."""
-        terms = table.read()
-
-        def term(name: str) -> DataFrame:
-            return terms.where(F.col("term") == name).drop("term")
-
-        mu, n_ratings = term("mean").select("value", "n_ratings").first() or (None, 0)
-        return cls(mu, n_ratings, term("item").toDF("item_id", "n_i", "b_i"), term("user").toDF("user_id", "n_u", "b_u"))
+    def from_table(cls, terms: DataFrame) -> BiasModel:
+        """The model that :meth:`to_table` described."""
+        mean, items, users = (terms.where(F.col("term") == term).drop("term") for term in ("mean", "item", "user"))
+        mu, n_ratings = mean.select("value", "n_ratings").first() or (None, 0)
+        return cls(mu, n_ratings, items.toDF("item_id", "n_i", "b_i"), users.toDF("user_id", "n_u", "b_u"))
 
 
 def shrunk(total: Column, count: Column | str, lam: Column | float) -> Column:
@@ -128,7 +122,7 @@ def key_statistics(ratings: DataFrame) -> DataFrame:
 
 def extreme_movies(biases: ItemBiases, movies: DataFrame, count: int = 10) -> DataFrame:
     """The best and the worst movies by ``mu + b_i``. Scores equal to nine decimals go by id."""
-    scores = biases.items.select("item_id", F.col("n_i").alias("n_ratings"), (biases.mean + F.col("b_i")).alias("score"))
+    scores = biases.items.withColumn("score", biases.mean + F.col("b_i")).withColumnRenamed("n_i", "n_ratings")
     score = F.round("score", 9)
     orders = {"best": score.desc(), "worst": score.asc()}
     extremes = stack("side", {side: first_rows(scores, count, order, "item_id") for side, order in orders.items()})

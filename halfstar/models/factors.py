@@ -69,7 +69,8 @@ class FactorModel:
     @classmethod
     def from_features(cls, users: DataFrame, items: DataFrame, dim: int) -> FactorModel:
         """A model from two tables of an id and ``features``, leaving out malformed vectors."""
-        return cls(dim, usable_vectors(users, dim).toDF("user_id", "p"), usable_vectors(items, dim).toDF("item_id", "q"))
+        users, items = usable_vectors(users, dim), usable_vectors(items, dim)
+        return cls(dim, users.toDF("user_id", "p"), items.toDF("item_id", "q"))
 
     @classmethod
     def from_table(cls, vectors: DataFrame, dim: int) -> FactorModel:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-from operator import sub
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +37,12 @@ def alternating_biases(ratings: DataFrame, passes: int = 10, lam: float = SHARED
         key: hot[key].salt(pairs).repartition(partitions, key, SALT).sortWithinPartitions(key, SALT).persist()
         for key in hot
     }
-    checkpoint = RollingCheckpoint(ratings.sparkSession)
+    item_state, user_state = RollingCheckpoint(ratings.sparkSession), RollingCheckpoint(ratings.sparkSession)
+    items, users = starts.values()
     try:
-        items, users = starts.values()
-        for number in range(2, passes + 1):
-            items = _refit(placed["user_id"], hot["user_id"], users, "item_id", lam)
-            if number == passes:
-                items = materialize(items)
-            users = checkpoint.advance(_refit(placed["item_id"], hot["item_id"], items, "user_id", lam))
+        for _ in range(passes - 1):
+            items = item_state.advance(_refit(placed["user_id"], hot["user_id"], users, "item_id", lam))
+            users = user_state.advance(_refit(placed["item_id"], hot["item_id"], items, "user_id", lam))
     finally:
         for rows in placed.values():
             rows.unpersist()
@@ -66,39 +61,38 @@ def _refit(pairs: DataFrame, hot: HotKeys, fixed: DataFrame, key: str, lam: floa
 
 
 def feature_bias_errors(train: DataFrame, test: DataFrame, movies: DataFrame, lam: float = SHARED_LAMBDA) -> DataFrame:
-    """The test error after each of five terms: movie, user, genre combination, movie age, release year.
+    """The test error after each of five terms: movie, user, genre combination, movie age, release year."""
+    model = fit_biases(train, lam, lam)
+    features = _fit_feature_biases(model.score(train), movies, lam)
+    scored = lookup(materialize(_with_term_keys(with_year_features(model.score(test), movies))), **features)
+
+    terms = {"item": "b_i", "user": "b_u"} | {term: f"b_{term}" for term in features}
+    error, stages = F.col("rating") - model.mean, []
+    for stage, (term, bias) in enumerate(terms.items(), start=1):
+        error -= F.coalesce(bias, F.lit(0.0))
+        stages.append(F.struct(F.lit(stage), F.lit(term), F.count("*"), root_mean_square(error)))
+    errors = scored.agg(F.array(*stages).alias("stages"))
+    return errors.select(F.inline("stages").alias("stage", "term", "n_scored", "rmse"))
+
 
-    Each term is fitted on what the earlier ones leave. The three features are constant within a movie
-    and rating year, so one scan reduces the residuals to that grain and the terms are fitted there.
+def _fit_feature_biases(scored: DataFrame, movies: DataFrame, lam: float) -> dict[str, DataFrame]:
+    """Per feature term, its biases, each fitted on what the earlier terms leave of the ``residual``.
+
+    The features are constant within a movie and rating year, so one scan reduces the rows to that grain.
     """
-    model = fit_biases(train, lam, lam)
     per_year = (
-        with_rate_year(model.score(train))
+        with_rate_year(scored)
         .groupBy("item_id", "rate_year")
         .agg(F.count("*").alias("n"), F.sum("residual").alias("s"))
     )
     described = _with_term_keys(with_age(per_year.join(split_titles(movies), "item_id", "left")))
     cells = materialize(described.groupBy(*FEATURE_TERMS).agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
-
     biases, remainder = {}, F.col("s")
     for term in FEATURE_TERMS:
         bias = shrunk(F.sum(remainder), F.sum("n"), lam).alias(f"b_{term}")
         biases[term] = materialize(lookup(cells, **biases).groupBy(term).agg(bias))
         remainder -= F.col("n") * F.col(f"b_{term}")
-
-    scored = lookup(materialize(_with_term_keys(with_year_features(model.score(test), movies))), **biases)
-    terms = {"item": F.col("b_i"), "user": F.col("b_u")} | {term: F.coalesce(f"b_{term}", F.lit(0.0)) for term in biases}
-    _, *errors = accumulate(terms.values(), sub, initial=F.col("rating") - model.mean)
-    stages = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            F.lit(term).alias("term"),
-            F.count("*").alias("n_scored"),
-            root_mean_square(error).alias("rmse"),
-        )
-        for stage, (term, error) in enumerate(zip(terms, errors, strict=True), start=1)
-    ]
-    return scored.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    return biases
 
 
 def _with_term_keys(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.sizing import will_broadcast
 from halfstar.session import shuffle_partitions
 
 SALT = "_salt"
@@ -59,12 +60,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
     }
 
 
-def will_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def lookup(rows: DataFrame, how: str = "left", within: Sequence[str] = (), **tables: DataFrame) -> DataFrame:
     """Join ``rows`` to each table on the column that its keyword names.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import pick
 from halfstar.sources.scratch import materialize
 
 
@@ -18,12 +19,11 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
         rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     parts = numbered.groupBy("_part").agg(F.min("_row"), F.count("*")).collect()
-    shifts = [0] * (1 + max((part for part, _, _ in parts), default=0))
-    next_position = 1
+    shifts, next_position = {}, 1
     for part, first_row, size in sorted(parts):
         shifts[part] = next_position - first_row
         next_position += size
-    return numbered.select(*rows.columns, (F.col("_row") + F.lit(shifts)[F.col("_part")]).alias("position"))
+    return numbered.select(*rows.columns, (F.col("_row") + pick(shifts, F.col("_part"))).alias("position"))
 
 
 def in_chart_order(rows: DataFrame, label: str, measure: str) -> DataFrame:

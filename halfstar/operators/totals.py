@@ -17,8 +17,8 @@ SIDES = {"item": "item_id", "user": "user_id"}
 
 def as_totals(ratings: DataFrame) -> DataFrame:
     """Give every rating the totals of a group of one."""
-    rating = F.col("rating")
-    return ratings.withColumns({"n_ratings": F.lit(1).cast("bigint"), "rating_sum": rating, "square_sum": rating * rating})
+    rating, one = F.col("rating"), F.lit(1).cast("bigint")
+    return ratings.withColumns({"n_ratings": one, "rating_sum": rating, "square_sum": rating * rating})
 
 
 def summed_totals() -> list[Column]:
@@ -67,8 +67,3 @@ def overall_mean(totals: DataFrame) -> tuple[float | None, int]:
     """The mean of all ratings behind ``totals``, or None, and their number. Runs one aggregation."""
     mean, count = roll_up(totals).select(mean_rating(), "n_ratings").first()
     return mean, count or 0
-
-
-def as_double(value: float | None) -> Column:
-    """A literal that is a double even when the value is missing."""
-    return F.lit(value).cast("double")

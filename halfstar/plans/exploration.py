@@ -15,8 +15,8 @@ from halfstar.operators.features import on_scale
 from halfstar.operators.histograms import linear_histogram, log_histogram
 from halfstar.operators.splits import stack
 from halfstar.operators.totals import count_and_mean, rating_totals, roll_up
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import materialize, scratch_scope
-from halfstar.sources.store import OutputFolder
 
 # The features whose effect on the rating is compared.
 FEATURES = ("title", "user", "genre", "release_year", "age")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from halfstar.models.bias import SHARED_LAMBDA, fit_item_biases, fit_user_biases
 from halfstar.operators.totals import as_totals, rating_totals, roll_up
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import scratch_scope
-from halfstar.sources.store import OutputFolder
 from halfstar.streaming.feed import Feed, screen_events
 
 
@@ -22,15 +20,17 @@ class RefreshableBiases:
     """
 
     def __init__(self, out: OutputFolder, lam: float = SHARED_LAMBDA):
-        self._out = replace(out, resume=True)
+        self._pairs, self._items = out.table("pair_totals"), out.table("item_totals")
         self._events = out.table("merged_events")
         self.model = out.table("biases")
         self.lam = lam
 
     def load_history(self, ratings: DataFrame) -> None:
         """Store the state for the history, unless that was done before."""
-        pairs = self._out.make("pair_totals", lambda: rating_totals(screen_events(ratings).accepted, "user_id", "item_id"))
-        self._out.make("item_totals", lambda: roll_up(pairs, "item_id"))
+        if not self._pairs.exists():
+            self._pairs.replace(rating_totals(screen_events(ratings).accepted, "user_id", "item_id"))
+        if not self._items.exists():
+            self._items.replace(roll_up(self._pairs.read(), "item_id"))
 
     def merge(self, events: DataFrame) -> None:
         """Take in the usable events whose ``event_id`` is new. So it does not matter how batches are cut."""
@@ -44,9 +44,10 @@ class RefreshableBiases:
         merges = self._events.version()
         if self.model.has_batch(merges):
             return self.model.read()
-        pairs, items = (self._with_events(self._out.table(name).read()) for name in ("pair_totals", "item_totals"))
-        with scratch_scope(self._out.spark):
-            return fit_user_biases(pairs, fit_item_biases(items, self.lam), self.lam).save(self.model, merges)
+        pairs, items = (self._with_events(totals.read()) for totals in (self._pairs, self._items))
+        with scratch_scope(pairs.sparkSession):
+            refit = fit_user_biases(pairs, fit_item_biases(items, self.lam), self.lam)
+            return self.model.replace(refit.to_table(), partition_by="term", batch=merges)
 
     def _with_events(self, totals: DataFrame) -> DataFrame:
         if not self._events.exists():

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.sources.delimited import latest_movies
 from halfstar.sources.keyed import KeyedTable
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import materialize, scratch_scope
-from halfstar.sources.store import OutputFolder
 from halfstar.sources.tables import RATING_COLUMNS
 from halfstar.streaming.feed import Feed, screen_events
 
@@ -36,7 +36,7 @@ def merge_ratings(table: KeyedTable, batch: DataFrame) -> None:
 
 def maintain_latest_ratings(history: DataFrame, feed: Feed, out: OutputFolder) -> DataFrame:
     """Load the history into ``latest_ratings`` on the first run, merge the feed into it, and return it."""
-    table = KeyedTable(out.spark, (out / "latest_ratings").path, _PAIR)
+    table = out.keyed_table("latest_ratings", *_PAIR)
     if not table.exists():
         table.replace(latest_ratings(history))
     feed.run(out, lambda events, _: merge_ratings(table, events), drop_repeats=False)
@@ -60,7 +60,7 @@ def merge_catalogue(table: KeyedTable, lines: DataFrame) -> DataFrame:
 
 def maintain_catalogue(movies: DataFrame, lines: DataFrame, out: OutputFolder) -> DataFrame:
     """Load the movies into ``catalogue`` on the first run, then :func:`merge_catalogue`."""
-    table = KeyedTable(out.spark, (out / "catalogue").path, ["item_id"])
+    table = out.keyed_table("catalogue", "item_id")
     if not table.exists():
         table.replace(movies)
     return merge_catalogue(table, lines)

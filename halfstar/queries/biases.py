@@ -7,6 +7,7 @@ from halfstar.models.bias import ITEM_LAMBDA, USER_LAMBDA, fit_biases, fit_item_
 from halfstar.operators.lookup import lookup
 from halfstar.operators.splits import train_test_split
 from halfstar.operators.totals import as_totals
+from halfstar.plans.hybrid import store_biases
 from halfstar.plans.leaderboard import compare_bias_models
 from halfstar.queries.inputs import catalogue, history, new_output, probe
 from halfstar.sources.tables import RATING_COLUMNS, read_table
@@ -14,7 +15,7 @@ from halfstar.sources.tables import RATING_COLUMNS, read_table
 
 def fit_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regularized model's mean, movie biases and user biases, as loaded after storing them."""
-    return fit_biases(history(spark, data_dir)).save(new_output(spark).table("biases"))
+    return store_biases(history(spark, data_dir), new_output(spark))
 
 
 def key_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from halfstar.models.recommend import recommend
 from halfstar.operators.lookup import lookup
 from halfstar.operators.splits import train_test_split
 from halfstar.operators.totals import as_totals
-from halfstar.plans.hybrid import fit_and_score, score_requests, stored_factors
+from halfstar.plans.hybrid import fit_and_score, score_requests, store_factors
 from halfstar.plans.study import run_study
 from halfstar.queries.inputs import history, new_output, probe
 from halfstar.sources.scratch import materialize
@@ -38,7 +38,7 @@ def factor_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and movie vectors learned from the bias residuals, as loaded after storing them."""
-    return stored_factors(_residuals(spark, data_dir), new_output(spark)).model.to_table()
+    return store_factors(_residuals(spark, data_dir), new_output(spark)).model.to_table()
 
 
 def factor_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.features import on_scale
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import scratch_path
-from halfstar.sources.store import OutputFolder
 from halfstar.sources.tables import read_table
 
 

@@ -60,4 +60,5 @@ def history_with_cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requested_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history divided into the pairs that a score was requested for and the rest, to hold the former out."""
-    return splits.flag_listed_pairs(history(spark, data_dir), read_table(spark, data_dir, "score_requests"), "is_requested")
+    requests = read_table(spark, data_dir, "score_requests")
+    return splits.flag_listed_pairs(history(spark, data_dir), requests, "is_requested")

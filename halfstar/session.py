@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Ratings compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # The jobs run hundreds of similar stages. Reusing their generated classes saves compiling and warming them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 

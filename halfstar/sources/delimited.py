@@ -54,7 +54,7 @@ def read_rating_text(spark: SparkSession, path: str) -> Screened:
     """Read rating files leniently: any line of four fields is accepted, with nulls for unreadable ones."""
     parsed = parse_rating_lines(read_lines(spark, path))
     has_shape = F.size(split_fields(F.col("raw_line"))) == len(RATING_COLUMNS)
-    return Screened(parsed.where(has_shape).select(*RATING_COLUMNS), parsed.where(~has_shape).select("raw_line", "reason"))
+    return Screened(parsed.where(has_shape).select(*RATING_COLUMNS), parsed.where(~has_shape).drop(*RATING_COLUMNS))
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Fails if it exists."""
     system, location = resolve(spark, path)

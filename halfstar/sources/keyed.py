@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.sources.store import StoredTable
@@ -18,8 +18,8 @@ class KeyedTable:
     After ``compact_after`` updates the table is rewritten as one snapshot. Keys may be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32):
-        self.stored = StoredTable(spark, path)
+    def __init__(self, stored: StoredTable, keys: Sequence[str], compact_after: int = 32):
+        self.stored = stored
         self.keys = list(keys)
         self.compact_after = compact_after
 

@@ -15,15 +15,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from halfstar.session import concurrently
 from halfstar.sources import files
 
 _COMMITS = "_commits"
@@ -110,34 +106,3 @@ class StoredTable:
             raise FileNotFoundError(f"No finished table at {self.path}")
         schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{folders[0]}/{_SCHEMA_FILE}")))
         return self.spark.read.load(folders, schema=schema, **self._source).select(*schema.names)
-
-
-@dataclass(frozen=True)
-class OutputFolder:
-    """The folder in which a job keeps its tables.
-
-    With ``resume``, tables that an earlier run finished are kept and only the rest is made. That is
-    for continuing a stopped run on the same input; without it every table is made anew.
-    """
-
-    spark: SparkSession
-    path: str
-    resume: bool = False
-
-    def __truediv__(self, name: str) -> OutputFolder:
-        return replace(self, path=f"{self.path}/{name}")
-
-    def table(self, name: str) -> StoredTable:
-        """The named table of this folder, whether written yet or not."""
-        return StoredTable(self.spark, f"{self.path}/{name}")
-
-    def make(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
-        """Store what ``build`` returns, unless it can be kept from before, and return the stored rows."""
-        table = self.table(name)
-        if self.resume and table.exists():
-            return table.read()
-        return table.replace(build(), partition_by)
-
-    def make_all(self, **builds: Callable[[], DataFrame]) -> list[DataFrame]:
-        """:meth:`make` several tables that do not depend on each other, as concurrent Spark jobs."""
-        return concurrently(self.spark, *(partial(self.make, name, build) for name, build in builds.items()))

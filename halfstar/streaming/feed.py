@@ -8,17 +8,20 @@ checkpoint lives in the job's output folder, so it and the tables cannot get out
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.functions.scale import is_on_scale
 from halfstar.sources import files
 from halfstar.sources.delimited import Screened
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import materialize, scratch_scope
-from halfstar.sources.store import OutputFolder
 from halfstar.sources.tables import SCHEMAS
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -45,7 +48,8 @@ class Feed:
             folder, _, name = path.rpartition("/")
             escaped = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name)
             path = f"{folder or '.'}/{{{escaped}}}"
-        return spark.readStream.schema(SCHEMAS["rating_feed"]).option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
+        reader = spark.readStream.schema(SCHEMAS["rating_feed"]).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(path)
 
     def run(self, out: OutputFolder, handle: Callable[[DataFrame, int], None], drop_repeats: bool = True) -> None:
         """Call ``handle`` with each batch and its number, going on after the last batch finished in ``out``.
@@ -62,26 +66,39 @@ class Feed:
         events = self.read(spark)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
-            (events.dropDuplicates(["event_id"]) if drop_repeats else events)
+            (_first_deliveries(events) if drop_repeats else events)
             .writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", (out / "_checkpoint").path)
             .trigger(**trigger)
         )
-        # Unless the session has chosen a state store, keep the ids in RocksDB rather than on the heap.
-        is_unset = spark.conf.get(_STATE_STORE, None) is None
-        if is_unset:
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            query = writer.start()
-        finally:
-            if is_unset:
-                spark.conf.unset(_STATE_STORE)
+        query = _start(writer, spark)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
 
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once. Streaming deduplication has no map-side step, so a flood of copies is thinned first."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["event_id"].unique(), batch["event_id"]))
+
+    return events.mapInArrow(thin_out, events.schema).dropDuplicates(["event_id"])
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query. Unless the session has chosen a state store, it uses RocksDB rather than the heap."""
+    if spark.conf.get(_STATE_STORE, None):
+        return writer.start()
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def screen_events(events: DataFrame) -> Screened:
     """An event is usable if it has both ids and a rating of the scale."""
     reason = (

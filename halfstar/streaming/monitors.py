@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
+from halfstar.functions.literals import as_double
 from halfstar.models.bias import SHARED_LAMBDA, BiasModel, shrunk
 from halfstar.operators.features import by_genre, enrich
-from halfstar.operators.totals import as_double, centered_sum, count_and_mean, mean_rating, overall_mean, rating_totals, roll_up
-from halfstar.sources.keyed import KeyedTable
-from halfstar.sources.store import OutputFolder
+from halfstar.operators.totals import centered_sum, count_and_mean, mean_rating, overall_mean, rating_totals, roll_up
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import SCHEMAS, small_table
 from halfstar.streaming.feed import Feed, screen_events
 
@@ -65,21 +65,20 @@ def track_daily_error(feed: Feed, model: BiasModel, out: OutputFolder) -> DataFr
 
     def reduce(events: DataFrame) -> DataFrame:
         error = F.col("rating") - F.col("prediction")
-        return (
-            model.predict(events)
-            .groupBy(utc_date(F.unix_seconds("logged_at")).alias("log_date"))
-            .agg(F.count("*").alias("n_events"), F.count(error).alias("n_scored"), F.sum(error * error).alias("squared_error"))
+        days = model.predict(events).groupBy(utc_date(F.unix_seconds("logged_at")).alias("log_date"))
+        return days.agg(
+            F.count("*").alias("n_events"), F.count(error).alias("n_scored"), F.sum(error * error).alias("squares")
         )
 
     days = _running_totals(feed, out, "daily_error", ["log_date"], reduce)
-    return days.select("log_date", "n_events", "n_scored", F.sqrt(F.try_divide("squared_error", "n_scored")).alias("rmse"))
+    return days.select("log_date", "n_events", "n_scored", F.sqrt(F.try_divide("squares", "n_scored")).alias("rmse"))
 
 
 def _running_totals(
     feed: Feed, out: OutputFolder, name: str, keys: list[str], reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Add what ``reduce`` makes of each batch's usable events to the named table, and return that table."""
-    table = KeyedTable(out.spark, (out / name).path, keys)
+    table = out.keyed_table(name, *keys)
     feed.run(out, lambda events, batch: table.add(reduce(screen_events(events).accepted), batch))
     return table.read() if table.exists() else reduce(_no_events(out))
 

@@ -105,7 +105,8 @@ def tables() -> dict[str, list[tuple]]:
         return draw.choice([*users, *extra_ids]), draw.choice([*items, *extra_ids]), value, draw.choice(TIMES)
 
     def vectors(keys: list[int]) -> list[tuple]:
-        odd = [None, [], [1.0] * 9, [1.0] * 11, [0.0] * 10, [0.0] * 10, [None] + [1.0] * 9, [math.nan] * 10, [math.inf] * 10]
+        odd = [None, [], [1.0] * 9, [1.0] * 11, [0.0] * 10, [0.0] * 10]
+        odd += [[None] + [1.0] * 9, [math.nan] * 10, [math.inf] * 10]
         usual = [[draw.randint(-8, 8) / 8 for _ in range(10)] for _ in keys[len(odd) :]]
         return list(zip(keys, [*usual[:3], *odd, *usual[3:]], strict=True))
 
@@ -118,6 +119,8 @@ def tables() -> dict[str, list[tuple]]:
         for event in range(150)
     ]
     rating_text = "\n".join("::".join(map(str, row)) for row in ratings)
+    bad_text = "\n".join(filter(None, RATING_LINES))
+    exchanged = [(file, place, *pair) for file, pairs in TRIPLET_FILES.items() for place, pair in enumerate(pairs, 1)]
     return {
         "ratings": ratings,
         "probe_ratings": [rating((100, 800)) for _ in range(80)],
@@ -128,19 +131,11 @@ def tables() -> dict[str, list[tuple]]:
         "movie_factors": vectors([*items, 700, 701]),
         "rating_lines": list(enumerate(RATING_LINES)),
         "movie_lines": list(enumerate(MOVIE_LINES)),
-        "triplet_lines": [
-            *((file, number, line) for file, lines in TRIPLET_FILES.items() for number, (line, _) in enumerate(lines, 1)),
-            (2, 50, "9 9 1"),
-            (4, 1, "1 2 0.5"),
-        ],
-        "prediction_lines": [
-            *((file, number, line) for file, lines in TRIPLET_FILES.items() for number, (_, line) in enumerate(lines, 1)),
-            (1, 99, "5"),
-            (5, 1, "5"),
-        ],
+        "triplet_lines": [row[:3] for row in exchanged] + [(2, 50, "9 9 1"), (4, 1, "1 2 0.5")],
+        "prediction_lines": [(*row[:2], row[3]) for row in exchanged] + [(1, 99, "5"), (5, 1, "5")],
         "rating_archives": [
             (1, "a.zip", zipped(("x/ratings.dat", rating_text), ("x/movies.dat", "\r\n".join(MOVIE_LINES[:-1])))),
-            (2, "b.zip", zipped(("ratings.dat", "\n".join(filter(None, RATING_LINES))), ("movies.dat", b"2::Caf\xe9::\n"))),
+            (2, "b.zip", zipped(("ratings.dat", bad_text), ("movies.dat", b"2::Caf\xe9::\n"))),
             (3, "c.zip", None),
             (4, "d.zip", b"no zip"),
         ],

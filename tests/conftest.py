@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from halfstar.sources.store import OutputFolder
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import SCHEMAS, small_table
 from tests import awkward_data
 from tests.support import sample_dir, settings, write_data_dir

@@ -99,4 +99,4 @@ def _same(left: object, right: object) -> bool:
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that rounding noise in a double cannot reorder rows that differ otherwise."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [repr(round(value, 6) + 0.0) if isinstance(value, float) else "" for value in row]
+    return exact, [str(round(float(value), 6) + 0.0) if isinstance(value, float) else "" for value in row]

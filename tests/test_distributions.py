@@ -61,7 +61,7 @@ def test_quartiles_equal_numpy(table):
         "tied": [draw.choice([3.0, 3.5, 4.0]) for _ in range(1_003)],
     }
     means = table("feature string, mean_rating double", [(name, value) for name in samples for value in samples[name]])
-    expected = [(name, len(values), *np.quantile(values, [0.25, 0.5, 0.75]).tolist()) for name, values in samples.items()]
+    expected = [(name, len(values), *np.quantile(values, [0.25, 0.5, 0.75])) for name, values in samples.items()]
     assert_same_rows(exact_quartiles(means), expected)
 
 

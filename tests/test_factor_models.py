@@ -148,14 +148,16 @@ def test_the_default_grid_finds_options_that_generalize(spark, small_dir):
 
 def test_a_key_may_span_many_batches_and_tasks(spark, table):
     random_values = np.random.default_rng(1)
-    keys, x, y = np.repeat([1, 2, 3, 4], [1, 200, 2, 30]), random_values.normal(size=(233, 3)), random_values.normal(size=233)
+    keys = np.repeat([1, 2, 3, 4], [1, 200, 2, 30])
+    x, y = random_values.normal(size=(233, 3)), random_values.normal(size=233)
     rows = table("key_id bigint, x array<double>, y double", zip(keys.tolist(), x.tolist(), y.tolist(), strict=True))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         found = dict(fit_vectors(rows.withColumn("penalty", F.lit(0.1)).repartition(3), dim=3).collect())
     assert len(found) == 4
     for key, vector in found.items():
         own = keys == key
-        np.testing.assert_allclose(vector, np.linalg.solve(x[own].T @ x[own] + 0.1 * own.sum() * np.eye(3), x[own].T @ y[own]))
+        expected = np.linalg.solve(x[own].T @ x[own] + 0.1 * own.sum() * np.eye(3), x[own].T @ y[own])
+        np.testing.assert_allclose(vector, expected)
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
@@ -171,14 +173,15 @@ def test_fold_in_equals_brute_force(spark, request, data):
     newcomers = defaultdict(list)
     for event in {row.event_id: row for row in read_table(spark, data_dir, "rating_feed").collect()}.values():
         if event.user_id not in {None, *known} and event.item_id in vectors and event.rating in RATING_SCALE:
-            newcomers[event.user_id].append((vectors[event.item_id], event.rating - model.mu - item_biases.get(event.item_id, 0)))
+            after_item = event.rating - model.mu - item_biases.get(event.item_id, 0)
+            newcomers[event.user_id].append((vectors[event.item_id], after_item))
 
     expected = []
     for user, pairs in newcomers.items():
         x, y = map(np.array, zip(*pairs, strict=True))
         bias = y.sum() / (len(y) + 4.75)
         weights = np.linalg.solve(x.T @ x + 0.01 * len(y) * np.eye(10), x.T @ (y - bias))
-        expected += [(user, position, len(y), float(bias), weight) for position, weight in enumerate(weights.tolist(), 1)]
+        expected += [(user, position, len(y), bias, weight) for position, weight in enumerate(weights, start=1)]
     assert expected or data == "empty_dir"
     assert_same_rows(queries.fold_in_new_users(spark, data_dir), expected)
 
@@ -187,5 +190,6 @@ def test_fold_in_equals_brute_force(spark, request, data):
 def test_skipping_tiles_loses_no_recommendation(spark, request, data, tile_size):
     data_dir = request.getfixturevalue(data)
     ratings = history(spark, data_dir)
-    factors = FactorModel.from_features(*(read_table(spark, data_dir, name) for name in ("user_factors", "movie_factors")), 10)
-    assert_matches_sql(recommend(fit_biases(ratings), factors, ratings, tile_size=tile_size), RECOMMEND_UNSEEN_MOVIES, data_dir)
+    users, items = (read_table(spark, data_dir, name) for name in ("user_factors", "movie_factors"))
+    lists = recommend(fit_biases(ratings), FactorModel.from_features(users, items, 10), ratings, tile_size=tile_size)
+    assert_matches_sql(lists, RECOMMEND_UNSEEN_MOVIES, data_dir)

@@ -93,7 +93,8 @@ def test_digests_can_be_repeated_elsewhere(table):
 
 def test_usable_vectors(evaluate):
     candidates = [[0.0, 0.0], [1.0], [1.0, 2.0, 3.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], None]
-    assert evaluate(lambda vector: vectors.is_usable_vector(vector, 2), "array<float>", candidates) == [True] + [False] * 6
+    found = evaluate(lambda vector: vectors.is_usable_vector(vector, 2), "array<float>", candidates)
+    assert found == [True] + [False] * 6
 
 
 def test_dot_product_has_double_precision(table):

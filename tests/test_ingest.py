@@ -64,13 +64,15 @@ def test_ingest_equals_brute_force_and_splits_like_any_table(spark, request, dat
 
 def test_line_ends_and_encodings(table):
     texts = [b"a\r\nb\rc\n\nd", b"", b"\n", b"\xef\xbb\xbf x \xe9\xe2\x80\xa8\x0b\x00\n"]
-    archives = table("rating_archives", [(number, "f", zipped(("ratings.dat", text))) for number, text in enumerate(texts)])
-    expected = [(0, 1, "a"), (0, 2, "b"), (0, 3, "c"), (0, 4, ""), (0, 5, "d"), (2, 1, ""), (3, 1, "\ufeff x \ufffd\u2028\x0b\x00")]
-    assert_same_rows(unpack(archives).lines.drop("member"), expected)
+    archives = [(number, "f", zipped(("ratings.dat", text))) for number, text in enumerate(texts)]
+    expected = [(0, 1, "a"), (0, 2, "b"), (0, 3, "c"), (0, 4, ""), (0, 5, "d"), (2, 1, "")]
+    expected += [(3, 1, "\ufeff x \ufffd\u2028\x0b\x00")]
+    assert_same_rows(unpack(table("rating_archives", archives)).lines.drop("member"), expected)
 
 
 def test_a_long_member_keeps_its_line_numbers(table):
-    lines = ["" if number % 3 else "\u00e9" * (number % 50) + str(number) for number in range(20_000)] + ["x" * 100_000, "end"]
+    lines = ["" if number % 3 else "\u00e9" * (number % 50) + str(number) for number in range(20_000)]
+    lines += ["x" * 100_000, "end"]
     archives = table("rating_archives", [(1, "f", zipped(("movies.dat", "\r\n".join(lines))))])
     assert_same_rows(unpack(archives).lines.select("line_no", "raw_line"), enumerate(lines, start=1))
 
@@ -81,7 +83,8 @@ def test_only_the_first_member_of_exactly_that_name_counts(table):
 
 
 def test_unreadable_archives_give_no_lines_and_are_listed(table):
-    good = zipped(("ratings.dat", "1::2::3::4\n"), ("movies.dat", "".join(f"{n}::Title {n}::Drama\n" for n in range(200))))
+    movies = "".join(f"{number}::Title {number}::Drama\n" for number in range(200))
+    good = zipped(("ratings.dat", "1::2::3::4\n"), ("movies.dat", movies))
     middle = len(good) // 2
     flipped = good[:middle] + bytes([good[middle] ^ 0xFF]) + good[middle + 1 :]
     contents = {"missing": [None], "not_a_zip": [b"", b"text", good[:middle]], "damaged": [flipped, good[20:]]}
@@ -95,7 +98,8 @@ def test_unreadable_archives_give_no_lines_and_are_listed(table):
 def test_a_folder_of_archives_is_ingested_in_natural_order(spark, tmp_path, out, max_inline_bytes):
     folder = tmp_path / "in box"
     folder.mkdir()
-    (folder / "export-2.zip").write_bytes(zipped(("ratings.dat", "1::5::4::9\nbad"), ("movies.dat", "5::Old::A\nx::B::C")))
+    older = zipped(("ratings.dat", "1::5::4::9\nbad"), ("movies.dat", "5::Old::A\nx::B::C"))
+    (folder / "export-2.zip").write_bytes(older)
     (folder / "export-10.zip").write_bytes(zipped(("movies.dat", "5::New::B")))
     (folder / "export-11 a+b%.zip").write_bytes(b"cut off in transit")
     (folder / "notes.txt").write_text("no archive")
@@ -133,7 +137,8 @@ def test_movie_text_loses_no_character(spark, tmp_path):
 
 
 def test_a_delivery_is_divided_into_ratings_and_quarantine(table, out):
-    accepted, rejected = validate_delivery(table("rating_lines", [(1, "1::2::4.00::NA"), (2, "1::2::4.2::5"), (3, None)]), out)
+    lines = table("rating_lines", [(1, "1::2::4.00::NA"), (2, "1::2::4.2::5"), (3, None)])
+    accepted, rejected = validate_delivery(lines, out)
     assert_same_rows(accepted, [(1, 2, 4.0, None)])
     assert_same_rows(rejected, [(2, "1::2::4.2::5", "off_scale"), (3, None, "empty")])
 

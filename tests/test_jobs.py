@@ -24,7 +24,8 @@ QUICK = HybridSettings(grid=[FactorOptions(5, 0.1, 0.1)], folds=2, tuning_iterat
 
 def versions(out):
     """How often each table below a folder has been written."""
-    return {str(log.parent.relative_to(out.path)): len(list(log.glob("0*"))) for log in Path(out.path).rglob("_commits")}
+    logs = Path(out.path).rglob("_commits")
+    return {str(log.parent.relative_to(out.path)): len(list(log.glob("0*"))) for log in logs}
 
 
 def test_a_stopped_exploration_makes_only_the_rest(spark, small_dir, out, monkeypatch):
@@ -43,7 +44,8 @@ def test_a_stopped_exploration_makes_only_the_rest(spark, small_dir, out, monkey
 
 
 @pytest.mark.parametrize(
-    ("query", "train", "test"), [(queries.model_hybrid, "train", "test"), (queries.final_validation, "history", "probe")]
+    ("query", "train", "test"),
+    [(queries.model_hybrid, "train", "test"), (queries.final_validation, "history", "probe")],
 )
 def test_the_hybrid_beats_its_baseline(spark, small_dir, query, train, test):
     predictions = query(spark, small_dir)

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import find_hot_keys, lookup, will_broadcast
+from halfstar.operators.lookup import find_hot_keys, lookup
+from halfstar.operators.sizing import will_broadcast
 from halfstar.session import shuffle_partitions
 from tests.support import assert_same_rows, settings
 

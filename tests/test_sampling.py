@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, rows_of
 @given(st.lists(st.sampled_from(RATING_SCALE), min_size=1, max_size=30))
 def test_strata_follow_interpolated_quartiles(ratings):
     cuts = set(np.quantile(ratings, [0.25, 0.5, 0.75]))
-    assert quartile_strata(Counter(ratings)) == {value: sum(min(ratings) < cut < value for cut in cuts) for value in ratings}
+    expected = {value: sum(min(ratings) < cut < value for cut in cuts) for value in ratings}
+    assert quartile_strata(Counter(ratings)) == expected
 
 
 @pytest.mark.parametrize("share", [0, 0.1, Fraction(1, 3), 1])
