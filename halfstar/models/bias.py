@@ -66,7 +66,7 @@ class BiasModel(ItemBiases):
 
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """What the model leaves unexplained, as ``user_id``, ``item_id`` and ``residual``."""
-        return self.score(spread_if_small(ratings, "user_id")).select("user_id", "item_id", "residual")
+        return self.score(spread_if_small(ratings)).select("user_id", "item_id", "residual")
 
     def to_table(self) -> DataFrame:
         """The model as ``term`` (mean, item or user), ``key_id``, ``n_ratings`` and ``value``."""

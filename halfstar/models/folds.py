@@ -31,6 +31,6 @@ def cross_validation_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED
     """Each row is scored in its own fold and fitted on in all the others."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    test = materialize(spread_if_small(rows, "user_id").withColumn("fold", pair_fold(folds, seed)))
+    test = materialize(spread_if_small(rows).withColumn("fold", pair_fold(folds, seed)))
     other_folds = F.array(*((F.col("fold") + step) % folds for step in range(1, folds)))
     return Folds(test.withColumn("fold", F.explode(other_folds)), test)

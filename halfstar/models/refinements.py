@@ -9,9 +9,9 @@ from halfstar.functions.measures import root_mean_square
 from halfstar.models.bias import SHARED_LAMBDA, fit_biases, shrunk
 from halfstar.operators.features import split_titles, with_age, with_rate_year, with_year_features
 from halfstar.operators.lookup import SALT, HotKeys, find_hot_keys, lookup
+from halfstar.operators.sizing import partitions_for
 from halfstar.operators.splits import stack
 from halfstar.operators.totals import centered_sum, rating_totals
-from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import RollingCheckpoint, materialize
 
 # The terms that follow the movie and the user bias, in the order of fitting, and their columns.
@@ -32,7 +32,7 @@ def alternating_biases(ratings: DataFrame, passes: int = 10, lam: float = SHARED
     totals = rating_totals(ratings, "user_id", "item_id")
     pairs = materialize(totals.select("user_id", "item_id", "n_ratings", centered_sum(first.mean).alias("s")))
     hot = find_hot_keys(pairs, ["user_id", "item_id"])
-    partitions = shuffle_partitions(ratings.sparkSession)
+    partitions = partitions_for(pairs)
     placed = {
         key: hot[key].salt(pairs).repartition(partitions, key, SALT).sortWithinPartitions(key, SALT).persist()
         for key in hot

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from halfstar.session import shuffle_partitions
+
 # By default Spark gives no task less than this much of a file to read.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
@@ -16,7 +18,14 @@ def will_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Ahead of costly work per row, shuffle an input that is too small to give every core a task."""
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal out an input that is too small to give half of the cores a task."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
+
+
+def partitions_for(table: DataFrame) -> int:
+    """For a repartition that AQE must not coalesce: the session's number, or fewer if the table is small."""
+    spark = table.sparkSession
+    by_size = max(spark.sparkContext.defaultParallelism, estimated_bytes(table) // _SMALLEST_SPLIT_BYTES)
+    return min(shuffle_partitions(spark), by_size)

@@ -49,7 +49,8 @@ class Feed:
             escaped = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name)
             path = f"{folder or '.'}/{{{escaped}}}"
         reader = spark.readStream.schema(SCHEMAS["rating_feed"]).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(path)
+        # By default the source would skip a file that is dated a week before the newest one it has seen.
+        return reader.option("maxFileAge", "36500d").parquet(path)
 
     def run(self, out: OutputFolder, handle: Callable[[DataFrame, int], None], drop_repeats: bool = True) -> None:
         """Call ``handle`` with each batch and its number, going on after the last batch finished in ``out``.

@@ -56,11 +56,14 @@ def brute_force_als(rows, options, iterations):
 
 
 @pytest.mark.parametrize(
-    "blocking", [Blocking(2, 10**6), Blocking(5, 12), Blocking(3, 0)], ids=["none busy", "some busy", "all busy"]
+    "blocking",
+    [Blocking(2, 10**6), Blocking(5, 12), Blocking(3, 0), Blocking(200, 12)],
+    ids=["none busy", "some busy", "all busy", "more blocks than tasks"],
 )
-def test_training_and_its_curve_equal_brute_force(table, blocking):
+def test_training_and_its_curve_equal_brute_force(spark, table, blocking):
     rows, options = skewed_residuals(), FactorOptions(dim=4, user_l2=0.02, item_l2=0.3)
-    model, curve = train_factors(table(RESIDUALS, rows), options, iterations=3, blocking=blocking)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        model, curve = train_factors(table(RESIDUALS, rows), options, iterations=3, blocking=blocking)
 
     expected_curve = []
     for iteration, (users, items) in enumerate(brute_force_als(rows, options, 3)):
