@@ -9,12 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models import recommend as recommendations
-from halfstar.models.bias import BiasModel
+from halfstar.models.recommend import recommend
 from halfstar.operators.features import on_scale
 from halfstar.operators.profiles import quality_audit
 from halfstar.operators.splits import describe_parts, train_test_split
 from halfstar.plans import exploration, hybrid, ingest, leaderboard, refresh, study, upserts
+from halfstar.plans.hybrid import HybridModel
 from halfstar.session import build_session
 from halfstar.sources.archives import read_archive_folder
 from halfstar.sources.outputs import OutputFolder
@@ -67,15 +67,14 @@ def run_study(out: OutputFolder, archives: DataFrame) -> DataFrame:
     return study.run_study(archives, out).orderBy("model")
 
 
-def score(out: OutputFolder, model: OutputFolder, requests: DataFrame) -> DataFrame:
+def score(out: OutputFolder, model: HybridModel, requests: DataFrame) -> DataFrame:
     """Predict a rating for every request."""
-    return hybrid.score_requests(requests, _biases(model), hybrid.load_factors(model)[0], out)
+    return hybrid.score_requests(requests, model.biases, model.factors, out)
 
 
-def recommend(out: OutputFolder, model: OutputFolder, ratings: DataFrame) -> DataFrame:
+def recommend_movies(out: OutputFolder, model: HybridModel, ratings: DataFrame) -> DataFrame:
     """List each user's ten best unrated movies."""
-    factors, _ = hybrid.load_factors(model)
-    return out.make("recommendations", lambda: recommendations.recommend(_biases(model), factors, on_scale(ratings)))
+    return out.make("recommendations", lambda: recommend(model.biases, model.factors, on_scale(ratings)))
 
 
 def merge_catalogue(out: OutputFolder, movies: DataFrame, movie_lines: DataFrame) -> DataFrame:
@@ -103,9 +102,9 @@ def follow_genres(out: OutputFolder, feed: Feed, movies: DataFrame) -> DataFrame
     return monitors.track_genre_days(feed, movies, out)
 
 
-def follow_error(out: OutputFolder, feed: Feed, model: OutputFolder) -> DataFrame:
+def follow_error(out: OutputFolder, feed: Feed, model: HybridModel) -> DataFrame:
     """Watch a bias model's daily error and coverage."""
-    return monitors.track_daily_error(feed, _biases(model), out)
+    return monitors.track_daily_error(feed, model.biases, out)
 
 
 def follow_biases(out: OutputFolder, feed: Feed, ratings: DataFrame) -> DataFrame:
@@ -113,14 +112,9 @@ def follow_biases(out: OutputFolder, feed: Feed, ratings: DataFrame) -> DataFram
     return refresh.refresh_biases(ratings, feed, out)
 
 
-def follow_factors(out: OutputFolder, feed: Feed, model: OutputFolder) -> DataFrame:
+def follow_factors(out: OutputFolder, feed: Feed, model: HybridModel) -> DataFrame:
     """Keep a trained model's vectors learning from the feed."""
-    factors, options = hybrid.load_factors(model)
-    return factor_updates.track_factors(feed, _biases(model), factors, model.table("residuals").read(), out, options)
-
-
-def _biases(model: OutputFolder) -> BiasModel:
-    return BiasModel.from_table(model.table("biases").read())
+    return factor_updates.track_factors(feed, model.biases, model.factors, model.residuals, out, model.options)
 
 
 JOBS = {
@@ -133,7 +127,7 @@ JOBS = {
     "train": train,
     "study": run_study,
     "score": score,
-    "recommend": recommend,
+    "recommend": recommend_movies,
     "merge-catalogue": merge_catalogue,
     "follow-events": follow_events,
     "follow-latest": follow_latest,
@@ -157,12 +151,12 @@ _INPUT_HELP = {
 }
 
 
-def _open(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame | Feed | OutputFolder:
+def _open(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame | Feed | HybridModel:
     path = getattr(options, name)
     if name == "feed":
         return Feed(path, options.every)
     if name == "model":
-        return OutputFolder(spark, path)
+        return hybrid.load_model(OutputFolder(spark, path))
     if name == "archives" and not path.rstrip("/").endswith(".parquet"):
         return read_archive_folder(spark, path)
     kinds = {"archives": "rating_archives", "validation": "ratings", "requests": "score_requests"}
@@ -200,6 +194,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result = StoredTable(spark, options.table).read()
     else:
         given = [parameter.name for parameter in _inputs(options.job) if getattr(options, parameter.name)]
-        out = OutputFolder(spark, options.output, getattr(options, "resume", False))
+        out = OutputFolder(spark, options.output.rstrip("/"), getattr(options, "resume", False))
         result = JOBS[options.job](out, **{name: _open(spark, name, options) for name in given})
     result.show(truncate=60)

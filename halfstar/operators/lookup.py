@@ -1,7 +1,11 @@
 """Joins from ratings to tables with one row per movie or user, safe for very popular keys.
 
 A blockbuster or a shared account can hold a third of all ratings. A plain shuffle join would send
-those to one task, so whenever the table is too large to broadcast, the popular keys are salted.
+those to one task. So the way of joining depends on the sizes:
+
+- A small table is broadcast by Spark, and nothing is shuffled.
+- A few rows, such as a streaming batch, first narrow a large table down to their own keys.
+- Otherwise one pass finds the popular keys, and those are salted.
 """
 
 from __future__ import annotations
@@ -67,7 +71,12 @@ def lookup(rows: DataFrame, how: str = "left", within: Sequence[str] = (), **tab
     key, or per key and value of the ``within`` columns, which then join too. ``how`` is ``left``,
     ``inner``, ``left_semi`` or ``left_anti``. The columns of ``rows`` come first and keep their order.
     """
-    hot = find_hot_keys(rows, [key for key, table in tables.items() if not will_broadcast(table)])
+    large = [key for key, table in tables.items() if not will_broadcast(table)]
+    if large and will_broadcast(rows):
+        tables |= {key: tables[key].join(rows.select(key).distinct(), key, "left_semi") for key in large}
+        hot = {}
+    else:
+        hot = find_hot_keys(rows, large)
     joined = rows
     for key, table in tables.items():
         if key in hot:

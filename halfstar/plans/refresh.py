@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from halfstar.models.bias import SHARED_LAMBDA, fit_item_biases, fit_user_biases
+from halfstar.operators.lookup import lookup
 from halfstar.operators.totals import as_totals, rating_totals, roll_up
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import scratch_scope
@@ -36,7 +37,7 @@ class RefreshableBiases:
         """Take in the usable events whose ``event_id`` is new. So it does not matter how batches are cut."""
         fresh = screen_events(events).accepted.select("event_id", "user_id", "item_id", "rating").distinct()
         if self._events.exists():
-            fresh = fresh.join(self._events.read(), "event_id", "left_anti")
+            fresh = lookup(fresh, "left_anti", event_id=self._events.read().select("event_id"))
         self._events.append(fresh)
 
     def refresh(self) -> DataFrame:
@@ -65,5 +66,5 @@ def refresh_biases(history: DataFrame, feed: Feed, out: OutputFolder, lam: float
         if feed.interval:
             state.refresh()
 
-    feed.run(out, merge, drop_repeats=False)
+    feed.run(out, "merged_events", merge, drop_repeats=False)
     return state.refresh()

@@ -39,7 +39,7 @@ def maintain_latest_ratings(history: DataFrame, feed: Feed, out: OutputFolder) -
     table = out.keyed_table("latest_ratings", *_PAIR)
     if not table.exists():
         table.replace(latest_ratings(history))
-    feed.run(out, lambda events, _: merge_ratings(table, events), drop_repeats=False)
+    feed.run(out, "latest_ratings", lambda events, _: merge_ratings(table, events), drop_repeats=False)
     return table.read()
 
 

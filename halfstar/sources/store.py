@@ -57,6 +57,10 @@ class StoredTable:
         """Whether a write under this batch number has finished."""
         return any(commit.batch == batch for commit in self._commits())
 
+    def last_batch(self) -> int | None:
+        """The batch number of the latest write that has one."""
+        return next((commit.batch for commit in reversed(self._commits()) if commit.batch is not None), None)
+
     def replace(self, rows: DataFrame, partition_by: str | None = None, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, in one step, and return them as stored."""
         folder = self._write(rows, "snapshot", batch, partition_by)
@@ -71,6 +75,10 @@ class StoredTable:
         """The table as of now. Later writes do not change the result."""
         return self._load(self.folders())
 
+    def read_batch(self, batch: int | None) -> DataFrame:
+        """The rows last written under a batch number, even if they were replaced since."""
+        return self._load([f"{self.path}/{commit.name}" for commit in self._commits() if commit.batch == batch][-1:])
+
     def read_parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The table as its oldest write and, if there are any, the later ones."""
         folders = self.folders()

@@ -52,8 +52,10 @@ class Feed:
         # By default the source would skip a file that is dated a week before the newest one it has seen.
         return reader.option("maxFileAge", "36500d").parquet(path)
 
-    def run(self, out: OutputFolder, handle: Callable[[DataFrame, int], None], drop_repeats: bool = True) -> None:
-        """Call ``handle`` with each batch and its number, going on after the last batch finished in ``out``.
+    def run(
+        self, out: OutputFolder, job: str, handle: Callable[[DataFrame, int], None], drop_repeats: bool = True
+    ) -> None:
+        """Call ``handle`` with each batch and its number, going on after the last that ``job`` finished in ``out``.
 
         An event may be delivered again at any later time, so there is no watermark and every id is
         remembered. A handler that copes with repeats by itself can save that with ``drop_repeats``.
@@ -69,7 +71,7 @@ class Feed:
         writer = (
             (_first_deliveries(events) if drop_repeats else events)
             .writeStream.foreachBatch(each_batch)
-            .option("checkpointLocation", (out / "_checkpoint").path)
+            .option("checkpointLocation", (out / "_checkpoints" / job).path)
             .trigger(**trigger)
         )
         query = _start(writer, spark)

@@ -32,7 +32,7 @@ def ingest_feed(feed: Feed, movies: DataFrame, out: OutputFolder) -> DataFrame:
         quarantine.append(screen_events(events).rejected, batch)
         table.append(enriched(events), batch)
 
-    feed.run(out, append)
+    feed.run(out, "events", append)
     return table.read() if table.exists() else enriched(_no_events(out))
 
 
@@ -52,7 +52,7 @@ def track_genre_days(feed: Feed, movies: DataFrame, out: OutputFolder) -> DataFr
 
     def reduce(events: DataFrame) -> DataFrame:
         per_movie = rating_totals(events, "item_id", utc_date(F.col("ts")).alias("rate_date"))
-        return roll_up(by_genre(per_movie.join(movies, "item_id", "left")), *keys)
+        return roll_up(by_genre(enrich(per_movie, movies.select("item_id", "genres"))), *keys)
 
     return count_and_mean(_running_totals(feed, out, "genre_days", keys, reduce), *keys)
 
@@ -79,7 +79,7 @@ def _running_totals(
 ) -> DataFrame:
     """Add what ``reduce`` makes of each batch's usable events to the named table, and return that table."""
     table = out.keyed_table(name, *keys)
-    feed.run(out, lambda events, batch: table.add(reduce(screen_events(events).accepted), batch))
+    feed.run(out, name, lambda events, batch: table.add(reduce(screen_events(events).accepted), batch))
     return table.read() if table.exists() else reduce(_no_events(out))
 
 

@@ -1,8 +1,8 @@
 """The Spark session and the data folders of the test run."""
 
 import pytest
-from pyspark.sql import SparkSession
 
+from halfstar.session import build_session
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import SCHEMAS, small_table
 from tests import awkward_data
@@ -11,17 +11,20 @@ from tests.support import sample_dir, settings, write_data_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "3g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "20")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Far from UTC, because no result may depend on the session's zone.
-        .config("spark.sql.session.timeZone", "Pacific/Kiritimati")
-        .getOrCreate()
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            # Far from UTC, because no result may depend on the session's zone.
+            "spark.sql.session.timeZone": "Pacific/Kiritimati",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            # The tests run thousands of tiny jobs, so their fixed costs are kept low.
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

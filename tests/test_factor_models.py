@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import RATING_SCALE
@@ -18,6 +19,7 @@ from halfstar.models.recommend import recommend
 from halfstar.queries import factors as queries
 from halfstar.queries.factors_sql import RECOMMEND_UNSEEN_MOVIES
 from halfstar.queries.inputs import history, probe
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, settings
 
@@ -76,6 +78,16 @@ def test_training_and_its_curve_equal_brute_force(spark, table, blocking):
         assert dict(found.collect()) == {key: pytest.approx(list(vector), abs=1e-3) for key, vector in expected.items()}
 
 
+def test_the_fit_is_as_close_as_mllibs(spark, small_dir):
+    ratings = history(spark, small_dir).where("greatest(user_id, item_id) < 2147483648")
+    residuals = materialize(fit_biases(ratings).residuals(ratings))
+    mllib = ALS(rank=8, regParam=0.1, maxIter=8, userCol="user_id", itemCol="item_id", ratingCol="residual", seed=1)
+    error = F.col("residual") - F.col("prediction")
+    (expected,) = mllib.setNumBlocks(2).fit(residuals).transform(residuals).agg(F.sqrt(F.avg(error * error))).first()
+    curve = train_factors(residuals, FactorOptions(8, 0.1, 0.1), iterations=8).curve
+    assert curve.where("iteration = 7").first().train_rmse == pytest.approx(expected, rel=0.02)
+
+
 def test_no_block_holds_the_ratings_of_a_busy_key(spark):
     number = F.col("id")
     entries = spark.range(30_000).select(

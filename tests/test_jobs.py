@@ -16,6 +16,7 @@ from halfstar.queries import factors as queries
 from halfstar.queries import inputs_sql
 from halfstar.queries.inputs import catalogue, history, probe
 from halfstar.queries.profiles_sql import EXPLORATION_REPORT, FEATURE_SPREAD_SUMMARY
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 from tests.support import assert_matches_sql, assert_same_rows, stop
 
@@ -66,6 +67,16 @@ def test_scored_ratings_influence_no_prediction(spark, awkward_dir, out, without
     assert_same_rows(honest.drop("rating"), flipped.drop("rating"))
 
 
+def test_a_stopped_retraining_leaves_the_previous_model_whole(spark, awkward_dir, out, monkeypatch):
+    old, new = history(spark, awkward_dir), probe(spark, awkward_dir)
+    fit_and_score(old, new, out, QUICK)
+    monkeypatch.setattr(hybrid, "tune_factors", stop)
+    with pytest.raises(InterruptedError):
+        fit_and_score(new, old, OutputFolder(spark, out.path), QUICK)
+    model = hybrid.load_model(out)
+    assert model.biases.n_ratings == model.residuals.count() == old.count()
+
+
 def test_a_stopped_study_resumes(spark, medium_dir, out, monkeypatch):
     archives = read_table(spark, medium_dir, "rating_archives")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -49,6 +49,14 @@ def test_broadcast_depends_on_size(spark, names):
     assert not will_broadcast(spark.range(10**9))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_few_rows_narrow_a_large_table(spark, table, names, how):
+    rows = table("item_id bigint", [(7,), (7,), (None,), (9_999,)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1_000}):
+        assert will_broadcast(rows) and not will_broadcast(names)
+        assert_same_rows(lookup(rows, how, item_id=names), rows.join(names, "item_id", how))
+
+
 def test_further_columns_join_too(table, without_broadcasts):
     rows = table("fold int, item_id bigint", [(0, 1), (1, 1), (2, 1)])
     values = table("fold int, item_id bigint, value string", [(0, 1, "a"), (1, 1, "b")])
