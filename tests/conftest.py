@@ -21,6 +21,7 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             # The tests run thousands of tiny jobs, so their fixed costs are kept low.
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-Xms2g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
