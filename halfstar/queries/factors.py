@@ -15,6 +15,7 @@ from halfstar.plans.study import run_study
 from halfstar.queries.inputs import history, new_output, probe
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_table
+from halfstar.sources.triplets import parse_triplet_lines
 from halfstar.streaming.feed import screen_events
 
 # The length of the vectors in the user_factors and movie_factors tables.
@@ -57,6 +58,13 @@ def hybrid_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(requests, biases, _delivered_factors(spark, data_dir), new_output(spark))
 
 
+def score_triplet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same model's answer to every good line of the triplet files, in place of an outside predictor's."""
+    lines = parse_triplet_lines(read_table(spark, data_dir, "triplet_lines")).accepted.drop("value")
+    biases = fit_biases(history(spark, data_dir))
+    return score_requests(lines, biases, _delivered_factors(spark, data_dir), new_output(spark))
+
+
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bias and a vector, one row per element, for each user who has rated only in the feed."""
     known = history(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from halfstar.queries.biases_sql import BASELINE_PREDICTIONS
 from halfstar.queries.inputs_sql import HISTORY, biases
+from halfstar.queries.sources_sql import SCAN_TRIPLETS
 
 _IS_USABLE = "len(features) = 10 AND len([x FOR x IN features IF isfinite(x)]) = 10"
 _VECTORS = f"""
@@ -21,6 +22,15 @@ SELECT request_id, b.user_id, b.item_id, fallback AS baseline, estimate IS NOT N
 FROM ({BASELINE_PREDICTIONS}) b JOIN ({FACTOR_ESTIMATES}) USING (request_id)
 """
 
+SCORE_TRIPLET_FILES = f"""
+WITH {HISTORY}, {biases("history")}, {_VECTORS}
+SELECT t.* EXCLUDE (value), mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS baseline,
+       p IS NOT NULL AND q IS NOT NULL AS used_factors, baseline + coalesce({_DOT}, 0) AS prediction
+FROM ({SCAN_TRIPLETS}) t
+LEFT JOIN item_bias USING (item_id) LEFT JOIN user_bias USING (user_id)
+LEFT JOIN item_vectors USING (item_id) LEFT JOIN user_vectors USING (user_id), overall
+"""
+
 RECOMMEND_UNSEEN_MOVIES = f"""
 WITH {HISTORY}, {biases("history")}, {_VECTORS},
 candidates AS (

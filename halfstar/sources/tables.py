@@ -41,11 +41,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The columns of the named kind of table, from plain Parquet or from a table that a job stored."""
+    """The columns of the named kind of table, from plain Parquet or from a table that a job stored.
+
+    A missing column is an error here, whereas reading with a declared schema would fill it with nulls.
+    """
     stored = StoredTable(spark, path)
-    if stored.exists():
-        return stored.read().select(*StructType.fromDDL(SCHEMAS[kind]).names)
-    return spark.read.schema(SCHEMAS[kind]).parquet(path)
+    rows = stored.read() if stored.exists() else spark.read.parquet(path)
+    schema = StructType.fromDDL(SCHEMAS[kind])
+    return rows.select(*schema.names).to(schema)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,14 +9,15 @@ import pytest
 
 from halfstar.functions.scale import RATING_SCALE
 from halfstar.operators.splits import holdout_split
+from halfstar.plans.exchange import import_predictions
 from halfstar.plans.ingest import ingest_and_split, ingest_archives, load_rating_text, validate_delivery
 from halfstar.queries import sources as queries
 from halfstar.sources.archives import read_archive_folder, unpack
 from halfstar.sources.delimited import read_movie_text
 from halfstar.sources.tables import read_table
-from halfstar.sources.triplets import parse_triplet_lines, triplet_files
+from halfstar.sources.triplets import parse_triplet_lines, read_numbered_lines, triplet_files
 from tests.awkward_data import zipped
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 any_data = pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
 
@@ -156,6 +157,20 @@ def test_triplet_files_are_plain_text_that_reads_back_exactly(spark, table, tmp_
     assert rows_of(parse_triplet_lines(table("raw_line string", [(line,) for line in lines])).accepted) == triplets
 
 
+def test_answers_find_their_lines_in_files_that_are_read_in_many_splits(spark, tmp_path, out):
+    users = {"long.txt": range(3_000), "short.txt": range(5_000, 5_003)}
+    for folder, line in (("asked", "{} 7 4.5\n"), ("answered", "{}.25\n")):
+        (tmp_path / folder).mkdir()
+        for name, ids in users.items():
+            (tmp_path / folder / name).write_text("\n" + "".join(map(line.format, ids)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000}):
+        asked, answered = (read_numbered_lines(spark, str(tmp_path / folder)) for folder in ("asked", "answered"))
+    assert_same_rows(
+        import_predictions(asked, answered, out).drop("file_id"),
+        [(number, user, 7, 4.5, user + 0.25) for ids in users.values() for number, user in enumerate(ids, start=2)],
+    )
+
+
 def test_bad_triplet_lines_have_reasons(table):
     reasons = [(None, "empty"), ("1 2", "field_count"), ("x 2 3", "user_id"), ("1 x 3", "item_id"), ("1 2 NA", "value")]
     assert_same_rows(parse_triplet_lines(table("raw_line string", [(line,) for line, _ in reasons])).rejected, reasons)
