@@ -179,7 +179,8 @@ def test_a_key_may_span_many_batches_and_tasks(spark, table):
 def test_fold_in_equals_brute_force(spark, request, data):
     data_dir = request.getfixturevalue(data)
     model = fit_biases(history(spark, data_dir))
-    item_biases, known = dict(model.items.drop("n_i").collect()), {row.user_id for row in model.users.collect()}
+    item_biases = dict(model.items.drop("n_i").collect())
+    not_new = {None, *(row.user_id for row in model.users.collect())}
     vectors = {
         item: features
         for item, features in read_table(spark, data_dir, "movie_factors").collect()
@@ -187,7 +188,7 @@ def test_fold_in_equals_brute_force(spark, request, data):
     }
     newcomers = defaultdict(list)
     for event in {row.event_id: row for row in read_table(spark, data_dir, "rating_feed").collect()}.values():
-        if event.user_id not in {None, *known} and event.item_id in vectors and event.rating in RATING_SCALE:
+        if event.user_id not in not_new and event.item_id in vectors and event.rating in RATING_SCALE:
             after_item = event.rating - model.mu - item_biases.get(event.item_id, 0)
             newcomers[event.user_id].append((vectors[event.item_id], after_item))
 
