@@ -10,7 +10,8 @@ those to one task. So the way of joining depends on the sizes:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,17 +23,20 @@ from halfstar.session import shuffle_partitions
 SALT = "_salt"
 # At most this many keys of a column are salted. Milder skew is left to AQE's skew join.
 _MAX_HOT_KEYS = 1000
+# However small the table, a key with fewer rows than this is no burden to a task.
+_MIN_HOT_ROWS = 100
+# A frequent-items sketch with this many counters for each hot key errs by under a quarter of the threshold.
+_COUNTERS_PER_KEY = 16
 # Salts are hashed to partitions, so it takes several for each to load them evenly.
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The popular values of a key column, whose rows are each divided ``ways`` ways."""
+    """The popular values of a key column, null included, and how many ways the rows of each are divided."""
 
     key: str
-    values: tuple
-    ways: int
+    ways: Mapping[object, int]
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Salt the many side by its ids and input partition, which parts even identical rows.
@@ -47,20 +51,35 @@ class HotKeys:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._copies() - 1)))
 
     def _copies(self) -> Column:
+        """The ways are powers of two, so that a few set tests cover all keys."""
         key = F.col(self.key)
-        return F.when(key.isNull() | key.isin(*self.values), self.ways).otherwise(1)
+        copies = F.when(key.isNull(), self.ways.get(None, 1))
+        for count in sorted(set(self.ways.values())):
+            copies = copies.when(key.isin(*(value for value, ways in self.ways.items() if ways == count)), count)
+        return copies.otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
-    """In one pass, every value that would fill half a shuffle partition, and maybe some that would not."""
+    """In one pass, the values that would fill half a shuffle partition, each with salts in proportion to its rows."""
     if not keys:
         return {}
     partitions = shuffle_partitions(rows.sparkSession)
-    support, ways = 1 / min(2 * partitions, _MAX_HOT_KEYS), _SALTS_PER_PARTITION * partitions
-    frequent = rows.select(*keys).coalesce(partitions).freqItems(list(keys), support).first()
+    most = min(2 * partitions, _MAX_HOT_KEYS)
+
+    def leaders(key: str) -> Column:
+        counted = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(_COUNTERS_PER_KEY * most))
+        return F.struct(counted, F.count_if(F.col(key).isNull()))
+
+    total, *sketches = rows.select(*keys).coalesce(partitions).agg(F.count("*"), *map(leaders, keys)).first()
+
+    def ways(counts: Mapping[object, int]) -> dict[object, int]:
+        shares = {value: count / total for value, count in counts.items() if count >= max(_MIN_HOT_ROWS, total / most)}
+        salts = _SALTS_PER_PARTITION * partitions
+        return {value: 2 ** round(math.log2(share * salts)) for value, share in shares.items()}
+
     return {
-        key: HotKeys(key, tuple(value for value in values if value is not None), ways)
-        for key, values in zip(keys, frequent, strict=True)
+        key: HotKeys(key, ways({**dict(counted), None: nulls}))
+        for key, (counted, nulls) in zip(keys, sketches, strict=True)
     }
 
 

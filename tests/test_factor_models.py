@@ -19,9 +19,10 @@ from halfstar.models.recommend import recommend
 from halfstar.queries import factors as queries
 from halfstar.queries.factors_sql import RECOMMEND_UNSEEN_MOVIES
 from halfstar.queries.inputs import history, probe
+from halfstar.session import settings
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows
 
 RESIDUALS = "user_id bigint, item_id bigint, residual double"
 

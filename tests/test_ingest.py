@@ -12,12 +12,13 @@ from halfstar.operators.splits import holdout_split
 from halfstar.plans.exchange import import_predictions
 from halfstar.plans.ingest import ingest_and_split, ingest_archives, load_rating_text, validate_delivery
 from halfstar.queries import sources as queries
+from halfstar.session import settings
 from halfstar.sources.archives import read_archive_folder, unpack
 from halfstar.sources.delimited import read_movie_text
 from halfstar.sources.tables import read_table
 from halfstar.sources.triplets import parse_triplet_lines, read_numbered_lines, triplet_files
 from tests.awkward_data import zipped
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 any_data = pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import find_hot_keys, lookup
 from halfstar.operators.sizing import will_broadcast
-from halfstar.session import shuffle_partitions
-from tests.support import assert_same_rows, settings
+from halfstar.session import settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -38,10 +38,25 @@ def test_no_task_gets_all_rows_of_a_popular_key(spark, skewed, names, without_br
         assert largest_task(lookup(skewed, item_id=names)) < 3_000
 
 
-def test_hot_keys_are_few(spark, skewed):
-    hot = find_hot_keys(skewed, ["item_id"])["item_id"]
-    assert 7 in hot.values
-    assert len(hot.values) <= 2 * shuffle_partitions(spark)
+def test_only_popular_keys_are_hot(skewed):
+    ways = find_hot_keys(skewed, ["item_id"])["item_id"].ways
+    assert set(ways) == {7, None}
+    assert ways[7] == 2 * ways[None]
+
+
+@pytest.mark.parametrize("partitions", [8, 20_000])
+@pytest.mark.parametrize("size", [0, 50, 300_000])
+def test_a_unique_column_has_no_hot_key(spark, partitions, size):
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert not find_hot_keys(spark.range(size), ["id"])["id"].ways
+
+
+def test_copies_stay_a_small_multiple_of_the_partitions(spark, names):
+    zipf = spark.range(500_000).select(F.floor(F.pow(500, F.col("id") / 500_000)).alias("item_id"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        hot = find_hot_keys(zipf, ["item_id"])["item_id"]
+    assert 150 < len(hot.ways) < 170
+    assert 20_000 < hot.replicate(names).count() < 10 * 20_000
 
 
 def test_broadcast_depends_on_size(spark, names):

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from halfstar.operators.ranking import first_rows, in_chart_order, top_with_ties, with_position
-from tests.support import assert_same_rows, settings
+from halfstar.session import settings
+from tests.support import assert_same_rows
 
 
 def test_positions_run_on_across_partitions(spark):
