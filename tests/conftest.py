@@ -2,11 +2,11 @@
 
 import pytest
 
-from halfstar.session import build_session
+from halfstar.session import build_session, settings
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import SCHEMAS, small_table
 from tests import awkward_data
-from tests.support import sample_dir, settings, write_data_dir
+from tests.support import sample_dir, write_data_dir
 
 
 @pytest.fixture(scope="session")
