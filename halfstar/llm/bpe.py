@@ -109,9 +109,9 @@ class WordEncoder:
         self._added = {name: chr(symbols.shape[1] + place) for place, name in enumerate(added)}
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(added, reverse=True))) or '(?!)'})")
 
-    def __call__(self, pieces: list[str]) -> pa.ListArray:
+    def __call__(self, pieces: pa.Array) -> pa.ListArray:
         words, word_offsets = [], [0]
-        for piece in pieces:
+        for piece in pieces.to_numpy(zero_copy_only=False):
             for part in self._added_pattern.split(piece):
                 if part in self._added:
                     words.append(self._added[part])

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from halfstar.llm.arrays import as_lists, text_bytes
 
-EncodePieces = Callable[[list[str]], pa.ListArray]
+EncodePieces = Callable[[pa.Array], pa.ListArray]
 
 PORTION_BYTES = 6 * 1024**2
 _MEMORY_BYTES = 40 * 1024**2
@@ -82,7 +82,7 @@ class PieceMemory:
         known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         starts = range(known, len(coded.dictionary), _PIECES_AT_ONCE)
-        new_ids = (self._encode_pieces(_as_strings(coded.dictionary.slice(start, _PIECES_AT_ONCE))) for start in starts)
+        new_ids = (self._encode_pieces(coded.dictionary.slice(start, _PIECES_AT_ONCE)) for start in starts)
         self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
         ids = self._ids.take(coded.indices[known:])
         # Common pieces turn up early, so it is the latest that are forgotten.
@@ -96,7 +96,3 @@ def worker_memory(shared: Broadcast, make_encoder: Callable[[dict], EncodePieces
     if "memory" not in shared.value:
         shared.value["memory"] = PieceMemory(make_encoder(shared.value))
     return shared.value["memory"]
-
-
-def _as_strings(pieces: pa.Array) -> list[str]:
-    return pieces.to_numpy(zero_copy_only=False).tolist()

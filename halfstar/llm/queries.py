@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +71,7 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and from those give every document's position, length and checksum."""
     path = scratch_path(spark)
     write_token_files(read_corpus_table(spark, data_dir), path, read_tokenizer(BYTE_TOKENIZER), END_OF_DOCUMENT)
-    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    return read_token_files(spark, path).mapInArrow(_with_checksums, schema)
+    return read_token_files(spark, path, with_ids=False)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +103,3 @@ def corpus_mix(docs: DataFrame) -> Mix:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-
-
-def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [row.values.to_numpy().astype("<u4") for row in batch["ids"]]
-        digests = {"n_tokens": list(map(len, ids)), "ids_crc32": list(map(zlib.crc32, ids))}
-        yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"]} | digests)

@@ -16,12 +16,14 @@ against lost and repeated tasks on any file system, and a loader can read the in
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +56,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     frames.write.options(compression="none", **WIDE_ROW_OPTIONS).parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document: ``doc_id``, ``start`` (the number of ids of all documents before it) and its ``ids``."""
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """One row per document: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, unless left out, its ``ids``.
+
+    ``start`` counts the ids of all documents before it. The checksum is that of the decoded ids as little-endian
+    32-bit integers, so files can be verified without moving the ids on.
+    """
     frames = spark.read.schema(_FRAMES).parquet(path)
     sizes = dict(sorted(frames.groupBy("part").agg(F.sum("n_tokens")).collect()))
     part_starts = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
-    return frames.mapInArrow(partial(_unpack_frames, part_starts), "doc_id bigint, start bigint, ids array<int>")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + (", ids array<int>" if with_ids else "")
+    return frames.mapInArrow(partial(_unpack_frames, part_starts, with_ids), schema)
 
 
 def _library_encoder(shared: dict) -> EncodePieces:
@@ -67,10 +74,23 @@ def _library_encoder(shared: dict) -> EncodePieces:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(shared["tokenizer"])
 
-    def encode(pieces: list[str]) -> pa.ListArray:
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    singly = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
+    begins_word = np.array([text.startswith(" ") for text in singly])
+
+    def encode_each(texts: list[str]) -> pa.ListArray:
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
 
+    def encode(pieces: pa.Array) -> pa.ListArray:
+        """Plain words go to the library as one text, which halves their cost, and are told apart by their spaces."""
+        is_plain = pc.match_substring_regex(pieces, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        ids = encode_each(pc.binary_join(as_lists(pieces.filter(is_plain)), "").to_pylist()).values.to_numpy()
+        words = as_lists(ids, np.append(np.flatnonzero(begins_word[ids]), len(ids)))
+        if len(words) != is_plain.sum():
+            return encode_each(pieces.to_pylist())
+        both = pa.concat_arrays([encode_each(pieces.filter(~is_plain).to_pylist()), words])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     return encode
 
 
@@ -94,9 +114,16 @@ def _pack_frames(shared: Broadcast, end_id: int, batches: Iterator[pa.RecordBatc
             first_token += len(ids)
 
 
-def _unpack_frames(part_starts: dict[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_frames(
+    part_starts: dict[int, int], with_ids: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for frame in chain.from_iterable(batch.to_struct_array() for batch in batches):
         offsets = offsets_of(frame["lengths"].values.to_numpy())
-        start = part_starts[frame["part"].as_py()] + frame["first_token"].as_py()
-        ids = as_lists(PackedIds.from_bytes(frame["packed"].as_py()).unpack().astype(np.int32), offsets)
-        yield pa.record_batch({"doc_id": frame["doc_ids"].values, "start": start + offsets[:-1], "ids": ids})
+        ids = PackedIds.from_bytes(frame["packed"].as_py()).unpack()
+        documents = {
+            "doc_id": frame["doc_ids"].values,
+            "start": part_starts[frame["part"].as_py()] + frame["first_token"].as_py() + offsets[:-1],
+            "n_tokens": np.diff(offsets),
+            "ids_crc32": [zlib.crc32(own) for own in np.split(ids, offsets[1:-1])],
+        }
+        yield pa.record_batch(documents | ({"ids": as_lists(ids.astype(np.int32), offsets)} if with_ids else {}))
