@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.documents import ROW_KEY, keyed_rows
-from halfstar.llm.linking import root_or, similarity_classes
+from halfstar.llm.linking import similarity_classes
 from halfstar.llm.staging import probably_among, stage
 from halfstar.operators.lookup import lookup
 from halfstar.operators.sizing import spread_if_small
 
+_WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # One 64-bit sum counts the votes for five fingerprint bits, in lanes of ten bits.
 _LANES, _LANE_BITS = 5, 10
 _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
@@ -68,24 +69,24 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
 
 def line_fingerprints(lines: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """For one ``line`` per ``node_id``: ``n_words``, ``words_hash`` and the SimHash as an array of ``blocks``.
+    """For one ``line`` per ``node_id``: ``n_words``, a ``words_hash`` of their set, and the SimHash ``blocks``.
 
     Lines without words have no row. A word votes once however often it occurs, or else the commonest words of a
     language would give all its long lines the same fingerprint.
     """
     worded = lines.select("node_id", _words(F.col("line")).alias("words"))
-    sized = worded.select("*", F.size("words").alias("n_words"), F.xxhash64("words").alias("words_hash"))
-    voters = sized.select("node_id", "n_words", "words_hash", F.explode(F.array_distinct("words")).alias("word"))
+    sized = worded.withColumn("n_words", F.size("words"))
+    voters = sized.select("node_id", "n_words", F.explode(F.array_distinct("words")).alias("word"))
     hashed = voters.withColumn("word", F.xxhash64("word"))
     ballots = hashed.withColumns({f"bits{block}": F.xxhash64("word", F.lit(block)) for block in range(matching.blocks)})
     blocks = [_majority(F.col(f"bits{block}"), matching.block_bits) for block in range(matching.blocks)]
     return ballots.groupBy("node_id").agg(
-        F.max("n_words").alias("n_words"), F.max("words_hash").alias("words_hash"), F.array(*blocks).alias("blocks")
+        F.max("n_words").alias("n_words"), F.bit_xor("word").alias("words_hash"), F.array(*blocks).alias("blocks")
     )
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(line), f"[^{_WORD_CHARACTERS}]+"), "")
 
 
 def _majority(hashes: Column, bits: int) -> Column:
@@ -105,7 +106,9 @@ def _majority(hashes: Column, bits: int) -> Column:
 
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     rows = keyed_rows(spread_if_small(docs))
-    lines = rows.select(*ROW_KEY, F.posexplode(F.split("row.text", "\n")).alias("place", "line"))
+    # Exploding the key first keeps the generated code from hashing the whole document again for each of its lines.
+    texts = rows.select("sort_id", F.explode(F.array("row_id")).alias("row_id"), "row.text")
+    lines = texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.withColumn("node_id", F.xxhash64("line"))
     distinct_lines = lines.groupBy("node_id").agg(F.first("line").alias("line"))
     prints = stage(line_fingerprints(distinct_lines, matching))
@@ -115,9 +118,10 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
         partial(_may_match, matching),
         partial(_matches, matching),
     )
-    groups = prints.join(classes, "node_id", "left").select("node_id", root_or("node_id").alias("group_id"))
-    occurrences = stage(lookup(stage(lines.drop("line")), "inner", node_id=groups).drop("node_id"))
-    return _without_places(rows.join(_later_occurrences(occurrences), ROW_KEY, "left"))
+    occurrences = stage(lines.where(F.col("line").rlike(f"[{_WORD_CHARACTERS}]")).drop("line"))
+    later = stage(_later_occurrences(occurrences, classes))
+    # A hash join lets the documents stream past their lists unsorted.
+    return _without_places(rows.join(later.hint("shuffle_hash"), ROW_KEY, "left"))
 
 
 def _block_buckets(prints: DataFrame, matching: LineMatching) -> DataFrame:
@@ -131,7 +135,7 @@ def _describe(lines: DataFrame, prints: DataFrame, wanted: DataFrame) -> DataFra
     """The content has one character for each word, so that ``levenshtein`` counts edits of words."""
     texts = probably_among(lines, wanted, "node_id").groupBy("node_id").agg(F.first("line").alias("line"))
     symbols = F.transform(_words(F.col("line")), lambda word: F.hex(F.pmod(F.xxhash64(word), _SYMBOLS) + _FIRST_SYMBOL))
-    return (wanted.join(texts, "node_id").join(prints, "node_id")).select(
+    return (wanted.join(texts, "node_id").join(probably_among(prints, wanted, "node_id"), "node_id")).select(
         "node_id",
         F.struct("n_words", "blocks").alias("sketch"),
         F.decode(F.unhex(F.array_join(symbols, "")), "UTF-16BE").alias("content"),
@@ -149,12 +153,16 @@ def _matches(matching: LineMatching, first: Column, second: Column) -> Column:
     return F.levenshtein(first, second) <= matching.allowed_edits(F.greatest(F.length(first), F.length(second)))
 
 
-def _later_occurrences(occurrences: DataFrame) -> DataFrame:
+def _later_occurrences(occurrences: DataFrame, classes: DataFrame) -> DataFrame:
     """For each document the ``places`` of its lines that are not the first of their group."""
+    linked = classes.select(F.explode(F.array("node_id", "root_id")).alias("node_id"), "root_id")
+    mentions = occurrences.select("node_id", F.col("node_id").alias("root_id")).unionByName(linked)
+    nodes = mentions.groupBy("node_id").agg(F.min("root_id").alias("group_id"), F.count("*").alias("mentions"))
+    groups = stage(nodes.where(F.col("mentions") > 1).drop("mentions"))
+    repeated = stage(lookup(probably_among(occurrences, groups, "node_id"), "inner", node_id=groups).drop("node_id"))
     position = F.struct(*ROW_KEY, "place")
-    groups = occurrences.groupBy("group_id").agg(F.min(position).alias("first"), F.count("*").alias("size"))
-    repeated = lookup(occurrences, "inner", group_id=stage(groups.where(F.col("size") > 1).drop("size")))
-    return repeated.where(position != F.col("first")).groupBy(*ROW_KEY).agg(F.collect_list("place").alias("places"))
+    compared = lookup(repeated, "inner", group_id=repeated.groupBy("group_id").agg(F.min(position).alias("first")))
+    return compared.where(position != F.col("first")).groupBy(*ROW_KEY).agg(F.collect_list("place").alias("places"))
 
 
 def _without_places(rows: DataFrame) -> DataFrame:
