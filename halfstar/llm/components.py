@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.staging import stage
+from halfstar.llm.staging import in_few_tasks, stage
 from halfstar.operators.lookup import lookup
 
 
@@ -14,24 +14,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     every link move to their parents (Liu and Tarjan 2019), which halves all paths. No step gathers the neighbours
     of a node, so a component may be of any size.
     """
-    while True:
-        edges = stage(_downhill(links))
-        if _is_forest_of_stars(edges):
-            return edges.toDF("node_id", "root_id")
-        parents = edges.groupBy("node_id").agg(F.min("other_id").alias("parent"))
+    edges = stage(in_few_tasks(_downhill(links), links))
+    while not _is_forest_of_stars(edges):
+        parents = in_few_tasks(edges.groupBy("node_id").agg(F.min("other_id").alias("parent")), edges)
         ends = lookup(edges, node_id=parents, other_id=parents.toDF("other_id", "other_parent"))
         leads_to_parent = F.col("other_id") == F.col("parent")
-        links = ends.select(
+        moved = in_few_tasks(ends, edges).select(
             F.when(leads_to_parent, F.col("node_id")).otherwise(F.col("parent")).alias("node_id"),
             F.coalesce("other_parent", "other_id").alias("other_id"),
         )
+        edges = stage(in_few_tasks(_downhill(moved), edges))
+    return edges.toDF("node_id", "root_id")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that has an edge to a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("other_id", "node_id")).alias("is_larger", "end"))
     degrees = ends.groupBy("end").agg(F.max("is_larger").alias("has_parent"), F.count("*").alias("degree"))
-    return degrees.where((F.col("has_parent") == 1) & (F.col("degree") > 1)).isEmpty()
+    return in_few_tasks(degrees, edges).where((F.col("has_parent") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
 def _downhill(links: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.documents import ROW_KEY, keyed_rows
-from halfstar.llm.linking import similarity_classes
+from halfstar.llm.linking import shared_buckets, similarity_classes
 from halfstar.llm.staging import probably_among, stage
 from halfstar.operators.lookup import lookup
 from halfstar.operators.sizing import spread_if_small
@@ -112,9 +112,10 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     lines = lines.withColumn("node_id", F.xxhash64("line"))
     distinct_lines = lines.groupBy("node_id").agg(F.first("line").alias("line"))
     prints = stage(line_fingerprints(distinct_lines, matching))
+    members = shared_buckets(_block_buckets(prints, matching))
     classes = similarity_classes(
-        _block_buckets(prints, matching),
-        partial(_describe, lines, prints),
+        members,
+        _describe(lines, prints, stage(members.select("node_id").distinct())),
         partial(_may_match, matching),
         partial(_matches, matching),
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.alignment import banded_common_length
 from halfstar.llm.arrays import as_lists, in_portions, places_in_runs, run_lengths
 from halfstar.llm.documents import ROW_KEY, keyed_rows, valid_text
-from halfstar.llm.linking import root_or, similarity_classes
+from halfstar.llm.linking import root_or, shared_buckets, similarity_classes
 from halfstar.llm.staging import probably_among, stage
 from halfstar.llm.words import ngram_hashes, scramble, split_words
 from halfstar.operators.lookup import lookup
@@ -81,18 +81,10 @@ def _classes(rows: DataFrame, copies: NearCopies) -> DataFrame:
     sketched = stage(texts.mapInArrow(partial(_sketch_texts, copies), schema))
     # Texts with the same words are one node, so exact copies cost nothing from here on.
     nodes = stage(sketched.dropDuplicates(["node_id"]))
-
-    def describe(wanted: DataFrame) -> DataFrame:
-        examples = stage(nodes.join(wanted, "node_id").select(*ROW_KEY, "node_id", "size", "parity"))
-        found = probably_among(texts, examples, "row_id").dropDuplicates(ROW_KEY).join(examples, ROW_KEY)
-        described = found.select("node_id", F.struct("size", "parity").alias("sketch"), "text")
-        return described.mapInArrow(_with_content, described.drop("text").schema.add("content", "binary"))
-
+    candidates = shared_buckets(nodes.select("node_id", F.explode("bands").alias("bucket_id")))
+    examples = stage(nodes.join(candidates.select("node_id").distinct(), "node_id").drop("doc_id", "bands"))
     roots = similarity_classes(
-        nodes.select("node_id", F.explode("bands").alias("bucket_id")),
-        describe,
-        partial(_may_match, copies),
-        _alignment_test(copies),
+        candidates, _described(texts, examples), partial(_may_match, copies), _alignment_test(copies)
     )
     members = lookup(sketched.select(*ROW_KEY, "doc_id", "node_id"), node_id=roots)
     members = stage(members.select(*ROW_KEY, "doc_id", root_or("node_id").alias("group_id")))
@@ -100,6 +92,13 @@ def _classes(rows: DataFrame, copies: NearCopies) -> DataFrame:
     return lookup(members, group_id=members.groupBy("group_id").agg(first, F.count("*").alias("class_size")))
 
 
+def _described(texts: DataFrame, examples: DataFrame) -> DataFrame:
+    """The sketch and the word hashes of one example row for each candidate node."""
+    found = probably_among(texts, examples, "row_id").dropDuplicates(ROW_KEY).join(examples, ROW_KEY)
+    sketched = found.select("node_id", F.struct("size", "parity").alias("sketch"), "text")
+    return sketched.mapInArrow(_with_content, sketched.drop("text").schema.add("content", "binary"))
+
+
 def _may_match(copies: NearCopies, first: Column, second: Column) -> Column:
     """Rules out no match: it takes an unmatched shingle to change a parity bit, or the size by one."""
     flipped = (F.bit_count(first.parity[word].bitwiseXOR(second.parity[word])) for word in range(_PARITY_WORDS))

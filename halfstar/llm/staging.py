@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.sizing import estimated_bytes
 from halfstar.session import settings
 from halfstar.sources.scratch import materialize
 
@@ -23,6 +24,16 @@ def stage(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
         return materialize(rows)
 
 
+def in_few_tasks(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Finish ``rows`` in one task per megabyte of the stored table ``source``, and at least one per core.
+
+    The session's partitions are meant for the corpus. A loop over a far smaller table would spend its time on
+    starting tasks and on files with a handful of rows.
+    """
+    megabytes = min(estimated_bytes(source) // 1024**2, 2**31 - 1)
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, megabytes))
+
+
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of a join on the 64-bit hash ``key``, leave out most of the rows that will find no partner.
 
