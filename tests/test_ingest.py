@@ -4,6 +4,7 @@ import io
 import re
 import zipfile
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +14,7 @@ from halfstar.plans.exchange import import_predictions
 from halfstar.plans.ingest import ingest_and_split, ingest_archives, load_rating_text, validate_delivery
 from halfstar.queries import sources as queries
 from halfstar.session import settings
-from halfstar.sources.archives import read_archive_folder, unpack
+from halfstar.sources.archives import StorageError, StoredFile, archive_passages, read_archive_folder, unpack
 from halfstar.sources.delimited import read_movie_text
 from halfstar.sources.tables import read_table
 from halfstar.sources.triplets import parse_triplet_lines, read_numbered_lines, triplet_files
@@ -21,6 +22,7 @@ from tests.awkward_data import zipped
 from tests.support import assert_same_rows, rows_of
 
 any_data = pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
+either_reader = pytest.mark.parametrize("through_spark", [False, True], ids=["streamed", "loaded"])
 
 
 def lines_by_brute_force(spark, data_dir):
@@ -96,8 +98,59 @@ def test_unreadable_archives_give_no_lines_and_are_listed(table):
     assert_same_rows(unreadable, [(number, "f", reason) for number, (reason, _) in cases])
 
 
-@pytest.mark.parametrize("max_inline_bytes", [10**6, 10], ids=["loaded", "streamed"])
-def test_a_folder_of_archives_is_ingested_in_natural_order(spark, tmp_path, out, max_inline_bytes):
+def two_members(codec):
+    """Long enough for passages to be emitted before any damage shows."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", codec) as package:
+        package.writestr("ratings.dat", "".join(f"{number}::{number**2}::4::9\n" for number in range(5_000)))
+        package.writestr("notes.txt", "not for us")
+    return bytearray(content.getvalue())
+
+
+@either_reader
+def test_every_codec_quarantines_damage_but_not_that_of_other_members(spark, tmp_path, through_spark):
+    codecs = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    for codec in codecs:
+        damaged, locked_notes = two_members(codec), two_members(codec)
+        damaged[len(damaged) * 3 // 4] ^= 0xFF
+        # Bit 0 of the flags of the last directory entry says that the member is encrypted.
+        locked_notes[locked_notes.rindex(b"PK\x01\x02") + 8] |= 1
+        (tmp_path / f"damaged-{codec}.zip").write_bytes(damaged)
+        (tmp_path / f"locked-{codec}.zip").write_bytes(locked_notes)
+    lines, unreadable = unpack(read_archive_folder(spark, str(tmp_path), through_spark))
+    assert_same_rows(unreadable.drop("archive_id"), [(f"damaged-{codec}.zip", "damaged") for codec in codecs])
+    assert_same_rows(lines.groupBy("archive_id").count(), [(archive_id, 5_000) for archive_id in (5, 6, 7, 8)])
+
+
+def test_a_member_is_read_once_and_a_storage_failure_is_no_damage():
+    content, served = bytes(two_members(zipfile.ZIP_BZIP2)), []
+
+    def storage(failing_below):
+        def read_at(size, position):
+            if position < failing_below:
+                raise OSError("connection lost")
+            served.append(content[position : position + size])
+            return served[-1]
+
+        return StoredFile(SimpleNamespace(size=lambda: len(content), read_at=read_at, close=lambda: None))
+
+    assert not any("reason" in passage for passage in archive_passages(storage(0), ["ratings.dat"]))
+    assert sum(map(len, served)) < 1.1 * len(content)
+    for failing_below in (100, len(content)):
+        with pytest.raises(StorageError):
+            list(archive_passages(storage(failing_below), ["ratings.dat"]))
+
+
+@either_reader
+def test_numbering_archives_shuffles_no_content(spark, tmp_path, capsys, without_broadcasts, through_spark):
+    (tmp_path / "one.zip").write_bytes(zipped())
+    read_archive_folder(spark, str(tmp_path), through_spark).explain("formatted")
+    exchanged = re.findall(r"^\(\d+\) \w*Exchange\n(Input.*)", capsys.readouterr().out, re.MULTILINE)
+    assert exchanged and not any("content" in columns for columns in exchanged)
+
+
+@either_reader
+def test_a_folder_of_archives_is_ingested_in_natural_order(spark, tmp_path, out, through_spark):
     folder = tmp_path / "in box"
     folder.mkdir()
     older = zipped(("ratings.dat", "1::5::4::9\nbad"), ("movies.dat", "5::Old::A\nx::B::C"))
@@ -106,7 +159,7 @@ def test_a_folder_of_archives_is_ingested_in_natural_order(spark, tmp_path, out,
     (folder / "export-11 a+b%.zip").write_bytes(b"cut off in transit")
     (folder / "notes.txt").write_text("no archive")
 
-    ratings = ingest_archives(read_archive_folder(spark, str(folder), max_inline_bytes), out)
+    ratings = ingest_archives(read_archive_folder(spark, str(folder), through_spark), out)
 
     assert_same_rows(ratings, [(1, 5, 4.0, 9, "New", "B")])
     assert_same_rows(out.table("unreadable_archives").read(), [(3, "export-11 a+b%.zip", "not_a_zip")])
