@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.sources.store import StoredTable
-
-_VERSION = "_version"
+from halfstar.sources.store import ROW_VERSION, StoredTable, match_keys
 
 
 class KeyedTable:
@@ -46,20 +44,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        oldest, updates = self.stored.read_parts()
-        current = oldest.drop(_VERSION)
-        if updates is None:
-            return current
-        latest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*current.columns), _VERSION).alias("row"))
-        return self._match(current, latest, "left_anti").unionByName(latest.select("row.*"))
+        return self.stored.read()
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``, which has one row per key."""
-        return self._match(self.read(), wanted, "left_semi")
-
-    def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
-        return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], how)
+        return match_keys(self.read(), wanted, self.keys, "left_semi")
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_VERSION, F.lit(self.stored.version()))
+        """The keys are stored with the table, so that a reader need not know them."""
+        return rows.select("*", F.lit(self.stored.version()).alias(ROW_VERSION, metadata={"keys": self.keys}))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.session import concurrently
 from halfstar.sources import files
 from halfstar.sources.keyed import KeyedTable
-from halfstar.sources.store import StoredTable
+from halfstar.sources.store import PUBLISHED_RUNS, StoredTable, published_run
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class OutputFolder:
     def make(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         """Store what ``build`` returns, unless it can be kept from before, and return the stored rows."""
         table, run = self.table(name), self._run()
-        if self.resume and table.has_batch(run):
+        if self.resume and table.last_batch() == run:
             return table.read()
         return table.replace(build(), partition_by, run)
 
@@ -56,6 +56,15 @@ class OutputFolder:
         """:meth:`make` several tables that do not depend on each other, as concurrent Spark jobs."""
         return concurrently(self.spark, *(partial(self.make, name, build) for name, build in builds.items()))
 
+    def publish(self) -> None:
+        """Declare this run's tables here complete. They are kept and served until a later run is published."""
+        files.make_folder(self.spark, f"{self.path}/{PUBLISHED_RUNS}/{self._run()}")
+
+    def read_published(self, *names: str) -> list[DataFrame]:
+        """The named tables of the last published run, whatever a later run has begun."""
+        run = published_run(self.spark, self.path)
+        return [self.table(name).read_batch(run) for name in names]
+
     def _run(self) -> int:
         """The number under which this run commits. Each run that was begun has left its own in ``_runs``."""
         if self.resume and (begun := files.list_names(self.spark, f"{self.root}/_runs")):

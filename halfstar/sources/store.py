@@ -7,34 +7,55 @@ same name appears in ``_commits``::
     dev/_commits/00000001-snapshot-5be1c0de
     dev/00000001-snapshot-5be1c0de/part-*.parquet
 
+The log goes on in ``_commits-1``, ``_commits-2`` and so on, and is read from its end, so its length costs nothing.
 Nothing is ever deleted; :meth:`StoredTable.stale_folders` lists what a retention job may remove.
-A table has one writer at a time.
+A table has one writer at a time, whose batch numbers rise.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.sources import files
 
-_COMMITS = "_commits"
+# A table that is updated by key has this column, with the names of its keys in the column's metadata.
+ROW_VERSION = "_version"
+# Beside the tables of a job, this folder names the runs that were published.
+PUBLISHED_RUNS = "_published"
+
 _SCHEMA_FILE = "_schema.json"
+_COMMITS_PER_PAGE = 32
 
 
 class _Commit(NamedTuple):
     name: str
+    version: int
     is_snapshot: bool
     batch: int | None
 
     @classmethod
     def named(cls, name: str) -> _Commit:
-        _, kind, _, *batch = name.split("-")
-        return cls(name, kind == "snapshot", int(batch[-1]) if batch else None)
+        version, kind, _, *batch = name.split("-")
+        return cls(name, int(version), kind == "snapshot", int(batch[-1]) if batch else None)
+
+
+def published_run(spark: SparkSession, folder: str) -> int | None:
+    """The latest run that was published in a folder of tables."""
+    return max(map(int, files.list_names(spark, f"{folder}/{PUBLISHED_RUNS}")), default=None)
+
+
+def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
 class StoredTable:
@@ -42,24 +63,25 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **options: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self._source = {"format": file_format, **options}
 
     def version(self) -> int:
         """The number of finished writes."""
-        return len(self._commits())
+        return next((commit.version for commit in self._newest_commits()), 0)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.version() > 0
 
     def has_batch(self, batch: int) -> bool:
-        """Whether a write under this batch number has finished."""
-        return any(commit.batch == batch for commit in self._commits())
+        """Whether a write under this batch number, or a later one, has finished."""
+        last = self.last_batch()
+        return last is not None and last >= batch
 
     def last_batch(self) -> int | None:
         """The batch number of the latest write that has one."""
-        return next((commit.batch for commit in reversed(self._commits()) if commit.batch is not None), None)
+        return next((commit.batch for commit in self._newest_commits() if commit.batch is not None), None)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, in one step, and return them as stored."""
@@ -72,41 +94,63 @@ class StoredTable:
             self._write(rows, "append", batch)
 
     def read(self) -> DataFrame:
-        """The table as of now. Later writes do not change the result."""
-        return self._load(self.folders())
+        """The table as of now, with only the current row of each key if it has keys. Later writes change nothing."""
+        folders = self.folders()
+        rows = self._load(folders)
+        if ROW_VERSION not in rows.columns or len(folders) == 1:
+            return rows.drop(ROW_VERSION)
+        keys, oldest = rows.schema[ROW_VERSION].metadata["keys"], self._load(folders[:1]).drop(ROW_VERSION)
+        newest = F.max_by(F.struct(*oldest.columns), ROW_VERSION).alias("row")
+        updates = self._load(folders[1:]).groupBy(*keys).agg(newest)
+        return match_keys(oldest, updates, keys, "left_anti").unionByName(updates.select("row.*"))
 
     def read_batch(self, batch: int | None) -> DataFrame:
         """The rows last written under a batch number, even if they were replaced since."""
-        return self._load([f"{self.path}/{commit.name}" for commit in self._commits() if commit.batch == batch][-1:])
-
-    def read_parts(self) -> tuple[DataFrame, DataFrame | None]:
-        """The table as its oldest write and, if there are any, the later ones."""
-        folders = self.folders()
-        return self._load(folders[:1]), self._load(folders[1:]) if folders[1:] else None
+        return self._load(self._batch_folders(batch))
 
     def folders(self) -> list[str]:
         """The folders that hold the table now, oldest first, for tools that read the files directly."""
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return [f"{self.path}/{commit.name}" for commit in commits[start:]]
+        folders = []
+        for commit in self._newest_commits():
+            folders.append(f"{self.path}/{commit.name}")
+            if commit.is_snapshot:
+                break
+        return folders[::-1]
 
     def stale_folders(self) -> list[str]:
-        """The folders of replaced and of unfinished writes."""
-        needed = {*self.folders(), f"{self.path}/{_COMMITS}"}
-        present = (f"{self.path}/{name}" for name in files.list_names(self.spark, self.path))
-        return [folder for folder in present if folder not in needed]
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.named(name) for name in files.list_names(self.spark, f"{self.path}/{_COMMITS}")]
+        """The folders of replaced and of abandoned writes. The published run's and a running write's are not stale."""
+        version = self.version()
+        needed = {*self.folders(), *self._batch_folders(published_run(self.spark, f"{self.path}/.."))}
+        writes = (_Commit.named(name) for name in files.list_names(self.spark, self.path) if name[0].isdigit())
+        settled = (f"{self.path}/{write.name}" for write in writes if write.version <= version)
+        return [folder for folder in settled if folder not in needed]
+
+    def _batch_folders(self, batch: int | None) -> list[str]:
+        commits = () if batch is None else self._newest_commits()
+        return next(([f"{self.path}/{commit.name}"] for commit in commits if commit.batch == batch), [])
+
+    def _page(self, number: int) -> str:
+        return f"{self.path}/_commits" + (f"-{number}" if number else "")
+
+    def _newest_commits(self) -> Iterator[_Commit]:
+        def is_missing(page: int) -> bool:
+            return not files.exists(self.spark, self._page(page))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        for page in reversed(range(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing))):
+            yield from map(_Commit.named, reversed(files.list_names(self.spark, self._page(page))))
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None, partition_by: str | None = None) -> str:
-        name = f"{self.version() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        version = self.version()
+        name = f"{version + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         if batch is not None:
             name += f"-batch-{batch}"
         folder = f"{self.path}/{name}"
         rows.write.save(folder, partitionBy=partition_by, **self._source)
         files.create_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
-        files.create_text(self.spark, f"{self.path}/{_COMMITS}/{name}")
+        files.create_text(self.spark, f"{self._page(version // _COMMITS_PER_PAGE)}/{name}")
         return folder
 
     def _load(self, folders: list[str]) -> DataFrame:

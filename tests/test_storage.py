@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.sources import files
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import RollingCheckpoint, materialize, scratch_scope, shared_folder
@@ -23,6 +24,7 @@ def test_a_failed_write_leaves_the_previous_table(spark, out):
     with pytest.raises(Exception, match="disk on fire"):
         table.replace(spark.range(100).where((F.col("id") < 90) | F.raise_error("disk on fire").isNull()))
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
+    assert table.stale_folders() == []
     assert_same_rows(table.replace(spark.range(1)), [(0,)])
     assert len(table.stale_folders()) == 2
 
@@ -83,6 +85,24 @@ def test_totals_add_up_once_per_batch_even_after_compaction(table, out):
     assert_same_rows(keyed.read(), [(None, 3), ("0", 10), ("1", 10), ("2", 10)])
 
 
+def test_a_long_log_is_read_from_its_end(spark, out, monkeypatch):
+    table = out.table("numbers")
+    for version in range(1, 3_001):
+        page = Path(table.path, f"_commits-{(version - 1) // 32}".removesuffix("-0"))
+        page.mkdir(parents=True, exist_ok=True)
+        (page / f"{version:08d}-append-00000000-batch-{version}").touch()
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *place: listed.append(place[1]) or list_names(*place))
+
+    table.replace(spark.range(1))
+    for batch in (3_000, 3_001):
+        table.append(spark.range(batch, batch + 1), batch)
+
+    assert_same_rows(table.read(), [(0,), (3_001,)])
+    assert table.version() == 3_002
+    assert len(set(listed)) == 1
+
+
 def test_a_scope_frees_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
