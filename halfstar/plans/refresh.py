@@ -3,28 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.models.bias import SHARED_LAMBDA, fit_item_biases, fit_user_biases
 from halfstar.operators.lookup import lookup
 from halfstar.operators.totals import as_totals, rating_totals, roll_up
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import scratch_scope
+from halfstar.sources.store import StoredTable
 from halfstar.streaming.feed import Feed, screen_events
 
 
 class RefreshableBiases:
     """The state of such a model, in an output folder.
 
-    The history is kept as totals per rated pair and per movie, written once. A batch appends only its
-    unseen events, in one commit. A refresh adds those to the movie totals. As the mean and the movie
-    biases then move, so does every user's bias, which takes one scan of the pair totals.
+    The history is kept as totals per rated pair and per movie. A batch appends only its unseen events to
+    the recent ones, in one commit, and after ``fold_after`` batches those are folded into the totals and
+    into one sorted table of ids. So however many batches there were, a batch reads few folders and, of
+    the old ids, only those in its own range. As the mean and the movie biases move, so does every user's
+    bias, which takes one scan of the pair totals per refresh.
     """
 
-    def __init__(self, out: OutputFolder, lam: float = SHARED_LAMBDA):
-        self._pairs, self._items = out.table("pair_totals"), out.table("item_totals")
-        self._events = out.table("merged_events")
+    def __init__(self, out: OutputFolder, lam: float = SHARED_LAMBDA, fold_after: int = 16):
+        self._pairs, self._items = out.table("folded_pair_totals"), out.table("folded_movie_totals")
+        self._ids, self._recent = out.table("folded_event_ids"), out.table("recent_events")
         self.model = out.table("biases")
         self.lam = lam
+        self.fold_after = fold_after
 
     def load_history(self, ratings: DataFrame) -> None:
         """Store the state for the history, unless that was done before."""
@@ -35,25 +40,48 @@ class RefreshableBiases:
 
     def merge(self, events: DataFrame) -> None:
         """Take in the usable events whose ``event_id`` is new. So it does not matter how batches are cut."""
+        self._fold_if_due()
         fresh = screen_events(events).accepted.select("event_id", "user_id", "item_id", "rating").distinct()
-        if self._events.exists():
-            fresh = lookup(fresh, "left_anti", event_id=self._events.read().select("event_id"))
-        self._events.append(fresh)
+        if self._recent.exists():
+            in_range = F.col("event_id").between(*events.agg(F.min("event_id"), F.max("event_id")).first())
+            fresh = lookup(fresh, "left_anti", event_id=self._merged_ids().where(in_range))
+        self._recent.append(fresh)
 
     def refresh(self) -> DataFrame:
         """Store the model for all that was merged, unless it is current, and return it as stored."""
-        merges = self._events.version()
+        self._fold_if_due()
+        merges = self._recent.version()
         if self.model.has_batch(merges):
             return self.model.read()
-        pairs, items = (self._with_events(totals.read()) for totals in (self._pairs, self._items))
+        pairs, items = map(self._with_recent, (self._pairs, self._items))
         with scratch_scope(pairs.sparkSession):
             refit = fit_user_biases(pairs, fit_item_biases(items, self.lam), self.lam)
             return self.model.replace(refit.to_table(), partition_by="term", batch=merges)
 
-    def _with_events(self, totals: DataFrame) -> DataFrame:
-        if not self._events.exists():
+    def _fold_if_due(self) -> None:
+        """The recent events are emptied last. So a stopped fold is still due, and is finished before all else."""
+        if len(self._recent.folders()) <= self.fold_after:
+            return
+        merges = self._recent.version()
+        folded = {
+            self._pairs: roll_up(self._with_recent(self._pairs), "user_id", "item_id"),
+            self._items: roll_up(self._with_recent(self._items), "item_id"),
+            self._ids: self._merged_ids().orderBy("event_id"),
+        }
+        for table, rows in folded.items():
+            if not table.has_batch(merges):
+                table.replace(rows, batch=merges)
+        self._recent.replace(self._recent.read().limit(0))
+
+    def _merged_ids(self) -> DataFrame:
+        recent = self._recent.read().select("event_id")
+        return recent.unionByName(self._ids.read()) if self._ids.exists() else recent
+
+    def _with_recent(self, table: StoredTable) -> DataFrame:
+        totals = table.read()
+        if not self._recent.exists():
             return totals
-        return totals.unionByName(as_totals(self._events.read()).select(*totals.columns))
+        return totals.unionByName(as_totals(self._recent.read()).select(*totals.columns))
 
 
 def refresh_biases(history: DataFrame, feed: Feed, out: OutputFolder, lam: float = SHARED_LAMBDA) -> DataFrame:

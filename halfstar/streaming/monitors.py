@@ -1,7 +1,8 @@
 """Tables that follow the rating feed. Each job returns its table once it has caught up.
 
 The aggregates are stored as counts and sums. A batch is reduced to the same and added to the rows it
-touches, so late events land in their own day however old that is.
+touches, so late events land in their own day however old that is. :func:`read_figures` derives the
+monitored figures from them at any time, also while the job runs.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from halfstar.models.bias import SHARED_LAMBDA, BiasModel, shrunk
 from halfstar.operators.features import by_genre, enrich
 from halfstar.operators.totals import centered_sum, count_and_mean, mean_rating, overall_mean, rating_totals, roll_up
 from halfstar.sources.outputs import OutputFolder
+from halfstar.sources.store import StoredTable
 from halfstar.sources.tables import SCHEMAS, small_table
 from halfstar.streaming.feed import Feed, screen_events
 
+_GENRE_DAY = ["rate_date", "genre"]
+
 
 def ingest_feed(feed: Feed, movies: DataFrame, out: OutputFolder) -> DataFrame:
     """Append each usable event once to ``events``, with title and genres, and the others to ``rejected_events``."""
@@ -42,19 +46,17 @@ def track_item_biases(feed: Feed, out: OutputFolder, lam: float = SHARED_LAMBDA)
     Every bias moves with the overall mean, so biases are derived on reading rather than stored.
     """
     totals = _running_totals(feed, out, "item_totals", ["item_id"], lambda events: rating_totals(events, "item_id"))
-    bias = shrunk(centered_sum(as_double(overall_mean(totals)[0])), "n_ratings", lam)
-    return totals.select("item_id", "n_ratings", mean_rating(), bias.alias("b_i"))
+    return _item_biases(totals, lam)
 
 
 def track_genre_days(feed: Feed, movies: DataFrame, out: OutputFolder) -> DataFrame:
     """Keep ``genre_days`` current; returns the count and mean per genre and day of rating."""
-    keys = ["rate_date", "genre"]
 
     def reduce(events: DataFrame) -> DataFrame:
         per_movie = rating_totals(events, "item_id", utc_date(F.col("ts")).alias("rate_date"))
-        return roll_up(by_genre(enrich(per_movie, movies.select("item_id", "genres"))), *keys)
+        return roll_up(by_genre(enrich(per_movie, movies.select("item_id", "genres"))), *_GENRE_DAY)
 
-    return count_and_mean(_running_totals(feed, out, "genre_days", keys, reduce), *keys)
+    return _genre_means(_running_totals(feed, out, "genre_days", _GENRE_DAY, reduce))
 
 
 def track_daily_error(feed: Feed, model: BiasModel, out: OutputFolder) -> DataFrame:
@@ -70,7 +72,26 @@ def track_daily_error(feed: Feed, model: BiasModel, out: OutputFolder) -> DataFr
             F.count("*").alias("n_events"), F.count(error).alias("n_scored"), F.sum(error * error).alias("squares")
         )
 
-    days = _running_totals(feed, out, "daily_error", ["log_date"], reduce)
+    return _daily_rmse(_running_totals(feed, out, "daily_error", ["log_date"], reduce))
+
+
+def read_figures(table: StoredTable) -> DataFrame:
+    """For the totals of a monitor, what its job would return as of the last finished batch. Other tables as they are."""
+    figures = {"item_totals": _item_biases, "genre_days": _genre_means, "daily_error": _daily_rmse}
+    derive = figures.get(table.path.rpartition("/")[2])
+    return derive(table.read()) if derive else table.read()
+
+
+def _item_biases(totals: DataFrame, lam: float = SHARED_LAMBDA) -> DataFrame:
+    bias = shrunk(centered_sum(as_double(overall_mean(totals)[0])), "n_ratings", lam)
+    return totals.select("item_id", "n_ratings", mean_rating(), bias.alias("b_i"))
+
+
+def _genre_means(totals: DataFrame) -> DataFrame:
+    return count_and_mean(totals, *_GENRE_DAY)
+
+
+def _daily_rmse(days: DataFrame) -> DataFrame:
     return days.select("log_date", "n_events", "n_scored", F.sqrt(F.try_divide("squares", "n_scored")).alias("rmse"))
 
 
