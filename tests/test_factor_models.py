@@ -1,26 +1,30 @@
 """Factorization, fold-in and recommendation, each against a brute-force version."""
 
+import logging
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import RATING_SCALE
+from halfstar.models import als_block
 from halfstar.models.als import Blocking, block_cells, choose_blocking, with_loads
 from halfstar.models.als_block import initial_vectors
 from halfstar.models.bias import fit_biases
-from halfstar.models.factors import FactorModel, FactorOptions, best_options, train_factors, tune_factors
+from halfstar.models.factors import OPTION_GRID, FactorModel, FactorOptions, best_options, train_factors, tune_factors
 from halfstar.models.fold_in import fit_vectors
 from halfstar.models.folds import SEED, cross_validation_folds
-from halfstar.models.recommend import recommend
+from halfstar.models.recommend import EXACT, recommend
 from halfstar.queries import factors as queries
 from halfstar.queries.factors_sql import RECOMMEND_UNSEEN_MOVIES
 from halfstar.queries.inputs import history, probe
 from halfstar.session import settings
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import RollingCheckpoint, materialize
 from halfstar.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -104,6 +108,36 @@ def test_no_block_holds_the_ratings_of_a_busy_key(spark):
         assert sum(ratings for _, _, ratings in blocks) == 30_000
 
 
+@pytest.mark.parametrize(("partners", "ratings_each"), [(150_000, 1), (6_000, 30)])
+def test_very_many_busy_partners_take_little_memory_and_the_shorter_message(partners, ratings_each):
+    shapes, count = sorted({options.shape for options in OPTION_GRID}), partners * ratings_each
+    partner, key = np.divmod(np.arange(count), ratings_each)
+    cells = {"block": 0, "key": key, "partner": partner, "partner_block": partner, "is_relayed": True, "count": 1}
+    columns = {name: np.broadcast_to(values, count).copy() for name, values in (cells | {"sum": np.float32(1)}).items()}
+    layout = list(als_block.arrange([pa.record_batch(columns)]))
+
+    tracemalloc.start()
+    sent = sum(batch["numbers"].buffers()[2].size for batch in als_block.start(shapes, SEED, layout))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert sent == partners * min(17_520, ratings_each * 724)
+    assert peak < 64 * 1024**2
+
+
+def test_a_half_step_shuffles_only_messages(table, monkeypatch):
+    plans, advance = [], RollingCheckpoint.advance
+
+    def watched(checkpoint, state):
+        plans.append(state._jdf.queryExecution().executedPlan().toString())
+        return advance(checkpoint, state)
+
+    monkeypatch.setattr(RollingCheckpoint, "advance", watched)
+    train_factors(table(RESIDUALS, skewed_residuals()), FactorOptions(dim=2), iterations=2)
+    assert plans[0].count("InMemoryTableScan") == 5
+    assert "ENSURE_REQUIREMENTS" not in plans[0]
+
+
 def test_blocks_grow_in_number_not_in_size():
     assert choose_blocking(100, folds=1, width=30, cores=8).blocks == 2
     large = choose_blocking(10**11, folds=1, width=30, cores=8_000)
@@ -208,5 +242,43 @@ def test_skipping_tiles_loses_no_recommendation(spark, request, data, tile_size)
     data_dir = request.getfixturevalue(data)
     ratings = history(spark, data_dir)
     users, items = (read_table(spark, data_dir, name) for name in ("user_factors", "movie_factors"))
-    lists = recommend(fit_biases(ratings), FactorModel.from_features(users, items, 10), ratings, tile_size=tile_size)
+    factors = FactorModel.from_features(users, items, 10)
+    lists = recommend(fit_biases(ratings), factors, ratings, tile_size=tile_size, deviations=EXACT)
     assert_matches_sql(lists, RECOMMEND_UNSEEN_MOVIES, data_dir)
+
+
+def checked_share(biases, factors, ratings, caplog):
+    """The percentage of pairs that the default recommendation scores, once brute force has confirmed its lists."""
+    with caplog.at_level(logging.INFO, "halfstar.models.recommend"):
+        lists = recommend(biases, factors, ratings).toPandas()
+    users = factors.users.join(biases.users, "user_id", "left").fillna(0).toPandas().set_index("user_id")
+    items = factors.items.join(biases.items, "item_id", "left").fillna(0).toPandas().set_index("item_id")
+    scores = np.stack(users.p).astype(float) @ np.stack(items.q).T + biases.mu
+    scores += users.b_u.to_numpy()[:, None] + items.b_i.to_numpy()
+
+    def cells(pairs):
+        known = pairs[pairs.user_id.isin(users.index) & pairs.item_id.isin(items.index)]
+        return users.index.get_indexer(known.user_id), items.index.get_indexer(known.item_id)
+
+    scores[cells(ratings.toPandas())] = -np.inf
+    np.testing.assert_allclose(lists.score, scores[cells(lists)])
+    assert len(lists.drop_duplicates(["user_id", "item_id"])) == len(lists) == 10 * len(users)
+    assert np.mean(lists.score >= np.sort(scores)[cells(lists)[0], -10] - 1e-6) >= 0.98
+    return [record.args[0] for record in caplog.records if record.name.endswith("recommend")][-1]
+
+
+def test_few_pairs_of_trained_vectors_are_scored(spark, medium_dir, caplog):
+    ratings = history(spark, medium_dir)
+    biases = fit_biases(ratings)
+    trained = train_factors(materialize(biases.residuals(ratings)), iterations=5).model
+    users = trained.users.where("user_id % 10 = 0")
+    fifth, whole = (FactorModel(30, users, trained.items.where(f"item_id % {step} = 0")) for step in (5, 1))
+    assert checked_share(biases, whole, ratings, caplog) < 15 < checked_share(biases, fifth, ratings, caplog)
+
+
+def test_movies_of_equal_length_and_bias_are_pruned_by_direction(table, caplog):
+    vectors = np.random.default_rng(4).normal(size=(6_000, 6))
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    factors = FactorModel.from_features(table("user_factors", rows[:200]), table("movie_factors", rows), 6)
+    ratings = table("ratings", [(0, 0, 3.0, 0)])
+    assert checked_share(fit_biases(ratings), factors, ratings, caplog) < 50
