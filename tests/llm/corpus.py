@@ -13,8 +13,8 @@ ODD_TEXTS = [
     " \t\n ",
     "!!! 123 ...",
     "It's O'Neil's   42nd café,\r\nisn't it?\n\n\nYes.",
-    "é ΟΔΥΣΣΕΥΣ İstanbul ǅ ß   x  y　 z\u0085 w\u001c v ᠎ u",
-    "日本語のテキスト 😀👍🏽 हिन्दी \x00 �",
+    "e\u0301 ΟΔΥΣΣΕΥΣ İstanbul ǅ ß \u00a0 x\u2003 y\u3000 z\u0085 w\u001c v \u180e u",
+    "日本語のテキスト 😀👍🏽 हिन्दी \x00 \ufffd",
     "a <|endoftext|> b<|startoftext|>c  <|endoftext|>\n<|ENDOFTEXT|>",
     "a" * 3_001 + " " + "ab" * 700,
 ]

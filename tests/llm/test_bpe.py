@@ -64,7 +64,7 @@ def test_the_automaton_accepts_and_finds_exactly_the_tokenizations(seed):
     assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [merged(it, merges) for it in all_words]
 
 
-FRAGMENTS = st.sampled_from([*" \n\t.,'sAé1<́  日", "<|endoftext|>"]) | st.characters(codec="utf-8")
+FRAGMENTS = st.sampled_from([*" \n\t.,'sAé1<\u0301\u00a0\u2029日", "<|endoftext|>"]) | st.characters(codec="utf-8")
 
 
 @settings(deadline=None, max_examples=400, database=None)

@@ -76,7 +76,7 @@ def test_the_documents_are_what_the_spans_take(mix, spans):
 
 
 def test_odd_rows(table):
-    rows = [(1, None, "Z"), (2, " \t", "Z"), (3, "a b c", "a"), (3, "a b c", "a")]
+    rows = [(1, None, "Z"), (2, " \t", "Z"), (3, "a\u00a0b c", "a"), (3, "a\u00a0b c", "a")]
     rows += [(None, "w " * 100_000, "é"), (4, "w\x0b" * 19_996, None)]
     # By code point the weights are 5, 2, 1 and 5. All sources but the third reach their limit.
     assert_same_rows(
