@@ -6,15 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models.factors import FactorOptions
 from halfstar.models.recommend import recommend
 from halfstar.operators.features import on_scale
 from halfstar.operators.profiles import quality_audit
 from halfstar.operators.splits import describe_parts, train_test_split
-from halfstar.plans import exploration, hybrid, ingest, leaderboard, refresh, study, upserts
-from halfstar.plans.hybrid import HybridModel
+from halfstar.plans import exchange, exploration, hybrid, ingest, leaderboard, refresh, study, upserts
+from halfstar.plans.hybrid import DEFAULT_SETTINGS, HybridModel, HybridSettings
 from halfstar.session import build_session
 from halfstar.sources.archives import read_archive_folder
 from halfstar.sources.outputs import OutputFolder
@@ -56,15 +58,40 @@ def compare(out: OutputFolder, ratings: DataFrame) -> DataFrame:
     return leaderboard.compare_bias_models(train, test, out).orderBy("model")
 
 
-def train(out: OutputFolder, ratings: DataFrame, validation: DataFrame | None = None) -> DataFrame:
+def train(
+    out: OutputFolder, ratings: DataFrame, settings: HybridSettings, validation: DataFrame | None = None
+) -> DataFrame:
     """Fit and tune the hybrid model, and score it on --validation or else on a held-out fifth."""
     fitted, scored = train_test_split(ratings)[:2] if validation is None else (ratings, validation)
-    return hybrid.fit_and_score(fitted, scored, out).report
+    return hybrid.fit_and_score(fitted, scored, out, settings).report
 
 
-def run_study(out: OutputFolder, archives: DataFrame) -> DataFrame:
+def run_study(out: OutputFolder, archives: DataFrame, settings: HybridSettings, tune_lambda: bool) -> DataFrame:
     """Do everything from zip exports to the final table of errors."""
-    return study.run_study(archives, out).orderBy("model")
+    return study.run_study(archives, out, settings, tune_lambda).orderBy("model")
+
+
+def study_ratings(
+    out: OutputFolder, ratings: DataFrame, movies: DataFrame, settings: HybridSettings, tune_lambda: bool
+) -> DataFrame:
+    """Do everything from a table of ratings to the final table of errors."""
+    return study.study_ratings(ratings, movies, out, settings, tune_lambda).orderBy("model")
+
+
+def export_triplets(out: OutputFolder, ratings: DataFrame, validation: DataFrame) -> DataFrame:
+    """Write the residuals of the ratings, and the validation rows to score, as triplet text."""
+    return exchange.export_stage(on_scale(ratings), on_scale(validation), out).groupBy("kind").count()
+
+
+def predict_triplets(out: OutputFolder, exported: OutputFolder) -> DataFrame:
+    """Train on exported triplet files, and answer each score file with a file of bare numbers."""
+    return exchange.prediction_stage(exported, out).orderBy("iteration")
+
+
+def import_predictions(out: OutputFolder, exported: OutputFolder, answers: str) -> DataFrame:
+    """Pair bare numbers with the exported lines by file and position, and report their error."""
+    exchange.import_stage(exported, answers, out)
+    return out.table("report").read()
 
 
 def score(out: OutputFolder, model: HybridModel, requests: DataFrame) -> DataFrame:
@@ -113,7 +140,7 @@ def follow_biases(out: OutputFolder, feed: Feed, ratings: DataFrame) -> DataFram
 
 
 def follow_factors(out: OutputFolder, feed: Feed, model: HybridModel) -> DataFrame:
-    """Keep a trained model's vectors learning from the feed."""
+    """Keep a trained model's biases and vectors learning from the feed."""
     return factor_updates.track_factors(feed, model.biases, model.factors, model.residuals, out, model.options)
 
 
@@ -126,6 +153,10 @@ JOBS = {
     "compare": compare,
     "train": train,
     "study": run_study,
+    "study-ratings": study_ratings,
+    "export-triplets": export_triplets,
+    "predict-triplets": predict_triplets,
+    "import-predictions": import_predictions,
     "score": score,
     "recommend": recommend_movies,
     "merge-catalogue": merge_catalogue,
@@ -138,7 +169,7 @@ JOBS = {
     "follow-factors": follow_factors,
 }
 
-# A job's parameters after the first are its options. Each names a path.
+# A job's parameters after the first are its options. These name a path.
 _INPUT_HELP = {
     "archives": "a folder of zip files, or a *.parquet table of them",
     "ratings": "a table of user_id, item_id, rating and ts",
@@ -148,19 +179,50 @@ _INPUT_HELP = {
     "requests": "a table of request_id, user_id and item_id",
     "model": "the output folder of a train job",
     "feed": "the folder that Parquet files of rating events are delivered to",
+    "exported": "the output folder of an export-triplets job",
+    "answers": "a folder with one file of numbers for each score file, under the same name",
 }
 
 
-def _open(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame | Feed | HybridModel:
-    path = getattr(options, name)
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = "--" + parameter.name.replace("_", "-")
+    if parameter.name == "settings":
+        _add_settings(command)
+    elif parameter.name == "tune_lambda":
+        command.add_argument(flag, action="store_true", help="use the lambda that tests best instead of --lam")
+    else:
+        command.add_argument(flag, required=parameter.default is not None, help=_INPUT_HELP[parameter.name])
+    if parameter.name == "archives":
+        command.add_argument("--through-spark", action="store_true", help="for a store that pyarrow cannot open")
+
+
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    dims, penalties, _ = (sorted(set(values)) for values in zip(*DEFAULT_SETTINGS.grid, strict=True))
+    command.add_argument("--dims", type=int, nargs="+", default=dims, help="the vector lengths to try")
+    command.add_argument("--penalties", type=float, nargs="+", default=penalties, help="the vector penalties to try")
+    for name, default in vars(DEFAULT_SETTINGS).items():
+        if name != "grid":
+            flag = "--" + name.replace("_", "-")
+            command.add_argument(flag, type=type(default), default=default, help="by default %(default)s")
+
+
+def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> object:
+    if name == "settings":
+        grid = [FactorOptions(*point) for point in product(options.dims, options.penalties, options.penalties)]
+        return HybridSettings(**{setting: vars(options).get(setting, grid) for setting in vars(DEFAULT_SETTINGS)})
+    given = getattr(options, name)
+    if given is None or name in ("tune_lambda", "answers"):
+        return given
     if name == "feed":
-        return Feed(path, options.every)
+        return Feed(given, options.every)
+    if name == "exported":
+        return OutputFolder(spark, given.rstrip("/"))
     if name == "model":
-        return hybrid.load_model(OutputFolder(spark, path))
-    if name == "archives" and not path.rstrip("/").endswith(".parquet"):
-        return read_archive_folder(spark, path)
+        return hybrid.load_model(OutputFolder(spark, given))
+    if name == "archives" and not given.rstrip("/").endswith(".parquet"):
+        return read_archive_folder(spark, given, options.through_spark)
     kinds = {"archives": "rating_archives", "validation": "ratings", "requests": "score_requests"}
-    return read_input(spark, path, kinds.get(name, name))
+    return read_input(spark, given, kinds.get(name, name))
 
 
 def _inputs(job: str) -> list[inspect.Parameter]:
@@ -174,8 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for parameter in _inputs(name):
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, required=parameter.default is not None, help=_INPUT_HELP[parameter.name])
+            _add_option(command, parameter)
         command.add_argument("--output", required=True, help="the folder for the job's tables")
         if any(parameter.name == "feed" for parameter in _inputs(name)):
             command.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
@@ -191,9 +252,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("halfstar").setLevel(logging.INFO)
     spark = spark or build_session()
     if options.job == "show":
-        result = StoredTable(spark, options.table).read()
+        result = monitors.read_figures(StoredTable(spark, options.table))
     else:
-        given = [parameter.name for parameter in _inputs(options.job) if getattr(options, parameter.name)]
+        names = [parameter.name for parameter in _inputs(options.job)]
         out = OutputFolder(spark, options.output.rstrip("/"), getattr(options, "resume", False))
-        result = JOBS[options.job](out, **{name: _open(spark, name, options) for name in given})
+        result = JOBS[options.job](out, **{name: _argument(spark, name, options) for name in names})
     result.show(truncate=60)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scale import rating_label
 from halfstar.operators import genres, profiles
-from halfstar.operators.boxes import box_statistics, labelled_means
+from halfstar.operators.boxes import box_statistics, labelled_means, outliers
 from halfstar.operators.features import on_scale
 from halfstar.operators.histograms import linear_histogram, log_histogram
 from halfstar.operators.splits import stack
@@ -85,8 +85,9 @@ def explore(ratings: DataFrame, movies: DataFrame, out: OutputFolder) -> DataFra
             "age": (ages, "age_at_rating"),
         }
         summary = out.make("summary", partial(labelled_means, features))
-        out.make_all(
-            feature_boxes=partial(box_statistics, summary.where(F.col("feature").isin(*FEATURES))),
+        compared = summary.where(F.col("feature").isin(*FEATURES))
+        boxes, *_ = out.make_all(
+            feature_boxes=partial(box_statistics, compared),
             item_log_histogram=partial(log_histogram, items, "n_items"),
             user_histogram=partial(linear_histogram, users, "n_users"),
             user_log_histogram=partial(log_histogram, users, "n_users"),
@@ -97,4 +98,5 @@ def explore(ratings: DataFrame, movies: DataFrame, out: OutputFolder) -> DataFra
             genre_ratings_per_item=partial(genres.ratings_per_item, per_genre),
             genre_intervals=partial(genres.spread_intervals, per_genre),
         )
+        out.make("feature_outliers", partial(outliers, compared, boxes))
     return summary

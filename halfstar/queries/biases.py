@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models import bias, evaluation, refinements, sweeps
+from halfstar.models import backtest, bias, evaluation, refinements, sweeps
 from halfstar.models.bias import ITEM_LAMBDA, USER_LAMBDA, fit_biases, fit_item_biases
 from halfstar.operators.lookup import lookup
 from halfstar.operators.splits import train_test_split
@@ -122,3 +122,8 @@ def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres the regularized model over- or underrates."""
     model = fit_biases(history(spark, data_dir))
     return evaluation.error_by_genre(model, probe(spark, data_dir), catalogue(spark, data_dir))
+
+
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error and coverage of predicting each year's ratings from all earlier years."""
+    return backtest.backtest_by_year(history(spark, data_dir))

@@ -181,3 +181,24 @@ WITH {_FITTED}
 SELECT genre, count(*) AS n_scored, avg(residual) AS mean_error, sqrt(avg(residual ^ 2)) AS rmse
 FROM (SELECT residual, {GENRE} AS genre FROM ({scored("probe")}) LEFT JOIN movies USING (item_id)) GROUP BY genre
 """
+
+BACKTEST_BY_YEAR = f"""
+WITH {HISTORY},
+dated AS (SELECT *, {RATE_YEAR} AS rate_year FROM history WHERE rate_year IS NOT NULL),
+fitted AS (
+    SELECT y.rate_year, user_id, item_id, rating
+    FROM (SELECT DISTINCT rate_year FROM dated) y JOIN dated d ON d.rate_year < y.rate_year),
+overall AS (SELECT rate_year, avg(rating) AS mu, count(*) AS n FROM fitted GROUP BY ALL),
+item_bias AS (
+    SELECT rate_year, item_id, sum(rating - mu) / (count(*) + 4.75) AS b_i
+    FROM fitted JOIN overall USING (rate_year) GROUP BY ALL),
+user_bias AS (
+    SELECT rate_year, user_id, sum(rating - mu - b_i) / (count(*) + 4.75) AS b_u
+    FROM fitted JOIN overall USING (rate_year) JOIN item_bias USING (rate_year, item_id) GROUP BY ALL)
+SELECT rate_year, coalesce(max(n), 0) AS n_train, count(*) AS n_ratings, count(b_i + b_u) AS n_warm,
+       sqrt(avg((rating - mu - coalesce(b_i, 0) - coalesce(b_u, 0)) ^ 2)) AS rmse_all,
+       sqrt(avg((rating - mu - b_i - b_u) ^ 2)) AS rmse_warm
+FROM dated LEFT JOIN overall USING (rate_year)
+LEFT JOIN item_bias USING (rate_year, item_id) LEFT JOIN user_bias USING (rate_year, user_id)
+GROUP BY rate_year
+"""

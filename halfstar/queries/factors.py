@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from halfstar.models.bias import fit_biases, fit_item_biases
 from halfstar.models.factors import FactorModel, train_factors, tune_factors
 from halfstar.models.fold_in import fold_in_users
-from halfstar.models.recommend import recommend
+from halfstar.models.recommend import EXACT, recommend
 from halfstar.operators.lookup import lookup
 from halfstar.operators.splits import train_test_split
 from halfstar.operators.totals import as_totals
 from halfstar.plans.hybrid import fit_and_score, score_requests, store_factors
-from halfstar.plans.study import run_study
-from halfstar.queries.inputs import history, new_output, probe
+from halfstar.plans.list_quality import evaluate_lists
+from halfstar.plans.study import run_study, study_ratings
+from halfstar.queries.inputs import catalogue, history, new_output, probe
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_table
 from halfstar.sources.triplets import parse_triplet_lines
@@ -79,7 +80,13 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user with a delivered vector, the ten unrated movies with the highest hybrid prediction."""
     ratings = history(spark, data_dir)
-    return recommend(fit_biases(ratings), _delivered_factors(spark, data_dir), ratings)
+    return recommend(fit_biases(ratings), _delivered_factors(spark, data_dir), ratings, deviations=EXACT)
+
+
+def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the movies that a user liked in the probe are in their top ten, by three ways of ranking."""
+    ratings, factors = history(spark, data_dir), _delivered_factors(spark, data_dir)
+    return evaluate_lists(fit_biases(ratings), factors, ratings, probe(spark, data_dir), new_output(spark))
 
 
 def model_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +102,10 @@ def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of all nine models on the ratings of the archives."""
-    return run_study(read_table(spark, data_dir, "rating_archives"), new_output(spark))
+    return run_study(read_table(spark, data_dir, "rating_archives"), new_output(spark)).drop("lam_item", "lam_user")
+
+
+def tuned_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine models on the rating history, the last two with the tuned lambda. Empty if there is nothing to test."""
+    results = study_ratings(history(spark, data_dir), catalogue(spark, data_dir), new_output(spark)).drop("method")
+    return results if results.where(F.col("model") == 7).first().n_scored else results.limit(0)

@@ -40,3 +40,24 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY merit DESC, it
        item_id, base + merit AS score
 FROM candidates ANTI JOIN history USING (user_id, item_id) QUALIFY position <= 10
 """
+
+RECOMMENDATION_QUALITY = f"""
+WITH {HISTORY}, {biases("history")}, {_VECTORS},
+candidates AS (
+    SELECT * FROM (
+        SELECT user_id, item_id, coalesce(n_i, 0)::DOUBLE AS popular, round(coalesce(b_i, 0), 9) AS bias,
+               coalesce(b_i, 0) + ({_DOT}) AS hybrid
+        FROM user_vectors, item_vectors LEFT JOIN item_bias USING (item_id))
+    ANTI JOIN history USING (user_id, item_id)
+    LEFT JOIN (SELECT DISTINCT user_id, item_id, 1 AS liked FROM probe_ratings WHERE rating IN (4, 4.5, 5))
+        USING (user_id, item_id)),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, method ORDER BY merit DESC, item_id) AS place
+    FROM candidates UNPIVOT (merit FOR method IN (popular, bias, hybrid)))
+SELECT * EXCLUDE (gain), gain / list_sum([1 / log2(i + 2) FOR i IN range(least(10, n_liked))]) AS ndcg
+FROM (
+    SELECT user_id, method, list(item_id ORDER BY place) FILTER (place <= 10) AS items, count(liked) AS n_liked,
+           count(liked) FILTER (place <= 10) AS n_hits,
+           coalesce(sum(liked / log2(place + 1)) FILTER (place <= 10), 0) AS gain
+    FROM ranked GROUP BY ALL HAVING n_liked > 0)
+"""

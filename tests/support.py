@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.sources.tables import SCHEMAS, table_path
 
-_DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
+_DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<bigint>": "BIGINT[]"}
 
 
 def sample_dir(name: str) -> str:

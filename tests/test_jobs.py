@@ -18,7 +18,8 @@ from halfstar.queries.inputs import catalogue, history, probe
 from halfstar.queries.profiles_sql import EXPLORATION_REPORT, FEATURE_SPREAD_SUMMARY
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.tables import RATING_COLUMNS, read_table
-from tests.support import assert_matches_sql, assert_same_rows, stop
+from tests.plain_models import bias_rmse, seven_lambdas
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, stop
 
 QUICK = HybridSettings(grid=[FactorOptions(5, 0.1, 0.1)], folds=2, tuning_iterations=1, training_iterations=4)
 
@@ -39,9 +40,11 @@ def test_a_stopped_exploration_makes_only_the_rest(spark, small_dir, out, monkey
     unreadable = ratings.where(F.raise_error("the ratings were scanned again").isNull())
     summary = exploration.explore(unreadable, movies, replace(out, resume=True))
 
-    assert list(versions(out).values()) == [1] * 19
+    assert list(versions(out).values()) == [1] * 20
     assert_matches_sql(summary, EXPLORATION_REPORT, small_dir)
     assert_matches_sql(out.table("feature_boxes").read(), FEATURE_SPREAD_SUMMARY, small_dir)
+    counted = out.table("feature_boxes").read().where("n_outliers > 0").select("feature", "n_outliers")
+    assert_same_rows(out.table("feature_outliers").read().groupBy("feature").count(), counted)
 
 
 @pytest.mark.parametrize(
@@ -75,6 +78,8 @@ def test_a_stopped_retraining_leaves_the_previous_model_whole(spark, awkward_dir
         fit_and_score(new, old, OutputFolder(spark, out.path), QUICK)
     model = hybrid.load_model(out)
     assert model.biases.n_ratings == model.residuals.count() == old.count()
+    assert versions(out)["biases"] == 2
+    assert not any(out.table(name).stale_folders() for name in versions(out))
 
 
 def test_a_stopped_study_resumes(spark, medium_dir, out, monkeypatch):
@@ -98,4 +103,22 @@ def test_a_stopped_study_resumes(spark, medium_dir, out, monkeypatch):
 
 def test_a_study_of_nothing_has_no_errors(spark, empty_dir, out):
     results = run_study(read_table(spark, empty_dir, "rating_archives"), out, QUICK)
-    assert_same_rows(results.drop("method"), [(model, 0, None, None) for model in range(1, 10)])
+    errors = results.select("model", "n_scored", "bias_rmse", "rmse")
+    assert_same_rows(errors, [(model, 0, None, None) for model in range(1, 10)])
+
+
+@pytest.mark.parametrize(("query", "is_tuned"), [(queries.full_study, False), (queries.tuned_study, True)])
+def test_the_bias_errors_of_a_study_equal_plain_python(spark, small_dir, out, monkeypatch, query, is_tuned):
+    monkeypatch.setattr(queries, "new_output", lambda _: out)
+    results = query(spark, small_dir).orderBy("model").collect()
+
+    train, test, dev, validation = (rows_of(out.table(name).read()) for name in ("train", "test", "dev", "validation"))
+    lambdas = seven_lambdas(train, test)
+    assert lambdas[-1] != (4.75, 4.75)
+    lambdas += [lambdas[-1] if is_tuned else (4.75, 4.75)] * 2
+    expected = [bias_rmse(train, test, *pair) for pair in lambdas[:8]] + [bias_rmse(dev, validation, *lambdas[8])]
+    assert [row.bias_rmse for row in results] == pytest.approx(expected, rel=1e-9)
+    assert [row.rmse for row in results[:7]] == pytest.approx(expected[:7], rel=1e-9)
+    if is_tuned:
+        assert [(row.lam_item, row.lam_user) for row in results] == lambdas
+        assert all(row.rmse <= 0.95 * row.bias_rmse for row in results[7:])
