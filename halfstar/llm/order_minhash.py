@@ -31,7 +31,7 @@ from halfstar.operators.lookup import lookup
 from halfstar.operators.sizing import spread_if_small
 
 _PORTION_BYTES = 4 * 1024**2
-_PARITY_WORDS = 8
+_PARITY_WORDS, _SHINGLES_PER_FINE_WORD = 8, 16
 _FIRST_BAND = 32
 
 
@@ -76,15 +76,14 @@ def drop_near_duplicates(docs: DataFrame, copies: NearCopies = NearCopies()) ->
 def _classes(rows: DataFrame, copies: NearCopies) -> DataFrame:
     texts = spread_if_small(rows).select(*ROW_KEY, F.col("row.doc_id").cast("bigint"), valid_text("row.text"))
     texts = texts.toDF(*ROW_KEY, "doc_id", "text")
-    keys = "sort_id bigint, row_id bigint, doc_id bigint"
-    schema = f"{keys}, node_id bigint, size bigint, parity array<bigint>, bands array<bigint>"
+    schema = "sort_id bigint, row_id bigint, doc_id bigint, node_id bigint, bands array<bigint>"
     sketched = stage(texts.mapInArrow(partial(_sketch_texts, copies), schema))
     # Texts with the same words are one node, so exact copies cost nothing from here on.
     nodes = stage(sketched.dropDuplicates(["node_id"]))
     candidates = shared_buckets(nodes.select("node_id", F.explode("bands").alias("bucket_id")))
     examples = stage(nodes.join(candidates.select("node_id").distinct(), "node_id").drop("doc_id", "bands"))
     roots = similarity_classes(
-        candidates, _described(texts, examples), partial(_may_match, copies), _alignment_test(copies)
+        candidates, _described(texts, examples, copies), partial(_may_match, copies), _alignment_test(copies)
     )
     members = lookup(sketched.select(*ROW_KEY, "doc_id", "node_id"), node_id=roots)
     members = stage(members.select(*ROW_KEY, "doc_id", root_or("node_id").alias("group_id")))
@@ -92,18 +91,32 @@ def _classes(rows: DataFrame, copies: NearCopies) -> DataFrame:
     return lookup(members, group_id=members.groupBy("group_id").agg(first, F.count("*").alias("class_size")))
 
 
-def _described(texts: DataFrame, examples: DataFrame) -> DataFrame:
+def _described(texts: DataFrame, examples: DataFrame, copies: NearCopies) -> DataFrame:
     """The sketch and the word hashes of one example row for each candidate node."""
     found = probably_among(texts, examples, "row_id").dropDuplicates(ROW_KEY).join(examples, ROW_KEY)
-    sketched = found.select("node_id", F.struct("size", "parity").alias("sketch"), "text")
-    return sketched.mapInArrow(_with_content, sketched.drop("text").schema.add("content", "binary"))
+    schema = "node_id bigint, size bigint, parity array<bigint>, fine_parity array<bigint>, content binary"
+    detailed = found.select("node_id", "text").mapInArrow(partial(_with_details, copies), schema)
+    return detailed.withColumn("sketch", F.struct("size", "parity", "fine_parity"))
 
 
 def _may_match(copies: NearCopies, first: Column, second: Column) -> Column:
-    """Rules out no match: it takes an unmatched shingle to change a parity bit, or the size by one."""
+    """Rules out no match: it takes an unmatched shingle to change the size by one, or to flip a parity bit.
+
+    The short parity is quick to compare but saturates on long texts. The fine one grows with the text, in powers of
+    two, and is folded in half to meet one of half its length.
+    """
+    allowed = (first.size + second.size) * (1 - copies.min_similarity) / (1 + copies.min_similarity) + 1e-6
     flipped = (F.bit_count(first.parity[word].bitwiseXOR(second.parity[word])) for word in range(_PARITY_WORDS))
-    unmatched = F.greatest(reduce(add, flipped), F.abs(first.size - second.size))
-    return unmatched <= (first.size + second.size) * (1 - copies.min_similarity) / (1 + copies.min_similarity) + 1e-6
+    one, other = first.fine_parity, second.fine_parity
+    words = F.least(F.size(one), F.size(other))
+
+    def add_flips(total: Column, word: Column) -> Column:
+        upper_half = F.coalesce(F.get(one, word + words), F.get(other, word + words), F.lit(0))
+        return total + F.bit_count(one[word].bitwiseXOR(other[word]).bitwiseXOR(upper_half))
+
+    finely_flipped = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), add_flips)
+    is_plausible = F.greatest(reduce(add, flipped), F.abs(first.size - second.size)) <= allowed
+    return is_plausible & ((F.size(one) + F.size(other) > 3 * words) | (finely_flipped <= allowed))
 
 
 def _alignment_test(copies: NearCopies) -> Callable[[Column, Column], Column]:
@@ -134,10 +147,25 @@ def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     return [hashes[start:stop] for start, stop in pairwise(words.offsets.tolist())]
 
 
-def _with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_details(copies: NearCopies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, _PORTION_BYTES):
-        content = pa.array([words.tobytes() for words in _word_hashes(batch["text"])], pa.binary())
-        yield batch.drop_columns("text").append_column("content", content)
+        texts = _word_hashes(batch["text"])
+        items = [scramble(_labelled(_shingles(words, copies.shingle_words))) for words in texts]
+        yield pa.record_batch(
+            {
+                "node_id": batch["node_id"],
+                "size": [len(own) for own in items],
+                "parity": [_parity(own, _PARITY_WORDS) for own in items],
+                "fine_parity": [_parity(own, 2 ** (len(own) // _SHINGLES_PER_FINE_WORD).bit_length()) for own in items],
+                "content": [words.tobytes() for words in texts],
+            }
+        )
+
+
+def _parity(items: np.ndarray, words: int) -> np.ndarray:
+    """So many 64-bit words, in which a bit is set if an odd number of items hash to it."""
+    counts = np.bincount(items.view(np.int64) & 64 * words - 1, minlength=64 * words)
+    return np.packbits(counts & 1).view(np.int64)
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -173,24 +201,15 @@ def _sketch_texts(copies: NearCopies, batches: Iterator[pa.RecordBatch]) -> Iter
     random = np.random.default_rng(copies.seed)
     multipliers = random.integers(2**32, size=copies.bands * copies.sketches_per_band, dtype=np.uint32) | 1
     weights = random.integers(2**64, size=(copies.bands, copies.sketches_per_band * copies.samples), dtype=np.uint64)
-    parity_bits = 64 * _PARITY_WORDS
     for batch in in_portions(batches, _PORTION_BYTES):
         texts = _word_hashes(batch["text"])
         sampled = np.empty((len(texts), weights.size), np.uint64)
-        counts = np.empty((len(texts), parity_bits), np.int64)
         for row, words in enumerate(texts):
             items = scramble(_labelled(_shingles(words, copies.shingle_words)))
             sampled[row] = _lowest_in_text_order(items, multipliers, copies.samples).ravel()
-            counts[row] = np.bincount(items.view(np.int64) & parity_bits - 1, minlength=parity_bits)
-        bands = (sampled.reshape(-1, *weights.shape) * (weights | 1)).sum(axis=2)
+        bands = (sampled.reshape(-1, *weights.shape) * (weights | 1)).sum(axis=2).view(np.int64)
         sketches = {
             "node_id": np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).view(np.int64),
-            "size": counts.sum(axis=1),
-            "parity": _rows_as_lists(np.packbits(counts & 1, axis=1).view(np.int64)),
-            "bands": _rows_as_lists(bands.view(np.int64)),
+            "bands": as_lists(bands.ravel(), np.arange(len(texts) + 1) * copies.bands),
         }
         yield pa.record_batch({name: batch[name] for name in (*ROW_KEY, "doc_id")} | sketches)
-
-
-def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from halfstar.llm import order_minhash
 from halfstar.llm.order_minhash import NearCopies, near_duplicate_classes
@@ -47,6 +48,17 @@ def test_sketches_see_order_and_repetition():
     np.testing.assert_allclose((others == original).mean(axis=1), [0.98, 0, 0.125], atol=0.04)
 
 
+def test_the_parity_filter_passes_near_copies_but_not_texts_that_only_share_a_long_passage(spark):
+    passage = words(1_000, "passage")
+    texts = [passage + words(extra, (number, "own")) for number, extra in enumerate((10, 60, 110, 160, 170))]
+    batch = pa.record_batch({"node_id": list(range(5)), "text": [" ".join(text) for text in texts]})
+    details = spark.createDataFrame(pa.Table.from_batches(order_minhash._with_details(NearCopies(), [batch])))
+    sketches = details.selectExpr("struct(*) AS one")
+    pairs = sketches.join(sketches.toDF("other")).where("one.node_id < other.node_id")
+    passed = pairs.where(order_minhash._may_match(NearCopies(), F.col("one"), F.col("other")))
+    assert_same_rows(passed.select("one.node_id", "other.node_id"), [(a, b) for a in (0, 1) for b in range(a + 1, 5)])
+
+
 def test_odd_rows(table):
     long_text = words(40_000, "long")
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Hello, world!"), (4, "Hello, world!"), (None, "hello  WORLD")]
