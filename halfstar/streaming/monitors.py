@@ -76,7 +76,7 @@ def track_daily_error(feed: Feed, model: BiasModel, out: OutputFolder) -> DataFr
 
 
 def read_figures(table: StoredTable) -> DataFrame:
-    """For the totals of a monitor, what its job would return as of the last finished batch. Other tables as they are."""
+    """For the totals of a monitor, what its job would return as of the last batch. Other tables as they are."""
     figures = {"item_totals": _item_biases, "genre_days": _genre_means, "daily_error": _daily_rmse}
     derive = figures.get(table.path.rpartition("/")[2])
     return derive(table.read()) if derive else table.read()
