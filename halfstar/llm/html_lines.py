@@ -28,6 +28,8 @@ _FURNITURE_WORDS = set(
     "newsletter notice pagination popup promo related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# With one of these words, a header is the article's own.
+_ARTICLE_WORDS = set("article entry post section story".split())
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
@@ -123,7 +125,8 @@ class _Reader:
         marks, is_unseen = _FURNITURE_TAGS & {tag}, tag in _UNSEEN
         if values and tag not in ("html", "body", "main"):
             names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-            marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_PART.findall(names)))
+            words = set(map(str.lower, _NAME_PART.findall(names)))
+            marks |= _FURNITURE_WORDS & (words - {"header"} if words & _ARTICLE_WORDS else words)
             is_unseen |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if tag == "a":
             self.in_link = "href" in values

@@ -58,7 +58,7 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from a sample of the rows with a ``lang`` and a letter in their ``text``. The same rows give the same model.
+    """Learn from a sample of the rows with a ``lang`` and a letter in their ``text``. Equal rows give an equal model.
 
     If there is no such row, the model knows no language and calls every text undetermined.
     """

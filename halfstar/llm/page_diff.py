@@ -96,8 +96,11 @@ def main_text(lines: list[Line], shared: Collection[int]) -> str:
     if articles := _declared_articles(content, own):
         kept = [line for article in articles for line in _paragraphs(lines, article, shared, True)]
     elif own:
-        article = _apparent_article(own)
-        kept = _paragraphs(lines, article, shared, article.stop - article.start < len(lines))
+        article, body = _apparent_article(own)
+        # Where the template resumes after the body, the article is over. Unmarked comments follow there.
+        end = min((number for number in shared if number >= body.stop), default=len(lines))
+        paragraphs = _paragraphs(lines, article, shared, article.stop - article.start < len(lines))
+        kept = [line for line in paragraphs if line.number < end or not article.parent]
     else:
         kept = []
     return " ".join(line.text for line in kept)
@@ -114,19 +117,21 @@ def _declared_articles(content: list[Line], own: list[Line]) -> list[Element]:
     return sorted(articles, key=lambda element: element.start)
 
 
-def _apparent_article(own: list[Line]) -> Element:
-    """The smallest box around the page's own headline and the kind of box that has most of its own text."""
+def _apparent_article(own: list[Line]) -> tuple[Element, Element]:
+    """The smallest box around the headline and the kind of box with most of the own text; and the last such box."""
     weights: Counter[int] = Counter()
     for line in own:
         weights[line.element.box.style] += len(line.text)
-    headline = next((line for line in own if line.element.tag == "h1"), None)
     heaviest = max(weights, key=weights.get)
+    opening = next(line.number for line in own if line.element.box.style == heaviest)
+    minor = next((line for line in own if line.element.tag == "h2" and line.number <= opening), None)
+    headline = next((line for line in own if line.element.tag == "h1"), minor)
     # Unmarked comments can outweigh a short article, so text beside the headline counts for more.
     if headline and 4 * (weights[headline.element.box.style] - len(headline.text)) >= weights[heaviest]:
         heaviest = headline.element.box.style
     core = [line for line in own if line.element.box.style == heaviest or line is headline]
     around = (box for box in core[0].element.box.ancestry() if box.stop > core[-1].number)
-    return next(box for box in around if headline or box.tag == "main" or not box.parent)
+    return next(box for box in around if headline or box.tag == "main" or not box.parent), core[-1].element.box
 
 
 def _paragraphs(lines: list[Line], article: Element, shared: Collection[int], is_set_apart: bool) -> list[Line]:

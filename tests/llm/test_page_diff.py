@@ -18,13 +18,16 @@ QUOTE = "A passage that every article quotes."
 TEMPLATES = {
     "flat": "<p>Welcome to the site</p><p>{title}</p><p>{first}</p><p>Buy our mug</p><p>{last}</p><p>Goodbye</p>",
     "unmarked": """<div class=a><div class=b>Site name</div><div class=c><a href=/>Home</a> <a href=/x>{other}</a></div>
-        <div class=d><h1>{title}</h1><div class=e><p>{first}<p>{quote}<div class=f>Buy our mug</div><p>{last}</div></div>
-        <div class=g><div class=h><p>{other}</div><div class=h><p>Well said, {title}</div></div><div>Imprint</div></div>""",
+        <div class=d><h1>{title}</h1><div class=e><p>{first}<p>{quote}<div class=f>Buy our mug</div><p>{last}</div>
+        </div><div class=g><div class=h><p>{other}</div><div class=h><p>Well said, {title}</div></div>
+        <div>Imprint</div></div>""",
+    "discussed": """<p>Site name</p><div><div class=post-header><h2>{title}</h2></div>
+        <div class=a><p>{first}<p>{quote}<p>{last}</div><h3>What readers say</h3><div class=b>{other}</div></div>""",
     "marked": """<header><h1>Site name</h1></header><main><article><header><h1>{title}</h1></header><p>{first}</p>
-        <aside>{other}</aside><p>{quote}</p><div>Tell a friend</div><p>{last}<span class=inlineAd>{other}</span></article>
-        <section id=comments><article><p>{other} {other} {other} {other}</article></section></main>""",
-    "wrapped": """<form><div class="page with-sidebar"><table><tr><td><a href=/>Home</a><br>Since 1999<td><h1>{title}</h1>
-        {first}<br>{quote}<br>{last}<td class=sidebar>{other}</table></div></form>""",
+        <aside>{other}</aside><p>{quote}</p><div>Tell a friend</div><p>{last}<span class=inlineAd>{other}</span>
+        </article><section id=comments><article><p>{other} {other} {other} {other}</article></section></main>""",
+    "wrapped": """<form><div class="page with-sidebar"><table><tr><td><a href=/>Home</a><br>Since 1999
+        <td><h1>{title}</h1>{first}<br>{quote}<br>{last}<td class=sidebar>{other}</table></div></form>""",
 }
 
 
@@ -69,9 +72,15 @@ def test_odd_rows(table):
     ("html", "lines"),
     [
         ("<title>t</title><script>if (a<b) x='</p>'</script><style>p{}</STYLE >a<!-- <p>b -->c", ["ac"]),
-        ("<p>un<b>break</b>able\n\t &amp; &lt;i&gt; &#233;&nbsp;x<br>next<li>1 < 2", ["unbreakable & <i> é x", "next", "1 < 2"]),
-        ('<p title="a>b" data-x=it\'s>seen<span hidden>un<span>se</span>en</span>, <svg/>too<svg>no</svg>', ["seen, too"]),
-        ("&#" + "9" * 5_000 + ";</div></p><p>cut <a href='", ["�", "cut"]),
+        (
+            "<p>un<b>break</b>able\n\t &amp; &lt;i&gt; &#233;&nbsp;x<br>next<li>1 < 2",
+            ["unbreakable & <i> é x", "next", "1 < 2"],
+        ),
+        (
+            '<p title="a>b" data-x=it\'s>seen<span hidden>un<span>se</span>en</span>, <svg/>too<svg>no</svg>',
+            ["seen, too"],
+        ),
+        ("&#" + "9" * 5_000 + ";</div></p><p>cut <a href='", ["\ufffd", "cut"]),
     ],
     ids=["raw text", "inline and references", "attributes and hidden text", "broken"],
 )
