@@ -17,7 +17,13 @@ from halfstar.session import settings
 from halfstar.sources.archives import StorageError, StoredFile, archive_passages, read_archive_folder, unpack
 from halfstar.sources.delimited import read_movie_text
 from halfstar.sources.tables import read_table
-from halfstar.sources.triplets import parse_triplet_lines, read_numbered_lines, triplet_files
+from halfstar.sources.triplets import (
+    parse_triplet_lines,
+    read_exchange_folder,
+    read_numbered_lines,
+    triplet_files,
+    write_answers,
+)
 from tests.awkward_data import zipped
 from tests.support import assert_same_rows, rows_of
 
@@ -225,6 +231,14 @@ def test_answers_find_their_lines_in_files_that_are_read_in_many_splits(spark, t
     )
 
 
+@pytest.mark.parametrize("count", [0, 500])
+def test_answers_are_written_line_for_line(spark, table, tmp_path, count):
+    rows = [(file_id, line, line / 4 if line % 7 else None) for file_id in (-5, 2**62) for line in range(count, 0, -1)]
+    write_answers(table("file_id bigint, line_no bigint, estimate double", rows).repartition(4), str(tmp_path))
+    expected = [(*position, "NA" if estimate is None else str(estimate)) for *position, estimate in rows]
+    assert_same_rows(read_exchange_folder(spark, str(tmp_path)), expected)
+
+
 def test_bad_triplet_lines_have_reasons(table):
     reasons = [(None, "empty"), ("1 2", "field_count"), ("x 2 3", "user_id"), ("1 x 3", "item_id"), ("1 2 NA", "value")]
     assert_same_rows(parse_triplet_lines(table("raw_line string", [(line,) for line, _ in reasons])).rejected, reasons)
