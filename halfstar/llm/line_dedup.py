@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.documents import ROW_KEY, keyed_rows
-from halfstar.llm.linking import shared_buckets, similarity_classes
+from halfstar.llm.linking import root_or, shared_buckets, similarity_classes
 from halfstar.llm.staging import probably_among, stage
 from halfstar.operators.lookup import lookup
 from halfstar.operators.sizing import spread_if_small
+from halfstar.session import settings
 
-_WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
-# One 64-bit sum counts the votes for five fingerprint bits, in lanes of ten bits.
-_LANES, _LANE_BITS = 5, 10
+_FIRST_BAND, _PIECE_WORDS = 8, 1000
+# One 64-bit sum counts the votes for six fingerprint bits, in lanes of ten bits.
+_LANES, _LANE_BITS = 6, 10
 _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 # The code points with four hexadecimal digits that lie below the surrogates.
 _FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xD800 - 0x1000
@@ -44,7 +45,7 @@ class LineMatching:
 
     def __post_init__(self) -> None:
         if self.block_bits not in range(_LANES, _LANES * _LANE_BITS + 1, _LANES):
-            raise ValueError("block_bits must be one of 5, 10, ..., 50.")
+            raise ValueError("block_bits must be one of 6, 12, ..., 60.")
 
     def allowed_edits(self, words: Column) -> Column:
         """The most edits by which a line of so many words may differ from a line that is no longer."""
@@ -64,29 +65,37 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``docs`` with the texts of :func:`dedup_lines`, without the documents of which it leaves only white space."""
-    left = _rewritten(docs, matching).where(~F.col("is_emptied"))
+    removed, filled_lines = F.col("n_removed"), F.regexp_count("row.text", F.lit(r"\S[^\n]*+"))
+    left = _rewritten(docs, matching).where((removed == 0) | (removed < filled_lines))
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def line_fingerprints(lines: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """For one ``line`` per ``node_id``: ``n_words``, a ``words_hash`` of their set, and the SimHash ``blocks``.
+    """Replace the one ``line`` of each ``node_id`` by ``n_words``, their ``words_hash`` and the SimHash ``blocks``.
 
     Lines without words have no row. A word votes once however often it occurs, or else the commonest words of a
     language would give all its long lines the same fingerprint.
     """
-    worded = lines.select("node_id", _words(F.col("line")).alias("words"))
-    sized = worded.withColumn("n_words", F.size("words"))
-    voters = sized.select("node_id", "n_words", F.explode(F.array_distinct("words")).alias("word"))
-    hashed = voters.withColumn("word", F.xxhash64("word"))
-    ballots = hashed.withColumns({f"bits{block}": F.xxhash64("word", F.lit(block)) for block in range(matching.blocks)})
+    worded = lines.withColumn("words", _word_hashes(F.col("line"))).withColumn("n_words", F.size("words")).drop("line")
+    voters = worded.withColumn("word", F.explode(F.array_distinct("words")))
+    ballots = voters.withColumns({f"bits{block}": F.xxhash64("word", F.lit(block)) for block in range(matching.blocks)})
     blocks = [_majority(F.col(f"bits{block}"), matching.block_bits) for block in range(matching.blocks)]
-    return ballots.groupBy("node_id").agg(
-        F.max("n_words").alias("n_words"), F.bit_xor("word").alias("words_hash"), F.array(*blocks).alias("blocks")
-    )
+    carried = (F.max(name).alias(name) for name in worded.drop("node_id", "words").columns)
+    results = (*carried, F.bit_xor("word").alias("words_hash"), F.array(*blocks).alias("blocks"))
+    # The packed sums are meant to wrap around.
+    with settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return stage(ballots.groupBy("node_id").agg(*results))
+
+
+def _word_hashes(line: Column) -> Column:
+    """Most lines have only spaces, commas and full stops between their words, and those split much faster."""
+    spaced = F.replace(F.replace(F.lower(line), F.lit(","), F.lit(" ")), F.lit("."), F.lit(" "))
 
+    def split(text: Column) -> Column:
+        separator = F.when(text.rlike(r"\A[\p{L} ]*+\z"), " ").otherwise(r"[^\p{L}\p{M}\p{N}]+")
+        return F.array_remove(F.split(text, separator), "")
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), f"[^{_WORD_CHARACTERS}]+"), "")
+    return F.transform(F.transform(F.array(spaced), split)[0], lambda word: F.xxhash64(word))
 
 
 def _majority(hashes: Column, bits: int) -> Column:
@@ -110,17 +119,17 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     texts = rows.select("sort_id", F.explode(F.array("row_id")).alias("row_id"), "row.text")
     lines = texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.withColumn("node_id", F.xxhash64("line"))
-    distinct_lines = lines.groupBy("node_id").agg(F.first("line").alias("line"))
-    prints = stage(line_fingerprints(distinct_lines, matching))
+    distinct_lines = lines.groupBy("node_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
+    prints = line_fingerprints(distinct_lines, matching)
     members = shared_buckets(_block_buckets(prints, matching))
+    candidates, copied = stage(members.select("node_id").distinct()), prints.where("copies > 1").select("node_id")
+    suspects = stage(candidates.union(copied).distinct())
+    occurrences = stage(probably_among(lines, suspects, "node_id"))
     classes = similarity_classes(
-        members,
-        _describe(lines, prints, stage(members.select("node_id").distinct())),
-        partial(_may_match, matching),
-        partial(_matches, matching),
+        members, _described(occurrences, prints, candidates), partial(_may_match, matching), partial(_matches, matching)
     )
-    occurrences = stage(lines.where(F.col("line").rlike(f"[{_WORD_CHARACTERS}]")).drop("line"))
-    later = stage(_later_occurrences(occurrences, classes))
+    groups = suspects.join(classes, "node_id", "left").select("node_id", root_or("node_id").alias("group_id"))
+    later = stage(_later_occurrences(stage(lookup(occurrences.drop("line"), "inner", node_id=groups))))
     # A hash join lets the documents stream past their lists unsorted.
     return _without_places(rows.join(later.hint("shuffle_hash"), ROW_KEY, "left"))
 
@@ -132,10 +141,10 @@ def _block_buckets(prints: DataFrame, matching: LineMatching) -> DataFrame:
     return prints.select("node_id", F.explode(buckets).alias("bucket_id"))
 
 
-def _describe(lines: DataFrame, prints: DataFrame, wanted: DataFrame) -> DataFrame:
+def _described(lines: DataFrame, prints: DataFrame, wanted: DataFrame) -> DataFrame:
     """The content has one character for each word, so that ``levenshtein`` counts edits of words."""
     texts = probably_among(lines, wanted, "node_id").groupBy("node_id").agg(F.first("line").alias("line"))
-    symbols = F.transform(_words(F.col("line")), lambda word: F.hex(F.pmod(F.xxhash64(word), _SYMBOLS) + _FIRST_SYMBOL))
+    symbols = F.transform(_word_hashes(F.col("line")), lambda word: F.hex(F.pmod(word, _SYMBOLS) + _FIRST_SYMBOL))
     return (wanted.join(texts, "node_id").join(probably_among(prints, wanted, "node_id"), "node_id")).select(
         "node_id",
         F.struct("n_words", "blocks").alias("sketch"),
@@ -151,18 +160,24 @@ def _may_match(matching: LineMatching, first: Column, second: Column) -> Column:
 
 
 def _matches(matching: LineMatching, first: Column, second: Column) -> Column:
-    return F.levenshtein(first, second) <= matching.allowed_edits(F.greatest(F.length(first), F.length(second)))
+    """The whole table is the last resort. A narrow band settles most pairs, and going piece by piece most long ones."""
+    longest = F.greatest(F.length(first), F.length(second))
+    allowed = matching.allowed_edits(longest)
+
+    def add_piece(edits: Column, start: Column) -> Column:
+        return edits + F.levenshtein(*(F.substring(line, start, _PIECE_WORDS) for line in (first, second)))
+
+    piecewise = F.aggregate(F.sequence(F.lit(1), longest, F.lit(_PIECE_WORDS)), F.lit(0), add_piece)
+    at_most = F.when(longest > _PIECE_WORDS, piecewise).otherwise(F.levenshtein(first, second, _FIRST_BAND))
+    # Beyond its band levenshtein gives -1, which the modulus turns into a very large number.
+    return F.when(F.pmod(at_most, F.lit(2**31)) <= allowed, True).otherwise(F.levenshtein(first, second) <= allowed)
 
 
-def _later_occurrences(occurrences: DataFrame, classes: DataFrame) -> DataFrame:
+def _later_occurrences(occurrences: DataFrame) -> DataFrame:
     """For each document the ``places`` of its lines that are not the first of their group."""
-    linked = classes.select(F.explode(F.array("node_id", "root_id")).alias("node_id"), "root_id")
-    mentions = occurrences.select("node_id", F.col("node_id").alias("root_id")).unionByName(linked)
-    nodes = mentions.groupBy("node_id").agg(F.min("root_id").alias("group_id"), F.count("*").alias("mentions"))
-    groups = stage(nodes.where(F.col("mentions") > 1).drop("mentions"))
-    repeated = stage(lookup(probably_among(occurrences, groups, "node_id"), "inner", node_id=groups).drop("node_id"))
     position = F.struct(*ROW_KEY, "place")
-    compared = lookup(repeated, "inner", group_id=repeated.groupBy("group_id").agg(F.min(position).alias("first")))
+    firsts = occurrences.groupBy("group_id").agg(F.min(position).alias("first"))
+    compared = lookup(occurrences, "inner", group_id=firsts)
     return compared.where(position != F.col("first")).groupBy(*ROW_KEY).agg(F.collect_list("place").alias("places"))
 
 
@@ -170,10 +185,9 @@ def _without_places(rows: DataFrame) -> DataFrame:
     split = rows.select("row", "places", F.split("row.text", "\n").alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
     shortened = F.array_join(F.transform(kept, lambda place: F.get("lines", place)), "\n")
-    rewritten = split.select(
+    return split.select(
         "row",
         F.when(F.col("places").isNull(), F.col("row.text")).otherwise(shortened).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
         F.coalesce(F.array_size("places"), F.lit(0)).alias("n_removed"),
     )
-    return rewritten.withColumn("is_emptied", (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S"))
