@@ -28,6 +28,13 @@ def run_lengths(*columns: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(changes))
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort of 64-bit hashes. A plain sort is several times faster, so their places ride in the low bits."""
+    place_bits = 2 ** len(hashes).bit_length() - 1
+    nearly = np.sort(hashes & ~place_bits | np.arange(len(hashes))) & place_bits
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray | None = None) -> pa.ListArray:
     """``values`` cut into lists at the offsets, or else as a single list."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)] if offsets is None else offsets, pa.int32()), values)

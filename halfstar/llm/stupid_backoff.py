@@ -19,19 +19,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import as_lists, in_portions, offsets_of, places_in_runs, run_lengths
+from halfstar.llm.arrays import as_lists, in_portions, offsets_of, places_in_runs, run_lengths, stable_order
 from halfstar.llm.documents import ids_and_texts
 from halfstar.llm.staging import stage
 from halfstar.llm.words import ngram_hashes, split_words
+from halfstar.models.packing import pack_rows, unpack_rows
 from halfstar.operators.sizing import spread_if_small
 
 _BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, vocabulary array<bigint>, codes binary, n_words bigint"
-_NGRAMS = "shard bigint, block_id bigint, first bigint, ngrams array<bigint>, counts array<int>"
 _COUNT_TABLE = "shard bigint, ngrams array<bigint>, counts array<bigint>"
-_MATCHES = "block_id bigint, ranks array<int>, counts array<bigint>"
+# The arrays that are shuffled most are binary, which Spark copies whole. `first` is the rank of a row's first n-gram
+# among all of its block. A match has one byte of `counts` for each; those that do not fit follow in `large_counts`.
+_NGRAMS = "shard bigint, block_id bigint, first bigint, ngrams binary, counts binary"
+_MATCHES = "block_id bigint, first bigint, counts binary, large_counts binary"
+_LARGE = 255
 _SCORES = "doc_id bigint, n_words bigint, n_unseen bigint, log_score double"
 
 
@@ -136,6 +141,10 @@ def _values(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy()
 
 
+def _unpacked(packed: pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
+    return unpack_rows(packed, 1, dtype)[:, 0]
+
+
 def _split_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, block_bytes):
         words = split_words(batch["text"])
@@ -169,20 +178,20 @@ def _explode_blocks(order: int, shards: int, batches: Iterator[pa.RecordBatch])
     for block in (block for batch in batches for block in batch.to_struct_array()):
         ngrams, counts = np.unique(_block_ngrams(block, order)[1], return_counts=True)
         shard = _shard_of(ngrams, shards)
-        offsets = offsets_of(run_lengths(shard))
+        starts = offsets_of(run_lengths(shard))[:-1]
         yield pa.record_batch(
             {
-                "shard": shard[offsets[:-1]],
-                "block_id": pa.repeat(block["block_id"], len(offsets) - 1),
-                "first": offsets[:-1],
-                "ngrams": as_lists(ngrams, offsets),
-                "counts": as_lists(counts.astype(np.int32), offsets),
+                "shard": shard[starts],
+                "block_id": pa.repeat(block["block_id"], len(starts)),
+                "first": starts,
+                "ngrams": pack_rows(ngrams, starts),
+                "counts": pack_rows(counts.astype(np.int32), starts),
             }
         )
 
 
 def _add_counts(rows: pa.Table, min_count: int) -> pa.Table:
-    entries = pa.table({"ngram": _values(rows["ngrams"]), "count": _values(rows["counts"])})
+    entries = pa.table({"ngram": _unpacked(rows["ngrams"]), "count": _unpacked(rows["counts"], np.int32)})
     totals = entries.group_by("ngram", use_threads=False).aggregate([("count", "sum")])
     ngrams, counts = totals["ngram"].to_numpy(), totals["count_sum"].to_numpy()
     kept = np.flatnonzero(counts >= min_count)
@@ -191,15 +200,19 @@ def _add_counts(rows: pa.Table, min_count: int) -> pa.Table:
 
 
 def _join_counts(rows: pa.Table, table: pa.Table) -> pa.Table:
-    """For each block, the ``ranks`` among its distinct n-grams of those that the table has, and their ``counts``."""
-    asked, known = _values(rows["ngrams"]), _values(table["ngrams"])
-    sizes = rows["ngrams"].combine_chunks().value_lengths().to_numpy()
-    entries = np.searchsorted(known[:-1], asked)
-    found = np.flatnonzero(known[entries] == asked) if len(known) else entries[:0]
-    ranks = (np.repeat(rows["first"].to_numpy(), sizes) + places_in_runs(sizes)).astype(np.int32)
-    offsets = np.searchsorted(found, offsets_of(sizes))
-    counts = as_lists(_values(table["counts"])[entries[found]], offsets)
-    return pa.table({"block_id": rows["block_id"], "ranks": as_lists(ranks[found], offsets), "counts": counts})
+    """The count of every n-gram of the rows, which is zero if the table lacks it."""
+    known = _values(table["ngrams"])
+    entries = pc.index_in(_unpacked(rows["ngrams"]), pa.array(known)).fill_null(len(known)).to_numpy()
+    counts = np.append(_values(table["counts"]), 0)[entries]
+    starts, large = offsets_of(pc.binary_length(rows["ngrams"]).to_numpy() // 8)[:-1], np.flatnonzero(counts >= _LARGE)
+    return pa.table(
+        {
+            "block_id": rows["block_id"],
+            "first": rows["first"],
+            "counts": pack_rows(counts.clip(max=_LARGE).astype(np.uint8), starts),
+            "large_counts": pack_rows(counts[large], np.searchsorted(large, starts)),
+        }
+    )
 
 
 def _counts_by_word(
@@ -207,16 +220,17 @@ def _counts_by_word(
 ) -> np.ndarray:
     """For every word of a block, the count of the n-gram that it ends."""
     ends, ngrams = _block_ngrams(block, order)
-    distinct, ranks = np.unique(ngrams, return_inverse=True)
-    found = matches.filter(matches["order"].to_numpy() == order)
-    totals = np.zeros(len(distinct), np.int64)
-    totals[_values(found["ranks"])] = _values(found["counts"])
-    counts = np.zeros(len(owners), np.int64)
-    counts[ends] = totals[ranks]
+    ascending = stable_order(ngrams)
+    ends, ngrams = ends[ascending], ngrams[ascending]
+    found = matches.filter(matches["order"].to_numpy() == order).sort_by("first")
+    totals = _unpacked(found["counts"], np.uint8).astype(np.int64)
+    totals[totals == _LARGE] = _unpacked(found["large_counts"])
+    totals = np.repeat(totals, run_lengths(ngrams))
     if without_own:
-        ranks, ends = ranks[counts[ends] > 0], ends[counts[ends] > 0]
-        _, pairs, own = np.unique(owners[ends] * len(distinct) + ranks, return_inverse=True, return_counts=True)
-        counts[ends] -= own[pairs]
+        own = run_lengths(ngrams, owners[ends])
+        totals -= np.repeat(own, own)
+    counts = np.zeros(len(owners), np.int64)
+    counts[ends] = totals.clip(min=0)
     return counts
 
 
