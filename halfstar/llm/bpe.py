@@ -22,9 +22,10 @@ from tokenizers import Tokenizer
 from halfstar.llm.arrays import as_lists, in_portions, offsets_of, portions
 from halfstar.llm.documents import ids_and_texts
 from halfstar.llm.merge_automaton import MergeAutomaton, compile_merges
-from halfstar.llm.pieces import PORTION_BYTES, require_word_boundaries, worker_memory
+from halfstar.llm.pieces import require_word_boundaries, worker_memory
 from halfstar.operators.sizing import spread_if_small
 
+_PORTION_BYTES, _MEMORY_BYTES = 3 * 1024**2, 14 * 1024**2
 _RESULT_PORTION_BYTES = 1024**2
 
 
@@ -129,8 +130,10 @@ class WordEncoder:
 def _encode_batches(
     tables: Broadcast, with_decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches, PORTION_BYTES):
-        ids = worker_memory(tables, WordEncoder).encode(batch["text"])
+    for batch in in_portions(batches, _PORTION_BYTES):
+        ids = worker_memory(tables, WordEncoder, _MEMORY_BYTES).encode(batch["text"])
+        # Arrow would hold on to its peak, beside what earlier jobs have left in a reused worker.
+        pa.default_memory_pool().release_unused()
         for rows in portions(batch["text"], _RESULT_PORTION_BYTES):
             decoded = {"decoded": _emit_labels(tables.value, ids[rows])} if with_decoded else {}
             yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids[rows]} | decoded)

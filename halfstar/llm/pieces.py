@@ -19,8 +19,6 @@ from halfstar.llm.arrays import as_lists, text_bytes
 
 EncodePieces = Callable[[pa.Array], pa.ListArray]
 
-PORTION_BYTES = 6 * 1024**2
-_MEMORY_BYTES = 40 * 1024**2
 _PIECES_AT_ONCE = 8192
 _PROBE = "It's 12.5, Dr. Öz said,\n\n  café 日本 x..y, (a) \n end.\nNew York"
 
@@ -70,7 +68,7 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class PieceMemory:
     """Encodes texts, asking ``encode_pieces`` only for the pieces that it does not remember."""
 
-    def __init__(self, encode_pieces: EncodePieces, capacity_bytes: int = _MEMORY_BYTES):
+    def __init__(self, encode_pieces: EncodePieces, capacity_bytes: int):
         self._encode_pieces = encode_pieces
         self._capacity_bytes = capacity_bytes
         self._pieces = pa.array([], pa.string())
@@ -91,8 +89,8 @@ class PieceMemory:
         return as_lists(ids.values, ids.offsets.to_numpy()[text_offsets])
 
 
-def worker_memory(shared: Broadcast, make_encoder: Callable[[dict], EncodePieces]) -> PieceMemory:
+def worker_memory(shared: Broadcast, make_encoder: Callable[[dict], EncodePieces], capacity_bytes: int) -> PieceMemory:
     """The memory of this Python worker. It lives in the worker's copy of a broadcast dict, so it outlasts a task."""
     if "memory" not in shared.value:
-        shared.value["memory"] = PieceMemory(make_encoder(shared.value))
+        shared.value["memory"] = PieceMemory(make_encoder(shared.value), capacity_bytes)
     return shared.value["memory"]

@@ -31,13 +31,14 @@ from tokenizers import Tokenizer
 
 from halfstar.llm.arrays import as_lists, in_portions, offsets_of, portions
 from halfstar.llm.documents import ids_and_texts
-from halfstar.llm.pieces import PORTION_BYTES, EncodePieces, require_word_boundaries, worker_memory
+from halfstar.llm.pieces import EncodePieces, require_word_boundaries, worker_memory
 from halfstar.llm.simple8b import PackedIds, pack
 from halfstar.llm.staging import WIDE_ROW_OPTIONS
 
 _FRAMES = (
     "part bigint, first_token bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, packed binary"
 )
+_PORTION_BYTES, _MEMORY_BYTES = 6 * 1024**2, 40 * 1024**2
 _FRAME_TEXT_BYTES = 3 * 1024**2
 
 
@@ -96,8 +97,8 @@ def _library_encoder(shared: dict) -> EncodePieces:
 
 def _pack_frames(shared: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_token = 0
-    for batch in in_portions(batches, PORTION_BYTES):
-        encoded = worker_memory(shared, _library_encoder).encode(batch["text"])
+    for batch in in_portions(batches, _PORTION_BYTES):
+        encoded = worker_memory(shared, _library_encoder, _MEMORY_BYTES).encode(batch["text"])
         for rows in portions(batch["text"], _FRAME_TEXT_BYTES):
             lengths = encoded[rows].value_lengths().to_numpy().astype(np.int64)
             ids = np.insert(encoded[rows].flatten().to_numpy(), np.cumsum(lengths), end_id)
