@@ -48,7 +48,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     located = outlines.select(*ROW_KEY, "lines", F.lower(host).alias("host"), path.alias("path"))
     outlines = stage(located.withColumn("outline_id", F.xxhash64("host", "lines")))
     shared = lookup(outlines.select(*ROW_KEY, "outline_id"), "inner", outline_id=_shared_lines(outlines))
-    met = rows.join(stage(shared.dropDuplicates(ROW_KEY).drop("outline_id")), ROW_KEY, "left").drop(*ROW_KEY)
+    outcomes = stage(shared.dropDuplicates(ROW_KEY).drop("outline_id"))
+    # A hash join lets the pages stream past their outcomes unsorted.
+    met = rows.join(outcomes.hint("shuffle_hash"), ROW_KEY, "left").drop(*ROW_KEY)
     schema = met.select("page_id", "url").schema.add("text", "string").add("n_shared", "integer")
     return met.mapInArrow(_extract_pages, schema)
 
