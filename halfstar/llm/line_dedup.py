@@ -8,6 +8,7 @@ the first occurrence in the corpus stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
@@ -25,6 +26,7 @@ from halfstar.session import settings
 _FIRST_BAND, _PIECE_WORDS = 8, 1000
 # One 64-bit sum counts the votes for six fingerprint bits, in lanes of ten bits.
 _LANES, _LANE_BITS = 6, 10
+_VOTERS_PER_ROW = 8
 _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 # The code points with four hexadecimal digits that lie below the surrogates.
 _FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xD800 - 0x1000
@@ -76,18 +78,39 @@ def line_fingerprints(lines: DataFrame, matching: LineMatching = LineMatching())
     Lines without words have no row. A word votes once however often it occurs, or else the commonest words of a
     language would give all its long lines the same fingerprint.
     """
-    worded = lines.withColumn("words", _word_hashes(F.col("line"))).withColumn("n_words", F.size("words")).drop("line")
-    voters = worded.withColumn("word", F.explode(F.array_distinct("words")))
-    ballots = voters.withColumns({f"bits{block}": F.xxhash64("word", F.lit(block)) for block in range(matching.blocks)})
-    blocks = [_majority(F.col(f"bits{block}"), matching.block_bits) for block in range(matching.blocks)]
-    carried = (F.max(name).alias(name) for name in worded.drop("node_id", "words").columns)
-    results = (*carried, F.bit_xor("word").alias("words_hash"), F.array(*blocks).alias("blocks"))
+    worded = lines.withColumn("words", _mapped_words(F.col("line"), lambda word: F.xxhash64(word)))
+    worded = worded.withColumns({"n_words": F.size("words"), "voters": F.array_distinct("words")}).drop("line", "words")
+    ballots, seats = _ballots(worded, matching.blocks), range(_VOTERS_PER_ROW)
+    blocks = [
+        _majority([f"bits{block}_{seat}" for seat in seats], F.max(F.size("voters")), matching.block_bits)
+        for block in range(matching.blocks)
+    ]
+    carried = (F.max(name).alias(name) for name in worded.drop("node_id", "voters").columns)
+    words_hash = F.bit_xor(reduce(lambda one, other: one.bitwiseXOR(other), (F.col(f"word{seat}") for seat in seats)))
+    results = (*carried, words_hash.alias("words_hash"), F.array(*blocks).alias("blocks"))
     # The packed sums are meant to wrap around.
     with settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
         return stage(ballots.groupBy("node_id").agg(*results))
 
 
-def _word_hashes(line: Column) -> Column:
+def _ballots(lines: DataFrame, blocks: int) -> DataFrame:
+    """Seat the ``voters`` of a line in rows, each with one hash for each block. An empty seat has only zeros.
+
+    Updating an aggregate costs far more than an addition, so the votes of a whole row are added up first.
+    """
+    seats, start, n_voters = range(_VOTERS_PER_ROW), F.col("start"), F.coalesce(F.array_size("voters"), F.lit(0))
+    starts = F.when(n_voters > 0, F.sequence(F.lit(0), n_voters - 1, F.lit(_VOTERS_PER_ROW)))
+    words = {f"word{seat}": F.coalesce(F.get("voters", start + seat), F.lit(0)) for seat in seats}
+    masks = {f"mask{seat}": F.shiftright((start + seat - n_voters).cast("bigint"), 63) for seat in seats}
+    bits = {
+        f"bits{block}_{seat}": F.xxhash64(f"word{seat}", F.lit(block)).bitwiseAND(F.col(f"mask{seat}"))
+        for block in range(blocks)
+        for seat in seats
+    }
+    return lines.withColumn("start", F.explode(starts)).withColumns(words | masks).withColumns(bits)
+
+
+def _mapped_words(line: Column, function: Callable[[Column], Column]) -> Column:
     """Most lines have only spaces, commas and full stops between their words, and those split much faster."""
     spaced = F.replace(F.replace(F.lower(line), F.lit(","), F.lit(" ")), F.lit("."), F.lit(" "))
 
@@ -95,19 +118,19 @@ def _word_hashes(line: Column) -> Column:
         separator = F.when(text.rlike(r"\A[\p{L} ]*+\z"), " ").otherwise(r"[^\p{L}\p{M}\p{N}]+")
         return F.array_remove(F.split(text, separator), "")
 
-    return F.transform(F.transform(F.array(spaced), split)[0], lambda word: F.xxhash64(word))
+    return F.transform(F.transform(F.array(spaced), split)[0], function)
 
 
-def _majority(hashes: Column, bits: int) -> Column:
-    """An aggregate with ``bits`` bits in use, each set if more than half of the hashes have it.
+def _majority(hashes: list[str], n_voters: Column, bits: int) -> Column:
+    """An aggregate with ``bits`` bits in use, each set if more than half of the voters have it in their hash.
 
     Half the voters are taken off every lane, so that its highest bit shows the majority. A lane then only has to
     hold the lead of one side, which grows with the square root of the voters.
     """
-    handicap = (F.lit(2 ** (_LANE_BITS - 1) - 1) - F.shiftright(F.count("*"), 1)) * _LANE_ONES
+    handicap = (F.lit(2 ** (_LANE_BITS - 1) - 1) - F.shiftright(n_voters, 1)) * _LANE_ONES
 
     def winners(shift: int) -> Column:
-        votes = F.sum(F.shiftright(hashes, shift).bitwiseAND(_LANE_ONES))
+        votes = F.sum(reduce(add, (F.shiftright(name, shift).bitwiseAND(_LANE_ONES) for name in hashes)))
         return F.shiftleft(F.shiftright(votes + handicap, _LANE_BITS - 1).bitwiseAND(_LANE_ONES), shift)
 
     return reduce(add, map(winners, range(bits // _LANES)))
@@ -144,7 +167,7 @@ def _block_buckets(prints: DataFrame, matching: LineMatching) -> DataFrame:
 def _described(lines: DataFrame, prints: DataFrame, wanted: DataFrame) -> DataFrame:
     """The content has one character for each word, so that ``levenshtein`` counts edits of words."""
     texts = probably_among(lines, wanted, "node_id").groupBy("node_id").agg(F.first("line").alias("line"))
-    symbols = F.transform(_word_hashes(F.col("line")), lambda word: F.hex(F.pmod(word, _SYMBOLS) + _FIRST_SYMBOL))
+    symbols = _mapped_words(F.col("line"), lambda word: F.hex(F.pmod(F.xxhash64(word), _SYMBOLS) + _FIRST_SYMBOL))
     return (wanted.join(texts, "node_id").join(probably_among(prints, wanted, "node_id"), "node_id")).select(
         "node_id",
         F.struct("n_words", "blocks").alias("sketch"),
