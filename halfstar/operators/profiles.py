@@ -123,8 +123,12 @@ def release_year_means(per_movie: DataFrame) -> DataFrame:
     return count_and_mean(roll_up(per_movie, release_year(F.col("title")).alias("release_year")), "release_year")
 
 
-def age_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The count and mean of the ratings given at each movie age. Joins one row per movie and year."""
-    per_year = rating_totals(with_rate_year(ratings), "item_id", "rate_year")
+def movie_year_totals(ratings: DataFrame) -> DataFrame:
+    """The totals of each movie in each year of rating. Ratings without a valid time have a null year."""
+    return rating_totals(with_rate_year(ratings), "item_id", "rate_year")
+
+
+def age_means(per_year: DataFrame, movies: DataFrame) -> DataFrame:
+    """From :func:`movie_year_totals`, the count and mean of the ratings given at each movie age."""
     aged = with_age(per_year.join(split_titles(movies), "item_id", "left"))
     return count_and_mean(roll_up(aged, "age_at_rating"), "age_at_rating")

@@ -14,7 +14,7 @@ from halfstar.operators.boxes import box_statistics, labelled_means, outliers
 from halfstar.operators.features import on_scale
 from halfstar.operators.histograms import linear_histogram, log_histogram
 from halfstar.operators.splits import stack
-from halfstar.operators.totals import count_and_mean, rating_totals, roll_up
+from halfstar.operators.totals import as_totals, count_and_mean, rating_totals, roll_up
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import materialize, scratch_scope
 
@@ -43,14 +43,18 @@ def first_look(ratings: DataFrame, movies: DataFrame, out: OutputFolder, top_rat
 
 
 def feature_means(ratings: DataFrame, movies: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """A scratch table of ``feature``, ``label``, ``n_ratings`` and ``mean_rating`` for the chosen features."""
-    per_movie = cache(lambda: materialize(profiles.movie_totals(ratings, movies)))
+    """A scratch table of ``feature``, ``label``, ``n_ratings`` and ``mean_rating`` for the chosen features.
+
+    The ratings are scanned once for the users and once for all features of the movies.
+    """
+    totals = materialize(profiles.movie_year_totals(ratings)) if "age" in features else as_totals(ratings)
+    per_movie = cache(lambda: materialize(roll_up(totals, "item_id").join(movies, "item_id", "left")))
     groups = {
         "title": lambda: (profiles.title_means(per_movie()), "title"),
         "user": lambda: (count_and_mean(rating_totals(ratings, "user_id"), "user_id"), "user_id"),
         "genre": lambda: (genres.genre_statistics(per_movie()), "genre"),
         "release_year": lambda: (profiles.release_year_means(per_movie()), "release_year"),
-        "age": lambda: (profiles.age_means(ratings, movies), "age_at_rating"),
+        "age": lambda: (profiles.age_means(totals, movies), "age_at_rating"),
     }
     return materialize(labelled_means({feature: groups[feature]() for feature in features}))
 
@@ -67,7 +71,7 @@ def explore(ratings: DataFrame, movies: DataFrame, out: OutputFolder) -> DataFra
             rating_distribution=lambda: profiles.rating_distribution(ratings),
             movie_totals=lambda: profiles.movie_totals(ratings, movies),
             user_means=lambda: count_and_mean(rating_totals(ratings, "user_id"), "user_id"),
-            age_means=lambda: profiles.age_means(ratings, movies),
+            age_means=lambda: profiles.age_means(profiles.movie_year_totals(ratings), movies),
         )
         items, titles, per_genre, years = out.make_all(
             item_means=partial(count_and_mean, per_movie, "item_id"),

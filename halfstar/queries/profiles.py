@@ -182,7 +182,7 @@ def release_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and mean of the ratings given at each movie age."""
-    return profiles.age_means(history(spark, data_dir), catalogue(spark, data_dir))
+    return profiles.age_means(profiles.movie_year_totals(history(spark, data_dir)), catalogue(spark, data_dir))
 
 
 def title_mean_box(spark: SparkSession, data_dir: str) -> DataFrame:
