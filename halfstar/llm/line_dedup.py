@@ -1,9 +1,10 @@
-"""Fuzzy line deduplication by SimHash, with built-in Spark functions only.
+"""Fuzzy line deduplication by SimHash and rare shingles, with built-in Spark functions only.
 
 Every distinct line gets a SimHash of its set of normalised words. The fingerprint is cut into blocks, and by the
-pigeonhole principle two fingerprints that differ in fewer bits than there are blocks agree in a whole block. Lines
-that agree in a block are linked if their edit similarity is high enough, and of each connected group of lines only
-the first occurrence in the corpus stays.
+pigeonhole principle two fingerprints that differ in fewer bits than there are blocks agree in a whole block. That
+gathers only the closest copies, so lines also meet if they share one of their rarest shingles, which every similar
+pair does (prefix filtering, Chaudhuri, Ganti and Kaushik 2006). Lines that meet are linked if their edit similarity
+is high enough, and of each connected group of lines only the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.documents import ROW_KEY, keyed_rows
@@ -30,15 +31,18 @@ _VOTERS_PER_ROW = 8
 _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 # The code points with four hexadecimal digits that lie below the surrogates.
 _FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xD800 - 0x1000
+_LONGEST_SHINGLE = 4
+# Shingles are counted in several passes, so that only a part of their shuffle is on disk at a time.
+_SHINGLE_PASSES = 3
+_WORD_MASKS = 4
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines are the same line.
 
-    They must agree in one of ``blocks`` fingerprint blocks of ``block_bits`` bits and in three quarters of all bits,
-    and ``1 - edits / words of the longer`` must reach ``min_similarity``, where an edit inserts, deletes or replaces
-    a word. More blocks find more distant pairs. Wider blocks keep unrelated lines apart in larger corpora.
+    ``1 - edits / words of the longer`` must reach ``min_similarity``, where an edit inserts, deletes or replaces a
+    word. Every such pair is found. The fingerprint's ``blocks`` of ``block_bits`` bits affect only the work done.
     """
 
     min_similarity: float = 0.8
@@ -48,11 +52,26 @@ class LineMatching:
     def __post_init__(self) -> None:
         if self.block_bits not in range(_LANES, _LANES * _LANE_BITS + 1, _LANES):
             raise ValueError("block_bits must be one of 6, 12, ..., 60.")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1.")
 
     def allowed_edits(self, words: Column) -> Column:
         """The most edits by which a line of so many words may differ from a line that is no longer."""
         return F.floor(words * (1 - self.min_similarity) + 1e-9)
 
+    @property
+    def shingle_words(self) -> int:
+        """Longer shingles are rarer, but the allowed edits must not be able to touch them all."""
+        return max(size for size in range(1, _LONGEST_SHINGLE + 1) if size * (1 - self.min_similarity) <= 1)
+
+    def common_shingles(self, words: Column) -> Column:
+        """The fewest shingles that a line of so many words shares with any match, be it shorter or longer.
+
+        An edit spoils at most ``shingle_words`` shingles. A longer match may have more edits, but each of its extra
+        words is an insertion, which spoils one fewer, and that makes up for them.
+        """
+        return words + self.shingle_words - 1 - self.allowed_edits(words * self.shingle_words)
+
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the remaining ``text``, ``n_lines`` before, and ``n_removed``.
@@ -78,8 +97,15 @@ def line_fingerprints(lines: DataFrame, matching: LineMatching = LineMatching())
     Lines without words have no row. A word votes once however often it occurs, or else the commonest words of a
     language would give all its long lines the same fingerprint.
     """
-    worded = lines.withColumn("words", _mapped_words(F.col("line"), lambda word: F.xxhash64(word)))
-    worded = worded.withColumns({"n_words": F.size("words"), "voters": F.array_distinct("words")}).drop("line", "words")
+    return _fingerprints(_hashed_words(lines), matching)
+
+
+def _hashed_words(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("words", _mapped_words(F.col("line"), lambda word: F.xxhash64(word))).drop("line")
+
+
+def _fingerprints(worded: DataFrame, matching: LineMatching) -> DataFrame:
+    worded = worded.withColumns({"n_words": F.size("words"), "voters": F.array_distinct("words")}).drop("words")
     ballots, seats = _ballots(worded, matching.blocks), range(_VOTERS_PER_ROW)
     blocks = [
         _majority([f"bits{block}_{seat}" for seat in seats], F.max(F.size("voters")), matching.block_bits)
@@ -89,7 +115,7 @@ def line_fingerprints(lines: DataFrame, matching: LineMatching = LineMatching())
     words_hash = F.bit_xor(reduce(lambda one, other: one.bitwiseXOR(other), (F.col(f"word{seat}") for seat in seats)))
     results = (*carried, words_hash.alias("words_hash"), F.array(*blocks).alias("blocks"))
     # The packed sums are meant to wrap around.
-    with settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+    with settings(worded.sparkSession, {"spark.sql.ansi.enabled": "false"}):
         return stage(ballots.groupBy("node_id").agg(*results))
 
 
@@ -143,16 +169,17 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     lines = texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.withColumn("node_id", F.xxhash64("line"))
     distinct_lines = lines.groupBy("node_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
-    prints = line_fingerprints(distinct_lines, matching)
-    members = shared_buckets(_block_buckets(prints, matching))
+    worded = stage(_hashed_words(distinct_lines), wide_rows=True)
+    prints = _fingerprints(worded, matching)
+    members = shared_buckets(_block_buckets(prints, matching).union(_shingle_buckets(worded, matching)))
     candidates, copied = stage(members.select("node_id").distinct()), prints.where("copies > 1").select("node_id")
     suspects = stage(candidates.union(copied).distinct())
-    occurrences = stage(probably_among(lines, suspects, "node_id"))
+    occurrences = stage(probably_among(lines.drop("line"), suspects, "node_id"))
     classes = similarity_classes(
-        members, _described(occurrences, prints, candidates), partial(_may_match, matching), partial(_matches, matching)
+        members, _described(worded, candidates), partial(_may_match, matching), partial(_matches, matching)
     )
     groups = suspects.join(classes, "node_id", "left").select("node_id", root_or("node_id").alias("group_id"))
-    later = stage(_later_occurrences(stage(lookup(occurrences.drop("line"), "inner", node_id=groups))))
+    later = stage(_later_occurrences(stage(lookup(occurrences, "inner", node_id=groups))))
     # A hash join lets the documents stream past their lists unsorted.
     return _without_places(rows.join(later.hint("shuffle_hash"), ROW_KEY, "left"))
 
@@ -164,22 +191,54 @@ def _block_buckets(prints: DataFrame, matching: LineMatching) -> DataFrame:
     return prints.select("node_id", F.explode(buckets).alias("bucket_id"))
 
 
-def _described(lines: DataFrame, prints: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The content has one character for each word, so that ``levenshtein`` counts edits of words."""
-    texts = probably_among(lines, wanted, "node_id").groupBy("node_id").agg(F.first("line").alias("line"))
-    symbols = _mapped_words(F.col("line"), lambda word: F.hex(F.pmod(F.xxhash64(word), _SYMBOLS) + _FIRST_SYMBOL))
-    return (wanted.join(texts, "node_id").join(probably_among(prints, wanted, "node_id"), "node_id")).select(
+def _shingle_buckets(worded: DataFrame, matching: LineMatching) -> DataFrame:
+    """One bucket for each of a line's rarest shingles. Shingles reach over both ends of the line.
+
+    If two lines share ``c`` shingles, the rarest of these is left when each sets aside its ``c - 1`` commonest.
+    A shingle that occurs once in the corpus needs no bucket.
+    """
+    size, n_words = matching.shingle_words, F.size("words")
+    starts = worded.where((n_words > 0) & (matching.allowed_edits(n_words + 1) > 0)).select(
+        "node_id", "words", F.explode(F.sequence(F.lit(1 - size), n_words - 1)).alias("start")
+    )
+    shingle = F.xxhash64(*(F.coalesce(F.get("words", F.col("start") + step), F.lit(0)) for step in range(size)))
+    shingles = starts.select("node_id", shingle.alias("bucket_id"), matching.common_shingles(n_words).alias("common"))
+    parts = (shingles.where(F.pmod("bucket_id", _SHINGLE_PASSES) == part) for part in range(_SHINGLE_PASSES))
+    repeated = reduce(DataFrame.union, map(shared_buckets, parts))
+    rank = F.row_number().over(Window.partitionBy("node_id").orderBy(F.desc("size"), "bucket_id"))
+    rarest = repeated.withColumn("rank", rank).where(F.col("rank") >= F.col("common"))
+    return stage(rarest.select("node_id", "bucket_id").distinct())
+
+
+def _described(worded: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each word sets one bit in the sketch and is one character of the content, for ``levenshtein`` to count."""
+
+    def mask(number: int) -> Column:
+        def with_bit(bits: Column, word: Column) -> Column:
+            place = F.shiftrightunsigned(word, 58).cast("int")
+            return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+        own = F.filter("words", lambda word: F.pmod(word, _WORD_MASKS) == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), with_bit).alias(f"mask{number}")
+
+    symbols = F.transform("words", lambda word: F.hex(F.pmod(word, _SYMBOLS) + _FIRST_SYMBOL))
+    return wanted.join(probably_among(worded, wanted, "node_id"), "node_id").select(
         "node_id",
-        F.struct("n_words", "blocks").alias("sketch"),
+        F.struct(F.size("words").alias("n_words"), *map(mask, range(_WORD_MASKS))).alias("sketch"),
         F.decode(F.unhex(F.array_join(symbols, "")), "UTF-16BE").alias("content"),
     )
 
 
 def _may_match(matching: LineMatching, first: Column, second: Column) -> Column:
-    differing = (F.bit_count(first.blocks[block].bitwiseXOR(second.blocks[block])) for block in range(matching.blocks))
-    allowed = matching.allowed_edits(F.greatest(first.n_words, second.n_words))
-    is_close = reduce(add, differing) <= matching.blocks * matching.block_bits // 4
-    return is_close & (F.abs(first.n_words - second.n_words) <= allowed)
+    """No match fails this: a line needs an edit for every bit that only it has, and for every word it is short."""
+    longest = F.greatest(first.n_words, second.n_words)
+
+    def fewest_edits(one: Column, other: Column) -> Column:
+        masks = (f"mask{number}" for number in range(_WORD_MASKS))
+        lost = (F.bit_count(one[mask].bitwiseAND(F.bitwise_not(other[mask]))) for mask in masks)
+        return reduce(add, lost) + longest - one.n_words
+
+    return F.greatest(fewest_edits(first, second), fewest_edits(second, first)) <= matching.allowed_edits(longest)
 
 
 def _matches(matching: LineMatching, first: Column, second: Column) -> Column:
@@ -192,8 +251,10 @@ def _matches(matching: LineMatching, first: Column, second: Column) -> Column:
 
     piecewise = F.aggregate(F.sequence(F.lit(1), longest, F.lit(_PIECE_WORDS)), F.lit(0), add_piece)
     at_most = F.when(longest > _PIECE_WORDS, piecewise).otherwise(F.levenshtein(first, second, _FIRST_BAND))
+    at_least = F.size(F.array_except(F.split(first, ""), F.split(second, "")))
     # Beyond its band levenshtein gives -1, which the modulus turns into a very large number.
-    return F.when(F.pmod(at_most, F.lit(2**31)) <= allowed, True).otherwise(F.levenshtein(first, second) <= allowed)
+    settled = F.when(F.pmod(at_most, F.lit(2**31)) <= allowed, True).when(at_least > allowed, False)
+    return settled.otherwise(F.levenshtein(first, second) <= allowed)
 
 
 def _later_occurrences(occurrences: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Fuzzy line dedup against a version that compares all pairs of lines."""
 
+import random
 import re
 from collections import defaultdict
 
@@ -53,27 +54,51 @@ def test_the_first_line_of_each_connected_group_stays(table, without_broadcasts)
         lines += [" ".join(line) for line in chain] + [" ".join(reversed(chain[0])), ", ".join(chain[0]).upper()]
     docs = {doc_id: [*lines[doc_id::17], "", "Accept all cookies!", lines[doc_id]] for doc_id in range(17)}
 
-    prints = textbook_simhashes(table, {normalised(line) for doc in docs.values() for line in doc} - {()})
+    distinct = {normalised(line) for doc in docs.values() for line in doc} - {()}
 
     def is_linked(first, second):
-        differing = [(one ^ other).bit_count() for one, other in zip(prints[first], prints[second], strict=True)]
-        is_candidate = 0 in differing and sum(differing) <= 45
-        return is_candidate and 5 * edit_distance(first, second) <= max(len(first), len(second))
+        return 5 * edit_distance(first, second) <= max(len(first), len(second))
 
-    groups, seen, kept = classes_of(prints, is_linked), set(), defaultdict(list)
+    groups, seen, kept = classes_of(distinct, is_linked), set(), defaultdict(list)
     for doc_id, doc in docs.items():
         for line in doc:
             if (group := groups.get(normalised(line))) is None or group not in seen:
                 kept[doc_id].append(line)
             seen.add(group)
 
-    assert len(prints) - len(set(groups.values())) >= 30
+    assert len(distinct) - len(set(groups.values())) >= 30
     assert_same_rows(
         dedup_lines(table(DOCS, [(doc_id, "\n".join(doc)) for doc_id, doc in docs.items()])),
         [(doc_id, "\n".join(kept[doc_id]), len(doc), len(doc) - len(kept[doc_id])) for doc_id, doc in docs.items()],
     )
 
 
+@pytest.mark.parametrize("percent", [80, 60])
+def test_every_pair_at_the_threshold_is_found_and_none_beyond(table, percent):
+    lines, step = [], 100 // (100 - percent)
+    for length in (5, 9, 10, 20, 45):
+        allowed = length * (100 - percent) // 100
+        for edits in (allowed, allowed + 1):
+            for replacements in (0, 1):
+                original = words(length, (length, edits, replacements))
+                copy = list(original)
+                for place in reversed(range(edits)):
+                    start = min((place + 1) * step - 2, length - 1)
+                    copy[start : start + 1] = words(replacements, (original, place))
+                lines += [original, copy]
+    draw = random.Random(percent)
+    lines += [draw.choices("abcd", k=draw.randint(1, 10)) for _ in range(120)]
+
+    def is_linked(one, other):
+        longest = max(len(lines[one]), len(lines[other]))
+        return 100 * edit_distance(lines[one], lines[other]) <= (100 - percent) * longest
+
+    groups = classes_of(range(len(lines)), is_linked)
+    docs = table(DOCS, [(number, " ".join(line)) for number, line in enumerate(lines)])
+    found = dedup_lines(docs, LineMatching(min_similarity=percent / 100))
+    assert_same_rows(found.select("doc_id", "n_removed"), [(line, int(line != root)) for line, root in groups.items()])
+
+
 def test_odd_rows(table):
     long_line = words(60_000, "long")
     rows = [
