@@ -75,12 +75,14 @@ class Mix(NamedTuple):
         return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
-        """The input rows, once for every epoch that takes them. The last text of a source ends at its target."""
+        """The input rows, whole, once for every epoch that takes them.
+
+        The document that crosses a source's target is taken if at least half of it lies within, and else left out.
+        So a source misses its rounded target by half that document at most; only ``spans`` meets it to the word.
+        """
         uses = self.spans.groupBy(*ROW_KEY, "serial_id", "epoch", "size").agg(F.sum("n_words").alias("taken"))
-        words = F.regexp_extract_all("row.text", F.lit(f"\\G{_SPACE}*+{_WORD}+"), 0)
-        shortened = F.col("row").withField("text", F.array_join(F.slice(words, 1, F.col("taken").cast("int")), ""))
-        row = F.when(F.col("taken") < F.col("size"), shortened).otherwise(F.col("row"))
-        return self.rows.dropDuplicates(ROW_KEY).join(uses, ROW_KEY).select(row.alias("row")).select("row.*")
+        nearest = uses.where(2 * F.col("taken") >= F.col("size"))
+        return self.rows.dropDuplicates(ROW_KEY).join(nearest, ROW_KEY).select("row.*")
 
 
 def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:

@@ -67,12 +67,12 @@ def test_the_order_is_shuffled_and_depends_only_on_the_rows(table, spans, withou
     assert sorted(again.spans.drop("serial_id").collect()) == spans
 
 
-def test_the_documents_are_what_the_spans_take(mix, spans):
+def test_the_documents_are_those_of_the_spans_and_all_whole(mix, spans):
     rows, taken = corpus(), Counter()
     for span in spans:
-        taken[span.doc_id, span.epoch] += span.n_words
-    expected = [(doc_id, " \n".join(rows[doc_id][1].split()[:count])) for (doc_id, _), count in taken.items()]
-    assert_same_rows(mix.documents().drop("source"), expected)
+        taken[span.doc_id, span.epoch, span.size] += span.n_words
+    assert {2 * count >= size for (*_, size), count in taken.items() if count < size} == {True, False}
+    assert_same_rows(mix.documents(), [rows[doc_id] for (doc_id, _, size), count in taken.items() if 2 * count >= size])
 
 
 def test_odd_rows(table):

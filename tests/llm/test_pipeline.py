@@ -1,5 +1,7 @@
 """The corpus pipeline: every stage's decisions take effect, on awkward rows and on none."""
 
+from collections import Counter
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -53,7 +55,8 @@ def test_planted_rows_go_at_their_stage(spark, small_dir, table, run):
     ]
     rows = sample + [(doc_id, text, None, None, None) for doc_id, text in planted]
 
-    identified, line_deduped, near_deduped, mixed, encoded = run(with_clashing_columns(table(DOCUMENTS, rows)))
+    docs = with_clashing_columns(table(DOCUMENTS, rows))
+    identified, line_deduped, near_deduped, mixed, encoded = run(docs)
 
     def planted_ids(stage):
         return sorted(row.doc_id or 0 for row in stage if row.source is None)
@@ -63,8 +66,12 @@ def test_planted_rows_go_at_their_stage(spark, small_dir, table, run):
     assert planted_ids(line_deduped) == [0, 1_003, 1_003, 1_005, 1_006]
     assert [row.text for row in line_deduped if row.doc_id == 1_006] == [" ".join(prose[300:400])]
     assert planted_ids(near_deduped) == [0, 1_003, 1_006]
-    before, after = (sum(len(row.text.split()) for row in stage) for stage in (near_deduped, mixed))
-    assert after == pytest.approx(1.5 * before, abs=11)
+    texts, taken = {row.doc_id: row.text for row in near_deduped}, Counter()
+    for span in queries.corpus_mix(spark.createDataFrame(near_deduped, docs.schema)).spans.collect():
+        taken[span.doc_id, span.epoch, span.size] += span.n_words
+    assert taken.total() == pytest.approx(1.5 * sum(len(row.text.split()) for row in near_deduped), abs=11)
+    whole = [(doc_id, texts[doc_id]) for (doc_id, _, size), count in taken.items() if 2 * count >= size]
+    assert Counter((row.doc_id, row.text) for row in mixed) == Counter(whole)
     assert all(row.n_chars == len(row.text) and row["a.b"] == "a.b" for row in line_deduped + mixed)
     library = Tokenizer.from_str(read_tokenizer(queries.WORD_TOKENIZER))
     ids = [(row.doc_id, library.encode(row.text, add_special_tokens=False).ids) for row in mixed]
