@@ -5,8 +5,8 @@ each binary digit. A query adds up these slices, shifted by the digits of its we
 XOR on whole bitmaps. The best rows are then read off the slices of the sum, from the most significant downward.
 
 Tables have ``vec_id`` and ``embedding``. A row takes no part, as query or as candidate, if its id is null, its vector
-is null or empty, or a component is null, not finite or so large that a score could exceed 64 bits. Rows with the
-same id and quantised vector count once.
+is null or empty, or a component is null or not finite. Rows with the same id and quantised vector count once.
+Scores are exact at any magnitude, and a pair is left out only if its own score does not fit a ``bigint``.
 """
 
 from __future__ import annotations
@@ -14,18 +14,26 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.vector_shards import Shard, build_shards, finite_vectors, search_shards
 
-_INDEX_SCHEMA = "ids array<bigint>, minima array<bigint>, slices array<bigint>"
+_INDEX_SCHEMA = (
+    "ids array<bigint>, minima array<bigint>, slices array<bigint>, huge_at array<bigint>, huge array<double>"
+)
+_LONG = range(-(2**63), 2**63)
+# Quantised components travel as doubles that count in this unit, which is exact and keeps the largest finite.
+_UNIT = 2.0**-64
+# Below this, the differences and complements of components fit 64 bits.
+_HUGE = 2**61 * _UNIT
 
 
 def build_sliced_index(vectors: DataFrame, scale: float = 256, shard_size: int = 32_768) -> DataFrame:
     """An index of all usable rows, one row per shard. Write it as Parquet to search it again later.
 
     ``slices`` holds, by digit and then by attribute, the bitmaps of how far a value lies above its entry in ``minima``.
+    Rows with components too large for that are listed in ``huge_at``, kept in ``huge`` and scored directly.
     """
     return build_shards(_quantised(vectors, scale), shard_size, _slice_shard, _INDEX_SCHEMA)
 
@@ -43,9 +51,18 @@ def highest_inner_products(
 
 
 def _quantised(table: DataFrame, scale: float) -> DataFrame:
-    limit = 2.0**31 / F.sqrt(F.greatest(F.size("vector"), F.lit(1)))
-    rows = finite_vectors(table).where(F.forall("vector", lambda component: F.abs(component * scale) < limit))
-    return rows.withColumn("vector", F.transform("vector", lambda component: F.floor(component * scale)))
+    def quantise(component: Column) -> Column:
+        """Spark's ``floor`` ends at 64 bits, but from 53 bits on every double is whole already."""
+        scaled = component * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled) * _UNIT).otherwise(component * (scale * _UNIT))
+
+    return finite_vectors(table).withColumn("vector", F.transform("vector", quantise))
+
+
+def _integers(values: np.ndarray) -> np.ndarray:
+    """Quantised components as Python integers, which cannot overflow."""
+    ratios = map(float.as_integer_ratio, values.ravel().tolist())
+    return np.array([above * int(1 / _UNIT) // below for above, below in ratios], object).reshape(values.shape)
 
 
 def _bitmaps(bits: np.ndarray) -> np.ndarray:
@@ -59,30 +76,51 @@ def _rows_of(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool))
 
 
-def _slice_shard(ids: np.ndarray, values: np.ndarray) -> Shard:
+def _slice_shard(ids: np.ndarray, vectors: np.ndarray) -> Shard:
+    is_huge = np.abs(vectors).max(axis=1) >= _HUGE
+    values = (np.where(is_huge[:, None], 0, vectors) / _UNIT).astype(np.int64)
     minima = values.min(axis=0)
     heights = (values - minima).T
     slices = [_bitmaps(heights >> digit & 1) for digit in range(max(1, int(heights.max()).bit_length()))]
-    return {"ids": ids, "minima": minima, "slices": np.stack(slices).view(np.int64)}
+    unsliced = {"huge_at": np.flatnonzero(is_huge), "huge": vectors[is_huge]}
+    return {"ids": ids, "minima": minima, "slices": np.stack(slices).view(np.int64)} | unsliced
 
 
 def _search_slices(k: int, shard: Shard, query_ids: np.ndarray, queries: np.ndarray):
     ids = shard["ids"]
     slices = shard["slices"].view(np.uint64).reshape(-1, queries.shape[1], -(-len(ids) // 64))
+    huge_ids, huge = ids[shard["huge_at"]].tolist(), _integers(shard["huge"].reshape(-1, queries.shape[1]))
+    is_sliced = np.isin(np.arange(len(ids)), shard["huge_at"], invert=True)
     # A negative weight takes the complemented slices, which count down from the largest value they can hold.
     both_signs = np.concatenate([slices, ~slices], axis=1)
     origins = np.concatenate([shard["minima"], -(shard["minima"] + 2 ** len(slices) - 1)]).tolist()
     hits = []
-    for number, (query_id, query) in enumerate(zip(query_ids, queries, strict=True)):
+    for number, (query_id, query) in enumerate(zip(query_ids, _integers(queries), strict=True)):
         weights = np.concatenate([query, -query]).clip(min=0)
         total = _weighted_sum(both_signs, weights)
         base = sum(weight * origin for weight, origin in zip(weights.tolist(), origins, strict=True))
-        for row in _top_rows(total, _bitmaps(ids != query_id), k).tolist():
+        candidates = _at_most(total, _bitmaps(is_sliced & (ids != query_id)), _LONG[-1] - base)
+        scored = [(vec_id, score) for vec_id, score in zip(huge_ids, huge @ query, strict=True) if vec_id != query_id]
+        for row in _top_rows(total, candidates, k).tolist():
             digits = (total[:, row // 64] >> row % 64 & 1).tolist()
-            hits.append((number, ids[row], base + sum(bit << digit for digit, bit in enumerate(digits))))
+            scored.append((ids[row], base + sum(bit << digit for digit, bit in enumerate(digits))))
+        best = sorted((-score, vec_id) for vec_id, score in scored if score in _LONG)[:k]
+        hits += [(number, vec_id, -negated) for negated, vec_id in best]
     return np.array(hits, np.int64).reshape(-1, 3).T
 
 
+def _at_most(total: np.ndarray, rows: np.ndarray, bound: int) -> np.ndarray:
+    """Those of ``rows`` whose sum does not exceed ``bound``. The highest digit that differs decides."""
+    if bound < 0:
+        return np.zeros_like(rows)
+    if bound >> len(total):
+        return rows
+    above = np.zeros_like(rows)
+    for place, digit in enumerate(total):
+        above = above & digit if bound >> place & 1 else above | digit
+    return rows & ~above
+
+
 def _weighted_sum(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The slices of every row's weighted sum, least significant first, by long multiplication.
 

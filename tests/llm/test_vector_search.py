@@ -1,6 +1,9 @@
 """Both vector searches against brute force."""
 
 import math
+from fractions import Fraction
+from itertools import product
+from operator import mul
 
 import numpy as np
 import pytest
@@ -84,10 +87,27 @@ def test_bit_sliced_search_on_odd_rows(table):
     vectors = with_clashing_columns(table(VECTORS, rows + UNUSABLE))
     assert_same_rows(
         highest_inner_products(build_sliced_index(vectors), vectors),
-        [(1, 1, 3, 32_512), (1, 2, 2, 0), (2, 1, 1, 0), (2, 2, 3, 0), (3, 1, 1, 32_512), (3, 2, 2, 0)],
+        [(1, 1, 3, 32_512), (1, 2, 2, 0), (2, 1, 1, 0), (2, 2, 3, 0), (3, 1, 1, 32_512), (3, 2, 2, 0)]
+        + [(2, 3, 4, 0), (4, 1, 2, 0)],
     )
 
 
+@pytest.mark.parametrize("k", [2, 200])
+def test_only_scores_beyond_a_long_are_left_out(table, k):
+    sizes = [0.0, 1 / 256, 1.0, 3e7, 2.0**52, 2.0**55, 1e308]
+    components = sorted({sign * size for size in sizes for sign in (1, -1)})
+    rows = list(enumerate(map(list, product(components, repeat=2))))
+    whole = [[math.floor(256 * Fraction(component)) for component in vector] for _, vector in rows]
+    expected = []
+    for query_id, query in enumerate(whole):
+        scores = {vec_id: sum(map(mul, query, vector)) for vec_id, vector in enumerate(whole) if vec_id != query_id}
+        best = sorted((-score, vec_id) for vec_id, score in scores.items() if -(2**63) <= score < 2**63)[:k]
+        expected += [(query_id, rank, vec_id, scores[vec_id]) for rank, (_, vec_id) in enumerate(best, 1)]
+    vectors = table(VECTORS, rows)
+    found = highest_inner_products(build_sliced_index(vectors, shard_size=100), vectors, k=k)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 @pytest.mark.parametrize(
     ("build", "search"), [(build_graph_index, nearest_neighbours), (build_sliced_index, highest_inner_products)]
 )
