@@ -1,40 +1,27 @@
-"""Fuzzy line deduplication by SimHash and rare shingles, with built-in Spark functions only.
+"""Fuzzy line deduplication by SimHash, with built-in Spark functions only.
 
-Every distinct line gets a SimHash of its set of normalised words. The fingerprint is cut into blocks, and by the
-pigeonhole principle two fingerprints that differ in fewer bits than there are blocks agree in a whole block. That
-gathers only the closest copies, so lines also meet if they share one of their rarest shingles, which every similar
-pair does (prefix filtering, Chaudhuri, Ganti and Kaushik 2006). Lines that meet are linked if their edit similarity
-is high enough, and of each connected group of lines only the first occurrence in the corpus stays.
+Every distinct line gets a SimHash of its normalised words, and lines meet if they agree in a run of its blocks (see
+:mod:`halfstar.llm.simhash`). Lines that meet are linked if their edit similarity is high enough, and of each connected
+group of lines only the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import add
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.llm import simhash
 from halfstar.llm.documents import ROW_KEY, keyed_rows
+from halfstar.llm.expressions import let
 from halfstar.llm.linking import root_or, shared_buckets, similarity_classes
-from halfstar.llm.staging import probably_among, stage
+from halfstar.llm.staging import probably_among, stage, stage_alone
+from halfstar.llm.word_edits import within_edits
 from halfstar.operators.lookup import lookup
 from halfstar.operators.sizing import spread_if_small
-from halfstar.session import settings
-
-_FIRST_BAND, _PIECE_WORDS = 8, 1000
-# One 64-bit sum counts the votes for six fingerprint bits, in lanes of ten bits.
-_LANES, _LANE_BITS = 6, 10
-_VOTERS_PER_ROW = 8
-_LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
-# The code points with four hexadecimal digits that lie below the surrogates.
-_FIRST_SYMBOL, _SYMBOLS = 0x1000, 0xD800 - 0x1000
-_LONGEST_SHINGLE = 4
-# Shingles are counted in several passes, so that only a part of their shuffle is on disk at a time.
-_SHINGLE_PASSES = 3
-_WORD_MASKS = 4
 
 
 @dataclass(frozen=True)
@@ -42,16 +29,13 @@ class LineMatching:
     """When two lines are the same line.
 
     ``1 - edits / words of the longer`` must reach ``min_similarity``, where an edit inserts, deletes or replaces a
-    word. Every such pair is found. The fingerprint's ``blocks`` of ``block_bits`` bits affect only the work done.
+    word. No pair below it is ever linked, and lines with the same words always are. The search for the pairs in
+    between is made for 0.8: it finds about 97 in 100 repeats of a corpus, and misses most near that threshold.
     """
 
     min_similarity: float = 0.8
-    blocks: int = 6
-    block_bits: int = 30
 
     def __post_init__(self) -> None:
-        if self.block_bits not in range(_LANES, _LANES * _LANE_BITS + 1, _LANES):
-            raise ValueError("block_bits must be one of 6, 12, ..., 60.")
         if not 0 < self.min_similarity <= 1:
             raise ValueError("min_similarity must be above 0 and at most 1.")
 
@@ -59,219 +43,125 @@ class LineMatching:
         """The most edits by which a line of so many words may differ from a line that is no longer."""
         return F.floor(words * (1 - self.min_similarity) + 1e-9)
 
-    @property
-    def shingle_words(self) -> int:
-        """Longer shingles are rarer, but the allowed edits must not be able to touch them all."""
-        return max(size for size in range(1, _LONGEST_SHINGLE + 1) if size * (1 - self.min_similarity) <= 1)
-
-    def common_shingles(self, words: Column) -> Column:
-        """The fewest shingles that a line of so many words shares with any match, be it shorter or longer.
-
-        An edit spoils at most ``shingle_words`` shingles. A longer match may have more edits, but each of its extra
-        words is an insertion, which spoils one fewer, and that makes up for them.
-        """
-        return words + self.shingle_words - 1 - self.allowed_edits(words * self.shingle_words)
-
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the remaining ``text``, ``n_lines`` before, and ``n_removed``.
 
-    Lines end at a line feed. Their words are the runs of letters and digits, in lower case. The occurrence that
-    stays is the earliest line of the document with the smallest id; null ids come last, and rows that share an id
-    are ordered by a hash. Lines without words always stay. A null text stays null and has no lines. Rows that are
-    equal in all columns count as one document, and each gets its result.
+    Lines end at a line feed and are compared whole, however long. Their words are the runs of letters and digits,
+    in lower case. The occurrence that stays is the earliest line of the document with the smallest id; null ids come
+    last, rows that share an id are ordered by a hash, and of rows that are equal throughout one keeps the lines.
+    Lines without words always stay. A null text stays null and has no lines, and an empty one has one. An empty
+    table gives no rows, and further columns are ignored, whatever their names.
     """
     return _rewritten(docs, matching).select("row.doc_id", "text", "n_lines", "n_removed")
 
 
-def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """``docs`` with the texts of :func:`dedup_lines`, without the documents of which it leaves only white space."""
-    removed, filled_lines = F.col("n_removed"), F.regexp_count("row.text", F.lit(r"\S[^\n]*+"))
-    left = _rewritten(docs, matching).where((removed == 0) | (removed < filled_lines))
-    return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-
-
-def line_fingerprints(lines: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """Replace the one ``line`` of each ``node_id`` by ``n_words``, their ``words_hash`` and the SimHash ``blocks``.
-
-    Lines without words have no row. A word votes once however often it occurs, or else the commonest words of a
-    language would give all its long lines the same fingerprint.
-    """
-    return _fingerprints(_hashed_words(lines), matching)
-
-
-def _hashed_words(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("words", _mapped_words(F.col("line"), lambda word: F.xxhash64(word))).drop("line")
-
+def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching(), min_left: float = 0.0) -> DataFrame:
+    """``docs``, with all its columns, and with the texts of :func:`dedup_lines`.
 
-def _fingerprints(worded: DataFrame, matching: LineMatching) -> DataFrame:
-    worded = worded.withColumns({"n_words": F.size("words"), "voters": F.array_distinct("words")}).drop("words")
-    ballots, seats = _ballots(worded, matching.blocks), range(_VOTERS_PER_ROW)
-    blocks = [
-        _majority([f"bits{block}_{seat}" for seat in seats], F.max(F.size("voters")), matching.block_bits)
-        for block in range(matching.blocks)
-    ]
-    carried = (F.max(name).alias(name) for name in worded.drop("node_id", "voters").columns)
-    words_hash = F.bit_xor(reduce(lambda one, other: one.bitwiseXOR(other), (F.col(f"word{seat}") for seat in seats)))
-    results = (*carried, words_hash.alias("words_hash"), F.array(*blocks).alias("blocks"))
-    # The packed sums are meant to wrap around.
-    with settings(worded.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        return stage(ballots.groupBy("node_id").agg(*results))
-
-
-def _ballots(lines: DataFrame, blocks: int) -> DataFrame:
-    """Seat the ``voters`` of a line in rows, each with one hash for each block. An empty seat has only zeros.
-
-    Updating an aggregate costs far more than an addition, so the votes of a whole row are added up first.
+    A document that loses lines goes if only white space is left, or less than the share ``min_left`` of its bytes.
     """
-    seats, start, n_voters = range(_VOTERS_PER_ROW), F.col("start"), F.coalesce(F.array_size("voters"), F.lit(0))
-    starts = F.when(n_voters > 0, F.sequence(F.lit(0), n_voters - 1, F.lit(_VOTERS_PER_ROW)))
-    words = {f"word{seat}": F.coalesce(F.get("voters", start + seat), F.lit(0)) for seat in seats}
-    masks = {f"mask{seat}": F.shiftright((start + seat - n_voters).cast("bigint"), 63) for seat in seats}
-    bits = {
-        f"bits{block}_{seat}": F.xxhash64(f"word{seat}", F.lit(block)).bitwiseAND(F.col(f"mask{seat}"))
-        for block in range(blocks)
-        for seat in seats
-    }
-    return lines.withColumn("start", F.explode(starts)).withColumns(words | masks).withColumns(bits)
-
-
-def _mapped_words(line: Column, function: Callable[[Column], Column]) -> Column:
-    """Most lines have only spaces, commas and full stops between their words, and those split much faster."""
-    spaced = F.replace(F.replace(F.lower(line), F.lit(","), F.lit(" ")), F.lit("."), F.lit(" "))
-
-    def split(text: Column) -> Column:
-        separator = F.when(text.rlike(r"\A[\p{L} ]*+\z"), " ").otherwise(r"[^\p{L}\p{M}\p{N}]+")
-        return F.array_remove(F.split(text, separator), "")
-
-    return F.transform(F.transform(F.array(spaced), split)[0], function)
-
-
-def _majority(hashes: list[str], n_voters: Column, bits: int) -> Column:
-    """An aggregate with ``bits`` bits in use, each set if more than half of the voters have it in their hash.
-
-    Half the voters are taken off every lane, so that its highest bit shows the majority. A lane then only has to
-    hold the lead of one side, which grows with the square root of the voters.
-    """
-    handicap = (F.lit(2 ** (_LANE_BITS - 1) - 1) - F.shiftright(n_voters, 1)) * _LANE_ONES
-
-    def winners(shift: int) -> Column:
-        votes = F.sum(reduce(add, (F.shiftright(name, shift).bitwiseAND(_LANE_ONES) for name in hashes)))
-        return F.shiftleft(F.shiftright(votes + handicap, _LANE_BITS - 1).bitwiseAND(_LANE_ONES), shift)
-
-    return reduce(add, map(winners, range(bits // _LANES)))
+    has_text = F.col("n_removed") < F.regexp_count("row.text", F.lit(r"\S[^\n]*+"))
+    is_no_stump = F.octet_length("text") >= min_left * F.octet_length("row.text")
+    left = _rewritten(docs, matching).where((F.col("n_removed") == 0) | has_text & is_no_stump)
+    return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     rows = keyed_rows(spread_if_small(docs))
+    later = stage_alone(docs.sparkSession, lambda: _later_occurrences(_grouped_occurrences(rows, matching)))
+    # A hash join lets the documents stream past their lists unsorted.
+    met = rows.join(later.hint("shuffle_hash"), ROW_KEY, "left")
+    if not later.where(F.col("copy_places").isNotNull()).isEmpty():
+        is_first = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("row_id")) == 1
+        met = met.withColumn("places", F.when(is_first, F.col("places")).otherwise(F.col("copy_places")))
+    return _without_places(met)
+
+
+def _grouped_occurrences(rows: DataFrame, matching: LineMatching) -> DataFrame:
+    """The row, ``place`` and ``group_id`` of all lines but some of those that are alone in their group."""
     # Exploding the key first keeps the generated code from hashing the whole document again for each of its lines.
     texts = rows.select("sort_id", F.explode(F.array("row_id")).alias("row_id"), "row.text")
     lines = texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.withColumn("node_id", F.xxhash64("line"))
-    distinct_lines = lines.groupBy("node_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
-    worded = stage(_hashed_words(distinct_lines), wide_rows=True)
-    prints = _fingerprints(worded, matching)
-    members = shared_buckets(_block_buckets(prints, matching).union(_shingle_buckets(worded, matching)))
-    candidates, copied = stage(members.select("node_id").distinct()), prints.where("copies > 1").select("node_id")
-    suspects = stage(candidates.union(copied).distinct())
-    occurrences = stage(probably_among(lines.drop("line"), suspects, "node_id"))
-    classes = similarity_classes(
-        members, _described(worded, candidates), partial(_may_match, matching), partial(_matches, matching)
-    )
-    groups = suspects.join(classes, "node_id", "left").select("node_id", root_or("node_id").alias("group_id"))
-    later = stage(_later_occurrences(stage(lookup(occurrences, "inner", node_id=groups))))
-    # A hash join lets the documents stream past their lists unsorted.
-    return _without_places(rows.join(later.hint("shuffle_hash"), ROW_KEY, "left"))
+    prints = stage(_fingerprints(lines, matching))
+    short_lines = prints.select("node_id", "bucket_id").dropna()
+    members = shared_buckets(simhash.run_buckets(prints.where(F.col("bucket_id").isNull())).union(short_lines))
 
+    candidates = stage(members.select("node_id").distinct())
+    suspects = candidates.union(prints.where("copies > 1").select("node_id"))
+    occurrences = stage(probably_among(lines, suspects, "node_id"))
+    nodes = _described(candidates, prints, occurrences)
+    classes = similarity_classes(members, nodes, partial(_may_match, matching), partial(_matches, matching))
+    grouped = lookup(occurrences.drop("line"), node_id=classes)
+    return stage(grouped.select(*ROW_KEY, "place", root_or("node_id").alias("group_id")))
 
-def _block_buckets(prints: DataFrame, matching: LineMatching) -> DataFrame:
-    """One bucket for each block. A line too short to be one edit from any other needs only its exact equals."""
-    by_block = F.array(*(F.xxhash64(F.col("blocks")[block], F.lit(block)) for block in range(matching.blocks)))
-    buckets = F.when(matching.allowed_edits(F.col("n_words") + 1) > 0, by_block).otherwise(F.array("words_hash"))
-    return prints.select("node_id", F.explode(buckets).alias("bucket_id"))
 
+def _fingerprints(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """One row per distinct line. One too short to be an edit away from any other has its words as its ``bucket_id``."""
+    distinct = lines.groupBy("node_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
+    n_words = F.size("voters")
+    own_bucket = F.when(matching.allowed_edits(n_words + 1) == 0, F.xxhash64(_mapped_words(F.xxhash64)))
+    worded = distinct.withColumn("voters", _mapped_words(simhash.voter))
+    return simhash.fingerprints(worded.withColumns({"n_words": n_words, "bucket_id": own_bucket}).drop("line"))
 
-def _shingle_buckets(worded: DataFrame, matching: LineMatching) -> DataFrame:
-    """One bucket for each of a line's rarest shingles. Shingles reach over both ends of the line.
-
-    If two lines share ``c`` shingles, the rarest of these is left when each sets aside its ``c - 1`` commonest.
-    A shingle that occurs once in the corpus needs no bucket.
-    """
-    size, n_words = matching.shingle_words, F.size("words")
-    starts = worded.where((n_words > 0) & (matching.allowed_edits(n_words + 1) > 0)).select(
-        "node_id", "words", F.explode(F.sequence(F.lit(1 - size), n_words - 1)).alias("start")
-    )
-    shingle = F.xxhash64(*(F.coalesce(F.get("words", F.col("start") + step), F.lit(0)) for step in range(size)))
-    shingles = starts.select("node_id", shingle.alias("bucket_id"), matching.common_shingles(n_words).alias("common"))
-    parts = (shingles.where(F.pmod("bucket_id", _SHINGLE_PASSES) == part) for part in range(_SHINGLE_PASSES))
-    repeated = reduce(DataFrame.union, map(shared_buckets, parts))
-    rank = F.row_number().over(Window.partitionBy("node_id").orderBy(F.desc("size"), "bucket_id"))
-    rarest = repeated.withColumn("rank", rank).where(F.col("rank") >= F.col("common"))
-    return stage(rarest.select("node_id", "bucket_id").distinct())
 
+def _mapped_words(function: Callable[[Column], Column]) -> Column:
+    """Most lines have only spaces, commas and full stops between their words, and those split much faster."""
+    spaced = F.replace(F.replace(F.lower("line"), F.lit(","), F.lit(" ")), F.lit("."), F.lit(" "))
 
-def _described(worded: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each word sets one bit in the sketch and is one character of the content, for ``levenshtein`` to count."""
+    def split(text: Column) -> Column:
+        separator = F.when(text.rlike(r"\A[\p{L} ]*+\z"), " ").otherwise(r"[^\p{L}\p{M}\p{N}]+")
+        return F.array_remove(F.split(text, separator), "")
 
-    def mask(number: int) -> Column:
-        def with_bit(bits: Column, word: Column) -> Column:
-            place = F.shiftrightunsigned(word, 58).cast("int")
-            return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    return F.transform(let(spaced, split), lambda word: function(word))
 
-        own = F.filter("words", lambda word: F.pmod(word, _WORD_MASKS) == number)
-        return F.aggregate(own, F.lit(0).cast("bigint"), with_bit).alias(f"mask{number}")
 
-    symbols = F.transform("words", lambda word: F.hex(F.pmod(word, _SYMBOLS) + _FIRST_SYMBOL))
-    return wanted.join(probably_among(worded, wanted, "node_id"), "node_id").select(
+def _described(wanted: DataFrame, prints: DataFrame, occurrences: DataFrame) -> DataFrame:
+    examples = probably_among(occurrences.select("node_id", "line"), wanted, "node_id").dropDuplicates(["node_id"])
+    return examples.join(probably_among(prints, wanted, "node_id"), "node_id").select(
         "node_id",
-        F.struct(F.size("words").alias("n_words"), *map(mask, range(_WORD_MASKS))).alias("sketch"),
-        F.decode(F.unhex(F.array_join(symbols, "")), "UTF-16BE").alias("content"),
+        F.struct("n_words", *simhash.QUARTERS).alias("sketch"),
+        F.array(*simhash.blocks()).alias("parts"),
+        _mapped_words(F.xxhash64).alias("content"),
     )
 
 
 def _may_match(matching: LineMatching, first: Column, second: Column) -> Column:
-    """No match fails this: a line needs an edit for every bit that only it has, and for every word it is short."""
-    longest = F.greatest(first.n_words, second.n_words)
-
-    def fewest_edits(one: Column, other: Column) -> Column:
-        masks = (f"mask{number}" for number in range(_WORD_MASKS))
-        lost = (F.bit_count(one[mask].bitwiseAND(F.bitwise_not(other[mask]))) for mask in masks)
-        return reduce(add, lost) + longest - one.n_words
-
-    return F.greatest(fewest_edits(first, second), fewest_edits(second, first)) <= matching.allowed_edits(longest)
+    allowed = matching.allowed_edits(F.greatest(first.n_words, second.n_words))
+    return (F.abs(first.n_words - second.n_words) <= allowed) & simhash.are_close(first, second)
 
 
 def _matches(matching: LineMatching, first: Column, second: Column) -> Column:
-    """The whole table is the last resort. A narrow band settles most pairs, and going piece by piece most long ones."""
-    longest = F.greatest(F.length(first), F.length(second))
-    allowed = matching.allowed_edits(longest)
-
-    def add_piece(edits: Column, start: Column) -> Column:
-        return edits + F.levenshtein(*(F.substring(line, start, _PIECE_WORDS) for line in (first, second)))
-
-    piecewise = F.aggregate(F.sequence(F.lit(1), longest, F.lit(_PIECE_WORDS)), F.lit(0), add_piece)
-    at_most = F.when(longest > _PIECE_WORDS, piecewise).otherwise(F.levenshtein(first, second, _FIRST_BAND))
-    at_least = F.size(F.array_except(F.split(first, ""), F.split(second, "")))
-    # Beyond its band levenshtein gives -1, which the modulus turns into a very large number.
-    settled = F.when(F.pmod(at_most, F.lit(2**31)) <= allowed, True).when(at_least > allowed, False)
-    return settled.otherwise(F.levenshtein(first, second) <= allowed)
+    return within_edits(first, second, matching.allowed_edits(F.greatest(F.size(first), F.size(second))))
 
 
 def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    """For each document the ``places`` of its lines that are not the first of their group."""
+    """For each row the ``places`` of its lines that are not the first of their group.
+
+    A row that the table holds several times also has ``copy_places``, the lines that go from all but one of them.
+    """
     position = F.struct(*ROW_KEY, "place")
-    firsts = occurrences.groupBy("group_id").agg(F.min(position).alias("first"))
-    compared = lookup(occurrences, "inner", group_id=firsts)
-    return compared.where(position != F.col("first")).groupBy(*ROW_KEY).agg(F.collect_list("place").alias("places"))
+    firsts = stage(occurrences.groupBy("group_id").agg(F.min(position).alias("first")))
+    all_places = F.collect_set("place")
+    return (
+        lookup(occurrences, "inner", group_id=firsts)
+        .groupBy(*ROW_KEY)
+        .agg(
+            F.collect_set(F.when(position != F.col("first"), F.col("place"))).alias("places"),
+            F.when(F.count("*") > F.size(all_places), all_places).alias("copy_places"),
+        )
+    )
 
 
 def _without_places(rows: DataFrame) -> DataFrame:
     split = rows.select("row", "places", F.split("row.text", "\n").alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
     shortened = F.array_join(F.transform(kept, lambda place: F.get("lines", place)), "\n")
+    n_removed = F.coalesce(F.array_size("places"), F.lit(0))
     return split.select(
         "row",
-        F.when(F.col("places").isNull(), F.col("row.text")).otherwise(shortened).alias("text"),
+        F.when(n_removed == 0, F.col("row.text")).otherwise(shortened).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.array_size("places"), F.lit(0)).alias("n_removed"),
+        n_removed.alias("n_removed"),
     )

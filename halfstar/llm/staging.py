@@ -1,11 +1,13 @@
 """Intermediate tables for jobs that shuffle a corpus several times."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.sizing import estimated_bytes
 from halfstar.session import settings
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_path, scratch_scope
 
 # Parquet weighs a row group only every hundred rows by default, which is too rare for rows of megabytes.
 WIDE_ROW_OPTIONS = {
@@ -24,6 +26,16 @@ def stage(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
         return materialize(rows)
 
 
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`stage` for what ``build`` returns, and free all the tables that it staged on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        rows = build()
+        with settings(spark, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def in_few_tasks(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Finish ``rows`` in one task per megabyte of the stored table ``source``, and at least one per core.
 
