@@ -119,12 +119,10 @@ def _mapped_words(function: Callable[[Column], Column]) -> Column:
 
 def _described(wanted: DataFrame, prints: DataFrame, occurrences: DataFrame) -> DataFrame:
     examples = probably_among(occurrences.select("node_id", "line"), wanted, "node_id").dropDuplicates(["node_id"])
-    return examples.join(probably_among(prints, wanted, "node_id"), "node_id").select(
-        "node_id",
-        F.struct("n_words", *simhash.QUARTERS).alias("sketch"),
-        F.array(*simhash.blocks()).alias("parts"),
-        _mapped_words(F.xxhash64).alias("content"),
-    )
+    sketch, content = F.struct("n_words", *simhash.QUARTERS), _mapped_words(F.xxhash64)
+    found = examples.join(probably_among(prints, wanted, "node_id"), "node_id")
+    nodes = stage(found.select("node_id", sketch.alias("sketch"), content.alias("content")))
+    return nodes.withColumn("parts", simhash.blocks(F.col("sketch")))
 
 
 def _may_match(matching: LineMatching, first: Column, second: Column) -> Column:

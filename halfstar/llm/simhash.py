@@ -28,7 +28,7 @@ _LANE_ONES = sum(1 << 8 * lane for lane in range(VOTED_BITS))
 _VOTER_BITS = -1 << 52 | _LANE_ONES
 _FILLED_BITS = sum(1 << 8 * block for block in range(8))
 # Of the eight bits of a filled block, lines at similarity 0.8 differ in about 1.5 and unrelated ones in 3 to 4.5.
-_MOST_BITS_PER_BLOCK = 2.4
+_MOST_BITS_PER_BLOCK = 1.75
 
 
 class _Runs(NamedTuple):
@@ -42,7 +42,7 @@ class _Runs(NamedTuple):
 
 # The ranges overlap, so that lines of nearly the same size have a kind of run in common. The shortest lines need
 # short runs, and the longest, whose blocks have many voters, need many.
-_RUNS = (_Runs(1, 8, 3, 1), _Runs(7, 16, 4, 2), _Runs(14, 32, 5, 4), _Runs(30, 32, 4, 1))
+_RUNS = (_Runs(1, 6, 3, 1), _Runs(6, 10, 4, 1), _Runs(11, 16, 4, 4), _Runs(15, 32, 5, 4), _Runs(31, 32, 4, 2))
 
 
 def voter(word: Column) -> Column:
@@ -57,42 +57,56 @@ def fingerprints(rows: DataFrame) -> DataFrame:
     would give all its long lines the same fingerprint.
     """
     kept = rows.drop("voters").columns
-    ballots = rows.select(*kept, F.explode(F.array_distinct("voters")).alias("voter")).withColumns(
-        {"block": F.shiftrightunsigned("voter", 59), "votes": F.col("voter").bitwiseAND(_LANE_ONES) * 2 - _LANE_ONES}
+    ballots = rows.select(*kept, F.explode(F.array_distinct("voters")).alias("voter")).select(
+        *kept,
+        F.shiftrightunsigned("voter", 62).alias("quarter"),
+        F.shiftright("voter", 59).bitwiseAND(7).alias("block"),
+        (F.col("voter").bitwiseAND(_LANE_ONES) * 2 - _LANE_ONES).alias("votes"),
     )
 
     def byte(block: int) -> Column:
         leads = F.sum(F.when(F.col("block") == block, F.col("votes")))
         winners = F.shiftright(leads + 127 * _LANE_ONES, 7).bitwiseAND(_LANE_ONES)
         # 256 is 2 modulo 254, so the remainder has the lanes' bits side by side.
-        return F.shiftleft(F.coalesce(winners % 254 * 2 + 1, F.lit(0)), block % 8 * 8)
+        return F.shiftleft(F.coalesce(winners % 254 * 2 + 1, F.lit(0)), 8 * block)
+
+    # Going by quarters keeps each generated method small enough for the JVM to compile it.
+    quarters = ballots.groupBy(*kept, "quarter").agg(reduce(_either, map(byte, range(8))).alias("bytes"))
+    own_bytes = (F.bit_or(F.when(F.col("quarter") == number, F.col("bytes")).otherwise(0)) for number in range(4))
+    return quarters.groupBy(*kept).agg(*(column.alias(name) for column, name in zip(own_bytes, QUARTERS, strict=True)))
 
-    quarters = (
-        reduce(lambda one, other: one.bitwiseOR(other), map(byte, range(8 * number, 8 * number + 8))).alias(name)
-        for number, name in enumerate(QUARTERS)
-    )
-    return ballots.groupBy(*kept).agg(*quarters)
 
+def blocks(sketch: Column) -> Column:
+    """The array of the blocks of a struct with the ``QUARTERS``. An empty block is 0."""
+    quarters = F.array(*(sketch[name] for name in QUARTERS))
+    shifts = F.sequence(F.lit(0), F.lit(56), F.lit(8))
 
-def blocks() -> list[Column]:
-    """The blocks of a row's fingerprint. An empty one is 0."""
-    return [F.shiftright(QUARTERS[block // 8], block % 8 * 8).bitwiseAND(255).cast("int") for block in range(BLOCKS)]
+    def eight(quarter: Column) -> Column:
+        return F.transform(shifts, lambda shift: F.call_function("shiftright", quarter, shift).bitwiseAND(255))
+
+    return F.flatten(F.transform(quarters, eight))
 
 
 def run_buckets(prints: DataFrame) -> DataFrame:
-    """``node_id`` and one ``bucket_id`` for each run of its fingerprint, about eleven on average."""
-    numbered = (F.when(block > 0, block + 256 * number).otherwise(0) for number, block in enumerate(blocks()))
-    n_filled = reduce(add, (F.bit_count(F.col(name).bitwiseAND(_FILLED_BITS)) for name in QUARTERS))
-    kinds = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in runs._asdict().items())) for runs in _RUNS))
-    rings = (
-        prints.select("node_id", *QUARTERS, F.inline(kinds))
-        .where(n_filled.between(F.col("least_filled"), F.col("most_filled")))
-        .select("node_id", "length", "sector", F.array_remove(F.array(*numbered), 0).alias("ring"))
-    )
+    """``node_id`` and one ``bucket_id`` for each run of its fingerprint, about ten on average."""
+
+    def numbered(block: int) -> Column:
+        """The block behind its number, or 0 if it is empty. Masks make far less code than conditions."""
+        quarter, shift = QUARTERS[block // 8], block % 8 * 8
+        if_filled = F.shiftright(F.shiftleft(quarter, 63 - shift), 63)
+        return F.shiftright(quarter, shift).bitwiseAND(255).bitwiseOR(256 * block).bitwiseAND(if_filled)
 
     def onward(steps: int) -> Column:
         return F.get("ring", (F.col("start") + steps) % F.size("ring"))
 
+    n_filled = reduce(add, (F.bit_count(F.col(name).bitwiseAND(_FILLED_BITS)) for name in QUARTERS))
+    kinds = (F.struct(*(F.lit(value).alias(name) for name, value in runs._asdict().items())) for runs in _RUNS)
+    rings = (
+        prints.select("node_id", *(F.coalesce(name, F.lit(0)).alias(name) for name in QUARTERS))
+        .select("*", F.inline(F.array(*kinds)))
+        .where(n_filled.between(F.col("least_filled"), F.col("most_filled")))
+        .select("node_id", "length", "sector", F.array_remove(F.array(*map(numbered, range(BLOCKS))), 0).alias("ring"))
+    )
     opens_sector = (F.col("start") == 0) | (onward(-1).bitwiseXOR(F.col("first")) >= F.col("sector") * 256)
     run = (F.when(F.col("length") > steps, onward(steps)) for steps in range(max(runs.length for runs in _RUNS)))
     starts = rings.select("*", F.posexplode_outer("ring").alias("start", "first")).where(opens_sector)
@@ -104,3 +118,7 @@ def are_close(first: Column, second: Column) -> Column:
     distance = reduce(add, (F.bit_count(first[name].bitwiseXOR(second[name])) for name in QUARTERS))
     in_use = (first[name].bitwiseOR(second[name]).bitwiseAND(_FILLED_BITS) for name in QUARTERS)
     return distance <= reduce(add, map(F.bit_count, in_use)) * _MOST_BITS_PER_BLOCK + VOTED_BITS
+
+
+def _either(one: Column, other: Column) -> Column:
+    return one.bitwiseOR(other)

@@ -18,12 +18,17 @@ def within_edits(first: Column, second: Column, allowed: Column) -> Column:
     out_of_place = F.size(F.array_remove(F.zip_with(first, second, lambda one, other: one.eqNullSafe(other)), True))
     return (
         F.when(out_of_place <= allowed, True)
-        .when(F.size(F.array_except(first, second)) > allowed, False)
+        .when((_fewest_edits(first, second) > allowed) | (_fewest_edits(second, first) > allowed), False)
         .when(_edits_between_anchors(first, second) <= allowed, True)
         .otherwise(_edits(first, second) <= allowed)
     )
 
 
+def _fewest_edits(one: Column, other: Column) -> Column:
+    """A lower bound: an array needs an edit for every word that only it has, and for every word that it is short."""
+    return F.size(F.array_except(one, other)) + F.greatest(F.size(other) - F.size(one), F.lit(0))
+
+
 def _edits(first: Column, second: Column) -> Column:
     """``levenshtein`` counts characters, so a word becomes the symbol of its first place in ``first``, if any."""
 
