@@ -64,7 +64,7 @@ def compile_tokenizer(tokenizer_json: str) -> dict:
         raise ValueError("Only plain BPE with a byte-level decoder, or none, can be compiled.")
     require_word_boundaries(Tokenizer.from_str(tokenizer_json))
 
-    vocabulary, alphabet = model["vocab"], _byte_alphabet()
+    vocabulary, alphabet = model["vocab"], byte_alphabet()
     symbols = np.zeros((2, max(map(ord, alphabet)) + 1), np.int32)
     for row, ending in enumerate(("", model.get("end_of_word_suffix") or "")):
         if any(letter + ending not in vocabulary for letter in alphabet):
@@ -89,7 +89,7 @@ def compile_tokenizer(tokenizer_json: str) -> dict:
     }
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The letters that stand for bytes: printable ones for themselves, the others from U+0100 on."""
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     others = sorted(set(range(256)) - set(printable))

@@ -21,21 +21,25 @@ _FILTER_WORDS = 2**18
 
 def stage(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
     """Write ``rows`` to the shared folder, and free at once the shuffle files that it took to make them."""
-    layout = WIDE_ROW_OPTIONS | {"spark.sql.parquet.compression.codec": "zstd"} if wide_rows else {}
-    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES | layout):
+    with settings(rows.sparkSession, _write_settings(wide_rows)):
         return materialize(rows)
 
 
-def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame], wide_rows: bool = False) -> DataFrame:
     """Like :func:`stage` for what ``build`` returns, and free all the tables that it staged on the way."""
     path = scratch_path(spark)
     with scratch_scope(spark):
         rows = build()
-        with settings(spark, _FREE_SHUFFLE_FILES):
+        with settings(spark, _write_settings(wide_rows)):
             rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _write_settings(wide_rows: bool) -> dict[str, str]:
+    layout = WIDE_ROW_OPTIONS | {"spark.sql.parquet.compression.codec": "zstd"} if wide_rows else {}
+    return _FREE_SHUFFLE_FILES | layout
+
+
 def in_few_tasks(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Finish ``rows`` in one task per megabyte of the stored table ``source``, and at least one per core.
 
