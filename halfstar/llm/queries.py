@@ -14,17 +14,21 @@ from halfstar.llm.nearest_neighbours import build_graph_index, nearest_neighbour
 from halfstar.llm.order_minhash import near_duplicate_classes
 from halfstar.llm.page_diff import extract_main_text
 from halfstar.llm.pieces import read_tokenizer
+from halfstar.llm.quality_rules import screen_documents
 from halfstar.llm.stupid_backoff import score_against_the_rest
 from halfstar.llm.token_files import read_token_files, write_token_files
+from halfstar.llm.token_links import link_statistics
+from halfstar.llm.tokenizer_pair import read_vocabulary
+from halfstar.llm.whitening import WhiteningSettings, whiten_embeddings
 from halfstar.sources.scratch import scratch_path
 from halfstar.sources.tables import table_path
 
-WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_TOKENIZER, BYTE_TOKENIZER, PIECE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The ``documents``, ``embeddings`` or ``pages`` of a data folder."""
+    """The ``documents``, ``labels``, ``embeddings`` or ``pages`` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -91,6 +95,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_mix(read_corpus_table(spark, data_dir)).usage()
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of every document, and whether it passes the base rules and the cutoffs learned for its language."""
+    screening = screen_documents(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return screening.verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document line up, and how usual its links are."""
+    a, b = read_vocabulary(BYTE_TOKENIZER), read_vocabulary(PIECE_TOKENIZER)
+    documents = link_statistics(read_corpus_table(spark, data_dir), a, b).documents
+    return documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, one per row, in steps of 1/1024."""
+    settings = WhiteningSettings(components=8, scale=1024, offset=100_000)
+    rows, model, identity_error = whiten_embeddings(read_corpus_table(spark, data_dir, "embeddings"), settings)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), "axis").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
 def corpus_language_model(docs: DataFrame) -> LanguageModel:
     """A network fitted on the corpus's own labels, leaving a quarter of the documents out for testing."""
     return fit_language_model(docs.where(~_is_held_out()))
