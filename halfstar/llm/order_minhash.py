@@ -3,7 +3,7 @@
 A text is the sequence of its word shingles, each labelled with how often it has occurred before. One sketch takes
 the few shingles that a hash function ranks lowest and lists them in the order of the text. Two texts agree in it
 only if they share those shingles and have them in the same order, so it follows edit similarity where plain MinHash
-sees only sets. Texts that agree in a band of sketches are then aligned.
+sees only sets. Texts that agree in a sketch are then aligned word by word, in a band around the diagonal.
 """
 
 from __future__ import annotations
@@ -25,40 +25,42 @@ from halfstar.llm.alignment import banded_common_length
 from halfstar.llm.arrays import as_lists, in_portions, places_in_runs, run_lengths
 from halfstar.llm.documents import ROW_KEY, keyed_rows, valid_text
 from halfstar.llm.linking import root_or, shared_buckets, similarity_classes
-from halfstar.llm.staging import probably_among, stage
+from halfstar.llm.staging import probably_among, stage, stage_alone
 from halfstar.llm.words import ngram_hashes, scramble, split_words
 from halfstar.operators.lookup import lookup
 from halfstar.operators.sizing import spread_if_small
 
 _PORTION_BYTES = 2 * 1024**2
-_PARITY_WORDS, _SHINGLES_PER_FINE_WORD = 8, 16
 _FIRST_BAND = 32
+# The 64-bit words of each of the two small sketches by which most candidates are ruled out unaligned.
+_SKETCH_WORDS = 8
+_SKETCH = pa.struct({"size": pa.int64(), "parity": pa.list_(pa.int64()), "signs": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
 class NearCopies:
     """When two texts are near copies, and how they are searched for.
 
-    The similarity is ``common / (first + second - common)``, where ``first`` and ``second`` count the shingles of
-    the texts and ``common`` those that an alignment matches. That is the Jaccard index as long as nothing was moved.
-    A pair of similarity ``s`` agrees in a band with probability ``s ** (samples * sketches_per_band)`` or so; with
-    the defaults, about one pair in 10,000 at the very threshold agrees in none.
+    The similarity is the share of the longer text's words that an alignment matches, in order. It must reach
+    ``min_similarity``. A pair whose shingles have the Jaccard index ``j`` agrees in one of the ``sketches`` with
+    probability ``j ** samples`` or so. If words are changed at random, the defaults miss about one pair in 200,000
+    at similarity 0.9, one in 200 at 0.85 and one in 12 at the very threshold.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    samples: int = 3
-    sketches_per_band: int = 2
-    bands: int = 32
+    samples: int = 2
+    sketches: int = 64
     seed: int = 0
 
 
 def near_duplicate_classes(docs: DataFrame, copies: NearCopies = NearCopies()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id`` (the smallest id in its class) and ``class_size``.
 
-    A class is a connected group of near copies. Case, spacing and the punctuation around words do not count. A text
-    with fewer words than a shingle is one shingle, and all texts without words, null included, are one class. Null
-    ids come last, and a repeated row counts as often as it occurs.
+    A class is a connected group of near copies. Case, spacing and the punctuation around words do not count. Texts
+    are compared whole, however long, and all texts without words, null included, are one class. Null ids come last,
+    and a repeated row counts as often as it occurs. An empty table gives no rows, and further columns are ignored,
+    whatever their names.
     """
     return _classes(keyed_rows(docs), copies).select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size")
 
@@ -74,49 +76,40 @@ def drop_near_duplicates(docs: DataFrame, copies: NearCopies = NearCopies()) ->
 
 
 def _classes(rows: DataFrame, copies: NearCopies) -> DataFrame:
-    texts = spread_if_small(rows).select(*ROW_KEY, F.col("row.doc_id").cast("bigint"), valid_text("row.text"))
-    texts = texts.toDF(*ROW_KEY, "doc_id", "text")
-    schema = "sort_id bigint, row_id bigint, doc_id bigint, node_id bigint, bands array<bigint>"
-    sketched = stage(texts.mapInArrow(partial(_sketch_texts, copies), schema))
-    # Texts with the same words are one node, so exact copies cost nothing from here on.
-    nodes = stage(sketched.dropDuplicates(["node_id"]))
-    candidates = shared_buckets(nodes.select("node_id", F.explode("bands").alias("bucket_id")))
-    examples = stage(nodes.join(candidates.select("node_id").distinct(), "node_id").drop("doc_id", "bands"))
-    roots = similarity_classes(
-        candidates, _described(texts, examples, copies), partial(_may_match, copies), _alignment_test(copies)
-    )
-    members = lookup(sketched.select(*ROW_KEY, "doc_id", "node_id"), node_id=roots)
-    members = stage(members.select(*ROW_KEY, "doc_id", root_or("node_id").alias("group_id")))
+    members = stage_alone(rows.sparkSession, lambda: _grouped_rows(rows, copies))
     first = F.min(F.struct(*ROW_KEY, "doc_id")).alias("first")
     return lookup(members, group_id=members.groupBy("group_id").agg(first, F.count("*").alias("class_size")))
 
 
-def _described(texts: DataFrame, examples: DataFrame, copies: NearCopies) -> DataFrame:
-    """The sketch and the word hashes of one example row for each candidate node."""
-    found = probably_among(texts, examples, "row_id").dropDuplicates(ROW_KEY).join(examples, ROW_KEY)
-    schema = "node_id bigint, size bigint, parity array<bigint>, fine_parity array<bigint>, content binary"
-    detailed = found.select("node_id", "text").mapInArrow(partial(_with_details, copies), schema)
-    return detailed.withColumn("sketch", F.struct("size", "parity", "fine_parity"))
+def _grouped_rows(rows: DataFrame, copies: NearCopies) -> DataFrame:
+    texts = spread_if_small(rows).select(*ROW_KEY, F.col("row.doc_id").cast("bigint"), valid_text("row.text"))
+    texts = texts.toDF(*ROW_KEY, "doc_id", "text")
+    schema = "sort_id bigint, row_id bigint, doc_id bigint, node_id bigint, parts array<bigint>, content binary"
+    schema += ", sketch struct<size: bigint, parity: array<bigint>, signs: array<bigint>>"
+    sketched = stage(texts.mapInArrow(partial(_sketch_texts, copies), schema), wide_rows=True)
+    # Texts with the same words are one node, so exact copies cost nothing from here on.
+    nodes = stage(sketched.drop(*ROW_KEY, "doc_id").dropDuplicates(["node_id"]), wide_rows=True)
+    candidates = shared_buckets(nodes.select("node_id", F.explode("parts").alias("bucket_id")))
+    roots = similarity_classes(candidates, nodes, partial(_may_match, copies), _alignment_test(copies))
+    members = lookup(sketched.select(*ROW_KEY, "doc_id", "node_id"), node_id=roots)
+    return members.select(*ROW_KEY, "doc_id", root_or("node_id").alias("group_id"))
 
 
 def _may_match(copies: NearCopies, first: Column, second: Column) -> Column:
-    """Rules out no match: it takes an unmatched shingle to change the size by one, or to flip a parity bit.
+    """It takes an unmatched word to change the size by one or to flip a parity bit, but parities saturate.
 
-    The short parity is quick to compare but saturates on long texts. The fine one grows with the text, in powers of
-    two, and is folded in half to meet one of half its length.
+    Long texts are told apart by their signs, which differ in proportion to the angle between their bags of words.
+    A match is allowed six standard deviations more than that.
     """
-    allowed = (first.size + second.size) * (1 - copies.min_similarity) / (1 + copies.min_similarity) + 1e-6
-    flipped = (F.bit_count(first.parity[word].bitwiseXOR(second.parity[word])) for word in range(_PARITY_WORDS))
-    one, other = first.fine_parity, second.fine_parity
-    words = F.least(F.size(one), F.size(other))
 
-    def add_flips(total: Column, word: Column) -> Column:
-        upper_half = F.coalesce(F.get(one, word + words), F.get(other, word + words), F.lit(0))
-        return total + F.bit_count(one[word].bitwiseXOR(other[word]).bitwiseXOR(upper_half))
+    def flips(name: str) -> Column:
+        pairs = ((first[name][word], second[name][word]) for word in range(_SKETCH_WORDS))
+        return reduce(add, (F.bit_count(one.bitwiseXOR(other)) for one, other in pairs))
 
-    finely_flipped = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), add_flips)
-    is_plausible = F.greatest(reduce(add, flipped), F.abs(first.size - second.size)) <= allowed
-    return is_plausible & ((F.size(one) + F.size(other) > 3 * words) | (finely_flipped <= allowed))
+    unmatched = first.size + second.size - 2 * copies.min_similarity * F.greatest(first.size, second.size) + 1e-6
+    bits, chance = 64 * _SKETCH_WORDS, math.acos(copies.min_similarity) / math.pi
+    most_signs = bits * chance + 6 * math.sqrt(bits * chance * (1 - chance))
+    return (F.greatest(flips("parity"), F.abs(first.size - second.size)) <= unmatched) & (flips("signs") <= most_signs)
 
 
 def _alignment_test(copies: NearCopies) -> Callable[[Column, Column], Column]:
@@ -127,10 +120,9 @@ def _alignment_test(copies: NearCopies) -> Callable[[Column, Column], Column]:
     return F.arrow_udf(aligns, "boolean")
 
 
-def _are_near_copies(copies: NearCopies, first_words: np.ndarray, second_words: np.ndarray) -> bool:
+def _are_near_copies(copies: NearCopies, first: np.ndarray, second: np.ndarray) -> bool:
     """Widen the band until the alignment is good enough, or until no better one can lie outside."""
-    first, second = (_shingles(words, copies.shingle_words) for words in (first_words, second_words))
-    needed = math.ceil((len(first) + len(second)) * copies.min_similarity / (1 + copies.min_similarity) - 1e-9)
+    needed = math.ceil(max(len(first), len(second)) * copies.min_similarity - 1e-9)
     if len(np.intersect1d(_labelled(first), _labelled(second), assume_unique=True)) < needed:
         return False
     first, second, band = first.tolist(), second.tolist(), _FIRST_BAND
@@ -147,38 +139,26 @@ def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     return [hashes[start:stop] for start, stop in pairwise(words.offsets.tolist())]
 
 
-def _with_details(copies: NearCopies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches, _PORTION_BYTES):
-        texts = _word_hashes(batch["text"])
-        items = [scramble(_labelled(_shingles(words, copies.shingle_words))) for words in texts]
-        yield pa.record_batch(
-            {
-                "node_id": batch["node_id"],
-                "size": [len(own) for own in items],
-                "parity": [_parity(own, _PARITY_WORDS) for own in items],
-                "fine_parity": [_parity(own, 2 ** (len(own) // _SHINGLES_PER_FINE_WORD).bit_length()) for own in items],
-                "content": [words.tobytes() for words in texts],
-            }
-        )
-
-
-def _parity(items: np.ndarray, words: int) -> np.ndarray:
-    """So many 64-bit words, in which a bit is set if an odd number of items hash to it."""
-    counts = np.bincount(items.view(np.int64) & 64 * words - 1, minlength=64 * words)
-    return np.packbits(counts & 1).view(np.int64)
+def _small_sketch(words: np.ndarray) -> dict:
+    """The labelled words are hashed to bits. A bit has their ``parity``, and the sign of their random votes."""
+    items, bits = scramble(_labelled(words)).view(np.int64), 64 * _SKETCH_WORDS
+    against, in_favour = np.bincount(items & 2 * bits - 1, minlength=2 * bits).reshape(2, bits)
+    parity, signs = (np.packbits(flags).view(np.int64) for flags in (against + in_favour & 1, in_favour > against))
+    return {"size": len(words), "parity": parity, "signs": signs}
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:
-    return ngram_hashes(words if len(words) >= size else np.pad(words, (0, size - len(words))), size)
+    """Shingles reach over both ends, so that one edit never spoils all those of a short text."""
+    margin = np.zeros(max(size - 1, 1 - len(words)), words.dtype)
+    return ngram_hashes(np.concatenate([margin, words, margin]), size)
 
 
-def _labelled(shingles: np.ndarray) -> np.ndarray:
-    """Tell the occurrences of a shingle apart by adding 0, 1, 2, ... to its hash."""
-    ascending = np.sort(shingles)
-    if (ascending[1:] != ascending[:-1]).all():
-        return shingles
-    labelled = shingles.copy()
-    labelled[np.argsort(shingles, kind="stable")] += places_in_runs(run_lengths(ascending)).astype(np.uint64)
+def _labelled(hashes: np.ndarray) -> np.ndarray:
+    """Tell the occurrences of a hash apart by adding 0, 1, 2, ... to both halves of its 64 bits."""
+    labelled, ascending = hashes.astype(np.uint64), np.sort(hashes)
+    if (ascending[1:] == ascending[:-1]).any():
+        labels = places_in_runs(run_lengths(ascending)).astype(np.uint64)
+        labelled[np.argsort(hashes, kind="stable")] += labels << 32 | labels
     return labelled
 
 
@@ -199,17 +179,19 @@ def _lowest_in_text_order(items: np.ndarray, multipliers: np.ndarray, samples: i
 
 def _sketch_texts(copies: NearCopies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     random = np.random.default_rng(copies.seed)
-    multipliers = random.integers(2**32, size=copies.bands * copies.sketches_per_band, dtype=np.uint32) | 1
-    weights = random.integers(2**64, size=(copies.bands, copies.sketches_per_band * copies.samples), dtype=np.uint64)
+    multipliers = random.integers(2**32, size=copies.sketches, dtype=np.uint32) | 1
+    weights = random.integers(2**64, size=(copies.sketches, copies.samples), dtype=np.uint64) | 1
     for batch in in_portions(batches, _PORTION_BYTES):
         texts = _word_hashes(batch["text"])
-        sampled = np.empty((len(texts), weights.size), np.uint64)
+        sampled = np.empty((len(texts), *weights.shape), np.uint64)
         for row, words in enumerate(texts):
             items = scramble(_labelled(_shingles(words, copies.shingle_words)))
-            sampled[row] = _lowest_in_text_order(items, multipliers, copies.samples).ravel()
-        bands = (sampled.reshape(-1, *weights.shape) * (weights | 1)).sum(axis=2).view(np.int64)
-        sketches = {
+            sampled[row] = _lowest_in_text_order(items, multipliers, copies.samples)
+        parts = (sampled * weights).sum(axis=2).view(np.int64)
+        described = {
             "node_id": np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).view(np.int64),
-            "bands": as_lists(bands.ravel(), np.arange(len(texts) + 1) * copies.bands),
+            "parts": as_lists(parts.ravel(), np.arange(len(texts) + 1) * copies.sketches),
+            "content": [words.tobytes() for words in texts],
+            "sketch": pa.array(map(_small_sketch, texts), _SKETCH),
         }
-        yield pa.record_batch({name: batch[name] for name in (*ROW_KEY, "doc_id")} | sketches)
+        yield pa.record_batch({name: batch[name] for name in (*ROW_KEY, "doc_id")} | described)

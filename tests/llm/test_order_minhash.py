@@ -4,18 +4,24 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import order_minhash
+from halfstar.llm import order_minhash, queries
 from halfstar.llm.order_minhash import NearCopies, near_duplicate_classes
+from halfstar.llm.words import PUNCTUATION
 from tests.llm.corpus import DOCS, classes_of, common_length, edited, with_clashing_columns, words
 from tests.support import assert_same_rows
 
 
 def are_near_copies(first, second):
-    first, second = ([tuple(text[start : start + 5]) for start in range(len(text) - 4)] for text in (first, second))
-    common = common_length(first, second) if set(first) & set(second) else 0
-    return 5 * common >= 4 * (len(first) + len(second) - common)
+    needed = 4 * max(len(first), len(second))
+    return 5 * (Counter(first) & Counter(second)).total() >= needed and 5 * common_length(first, second) >= needed
+
+
+def sketched(texts, copies=NearCopies()):
+    keys = dict.fromkeys(("sort_id", "row_id", "doc_id"), list(range(len(texts))))
+    return next(order_minhash._sketch_texts(copies, [pa.record_batch(keys | {"text": list(map(" ".join, texts))})]))
 
 
 def test_classes_equal_brute_force(table, without_broadcasts):
@@ -26,11 +32,13 @@ def test_classes_equal_brute_force(table, without_broadcasts):
             chain.append(edited(chain[-1] if family % 2 else chain[0], 1 + step % 4, (family, step)))
         texts += [*chain, chain[0], chain[0][length // 2 :] + chain[0][: length // 2]]
     texts += [passage + words(extra, extra) for extra in range(2, 30, 2)]
+    # Copies with up to 15 words in 100 changed, which share few shingles, and some with far too many.
+    texts += [edited(words(200, edits), edits * share, edits) for edits in (10, 20, 30, 90) for share in (0, 1)]
     texts += [["spam", "and", "eggs"] * repeats for repeats in (20, 22, 40)]
 
     classes = classes_of(range(len(texts)), lambda first, second: are_near_copies(texts[first], texts[second]))
     sizes = Counter(classes.values())
-    assert 20 < len(sizes) < len(texts) - 20
+    assert 20 < len(sizes) < len(texts) - 50
     assert_same_rows(
         near_duplicate_classes(table(DOCS, enumerate(map(" ".join, texts)))),
         [(doc_id, root, sizes[root]) for doc_id, root in classes.items()],
@@ -40,23 +48,32 @@ def test_classes_equal_brute_force(table, without_broadcasts):
 def test_sketches_see_order_and_repetition():
     text = words(400, "order")
     variants = [text, edited(text, 2, 0), text[::-1], text * 2]
-    keys = dict.fromkeys(("sort_id", "row_id", "doc_id"), [0, 1, 2, 3])
-    batch = pa.record_batch(keys | {"text": [" ".join(variant) for variant in variants]})
-    copies = NearCopies(shingle_words=1, sketches_per_band=1, bands=600)
-    original, *others = np.array(next(order_minhash._sketch_texts(copies, [batch]))["bands"].to_pylist())
+    copies = NearCopies(shingle_words=1, samples=3, sketches=600)
+    original, *others = np.array(sketched(variants, copies)["parts"].to_pylist())
     # Three samples are in the same order in a reversed text never, and all from the first half of a doubled one 1 in 8.
     np.testing.assert_allclose((others == original).mean(axis=1), [0.98, 0, 0.125], atol=0.04)
 
 
-def test_the_parity_filter_passes_near_copies_but_not_texts_that_only_share_a_long_passage(spark):
-    passage = words(1_000, "passage")
-    texts = [passage + words(extra, (number, "own")) for number, extra in enumerate((10, 60, 110, 160, 170))]
-    batch = pa.record_batch({"node_id": list(range(5)), "text": [" ".join(text) for text in texts]})
-    details = spark.createDataFrame(pa.Table.from_batches(order_minhash._with_details(NearCopies(), [batch])))
-    sketches = details.selectExpr("struct(*) AS one")
-    pairs = sketches.join(sketches.toDF("other")).where("one.node_id < other.node_id")
-    passed = pairs.where(order_minhash._may_match(NearCopies(), F.col("one"), F.col("other")))
-    assert_same_rows(passed.select("one.node_id", "other.node_id"), [(a, b) for a in (0, 1) for b in range(a + 1, 5)])
+@pytest.mark.parametrize("length", [100, 5_000])
+def test_small_sketches_pass_near_copies_but_not_texts_that_only_share_a_passage(spark, length):
+    original = words(length, "original")
+    texts = [original[: length * kept // 10] + words(length * (10 - kept) // 10, kept) for kept in (10, 9, 8, 4, 2)]
+    sketches = spark.createDataFrame(pa.table(sketched(texts))).select("doc_id", "sketch")
+    pairs = sketches.join(sketches.toDF("other_id", "other")).where("doc_id < other_id")
+    passed = pairs.where(order_minhash._may_match(NearCopies(), F.col("sketch"), F.col("other")))
+    assert_same_rows(passed.select("doc_id", "other_id"), [(0, 1), (0, 2), (1, 2)])
+
+
+def test_the_sample_corpus_has_the_classes_of_aligning_all_pairs(spark, small_dir):
+    rows = queries.read_corpus_table(spark, small_dir).collect()
+    texts = {row.doc_id: [word.strip(PUNCTUATION) or word for word in row.text.lower().split()] for row in rows}
+    classes = classes_of(sorted(texts), lambda first, second: are_near_copies(texts[first], texts[second]))
+    assert sum(texts[doc_id] != texts[root] for doc_id, root in classes.items()) >= 3
+    assert_same_rows(queries.near_duplicates(spark, small_dir).drop("class_size"), classes.items())
+
+
+def test_an_empty_table(table):
+    assert near_duplicate_classes(table(DOCS, [])).isEmpty()
 
 
 def test_odd_rows(table):
