@@ -7,6 +7,7 @@ XOR on whole bitmaps. The best rows are then read off the slices of the sum, fro
 Tables have ``vec_id`` and ``embedding``. A row takes no part, as query or as candidate, if its id is null, its vector
 is null or empty, or a component is null or not finite. Rows with the same id and quantised vector count once.
 Scores are exact at any magnitude, and a pair is left out only if its own score does not fit a ``bigint``.
+Without rows or without queries there are no hits, and further columns are ignored, whatever their names.
 """
 
 from __future__ import annotations

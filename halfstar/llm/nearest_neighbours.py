@@ -2,6 +2,7 @@
 
 Tables have ``vec_id`` and ``embedding``. A row takes no part, as query or as candidate, if its id is null or its vector
 is null, empty or zero or has a null or non-finite component. Rows with the same id and vector count once.
+Without rows or without queries there are no hits, and further columns are ignored, whatever their names.
 """
 
 from __future__ import annotations

@@ -1,12 +1,13 @@
 """What the vector searches share: dealing vectors into shards, asking every shard, and merging the answers.
 
-A shard is small enough for one task, and its index is one row. Queries travel in blocks of bounded size, so a
-search is a grid of independent tasks, one for each shard and block. Only vectors of equal length are compared.
+A shard is small enough for one task, and its index is one row. A search moves that row once, and the queries stream
+past it in blocks of bounded size, however many they are. Only vectors of equal length are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import as_lists
 from halfstar.llm.staging import stage
+from halfstar.models.packing import pack_rows
+from halfstar.operators.lookup import lookup
 from halfstar.session import shuffle_partitions
 
 Shard = dict[str, np.ndarray]
@@ -40,8 +43,7 @@ def build_shards(vectors: DataFrame, shard_size: int, build: Build, schema: str)
         labels = {name: pa.array([value]) for name, value in zip(("dimensions", "shard"), key, strict=True)}
         return pa.table(labels | {name: as_lists(values.ravel()) for name, values in arrays.items()})
 
-    dealt, _ = _deal(vectors, shard_size, "shard")
-    shards = _spread(dealt, "dimensions", "shard")
+    shards = _spread(_deal(vectors, shard_size, "shard"), "dimensions", "shard").groupBy("dimensions", "shard")
     return stage(shards.applyInArrow(index_shard, f"dimensions int, shard int, {schema}"), wide_rows=True)
 
 
@@ -49,47 +51,64 @@ def search_shards(
     index: DataFrame, queries: DataFrame, block_size: int, search: Search, score_type: str, best: Column, k: int
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` hits that come first by ``best``, then by id."""
-
-    def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        names = set(shard.column_names) - {"dimensions", "shard", "block"}
-        arrays = {name: shard[name][0].values.to_numpy() for name in names}
-        number, found, score = search(arrays, block["vec_id"].to_numpy(), _matrix(block))
-        asked = {"query_id": block["vec_id"].take(number), "row_id": block["row_id"].take(number)}
-        return pa.table(asked | {"vec_id": found, "score": score})
-
-    def every(counts: Mapping[int, int]) -> Column:
-        return F.explode(F.sequence(F.lit(0), _of_dimensions(counts) - 1))
-
-    shard_counts = dict(index.groupBy("dimensions").agg(F.max("shard") + 1).collect())
-    blocks, block_counts = _deal(queries, block_size, "block")
-    cell = ("dimensions", "shard", "block")
-    cells = _spread(index.withColumn("block", every(block_counts)), *cell).cogroup(
-        _spread(blocks.withColumn("shard", every(shard_counts)), *cell)
-    )
-    hits = cells.applyInArrow(
-        lambda shard, block: answer(shard, block) if len(shard) and len(block) else pa.table({}),
-        f"query_id bigint, row_id bigint, vec_id bigint, score {score_type}",
+    hits = shards_with_queries(index, queries, block_size).mapInArrow(
+        partial(_answer, search), f"query_id bigint, row_id bigint, vec_id bigint, score {score_type}"
     )
     rank = F.row_number().over(Window.partitionBy("query_id", "row_id").orderBy(best, "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _deal(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, dict[int, int]]:
-    """Hash the distinct rows into parts of about ``size``. The id is hashed too, so copies of a vector spread out."""
-    rows = vectors.withColumns({"dimensions": F.size("vector"), "row_id": F.xxhash64("vec_id", "vector")})
-    counts = dict(rows.groupBy("dimensions").agg(F.ceil(F.count("*") / size)).collect())
-    part = F.pmod("row_id", _of_dimensions(counts)).cast("int")
-    return rows.dropDuplicates(["vec_id", "row_id"]).withColumn(name, part), counts
+def shards_with_queries(index: DataFrame, queries: DataFrame, block_size: int) -> DataFrame:
+    """All that a search shuffles: in each task a shard's ``arrays``, then its blocks of ``queries``, then the next.
 
+    Only an index with fewer shards than there are cores is copied, to give each core a *lane* of the blocks.
+    """
 
-def _of_dimensions(counts: Mapping[int, int]) -> Column:
-    cases = (F.when(F.col("dimensions") == dimensions, count) for dimensions, count in counts.items())
-    return F.coalesce(*cases, F.lit(None).cast("int"))
+    def pack_block(key: tuple, rows: pa.Table) -> pa.Table:
+        parts = (rows["vec_id"].to_numpy(), rows["row_id"].to_numpy(), _matrix(rows))
+        packed = as_lists(pa.concat_arrays([pack_rows(part, np.zeros(1, int)) for part in parts]))
+        return pa.table({"dimensions": pa.array([key[0]]), "block": pa.array([key[1]]), "queries": packed})
+
+    shard_counts = stage(index.groupBy("dimensions").agg((F.max("shard") + 1).alias("shards")))
+    lanes = max(1, index.sparkSession.sparkContext.defaultParallelism // max(1, index.count()))
+    arrays = F.struct(*index.drop("dimensions", "shard").columns).alias("arrays")
+    shards = index.select("dimensions", "shard", F.explode(F.lit(list(range(lanes)))).alias("lane"), arrays)
+
+    blocks = _deal(queries, block_size, "block").groupBy("dimensions", "block")
+    blocks = stage(blocks.applyInArrow(pack_block, "dimensions int, block int, queries array<binary>"), wide_rows=True)
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    visits = lookup(blocks, "inner", dimensions=shard_counts).select(
+        "dimensions", every_shard, (F.col("block") % lanes).alias("lane"), "queries"
+    )
+    lane = ("dimensions", "shard", "lane")
+    both = shards.unionByName(visits, allowMissingColumns=True)
+    ordered = _spread(both, *lane).sortWithinPartitions(*lane, F.col("arrays").isNull())
+    return ordered.select(F.struct(*lane).alias("lane"), "arrays", "queries")
+
+
+def _answer(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shard, lane = {}, None
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        if row["arrays"].is_valid:
+            shard = {name: values.values.to_numpy() for name, values in row["arrays"].items()}
+            lane = row["lane"].as_py()
+        elif row["lane"].as_py() == lane:
+            ids, row_ids, vectors = (np.frombuffer(part.as_py(), np.int64) for part in row["queries"].values)
+            number, found, score = search(shard, ids, vectors.view(np.float64).reshape(len(ids), -1))
+            yield pa.record_batch({"query_id": ids[number], "row_id": row_ids[number], "vec_id": found, "score": score})
+
+
+def _deal(vectors: DataFrame, size: int, name: str) -> DataFrame:
+    """Hash the distinct rows into parts of about ``size``. The id is hashed too, so copies of a vector spread out."""
+    rows = vectors.withColumns({"dimensions": F.size("vector"), "row_id": F.xxhash64("vec_id", "vector")})
+    counts = stage(rows.groupBy("dimensions").agg(F.ceil(F.count("*") / size).alias("parts")))
+    dealt = lookup(rows, "inner", dimensions=counts).withColumn(name, F.pmod("row_id", "parts").cast("int"))
+    return dealt.drop("parts").dropDuplicates(["vec_id", "row_id"])
 
 
-def _spread(rows: DataFrame, *keys: str):
-    """Group in a fixed number of partitions. AQE would coalesce by bytes, which say little about the work here."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal into a fixed number of partitions. AQE would coalesce by bytes, which say little about the work here."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -12,6 +12,7 @@ from halfstar.llm import queries
 from halfstar.llm.bit_sliced import build_sliced_index, highest_inner_products
 from halfstar.llm.nearest_neighbours import build_graph_index, nearest_neighbours
 from halfstar.llm.small_world import build_layers
+from halfstar.llm.vector_shards import finite_vectors, shards_with_queries
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -82,6 +83,15 @@ def test_bit_sliced_search_is_exact(table, spread):
     assert_same_rows(found, brute_force(rows, 20, 7, products, -1))
 
 
+def test_each_shard_moves_once_however_many_blocks_of_queries_there_are(spark, table):
+    count = 2 * spark.sparkContext.defaultParallelism
+    vectors = table(VECTORS, enumerate(np.random.default_rng(4).normal(size=(25 * count, 3)).tolist()))
+    index = build_sliced_index(vectors, shard_size=25)
+    moved = shards_with_queries(index, finite_vectors(vectors), block_size=10)
+    shards, blocks = moved.selectExpr("count(arrays)", "count(queries)").first()
+    assert shards == count and blocks > 2 * count * count
+
+
 def test_bit_sliced_search_on_odd_rows(table):
     rows = [(1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.0, 0.0]), (3, [0.5, 1.0]), (4, [1e30, 0.0]), (5, [1.0])]
     vectors = with_clashing_columns(table(VECTORS, rows + UNUSABLE))
