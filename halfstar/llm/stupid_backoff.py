@@ -6,8 +6,12 @@ scores ``1 / (words + 1)``.
 
 For each order the n-grams of the documents are exploded, counted in a table partitioned by hash, and joined with
 that table; the counts then return to their documents and the log scores are summed. The relations are stored in
-columns: one row holds, as arrays, all n-grams that one *block* of documents has in one hash *shard*. A block counts
-its n-grams before they are shuffled, so the commonest one weighs no more on its shard than one entry per block.
+columns: one row holds, as arrays, all n-grams that one *block* of documents has in one hash *shard*.
+
+A block counts its n-grams before they are shuffled, and only a bounded number of blocks, a *region*, ever meet in a
+shard. In a corpus of several regions the merged shards of each are the blocks of a next level, and so on up to one
+region, whose counts are the corpus's and flow back down. So the commonest n-gram has no more entries in a task than a
+region has blocks, and no task grows with the corpus.
 """
 
 from __future__ import annotations
@@ -35,16 +39,26 @@ _COUNT_TABLE = "shard bigint, ngrams array<bigint>, counts array<bigint>"
 # The arrays that are shuffled most are binary, which Spark copies whole. `first` is the rank of a row's first n-gram
 # among all of its block. A match has one byte of `counts` for each; those that do not fit follow in `large_counts`.
 _NGRAMS = "shard bigint, block_id bigint, first bigint, ngrams binary, counts binary"
+_COUNT_TYPES = {4: np.int32, 8: np.int64}
 _MATCHES = "block_id bigint, first bigint, counts binary, large_counts binary"
 _LARGE = 255
 _SCORES = "doc_id bigint, n_words bigint, n_unseen bigint, log_score double"
 
 
 class Partitioning(NamedTuple):
-    """The bytes of text in a block, and the words of the corpus per shard. They bound the memory of a task."""
+    """The bytes of text in a block, the words per shard and the blocks per region. They bound the memory of a task."""
 
     block_bytes: int = 6 * 1024**2
     shard_words: int = 1_000_000
+    fan_in: int = 256
+
+
+class _Level(NamedTuple):
+    """The exploded n-grams of one level. Its regions have ``shards`` each, which are numbered through."""
+
+    ngrams: DataFrame
+    regions: int
+    shards: int
 
 
 class NgramCounts(NamedTuple):
@@ -66,12 +80,19 @@ def score_documents(
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_unseen``, the natural ``log_score`` and ``perplexity``.
 
     Words are split at white space, without regard to case and outer punctuation. The first words of a text use the
-    context that they have, at no penalty. A null or blank text has log score 0 and no perplexity.
+    context that they have, at no penalty. A null or blank text has log score 0 and no perplexity, and a very long one
+    is scored whole. Ids may be null or repeated. An empty table gives no rows, and further columns are ignored,
+    whatever their names.
     """
     blocks = _blocks(docs, partitioning)
     copies = _total_words(blocks) // (counts.shards * partitioning.shard_words) + 1
-    tables = enumerate(counts.tables, 1)
-    matches = [_matches(_explode(blocks, order, counts.shards), table, copies) for order, table in tables]
+    # Shards are ranges of hashes. A larger corpus divides each of them, and all its parts get the same counts.
+    first_part = F.col("shard") * copies
+    parts = F.explode(F.sequence(first_part, first_part + copies - 1))
+    matches = [
+        _matches(_levels(blocks, order, counts.shards * copies, partitioning), table.withColumn("shard", parts))
+        for order, table in enumerate(counts.tables, 1)
+    ]
     return _score(blocks, matches, counts.n_words, penalty, False)
 
 
@@ -83,8 +104,8 @@ def score_against_the_rest(
     An n-gram that occurs once is unseen for the only row that asks about it, so the tables do without those.
     """
     blocks = _blocks(docs, partitioning)
-    counts, exploded = _count(blocks, order, partitioning, 2)
-    return _score(blocks, list(map(_matches, exploded, counts.tables)), counts.n_words, penalty, True)
+    counts, trees = _count(blocks, order, partitioning, 2)
+    return _score(blocks, list(map(_matches, trees, counts.tables)), counts.n_words, penalty, True)
 
 
 def _blocks(docs: DataFrame, partitioning: Partitioning) -> DataFrame:
@@ -97,32 +118,42 @@ def _total_words(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("n_words")).first()[0] or 0
 
 
-def _explode(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    return blocks.mapInArrow(partial(_explode_blocks, order, shards), _NGRAMS)
+def _levels(blocks: DataFrame, order: int, shards: int, partitioning: Partitioning) -> list[_Level]:
+    """From the n-grams of the blocks up to the level with one region, which has all the ``shards``."""
+    fan_in = max(2, partitioning.fan_in)
+    regions = math.ceil(max(1, blocks.count()) / fan_in)
+    dealt, each = blocks.withColumn("region", F.pmod(F.xxhash64("block_id"), F.lit(regions))), -(-shards // regions)
+    levels = [_Level(dealt.mapInArrow(partial(_explode_blocks, order, each), _NGRAMS), regions, each)]
+    while (below := levels[-1]).regions > 1:
+        regions = math.ceil(below.regions / fan_in)
+        merge = partial(_merge_shard, below.shards * fan_in, each := -(-shards // regions))
+        merged = below.ngrams.groupBy("shard").applyInArrow(lambda rows: merge(rows), _NGRAMS)
+        levels.append(_Level(stage(merged, wide_rows=True), regions, each))
+    return levels
 
 
 def _count(
     blocks: DataFrame, order: int, partitioning: Partitioning, min_count: int
-) -> tuple[NgramCounts, list[DataFrame]]:
+) -> tuple[NgramCounts, list[list[_Level]]]:
     n_words = _total_words(blocks)
     shards = n_words // partitioning.shard_words + 1
-    exploded = [_explode(blocks, length, shards) for length in range(1, order + 1)]
+    trees = [_levels(blocks, length, shards, partitioning) for length in range(1, order + 1)]
     tables = [
-        ngrams.groupBy("shard").applyInArrow(lambda rows: _add_counts(rows, min_count), _COUNT_TABLE)
-        for ngrams in exploded
+        levels[-1].ngrams.groupBy("shard").applyInArrow(lambda rows: _count_table(rows, min_count), _COUNT_TABLE)
+        for levels in trees
     ]
-    return NgramCounts(tables, shards, n_words), exploded
+    return NgramCounts(tables, shards, n_words), trees
 
 
-def _matches(ngrams: DataFrame, table: DataFrame, copies: int = 1) -> DataFrame:
-    """Join exploded n-grams with their count table, each shard in as many tasks as the table has ``copies``."""
-    keys = ["shard"]
-    if copies > 1:
-        keys.append("copy")
-        ngrams = ngrams.withColumn("copy", F.pmod(F.hash("block_id"), F.lit(copies)))
-        table = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    joined = ngrams.groupBy(*keys).cogroup(table.groupBy(*keys)).applyInArrow(_join_counts, _MATCHES)
-    return stage(joined, wide_rows=True)
+def _matches(levels: list[_Level], table: DataFrame) -> DataFrame:
+    """Join the top level with the count table. Its matches are the count table of the level below, and so on."""
+    *lower, top = levels
+    joined = top.ngrams.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(_join_counts, _MATCHES)
+    matches = stage(joined, wide_rows=True)
+    if not lower:
+        return matches
+    answered = top.ngrams.groupBy("block_id").cogroup(matches.groupBy("block_id"))
+    return _matches(lower, answered.applyInArrow(_as_count_table, _COUNT_TABLE))
 
 
 def _score(blocks: DataFrame, matches: list[DataFrame], n_words: int, penalty: float, without_own: bool) -> DataFrame:
@@ -177,26 +208,55 @@ def _shard_of(ngrams: np.ndarray, shards: int) -> np.ndarray:
 def _explode_blocks(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_struct_array()):
         ngrams, counts = np.unique(_block_ngrams(block, order)[1], return_counts=True)
-        shard = _shard_of(ngrams, shards)
-        starts = offsets_of(run_lengths(shard))[:-1]
-        yield pa.record_batch(
-            {
-                "shard": shard[starts],
-                "block_id": pa.repeat(block["block_id"], len(starts)),
-                "first": starts,
-                "ngrams": pack_rows(ngrams, starts),
-                "counts": pack_rows(counts.astype(np.int32), starts),
-            }
-        )
+        yield _by_shard(block["block_id"], block["region"].as_py(), shards, ngrams, counts.astype(np.int32))
+
+
+def _by_shard(block_id: pa.Scalar, region: int, shards: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    shard = _shard_of(ngrams, shards)
+    starts = offsets_of(run_lengths(shard))[:-1]
+    return pa.record_batch(
+        {
+            "shard": region * shards + shard[starts],
+            "block_id": pa.repeat(block_id, len(starts)),
+            "first": starts,
+            "ngrams": pack_rows(ngrams, starts),
+            "counts": pack_rows(counts, starts),
+        }
+    )
 
 
-def _add_counts(rows: pa.Table, min_count: int) -> pa.Table:
-    entries = pa.table({"ngram": _unpacked(rows["ngrams"]), "count": _unpacked(rows["counts"], np.int32)})
+def _added_counts(rows: pa.Table, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending n-grams of a shard and their counts, which come in 32 bits from blocks and in 64 from regions."""
+    ngrams, counts = _unpacked(rows["ngrams"]), _unpacked(rows["counts"], np.uint8)
+    entries = pa.table({"ngram": ngrams, "count": counts.view(_COUNT_TYPES[len(counts) // len(ngrams)])})
     totals = entries.group_by("ngram", use_threads=False).aggregate([("count", "sum")])
     ngrams, counts = totals["ngram"].to_numpy(), totals["count_sum"].to_numpy()
     kept = np.flatnonzero(counts >= min_count)
     kept = kept[np.argsort(ngrams[kept])]
-    return pa.table({"shard": rows["shard"][:1], "ngrams": as_lists(ngrams[kept]), "counts": as_lists(counts[kept])})
+    return ngrams[kept], counts[kept]
+
+
+def _merge_shard(shards_per_parent: int, parent_shards: int, rows: pa.Table) -> pa.Table:
+    shard = rows["shard"][0]
+    return pa.table(_by_shard(shard, shard.as_py() // shards_per_parent, parent_shards, *_added_counts(rows, 1)))
+
+
+def _count_table(rows: pa.Table, min_count: int) -> pa.Table:
+    ngrams, counts = _added_counts(rows, min_count)
+    return pa.table({"shard": rows["shard"][:1], "ngrams": as_lists(ngrams), "counts": as_lists(counts)})
+
+
+def _as_count_table(merged: pa.Table, matches: pa.Table) -> pa.Table:
+    ngrams = _unpacked(merged.sort_by("first")["ngrams"])
+    return pa.table({"shard": merged["block_id"][:1], "ngrams": as_lists(ngrams), "counts": as_lists(_found(matches))})
+
+
+def _found(matches: pa.Table) -> np.ndarray:
+    """The counts of all distinct n-grams of a block, in ascending order of those."""
+    matches = matches.sort_by("first")
+    counts = _unpacked(matches["counts"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = _unpacked(matches["large_counts"])
+    return counts
 
 
 def _join_counts(rows: pa.Table, table: pa.Table) -> pa.Table:
@@ -222,10 +282,7 @@ def _counts_by_word(
     ends, ngrams = _block_ngrams(block, order)
     ascending = stable_order(ngrams)
     ends, ngrams = ends[ascending], ngrams[ascending]
-    found = matches.filter(matches["order"].to_numpy() == order).sort_by("first")
-    totals = _unpacked(found["counts"], np.uint8).astype(np.int64)
-    totals[totals == _LARGE] = _unpacked(found["large_counts"])
-    totals = np.repeat(totals, run_lengths(ngrams))
+    totals = np.repeat(_found(matches.filter(matches["order"].to_numpy() == order)), run_lengths(ngrams))
     if without_own:
         own = run_lengths(ngrams, owners[ends])
         totals -= np.repeat(own, own)

@@ -6,12 +6,13 @@ from collections import Counter
 
 import pytest
 
+from halfstar.llm import stupid_backoff
 from halfstar.llm.stupid_backoff import Partitioning, count_ngrams, score_against_the_rest, score_documents
 from halfstar.llm.words import PUNCTUATION
 from tests.llm.corpus import DOCS, with_clashing_columns, words
 from tests.support import assert_same_rows
 
-TINY = Partitioning(block_bytes=600, shard_words=300)
+TINY = Partitioning(block_bytes=600, shard_words=300, fan_in=3)
 
 
 def split(text):
@@ -64,6 +65,16 @@ def test_counts_of_one_corpus_score_a_larger_one(table, known):
     )
 
 
+def test_a_word_of_every_block_meets_in_no_task_more_than_a_region_of_them(table):
+    docs = table(DOCS, [(number, " ".join(["the", *words(20, number)])) for number in range(600)])
+    partitioning = Partitioning(block_bytes=100, shard_words=21, fan_in=10)
+    levels = stupid_backoff._levels(stupid_backoff._blocks(docs, partitioning), 1, 600, partitioning)
+    assert [level.regions for level in levels] == [60, 6, 1]
+    for level in levels:
+        most, total = level.ngrams.groupBy("shard").count().selectExpr("max(count)", "sum(count)").first()
+        assert most <= 25 and total <= 600 * 11
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "alone")]], ids=["no row", "no word", "one word"])
 def test_nothing_to_count(table, rows):
     assert_same_rows(score_against_the_rest(table(DOCS, rows)), [expected_row(*row, Counter(), 3) for row in rows])
