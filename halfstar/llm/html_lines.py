@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from html import unescape
+from itertools import accumulate
 
 # Kinds of HTML elements. Any other element breaks the line but is no box.
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
@@ -22,12 +23,20 @@ _CLOSED_BY_SIBLING = set("dd dt li option p td th tr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # The elements, and the words in a class, id or role, by which sites commonly mark what surrounds an article.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+_INTRUSION_WORDS = set(
+    "ad ads advert advertisement advertising adverts comment comments replies reply sponsor sponsored".split()
 )
+_FURNITURE_WORDS = _INTRUSION_WORDS | set(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related search share sharing "
+    "sidebar signup social subscribe toolbar widget".split()
+)
+# Words that say only where a box is or what form it has, and words that make a name a property of the content.
+_LAYOUT_WORDS = set(
+    "area article articles bar block bottom box buttons container entry form global inline item left links list main "
+    "page panel post posts primary right secondary section site slot stories top wrap wrapper".split()
+)
+_PROPERTY_WORDS = set("category has is no tag topic with without".split())
 # With one of these words, a header is the article's own.
 _ARTICLE_WORDS = set("article entry post section story".split())
 
@@ -55,6 +64,8 @@ class Element:
     style: int = 0
     marks: frozenset[str] = frozenset()
     is_unseen: bool = False
+    # Whether a part of a name, as in "related-work" or "has-sidebar", makes it or a small box around it suspect.
+    is_suspect: bool = False
     # Set once the page is read: the nearest container and article, and the marks that hold for its text.
     box: Element | None = None
     article: Element | None = None
@@ -104,6 +115,25 @@ def page_lines(html: str) -> list[Line]:
     return reader.finish()
 
 
+def _read_names(classes: str, role: str, identifier: str, in_prose: bool) -> tuple[set[str], bool]:
+    """The kinds of furniture that a whole name declares, and whether any name at least mentions one.
+
+    In prose an id is often made from a heading, so there it counts only if it plainly says comments or advert.
+    """
+    marks, is_suspect = set(), False
+    for name, is_id in (*((name, False) for name in f"{classes} {role}".split()), (identifier, True)):
+        words = [word.lower() for word in _NAME_PART.findall(name) if not word.isdigit()]
+        mentioned = _FURNITURE_WORDS.intersection(words) - ({"header"} if _ARTICLE_WORDS.intersection(words) else set())
+        if not mentioned or words[0] in _PROPERTY_WORDS:
+            continue
+        is_suspect = True
+        if mentioned.union(_LAYOUT_WORDS).issuperset(words):
+            marks |= mentioned & _INTRUSION_WORDS if is_id and in_prose else mentioned
+        elif not is_id:
+            marks |= _INTRUSION_WORDS & {words[0], words[-1]}
+    return marks, is_suspect
+
+
 class _Reader:
     """Keeps the stack of open elements, forgiving unclosed and stray tags."""
 
@@ -122,11 +152,11 @@ class _Reader:
 
     def open(self, tag: str, attributes: str) -> None:
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        marks, is_unseen = _FURNITURE_TAGS & {tag}, tag in _UNSEEN
+        marks, is_unseen, is_suspect = _FURNITURE_TAGS & {tag}, tag in _UNSEEN, False
         if values and tag not in ("html", "body", "main"):
-            names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-            words = set(map(str.lower, _NAME_PART.findall(names)))
-            marks |= _FURNITURE_WORDS & (words - {"header"} if words & _ARTICLE_WORDS else words)
+            in_prose = tag in _HEADINGS or self.open_tags["article"] > 0
+            named, is_suspect = _read_names(*(values.get(name, "") for name in ("class", "role", "id")), in_prose)
+            marks |= named
             is_unseen |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if tag == "a":
             self.in_link = "href" in values
@@ -142,7 +172,7 @@ class _Reader:
             self._end_line()
         if tag not in _VOID and not attributes.endswith("/"):
             style = hash((parent.style, tag, values.get("class")))
-            self.stack.append(Element(tag, parent, len(self.lines), 0, style, frozenset(marks), is_unseen))
+            self.stack.append(Element(tag, parent, len(self.lines), 0, style, frozenset(marks), is_unseen, is_suspect))
             self.elements.append(self.stack[-1])
             self.open_tags[tag] += 1
 
@@ -172,6 +202,11 @@ class _Reader:
             element.furniture = parent.furniture if is_exempt else parent.furniture | element.marks
             element.box = element if element.tag in _BOXES else parent.box
             element.article = parent.article or (element if element.tag == "article" else None)
+        prose = [0, *accumulate(len(line.text) * (not line.is_furniture and not line.is_links) for line in self.lines)]
+        for element in self.elements[1:]:
+            start, stop = element.start, element.stop
+            holds_content = headlines[stop] > headlines[start] or 2 * (prose[stop] - prose[start]) > prose[-1]
+            element.is_suspect = element.parent.is_suspect or element.is_suspect and not holds_content
         return self.lines
 
     def _pop(self) -> None:

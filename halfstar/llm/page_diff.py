@@ -6,13 +6,16 @@ would err in two ways, and the markup guards against both:
 
 - Comments, teasers and rotating adverts differ from page to page. They go if they are marked as such, or lie outside
   the article.
-- Neighbours may quote the same passage, or be copies. Shared lines stay if they are among the article's own paragraphs.
+- Neighbours may quote the same passage, or be copies. So among the article's own paragraphs a shared line goes only if
+  it is *sitewide*: nearly all pages of the host have it.
+
+A name that merely mentions furniture, such as "related-work", never deletes a page's own prose from its article.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -23,12 +26,15 @@ from halfstar.llm.alignment import common_places
 from halfstar.llm.arrays import in_portions
 from halfstar.llm.documents import ROW_KEY, keyed_rows, valid_text
 from halfstar.llm.html_lines import Element, Line, page_lines
-from halfstar.llm.staging import stage
+from halfstar.llm.staging import probably_among, stage, stage_alone
 from halfstar.operators.lookup import lookup
 from halfstar.operators.ranking import with_position
 from halfstar.operators.sizing import spread_if_small
 
 _PORTION_BYTES = 2 * 1024**2
+# A line is sitewide if a host has it on so many of its different pages, and on this share of them. It must also be
+# rare enough on other hosts that chance is no likelier than this to have put it there.
+_SITEWIDE_PAGES, _SITEWIDE_SHARE, _SITEWIDE_BY_CHANCE = 3, 0.9, 1e-6
 # The groups are the host without user and port, and the path with its query.
 _URL = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^#]*)"
 
@@ -38,7 +44,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The lines of the text are joined by one space, and null ``html`` gives an empty text. Pages of a host that have
     the same lines are not each other's neighbours. A page without a host, or alone on it, has no shared lines and is
-    cleaned by its markup only. Ids and URLs may be null or repeated.
+    cleaned by its markup only. Pages are read whole, however long, and ids and URLs may be null or repeated. An empty
+    table gives no rows, and further columns are ignored, whatever their names.
     """
     keyed = keyed_rows(spread_if_small(pages.select("page_id", "url", "html")), "page_id")
     rows = keyed.select(*ROW_KEY, "row.page_id", "row.url", valid_text("row.html").alias("html"))
@@ -46,38 +53,69 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     outlines = rows.mapInArrow(_outline_pages, "sort_id bigint, row_id bigint, url string, lines array<bigint>")
     host, path = (F.coalesce(F.regexp_extract("url", _URL, group), F.lit("")) for group in (1, 2))
     located = outlines.select(*ROW_KEY, "lines", F.lower(host).alias("host"), path.alias("path"))
-    outlines = stage(located.withColumn("outline_id", F.xxhash64("host", "lines")))
-    shared = lookup(outlines.select(*ROW_KEY, "outline_id"), "inner", outline_id=_shared_lines(outlines))
-    outcomes = stage(shared.dropDuplicates(ROW_KEY).drop("outline_id"))
+    outcomes = stage_alone(pages.sparkSession, lambda: _outcomes(located))
     # A hash join lets the pages stream past their outcomes unsorted.
     met = rows.join(outcomes.hint("shuffle_hash"), ROW_KEY, "left").drop(*ROW_KEY)
     schema = met.select("page_id", "url").schema.add("text", "string").add("n_shared", "integer")
     return met.mapInArrow(_extract_pages, schema)
 
 
-def _shared_lines(outlines: DataFrame) -> DataFrame:
-    """For each outline the numbers of the lines that it shares with the one before or after it on its host.
+def _outcomes(located: DataFrame) -> DataFrame:
+    """For each row that has any, the numbers of its ``shared`` lines and of the ``sitewide`` ones among them."""
+    outlines = stage(located.withColumn("outline_id", F.xxhash64("host", "lines")))
+    comparable = outlines.where((F.col("host") != "") & (F.size("lines") > 0))
+    distinct = comparable.groupBy("outline_id", "host", "lines").agg(F.min("path").alias("path"))
+    ordered = with_position(distinct, "host", "path", "outline_id").withColumn("host_id", F.xxhash64("host"))
+    shared = stage(_shared_lines(ordered))
+    numbers = (
+        lookup(shared, line_id=stage(_sitewide_lines(shared, ordered)))
+        .groupBy("outline_id")
+        .agg(F.collect_list("number"), F.collect_list(F.when(F.col("is_sitewide"), F.col("number"))))
+        .toDF("outline_id", "shared", "sitewide")
+    )
+    found = lookup(outlines.select(*ROW_KEY, "outline_id"), "inner", outline_id=stage(numbers))
+    return found.dropDuplicates(ROW_KEY).drop("outline_id")
+
+
+def _shared_lines(ordered: DataFrame) -> DataFrame:
+    """One row for each line of an outline that aligns with the outline before or after it on its host.
 
     Positions come from a range sort, so a host of any size is spread over many tasks.
     """
-    comparable = outlines.where((F.col("host") != "") & (F.size("lines") > 0))
-    distinct = comparable.groupBy("outline_id", "host", "lines").agg(F.min("path").alias("path"))
-    ordered = with_position(distinct, "host", "path", "outline_id")
     beside = F.explode(F.array(F.col("position") - 1, F.col("position") + 1))
-    neighbours = ordered.select("host", beside.alias("position"), F.col("lines").alias("other_lines"))
-    aligned = ordered.join(neighbours, ["host", "position"]).select(
-        "outline_id", F.arrow_udf(_align, "array<int>")("lines", "other_lines").alias("shared")
+    neighbours = ordered.select("host_id", beside.alias("position"), F.col("lines").alias("other_lines"))
+    aligned = ordered.join(neighbours, ["host_id", "position"]).withColumn(
+        "number", F.explode(F.arrow_udf(_align, "array<int>")("lines", "other_lines"))
     )
-    return stage(aligned.groupBy("outline_id").agg(F.flatten(F.collect_list("shared")).alias("shared")))
+    lines = aligned.select("outline_id", "host_id", "number", F.get("lines", "number").alias("text_id")).distinct()
+    return lines.withColumn("line_id", F.xxhash64("host_id", "text_id"))
+
+
+def _sitewide_lines(shared: DataFrame, ordered: DataFrame) -> DataFrame:
+    pages, host_pages = F.col("pages"), F.col("host_pages")
+    lines = shared.groupBy("line_id", "host_id", "text_id").agg(F.count_distinct("outline_id").alias("pages"))
+    hosts = stage(ordered.groupBy("host_id").agg(F.count("*").alias("host_pages")))
+    counted = lookup(stage(lines.where(pages >= _SITEWIDE_PAGES)), "inner", host_id=hosts)
+    likely = stage(counted.where(pages >= _SITEWIDE_SHARE * host_pages))
+
+    texts = probably_among(ordered.select(F.explode(F.array_distinct("lines")).alias("text_id")), likely, "text_id")
+    compared = lookup(likely, "inner", text_id=stage(texts.groupBy("text_id").agg(F.count("*").alias("all_pages"))))
+    share_elsewhere = (F.col("all_pages") - pages) / (ordered.count() - host_pages + 1)
+    return compared.select("line_id", (F.pow(share_elsewhere, pages) < _SITEWIDE_BY_CHANCE).alias("is_sitewide"))
 
 
 def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, _PORTION_BYTES, "html"):
         pages = map(page_lines, batch["html"].to_pylist())
-        hashes = [[xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines] for lines in pages]
+        hashes = [list(map(_line_hash, lines)) for lines in pages]
         yield batch.select([*ROW_KEY, "url"]).append_column("lines", pa.array(hashes, pa.list_(pa.int64())))
 
 
+def _line_hash(line: Line) -> int:
+    """A paragraph is not the menu entry that happens to read the same."""
+    return xxhash.xxh3_64_intdigest(line.text.encode(), seed=line.is_furniture) >> 1
+
+
 def _align(pages: pa.Array, neighbours: pa.Array) -> pa.Array:
     pairs = ([lines.values.to_numpy().tolist() for lines in pair] for pair in zip(pages, neighbours, strict=True))
     return pa.array([common_places(*pair) for pair in pairs], pa.list_(pa.int32()))
@@ -85,15 +123,16 @@ def _align(pages: pa.Array, neighbours: pa.Array) -> pa.Array:
 
 def _extract_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, _PORTION_BYTES, "html"):
-        shared = [set(numbers or ()) for numbers in batch["shared"].to_pylist()]
-        texts = pa.array(map(main_text, map(page_lines, batch["html"].to_pylist()), shared), pa.string())
+        shared, sitewide = ([set(own or ()) for own in batch[name].to_pylist()] for name in ("shared", "sitewide"))
+        texts = pa.array(map(main_text, map(page_lines, batch["html"].to_pylist()), shared, sitewide), pa.string())
         counts = pa.array(map(len, shared), pa.int32())
         yield batch.select(["page_id", "url"]).append_column("text", texts).append_column("n_shared", counts)
 
 
-def main_text(lines: list[Line], shared: Collection[int]) -> str:
-    """The article among the lines of a page, given the numbers of those that a neighbour has too."""
-    content = [line for line in lines if not line.is_furniture]
+def main_text(lines: list[Line], shared: Collection[int], sitewide: Collection[int] = ()) -> str:
+    """The article among the lines of a page, given the numbers of those that a neighbour, or its host, has too."""
+    unmarked = [line for line in lines if not line.is_furniture]
+    content = [line for line in unmarked if not line.element.is_suspect] or unmarked
     own = [line for line in content if line.number not in shared and not line.is_links]
     if articles := _declared_articles(content, own):
         kept = [line for article in articles for line in _paragraphs(lines, article, shared, True)]
@@ -105,15 +144,21 @@ def main_text(lines: list[Line], shared: Collection[int]) -> str:
         kept = [line for line in paragraphs if line.number < end or not article.parent]
     else:
         kept = []
-    return " ".join(line.text for line in kept)
+    particular = [line for line in kept if line.number not in sitewide or line.element.tag == "h1"]
+    # An article that is sitewide for the most part is no template. The host has only copies of it.
+    return " ".join(line.text for line in (particular if 2 * _length(particular) > _length(kept) else kept))
+
+
+def _length(lines: Iterable[Line]) -> int:
+    return sum(len(line.text) for line in lines)
 
 
 def _declared_articles(content: list[Line], own: list[Line]) -> list[Element]:
     """The ``article`` elements with a headline. Failing that all of them, unless they are teasers beside the text."""
     articles = {line.element.article: None for line in content if line.element.article and line.element.tag == "h1"}
-    inside = sum(len(line.text) for line in content if line.element.article and not line.is_links)
+    inside = _length(line for line in content if line.element.article and not line.is_links)
     outside = [line for line in own if not line.element.article]
-    if not articles and inside >= sum(len(line.text) for line in outside) / 2:
+    if not articles and inside >= _length(outside) / 2:
         articles = {line.element.article: None for line in content if line.element.article}
         articles |= {line.element: None for line in outside if line.element.tag == "h1" and articles}
     return sorted(articles, key=lambda element: element.start)
@@ -144,11 +189,12 @@ def _paragraphs(lines: list[Line], article: Element, shared: Collection[int], is
     """
     inside = [line for line in lines[article.start : article.stop] if not line.is_furniture]
     own = {line for line in inside if line.number not in shared and not line.is_links}
+    inside = [line for line in inside if line in own or not line.element.is_suspect]
     boxes = {line.element.box for line in own}
     if not is_set_apart:
         boxes = {box for box in boxes if box.stop - box.start < len(lines)}
         return [line for line in inside if line in own or line.element.box in boxes]
-    is_copy = sum(len(line.text) for line in own) < sum(len(line.text) for line in inside) / 2
+    is_copy = _length(own) < _length(inside) / 2
     if is_copy and article.tag == "article":
         boxes.add(max(inside, key=lambda line: len(line.text)).element.box)
     styles = {box.style for box in boxes} | ({article.style} if article.tag == "article" else set())

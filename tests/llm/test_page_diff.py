@@ -1,5 +1,6 @@
 """Main-text extraction. All pages and hosts are made up."""
 
+import random
 import re
 from html import unescape
 
@@ -10,11 +11,11 @@ from hypothesis import strategies as st
 from halfstar.llm import queries
 from halfstar.llm.html_lines import page_lines
 from halfstar.llm.page_diff import extract_main_text, main_text
-from tests.llm.corpus import with_clashing_columns, words
+from tests.llm.corpus import common_length, with_clashing_columns, words
 from tests.support import assert_same_rows
 
 PAGES = "page_id bigint, url string, html string"
-QUOTE = "A passage that every article quotes."
+QUOTE = "A passage that three of four articles quote."
 TEMPLATES = {
     "flat": "<p>Welcome to the site</p><p>{title}</p><p>{first}</p><p>Buy our mug</p><p>{last}</p><p>Goodbye</p>",
     "unmarked": """<div class=a><div class=b>Site name</div><div class=c><a href=/>Home</a> <a href=/x>{other}</a></div>
@@ -34,11 +35,12 @@ TEMPLATES = {
 def test_the_template_goes_and_the_article_stays(table, without_broadcasts):
     pages, expected = [], []
     for host, template in TEMPLATES.items():
-        for number in range(3):
-            sizes = {"title": 4, "first": 40, "last": 30, "other": 12}
+        for number in range(4):
+            sizes = {"title": 4, "first": 40, "quote": 8, "last": 30, "other": 12}
             parts = {name: " ".join(words(size, (host, number, name))) for name, size in sizes.items()}
-            article = [parts["title"], parts["first"], *[QUOTE] * ("{quote}" in template), parts["last"]]
-            pages.append((len(pages), f"https://{host}.example/{number}", template.format(quote=QUOTE, **parts)))
+            parts |= {"quote": QUOTE} if number < 3 else {}
+            article = [parts[name] for name in ("title", "first", "quote", "last") if f"{{{name}}}" in template]
+            pages.append((len(pages), f"https://{host}.example/{number}", template.format(**parts)))
             expected.append((pages[-1][1], " ".join(article)))
     assert_same_rows(extract_main_text(table(PAGES, pages)).select("url", "text"), expected)
 
@@ -58,6 +60,57 @@ def test_partners_are_the_nearest_different_pages_of_the_same_host(table):
     assert_same_rows(extract_main_text(table(PAGES, rows)).select("url", "text"), zip(pages, texts, strict=True))
 
 
+def test_pages_without_markup_equal_plain_pairing_and_deleting(table):
+    draw, pages = random.Random(0), {}
+    for number in range(60):
+        template = [f"template {line}" for line in range(12) if draw.random() < 0.5]
+        lines = [line for shared in template for line in (shared, *words(draw.randrange(2), (number, shared)))]
+        pages[f"host{number % 7}.example", f"/{draw.randrange(10**6)}"] = [*lines, f"page {number}"]
+    order, expected = sorted(pages), []
+    for place, url in enumerate(order):
+        lines, near = pages[url], [pages[other] for other in order[max(0, place - 1) : place + 2] if other[0] == url[0]]
+        # No page has a line twice or two lines swapped, so a line is aligned if the alignment is shorter without it.
+        shorter = {line: [its for its in lines if its != line] for line in lines}
+        own = [
+            line
+            for line in lines
+            if all(other is lines or common_length(shorter[line], other) == common_length(lines, other) for other in near)
+        ]
+        expected.append(("".join(url), " ".join(own), len(lines) - len(own)))
+    rows = [(0, "".join(url), "".join(f"<p>{line}</p>" for line in lines)) for url, lines in pages.items()]
+    assert_same_rows(extract_main_text(table(PAGES, rows)).drop("page_id"), expected)
+
+
+def test_a_notice_inside_the_article_goes_if_the_whole_host_has_it(table):
+    hosts = {"all": (3, 3), "most": (10, 9), "some": (5, 3), "by-chance": (3, 3), "pair": (2, 2), "copies": (3, 3)}
+    rows, expected = [], []
+    for host, (size, with_notice) in hosts.items():
+        notice = QUOTE if host in ("some", "by-chance") else f"Subscribe to {host} now and get 20% off!"
+        for number in range(size):
+            title, body = f"Title {number}", " ".join(words(30, host if host == "copies" else (host, number)))
+            lines = [body, notice] if number < with_notice else [body]
+            rows.append((0, f"//{host}.example/{number}", f"<article><h1>{title}</h1><p>{'<p>'.join(lines)}</article>"))
+            expected.append((rows[-1][1], " ".join([title, body] if host in ("all", "most") else [title, *lines])))
+    assert_same_rows(extract_main_text(table(PAGES, rows)).select("url", "text"), expected)
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<h1>Title</h1><article class="post category-social-media tag-ads"><p>First<p>Last</article>',
+        '<h1>Title</h1><article class="social-science"><p>First<p>Last</article>',
+        '<div class="layout has-sidebar"><article><h2>Title</h2><p>First<p>Last</article><div class=sidebar>x</div></div>',
+        '<div class="sidebar-layout"><article><h2>Title</h2><p>First<p>Last</article><p class=old-promo>x</div>',
+        '<article><h1>Title</h1><h2 id="binary-search">First</h2><section id="related-work"><p>Last</section></article>',
+        '<article><h1>Title</h1><section id="search"><p>First</section><div class="share-tools"><a href=/>x</a></div>'
+        '<p>Last<div class="comment-body"><p>x</div><div class="related-posts"><p>x</div><p id=ad-2>x</article>',
+        '<div><h1>Title</h1><p>First</p><section id="related-work"><p>Last</section></div><p class=old-promo>x',
+    ],
+)
+def test_a_name_that_only_mentions_furniture_deletes_no_prose(html):
+    assert main_text(page_lines(f"<nav><a href=/>Home</a></nav>{html}<footer>Imprint</footer>"), ()) == "Title First Last"
+
+
 def test_odd_rows(table):
     long_lines = words(20_000, "long")
     rows = [(1, None, "<p>no url"), (1, None, "<p>no url"), (None, "::", "plain"), (2, "x", None), (3, "x", "")]
