@@ -32,8 +32,9 @@ _RESULT_PORTION_BYTES = 1024**2
 def encode_documents(docs: DataFrame, tokenizer_json: str, with_decoded: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``ids`` and, if asked for, the text ``decoded`` from them.
 
-    No special tokens are added, but those written in a text are recognised. A null text is empty. The tables that are
-    broadcast grow with the vocabulary only.
+    No special tokens are added, but those written in a text are recognised. A null text is empty, and a very long one
+    is encoded whole. Ids may be null or repeated. An empty table gives no rows, and further columns are ignored,
+    whatever their names. The tables that are broadcast grow with the vocabulary only.
     """
     tables = docs.sparkSession.sparkContext.broadcast(compile_tokenizer(tokenizer_json))
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")

@@ -28,7 +28,6 @@ UNDETERMINED = "und"
 _WINDOW_BYTES = 256
 _WINDOWS_AT_ONCE = 1024
 _PORTION_BYTES = 4 * 1024**2
-_MAX_LANGUAGES = 1000
 
 
 @dataclass(frozen=True)
@@ -36,11 +35,13 @@ class Training:
     """How the network is fitted.
 
     The sample is the only data that reaches one machine: at most ``max_documents`` excerpts, of at most
-    ``excerpt_chars`` characters each, shared about equally among the languages.
+    ``excerpt_chars`` characters each, shared about equally among the languages. More than ``max_languages`` labels
+    are refused with a ``ValueError``, as the network has an output for each.
     """
 
     max_documents: int = 4000
     excerpt_chars: int = 512
+    max_languages: int = 1000
     hidden: int = 8
     steps: int = 300
     batch_windows: int = 64
@@ -77,19 +78,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the likeliest language ``lang_pred``, and its probability ``score``.
 
     Only the text is used, and all of it. A null text or one without a letter is ``und`` with score 0. Of two equally
-    likely languages the first by name is taken.
+    likely languages the first by name is taken. Ids may be null or repeated. An empty table gives no rows, and further
+    columns are ignored, whatever their names.
     """
     texts = spread_if_small(ids_and_texts(docs))
     return texts.select("doc_id", _prediction(model, F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: Collection[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float | None = None, languages: Collection[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, that :func:`identify_languages` gives ``min_score`` or more for one of ``languages``.
 
-    By default any learned language will do.
+    By default any learned language will do, and the score must lie a fifth of the way from an even split to certainty:
+    0.6 with two languages and 0.4 with four. The network knows no "other" language. A text in one that it has not
+    learned goes if its bytes are split among the learned ones, and stays if it resembles one of them; with a single
+    language every text with a letter stays.
     """
+    if min_score is None:
+        min_score = 1 - 0.8 * (1 - 1 / max(1, len(model.languages)))
     rows = keyed_rows(spread_if_small(docs)).select("row", _prediction(model, valid_text("row.text")).alias("found"))
     is_wanted = F.col("found.lang_pred").isin(list(model.languages if languages is None else languages))
     return rows.where(is_wanted & (F.col("found.score") >= min_score)).select("row.*")
@@ -106,9 +113,9 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _sample(docs: DataFrame, training: Training) -> list:
     labelled = docs.where(F.col("lang").isNotNull())
-    counts = dict(labelled.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
-    if len(counts) > _MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} values.")
+    counts = dict(labelled.groupBy("lang").count().take(training.max_languages + 1))
+    if len(counts) > training.max_languages:
+        raise ValueError(f"The column lang has more than {training.max_languages} values.")
     rates = (F.when(F.col("lang") == lang, training.max_documents / len(counts) / n) for lang, n in counts.items())
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "doc_id", "text"), 11) / 2**53
     drawn = labelled.select("lang", "text", (uniform / F.coalesce(*rates, F.lit(1.0))).alias("draw"))

@@ -90,7 +90,8 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
 
     The budget is shared by weight. What exceeds the limit of a source is shared again among the others, and is lost
     only if all are at their limit. Null is a source like any other. A null or blank text has size 0 and is never
-    taken. Every row counts, also with a null or repeated id. The result depends only on the rows and the seed.
+    taken. Every row counts, also with a null or repeated id. A text longer than a block spans several. An empty
+    table gives an empty mix, and further columns may have any name. The result depends only on the rows and the seed.
     """
     rows = keyed_rows(docs)
     size = F.coalesce(F.regexp_count("row.text", F.lit(f"{_WORD}+")), F.lit(0)).cast("bigint")

@@ -46,7 +46,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """Tokenize every row of ``docs``, append ``end_id`` to each, and write the ids to a new folder.
 
     A null text is empty, so it has the end id only. Null ids come last, and rows that share an id are ordered by a
-    hash of their text. No special tokens are added, but those written in a text are recognised.
+    hash of their text. No special tokens are added, but those written in a text are recognised. A very long text is
+    written whole, an empty table gives files without documents, and further columns are ignored, whatever their names.
     """
     require_word_boundaries(Tokenizer.from_str(tokenizer_json))
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})

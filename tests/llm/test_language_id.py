@@ -8,8 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import byte_gru, queries
-from halfstar.llm.language_id import fit_language_model, identify_languages, keep_identified, language_spans
-from tests.llm.corpus import DOCS, with_clashing_columns
+from halfstar.llm.language_id import (
+    LanguageModel,
+    Training,
+    fit_language_model,
+    identify_languages,
+    keep_identified,
+    language_spans,
+)
+from tests.llm.corpus import DOCS, ODD_TEXTS, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -99,3 +106,48 @@ def test_spans_cover_a_text_and_find_where_its_language_changes(table, model, pr
 def test_no_label_or_only_one(table, lang, expected):
     rows = table(f"{DOCS}, lang string", [(1, "saluton", lang), (2, None, "en")])
     assert_same_rows(identify_languages(rows, fit_language_model(rows)), [(1, *expected), (2, "und", 0.0)])
+
+
+def plain_probabilities(weights, text):
+    """The mean of the softmax over all bytes, stepping through each window one byte at a time."""
+    data, positions = text.lower().encode(), []
+    for start in range(0, len(data), 256):
+        window = list(enumerate(data[start : start + 256]))
+        logits = np.tile(weights.bias[:, 0].astype(float), (len(window), 1))
+        for direction, order in enumerate((window, window[::-1])):
+            state = np.zeros(weights.recurrent.shape[-1])
+            for place, byte in order:
+                read, recalled = weights.embedding[direction, :, byte], state @ weights.recurrent[direction]
+                update, reset = np.clip(read[:2] + recalled[:2], 0, 1)
+                candidate = read[2] + reset * recalled[2]
+                state = state + update * (candidate / (1 + abs(candidate)) - state)
+                logits[place] += weights.output[direction] @ state
+        positions += list(np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True))
+    return np.mean(positions, axis=0)
+
+
+def test_predictions_equal_a_plain_loop_over_the_bytes(table, model, prose):
+    texts = ["a", "b" * 256, "c" * 257, ODD_TEXTS[4], ODD_TEXTS[6], prose["fr"][:300] + prose["de"][:400]]
+    for row, text in zip(identify_languages(table(DOCS, enumerate(texts)), model).sort("doc_id").collect(), texts):
+        expected = plain_probabilities(model.weights, text)
+        assert row[1:] == (model.languages[expected.argmax()], pytest.approx(expected.max(), abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language_and_is_not_kept(table):
+    weights = byte_gru.initial_weights(3, 2, np.random.default_rng(0))
+    undecided, rows = LanguageModel(("de", "en"), weights._replace(output=0 * weights.output)), table(DOCS, [(1, "so")])
+    assert_same_rows(identify_languages(rows, undecided), [(1, "de", 0.5)])
+    assert keep_identified(rows, undecided).isEmpty()
+
+
+def test_with_two_languages_a_text_must_clearly_resemble_one(table, docs, prose):
+    two = fit_language_model(docs.where("lang IN ('de', 'en')"))
+    rows = table(DOCS, enumerate([prose["de"], prose["en"], prose["de"] + prose["en"], prose["es"], prose["fr"]]))
+    scores = dict(identify_languages(rows, two).select("doc_id", "score").collect())
+    kept = {row.doc_id for row in keep_identified(rows, two).collect()}
+    assert kept == {0, 1} | {unlearned for unlearned in (3, 4) if scores[unlearned] >= 0.6}
+
+
+def test_too_many_labels_are_refused(docs):
+    with pytest.raises(ValueError, match="more than 3 values"):
+        fit_language_model(docs, Training(max_languages=3))

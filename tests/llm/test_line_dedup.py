@@ -7,7 +7,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm.line_dedup import LineMatching, dedup_lines, line_fingerprints
+from halfstar.llm import simhash
+from halfstar.llm.line_dedup import LineMatching, dedup_lines
+from halfstar.llm.word_edits import within_edits
+from halfstar.sources import files
+from halfstar.sources.scratch import scratch_path, scratch_scope
 from tests.llm.corpus import DOCS, classes_of, edited, with_clashing_columns, words
 from tests.support import assert_same_rows
 
@@ -16,17 +20,16 @@ def normalised(line):
     return tuple(re.findall(r"[^\W_]+", line.lower()))
 
 
-def textbook_simhashes(table, lines):
-    """For each line six blocks of thirty bits, every bit counted on its own. Only the word hashes come from Spark."""
-    vocabulary = table("word string", [(word,) for word in {word for line in lines for word in line}])
-    per_block = F.array(*(F.xxhash64(F.xxhash64("word"), F.lit(block)) for block in range(6)))
-    hashes = dict(vocabulary.select("word", per_block).collect())
-    bits = [lane * 10 + shift for lane in range(6) for shift in range(5)]
+def textbook_blocks(hashes):
+    """The 32 blocks of a set of word hashes, every bit counted on its own."""
+    voters = [[word for word in hashes if word >> 59 & 31 == block] for block in range(32)]
+    majorities = [[2 * sum(word >> 8 * bit & 1 for word in own) > len(own) for bit in range(7)] for own in voters]
+    return [bool(own) + sum(2 << bit for bit in range(7) if won[bit]) for own, won in zip(voters, majorities)]
 
-    def block(voters):
-        return sum(1 << bit for bit in bits if 2 * sum(voter >> bit & 1 for voter in voters) > len(voters))
 
-    return {line: [block([hashes[word][number] for word in set(line)]) for number in range(6)] for line in lines}
+def fingerprinted(table, lines):
+    rows = table("node_id bigint, words array<string>", enumerate(lines))
+    return rows.select("node_id", F.transform("words", simhash.voter).alias("voters"))
 
 
 def edit_distance(first, second):
@@ -39,10 +42,37 @@ def edit_distance(first, second):
 
 
 def test_packed_votes_give_the_textbook_fingerprint(table):
-    lines = [tuple(words(count, count) * 2) for count in (1, 2, 7, 40, 1_023, 1_024, 9_000)]
-    rows = table("node_id bigint, line string", [(number, " ".join(line)) for number, line in enumerate(lines)])
-    found = line_fingerprints(rows).orderBy("node_id").collect()
-    assert [row.blocks for row in found] == list(textbook_simhashes(table, lines).values())
+    voters = fingerprinted(table, [words(count, count) * 2 for count in (1, 2, 7, 40, 1_023, 1_024, 9_000)])
+    found = simhash.fingerprints(voters).select("node_id", simhash.blocks(F.struct(*simhash.QUARTERS)))
+    assert_same_rows(found, [(row.node_id, textbook_blocks(set(row.voters))) for row in voters.collect()])
+
+
+def test_blocks_bring_together_nine_in_ten_similar_lines_and_hardly_any_others(table):
+    draw, lines = random.Random(0), []
+    for pair in range(1_000):
+        original = words(draw.choice((5, 8, 12, 20, 30, 60, 100, 300)), pair)
+        lines += [original, edited(original, max(1, int(len(original) * draw.uniform(0, 0.1))), pair)]
+    prints = simhash.fingerprints(fingerprinted(table, lines))
+    buckets = simhash.run_buckets(prints).join(prints, "node_id").select("bucket_id", F.struct(*prints.columns))
+    met = buckets.toDF("bucket_id", "one").join(buckets.toDF("bucket_id", "other"), "bucket_id")
+    close = met.where("one.node_id < other.node_id").where(simhash.are_close(F.col("one"), F.col("other")))
+    pairs = set(map(tuple, close.select("one.node_id", "other.node_id").collect()))
+    similar = {(first, first + 1) for first in range(0, len(lines), 2)}
+    assert len(pairs & similar) >= 900 and len(pairs - similar) <= 5
+
+
+def test_edits_are_counted_exactly(table):
+    draw = random.Random(1)
+    pairs = [[draw.choices("abcd", k=draw.randint(1, 30)) for _ in range(2)] for _ in range(150)]
+    pairs += [[words(100, seed), edited(words(100, seed), seed % 40, seed)] for seed in range(80)]
+    pairs += [[words(60, 0), words(60, 0)[shift:] + words(60, 0)[:shift]] for shift in (1, 5, 30)]
+    cases = [(*pair, edit_distance(*pair)) for pair in pairs]
+    # The whole table of this pair would have 1.6 billion cells.
+    cases.append((list(map(str, range(40_000))), list(map(str, range(-200, 40_000))), 200))
+    rows = table("first array<string>, second array<string>, edits int", cases)
+    first, second = (F.transform(name, lambda word: F.xxhash64(word)).alias(name) for name in ("first", "second"))
+    verdicts = (within_edits(F.col("first"), F.col("second"), F.col("edits") - less) for less in (0, 1))
+    assert set(rows.select(first, second, "edits").select(*verdicts).collect()) == {(True, False)}
 
 
 def test_the_first_line_of_each_connected_group_stays(table, without_broadcasts):
@@ -73,30 +103,19 @@ def test_the_first_line_of_each_connected_group_stays(table, without_broadcasts)
     )
 
 
-@pytest.mark.parametrize("percent", [80, 60])
-def test_every_pair_at_the_threshold_is_found_and_none_beyond(table, percent):
-    lines, step = [], 100 // (100 - percent)
-    for length in (5, 9, 10, 20, 45):
+@pytest.mark.parametrize("percent", [80, 90])
+def test_a_pair_at_the_threshold_is_linked_and_none_beyond(table, percent):
+    lines, expected = [], []
+    for length in (10, 20, 45, 100):
         allowed = length * (100 - percent) // 100
         for edits in (allowed, allowed + 1):
-            for replacements in (0, 1):
-                original = words(length, (length, edits, replacements))
-                copy = list(original)
-                for place in reversed(range(edits)):
-                    start = min((place + 1) * step - 2, length - 1)
-                    copy[start : start + 1] = words(replacements, (original, place))
-                lines += [original, copy]
-    draw = random.Random(percent)
-    lines += [draw.choices("abcd", k=draw.randint(1, 10)) for _ in range(120)]
-
-    def is_linked(one, other):
-        longest = max(len(lines[one]), len(lines[other]))
-        return 100 * edit_distance(lines[one], lines[other]) <= (100 - percent) * longest
-
-    groups = classes_of(range(len(lines)), is_linked)
+            # Both lines have the same set of words, so they are sure to meet.
+            own = words(length - edits, (length, edits))
+            lines += [own + own[:1] * edits, own + own[1:2] * edits]
+            expected += [0, int(edits == allowed)]
     docs = table(DOCS, [(number, " ".join(line)) for number, line in enumerate(lines)])
     found = dedup_lines(docs, LineMatching(min_similarity=percent / 100))
-    assert_same_rows(found.select("doc_id", "n_removed"), [(line, int(line != root)) for line, root in groups.items()])
+    assert_same_rows(found.select("doc_id", "n_removed"), enumerate(expected))
 
 
 def test_odd_rows(table):
@@ -110,7 +129,7 @@ def test_odd_rows(table):
         (None, "école, ÉLÉMENTAIRE\nwithout an id"),
         (5, "again\n" * 20_000 + "end"),
         (6, " ".join(long_line)),
-        (7, " ".join(long_line[:-1] + ["changed"])),
+        (7, " ".join(words(200, "shift") + edited(long_line, 50, 0))),
     ]
     assert_same_rows(
         dedup_lines(with_clashing_columns(table(DOCS, rows))),
@@ -119,7 +138,7 @@ def test_odd_rows(table):
             (2, "", 1, 0),
             (*rows[2], 5, 0),
             (4, "twice", 1, 0),
-            (4, "twice", 1, 0),
+            (4, "", 1, 1),
             (None, "without an id", 2, 1),
             (5, "again\nend", 20_001, 19_999),
             (*rows[7], 1, 0),
@@ -128,6 +147,12 @@ def test_odd_rows(table):
     )
 
 
-def test_blocks_must_fill_whole_lanes():
-    with pytest.raises(ValueError, match="block_bits"):
-        LineMatching(block_bits=32)
+def test_an_empty_table_gives_no_rows_and_a_call_leaves_one_table_behind(spark, table):
+    with scratch_scope(spark):
+        assert dedup_lines(table(DOCS, [])).isEmpty()
+        assert len(files.list_names(spark, scratch_path(spark).rpartition("/")[0])) == 1
+
+
+def test_the_similarity_must_be_a_share():
+    with pytest.raises(ValueError, match="min_similarity"):
+        LineMatching(min_similarity=80)

@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.llm import queries
 from halfstar.llm.mixing import MixSettings, mix_sources, weights_by_name
@@ -47,6 +49,27 @@ def test_every_source_gives_its_target_and_uses_its_documents_evenly(mix):
     assert taken == Counter(TARGETS)
 
 
+def test_the_spans_equal_a_plain_schedule_of_single_words(mix, spans):
+    # Only the hashes that shuffle each epoch come from Spark.
+    draws = F.array(*(F.shiftrightunsigned(F.xxhash64(F.lit(0), F.lit(n), "sort_id", "row_id"), 24) for n in range(3)))
+    docs, blocks = mix.sizes.withColumn("draws", draws).collect(), {}
+    for source in ("books", "rare", "web", None):
+        order = sorted((n, doc.draws[n], doc.doc_id, doc.size) for doc in docs if doc.source == source for n in range(3))
+        taken = [(doc_id, epoch, word) for epoch, _, doc_id, size in order for word in range(size)][: TARGETS[source]]
+        blocks[source] = [taken[start : start + 16] for start in range(0, len(taken), 16)]
+    owners, expected = [source for source in blocks for _ in blocks[source]], []
+    for slot in range(1_024):
+        if (point := int(f"{slot:010b}"[::-1], 2)) < len(owners):
+            for (doc_id, epoch), run in groupby(enumerate(blocks[owners[point]].pop(0)), lambda entry: entry[1][:2]):
+                (offset, first), *rest = run
+                expected.append((slot, offset, owners[point], doc_id, epoch, first[2], 1 + len(rest)))
+    assert [span[:7] for span in spans] == expected
+
+
+def test_an_empty_table_gives_an_empty_mix(table):
+    assert queries.corpus_mix(table(SOURCED, [])).usage().isEmpty()
+
+
 def test_blocks_are_full_and_every_stretch_is_in_proportion(spans):
     filled, sources = Counter(), {}
     for span in spans:

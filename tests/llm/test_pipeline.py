@@ -51,6 +51,7 @@ def test_planted_rows_go_at_their_stage(spark, small_dir, table, run):
         (1_004, original.upper()),
         (1_005, " ".join(prose[:299])),
         (1_006, " ".join(prose[:150]) + "\n" + " ".join(prose[300:400])),
+        (1_007, f"{original}\n{' '.join(prose[500:510])}"),
         (None, " ".join(prose[400:500] * 200)),
     ]
     rows = sample + [(doc_id, text, None, None, None) for doc_id, text in planted]
@@ -61,9 +62,9 @@ def test_planted_rows_go_at_their_stage(spark, small_dir, table, run):
     def planted_ids(stage):
         return sorted(row.doc_id or 0 for row in stage if row.source is None)
 
-    assert planted_ids(identified) == [0, 1_003, 1_003, 1_004, 1_005, 1_006]
-    assert len(identified) == len(sample) + 6
-    assert planted_ids(line_deduped) == [0, 1_003, 1_003, 1_005, 1_006]
+    assert planted_ids(identified) == [0, 1_003, 1_003, 1_004, 1_005, 1_006, 1_007]
+    assert len(identified) == len(sample) + 7
+    assert planted_ids(line_deduped) == [0, 1_003, 1_005, 1_006]
     assert [row.text for row in line_deduped if row.doc_id == 1_006] == [" ".join(prose[300:400])]
     assert planted_ids(near_deduped) == [0, 1_003, 1_006]
     texts, taken = {row.doc_id: row.text for row in near_deduped}, Counter()
