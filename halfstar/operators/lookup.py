@@ -5,11 +5,13 @@ those to one task. So the way of joining depends on the sizes:
 
 - A small table is broadcast by Spark, and nothing is shuffled.
 - A few rows, such as a streaming batch, first narrow a large table down to their own keys.
-- Otherwise one pass finds the popular keys, and those are salted.
+- Otherwise the popular keys are salted. Stored rating tables know theirs, and for others one pass finds them.
+- A table that is stored in buckets stays where it is, and only the rows of its popular keys are broadcast.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -21,6 +23,8 @@ from halfstar.operators.sizing import will_broadcast
 from halfstar.session import shuffle_partitions
 
 SALT = "_salt"
+# The entry in a column's metadata that holds its commonest values.
+_KEY_COUNTS = "halfstar.key_counts"
 # At most this many keys of a column are salted. Milder skew is left to AQE's skew join.
 _MAX_HOT_KEYS = 1000
 # However small the table, a key with fewer rows than this is no burden to a task.
@@ -39,12 +43,8 @@ class HotKeys:
     ways: Mapping[object, int]
 
     def salt(self, rows: DataFrame) -> DataFrame:
-        """Salt the many side by its ids and input partition, which parts even identical rows.
-
-        Neither depends on the order of rows, so a retried task sends each row to the same place again.
-        """
-        ids = [name for name in rows.columns if name.endswith("_id")]
-        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), self._copies()))
+        """Give each row of the many side one of the salts of its key."""
+        return rows.withColumn(SALT, F.pmod(_scatter(rows), self._copies()))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each popular row of the one side once per salt."""
@@ -59,26 +59,56 @@ class HotKeys:
         return copies.otherwise(1)
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A hash of a row's ids and input partition, which parts even identical rows.
+
+    Neither depends on the order of rows, so a retried task sends each row to the same place again.
+    """
+    return F.hash(F.spark_partition_id(), *(name for name in rows.columns if name.endswith("_id")))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
-    """In one pass, the values that would fill half a shuffle partition, each with salts in proportion to its rows."""
-    if not keys:
-        return {}
+    """The values that would fill half a shuffle partition, each with salts in proportion to its rows.
+
+    That takes one pass, or none if all the columns come from :func:`with_key_counts`.
+    """
     partitions = shuffle_partitions(rows.sparkSession)
     most = min(2 * partitions, _MAX_HOT_KEYS)
+    stored = {key: json.loads(text) for key in keys if (text := rows.schema[key].metadata.get(_KEY_COUNTS))}
+
+    def ways(total: int, counts: Sequence[tuple[object, int]]) -> dict[object, int]:
+        shares = {value: count / total for value, count in counts if count >= max(_MIN_HOT_ROWS, total / most)}
+        salts = _SALTS_PER_PARTITION * partitions
+        return {value: 2 ** round(math.log2(share * salts)) for value, share in shares.items()}
+
+    counted = stored | _commonest(rows, [key for key in keys if key not in stored], most)
+    return {key: HotKeys(key, ways(*counted[key])) for key in keys}
+
+
+def with_key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the commonest values of some id columns once, and note them in the columns' metadata.
+
+    The note is stored with the table and survives filters and joins. It decides only how rows are spread over tasks,
+    so a lookup is right even where the note no longer is.
+    """
+    for key, counts in _commonest(rows, keys, _MAX_HOT_KEYS).items():
+        rows = rows.withMetadata(key, rows.schema[key].metadata | {_KEY_COUNTS: json.dumps(counts)})
+    return rows
+
+
+def _commonest(rows: DataFrame, keys: Sequence[str], most: int) -> dict[str, tuple[int, list[tuple[object, int]]]]:
+    """By key, the number of rows, and the values with at least one in ``most`` of them, each with its count."""
+    if not keys:
+        return {}
 
     def leaders(key: str) -> Column:
         counted = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(_COUNTERS_PER_KEY * most))
         return F.struct(counted, F.count_if(F.col(key).isNull()))
 
-    total, *sketches = rows.select(*keys).coalesce(partitions).agg(F.count("*"), *map(leaders, keys)).first()
-
-    def ways(counts: Mapping[object, int]) -> dict[object, int]:
-        shares = {value: count / total for value, count in counts.items() if count >= max(_MIN_HOT_ROWS, total / most)}
-        salts = _SALTS_PER_PARTITION * partitions
-        return {value: 2 ** round(math.log2(share * salts)) for value, share in shares.items()}
-
+    narrow = rows.select(*keys).coalesce(shuffle_partitions(rows.sparkSession))
+    total, *sketches = narrow.agg(F.count("*"), *map(leaders, keys)).first()
     return {
-        key: HotKeys(key, ways({**dict(counted), None: nulls}))
+        key: (total, [(value, count) for value, count in (*counted, (None, nulls)) if count * most >= total])
         for key, (counted, nulls) in zip(keys, sketches, strict=True)
     }
 
@@ -103,3 +133,22 @@ def lookup(rows: DataFrame, how: str = "left", within: Sequence[str] = (), **tab
         else:
             joined = joined.join(table, [*within, key], how)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
+
+
+def lookup_bucketed(rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """A left :func:`lookup` in tables that are stored in buckets by their bigint keys. They are not shuffled.
+
+    Their rows cannot be copied for salts either. So the at most 1,000 rows of the popular keys are broadcast, and
+    the rows that want those pass through random buckets without meeting anything.
+    """
+    joined = rows
+    for key, hot in find_hot_keys(rows, list(tables)).items():
+        table, values = tables[key], tables[key].drop(key).columns
+        is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot.ways if value is not None])
+        ordinary = table.select(F.col(key).alias("_key"), F.struct(*values).alias("_ordinary"))
+        popular = table.where(is_hot).select(key, F.struct(*values).alias("_popular"))
+        routed = joined.withColumn("_route", F.when(is_hot, _scatter(rows)).otherwise(F.col(key)))
+        met = routed.join(ordinary, F.col("_route") == F.col("_key"), "left").join(F.broadcast(popular), key, "left")
+        found = F.when(is_hot, F.col("_popular")).otherwise(F.col("_ordinary"))
+        joined = met.select(*joined.columns, *(found[name].alias(name) for name in values))
+    return joined

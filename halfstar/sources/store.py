@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.operators.lookup import with_key_counts
+from halfstar.operators.sizing import will_broadcast
 from halfstar.sources import files
 
 # A table that is updated by key has this column, with the names of its keys in the column's metadata.
@@ -32,6 +34,8 @@ ROW_VERSION = "_version"
 PUBLISHED_RUNS = "_published"
 
 _SCHEMA_FILE = "_schema.json"
+# A large table with both these columns is stored with their commonest values, which saves each later join a pass.
+_RATING_KEYS = ("user_id", "item_id")
 _COMMITS_PER_PAGE = 32
 
 
@@ -85,8 +89,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, in one step, and return them as stored."""
-        folder = self._write(rows, "snapshot", batch, partition_by)
-        return self.spark.read.load(folder, schema=rows.schema, **self._source).select(*rows.columns)
+        return self._write(rows, "snapshot", batch, partition_by)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` in one step. A batch number that was already written is skipped."""
@@ -142,16 +145,19 @@ class StoredTable:
         for page in reversed(range(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing))):
             yield from map(_Commit.named, reversed(files.list_names(self.spark, self._page(page))))
 
-    def _write(self, rows: DataFrame, kind: str, batch: int | None, partition_by: str | None = None) -> str:
+    def _write(self, rows: DataFrame, kind: str, batch: int | None, partition_by: str | None = None) -> DataFrame:
         version = self.version()
         name = f"{version + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         if batch is not None:
             name += f"-batch-{batch}"
         folder = f"{self.path}/{name}"
         rows.write.save(folder, partitionBy=partition_by, **self._source)
-        files.create_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+        written = self.spark.read.load(folder, schema=rows.schema, **self._source).select(*rows.columns)
+        if kind == "snapshot" and set(_RATING_KEYS) <= set(rows.columns) and not will_broadcast(written):
+            written = with_key_counts(written, _RATING_KEYS)
+        files.create_text(self.spark, f"{folder}/{_SCHEMA_FILE}", written.schema.json())
         files.create_text(self.spark, f"{self._page(version // _COMMITS_PER_PAGE)}/{name}")
-        return folder
+        return written
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:

@@ -10,18 +10,19 @@ from tests.support import sample_dir, write_data_dir
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, because no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # The tests run thousands of tiny jobs, so their fixed costs are kept low.
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-Xms2g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
