@@ -18,17 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import dot, is_usable_vector
-from halfstar.models.als import Blocking, factorize
+from halfstar.models.als import Blocking, Solution, factorize, solution_of
 from halfstar.models.als_block import Shape
 from halfstar.models.folds import FOLDS, SEED, cross_validation_folds
 from halfstar.models.packing import to_lists, unpack_rows
+from halfstar.models.progress import Progress, StoredState
 from halfstar.models.ridge import sum_by_key
-from halfstar.operators.lookup import lookup
+from halfstar.operators.lookup import lookup, lookup_bucketed
 from halfstar.operators.ranking import mark_best
 from halfstar.operators.splits import stack
 from halfstar.sources.tables import small_table
 
 TRAINING_ITERATIONS, TUNING_ITERATIONS = 20, 10
+# The names under which the two fits save their progress.
+SEARCH, TRAINING = "search", "training"
 
 
 class FactorOptions(NamedTuple):
@@ -60,11 +63,15 @@ OPTION_GRID = tuple(FactorOptions(*point) for point in product((10, 20, 30), (0.
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``users``: user_id, p. ``items``: item_id, q. Every vector is ``dim`` finite numbers."""
+    """``users``: user_id, p. ``items``: item_id, q. Every vector is ``dim`` finite numbers.
+
+    If the model ``is_bucketed``, both tables are stored by their ids, and scoring shuffles neither.
+    """
 
     dim: int
     users: DataFrame
     items: DataFrame
+    is_bucketed: bool = False
 
     @classmethod
     def from_features(cls, users: DataFrame, items: DataFrame, dim: int) -> FactorModel:
@@ -85,7 +92,7 @@ class FactorModel:
 
     def estimate(self, rows: DataFrame) -> DataFrame:
         """Add ``estimate``, the dot product; null unless the user and the movie both have a vector."""
-        paired = lookup(rows, user_id=self.users, item_id=self.items)
+        paired = (lookup_bucketed if self.is_bucketed else lookup)(rows, user_id=self.users, item_id=self.items)
         return paired.select(*rows.columns, dot("p", "q", self.dim).alias("estimate"))
 
 
@@ -107,19 +114,15 @@ def train_factors(
     iterations: int = TRAINING_ITERATIONS,
     seed: int = SEED,
     blocking: Blocking | None = None,
+    progress: Progress | None = None,
 ) -> Training:
     """Learn a vector for every user and movie of a stored table of user_id, item_id and residual.
 
     The curve falls out of the normal equations, so it costs no pass over the ratings per iteration.
+    With ``progress`` the fit goes on from where an earlier one with the same residuals and arguments stopped.
     """
-    solution = factorize(residuals.withColumn("fold", F.lit(0)), [options.shape], iterations, seed, blocking=blocking)
-
-    def vectors(packed: DataFrame, key: str, name: str, scale: float) -> DataFrame:
-        unpack = F.arrow_udf(lambda numbers: to_lists(unpack_rows(numbers, options.dim) * scale), "array<float>")
-        return packed.select(key, unpack("numbers").alias(name))
-
-    users = vectors(solution.users, "user_id", "p", options.stretch)
-    items = vectors(solution.items, "item_id", "q", 1 / options.stretch)
+    saves = _saves(progress, TRAINING, residuals, options.shape, iterations, seed)
+    solution = factorize(residuals.withColumn("fold", F.lit(0)), [options.shape], iterations, seed, 1, blocking, saves)
     n_rows, total = _sum_of_squares(residuals)
     squared_error = F.greatest(total - F.col("explained"), F.lit(0.0))
     curve = solution.progress.select(
@@ -129,7 +132,28 @@ def train_factors(
         F.lit(n_rows).cast("bigint").alias("n_rows"),
         F.lit(math.sqrt(total / max(n_rows, 1))).alias("residual_rms"),
     )
-    return Training(FactorModel(options.dim, users, items), curve)
+    return Training(_model_of(solution, options), curve)
+
+
+def unfinished_factors(
+    residuals: DataFrame, options: FactorOptions, iterations: int, seed: int, progress: Progress
+) -> FactorModel | None:
+    """The vectors that :func:`train_factors` has last saved for these arguments, also while it is running."""
+    _, state = _saves(progress, TRAINING, residuals, options.shape, iterations, seed).latest()
+    return None if state is None else _model_of(solution_of(state, 1), options)
+
+
+def _saves(progress: Progress | None, name: str, residuals: DataFrame, *arguments: object) -> StoredState | None:
+    return progress and progress.state(name, residuals.select("user_id", "item_id", "residual"), *arguments)
+
+
+def _model_of(solution: Solution, options: FactorOptions) -> FactorModel:
+    def vectors(packed: DataFrame, key: str, name: str, scale: float) -> DataFrame:
+        unpack = F.arrow_udf(lambda numbers: to_lists(unpack_rows(numbers, options.dim) * scale), "array<float>")
+        return packed.select(key, unpack("numbers").alias(name))
+
+    users = vectors(solution.users, "user_id", "p", options.stretch)
+    return FactorModel(options.dim, users, vectors(solution.items, "item_id", "q", 1 / options.stretch))
 
 
 def tune_factors(
@@ -138,16 +162,19 @@ def tune_factors(
     folds: int = FOLDS,
     iterations: int = TUNING_ITERATIONS,
     seed: int = SEED,
+    blocking: Blocking | None = None,
+    progress: Progress | None = None,
 ) -> DataFrame:
     """Cross-validate a grid: the options, their ``loss``, ``is_best`` and ``residual_rms``.
 
     The loss is the mean RMSE of the held-out folds, where unseen users and movies are estimated as 0.
     All folds and options are trained in one run. Options with the same :attr:`FactorOptions.shape`
-    are trained once and tie; ties go to the smaller options.
+    are trained once and tie; ties go to the smaller options. With ``progress`` a stopped search is resumed.
     """
     shapes = sorted({options.shape for options in grid})
     train, test = cross_validation_folds(residuals.select("user_id", "item_id", "residual"), folds, seed)
-    solution = factorize(train, shapes, iterations, seed, folds)
+    saves = _saves(progress, SEARCH, residuals, shapes, folds, iterations, seed)
+    solution = factorize(train, shapes, iterations, seed, folds, blocking, saves)
     users, items = solution.users.withColumnRenamed("numbers", "p"), solution.items.withColumnRenamed("numbers", "q")
     zero = F.lit(np.zeros(sum(shape.dim for shape in shapes), np.float32).tobytes())
     paired = lookup(test, "left", ["fold"], user_id=users, item_id=items).select(

@@ -37,6 +37,15 @@ class OutputFolder:
     def __truediv__(self, name: str) -> OutputFolder:
         return replace(self, stage=(*self.stage, name))
 
+    def run_for(self, fingerprint: str) -> OutputFolder:
+        """The latest run, resumed, if it was begun for the same fingerprint of its input. Otherwise a new run."""
+        latest = max(map(int, files.list_names(self.spark, f"{self.root}/_runs")), default=None)
+        if files.exists(self.spark, f"{self.root}/_runs/{latest}/{fingerprint}"):
+            return replace(self, resume=True)
+        fresh = replace(self, resume=False, started=time.time_ns())
+        files.make_folder(self.spark, f"{self.root}/_runs/{fresh.started}/{fingerprint}")
+        return fresh
+
     def table(self, name: str) -> StoredTable:
         """The named table of this folder, whether written yet or not."""
         return StoredTable(self.spark, (self / name).path)
