@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,13 +18,26 @@ _TITLE_COLUMNS = ("title", "mean_item_id", "mean_rating")
 
 
 def overview(ratings: DataFrame) -> DataFrame:
-    """One row: the number of ratings, of distinct users and of distinct movies, and the mean."""
-    return ratings.agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("item_id").alias("n_items"),
-        F.avg("rating").alias("mean_rating"),
-    )
+    """One row: the number of ratings, of distinct users and of distinct movies, and the mean.
+
+    Each figure reads only its own column. Two ``count_distinct`` in one aggregation would instead triple every row.
+    """
+    totals = ratings.agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    parts = [totals, count_ids(ratings, "user_id").toDF("n_users"), count_ids(ratings, "item_id").toDF("n_items")]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.agg(*(F.max(name).alias(name) for name in ("n_ratings", "n_users", "n_items", "mean_rating")))
+
+
+def count_ids(rows: DataFrame, key: str) -> DataFrame:
+    """One row: the exact ``count`` of distinct values, null aside, in a column of integers of any size and sign.
+
+    The ids set bits in words of 64, so close ones are shuffled as one. Spark's own bitmaps take 4 kB each, which is
+    far too much where ids are scattered.
+    """
+    value = F.col(key).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+    words = rows.groupBy(F.shiftright(value, 6)).agg(F.bit_or(bit).alias("bits"))
+    return words.agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias("count"))
 
 
 def quality_audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:

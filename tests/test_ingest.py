@@ -14,7 +14,14 @@ from halfstar.plans.exchange import import_predictions
 from halfstar.plans.ingest import ingest_and_split, ingest_archives, load_rating_text, validate_delivery
 from halfstar.queries import sources as queries
 from halfstar.session import settings
-from halfstar.sources.archives import StorageError, StoredFile, archive_passages, read_archive_folder, unpack
+from halfstar.sources.archives import (
+    StorageError,
+    StoredFile,
+    archive_passages,
+    deal_members,
+    read_archive_folder,
+    unpack,
+)
 from halfstar.sources.delimited import read_movie_text
 from halfstar.sources.tables import read_table
 from halfstar.sources.triplets import (
@@ -128,6 +135,16 @@ def test_every_codec_quarantines_damage_but_not_that_of_other_members(spark, tmp
     assert_same_rows(lines.groupBy("archive_id").count(), [(archive_id, 5_000) for archive_id in (5, 6, 7, 8)])
 
 
+def test_members_are_dealt_out_by_size(spark, tmp_path):
+    for number in range(20):
+        lines = 5_000 if number == 7 else 10
+        (tmp_path / f"{number}.zip").write_bytes(zipped(("ratings.dat", "r\n" * lines), ("movies.dat", "m\n" * lines)))
+    archives = read_archive_folder(spark, str(tmp_path))
+    tasks = deal_members(archives, ["ratings.dat", "movies.dat"]).selectExpr("spark_partition_id() AS task", "size")
+    assert sorted(size for _, size in tasks.groupBy("task").sum("size").collect()) == [100] * 6 + [10_080] * 2
+    assert_same_rows(unpack(archives).lines.groupBy("raw_line").count(), [("m", 5_190), ("r", 5_190)])
+
+
 def test_a_member_is_read_once_and_a_storage_failure_is_no_damage():
     content, served = bytes(two_members(zipfile.ZIP_BZIP2)), []
 

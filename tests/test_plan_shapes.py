@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from halfstar.operators.profiles import overview
 from halfstar.queries import biases, features, profiles, splits
 
 
@@ -42,3 +43,10 @@ def test_no_table_is_broadcast_regardless_of_its_size(plan_of, without_broadcast
 @pytest.mark.parametrize("query", [profiles.most_rated_titles, splits.stratified_split, splits.sample_per_movie])
 def test_ranks_and_draws_need_no_window(plan_of, query):
     assert "Window" not in plan_of(query)
+
+
+def test_ids_of_any_size_are_counted_exactly_without_expanding_the_rows(plan_of, table):
+    assert not re.search("Expand|Generate", plan_of(profiles.distinct_counts))
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**32, 2**32 + 64, 2**63 - 1]
+    ratings = table("ratings", [(user, 2**40, 3.0, 0) for user in (*ids, *ids, None)])
+    assert overview(ratings).collect() == [(23, 11, 1, 3.0)]
