@@ -8,6 +8,7 @@ monitored figures from them at any time, also while the job runs.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,10 @@ def ingest_feed(feed: Feed, movies: DataFrame, out: OutputFolder) -> DataFrame:
 def track_item_biases(feed: Feed, out: OutputFolder, lam: float = SHARED_LAMBDA) -> DataFrame:
     """Keep ``item_totals`` current; returns each movie's count, mean and bias.
 
-    Every bias moves with the overall mean, so biases are derived on reading rather than stored.
+    Every bias moves with the overall mean, so biases are derived on reading, with the ``lam`` that is stored beside
+    the totals.
     """
+    _lambda_of(out.table("item_totals")).replace(small_table(out.spark, [(lam,)], "lam double"))
     totals = _running_totals(feed, out, "item_totals", ["item_id"], lambda events: rating_totals(events, "item_id"))
     return _item_biases(totals, lam)
 
@@ -77,12 +80,18 @@ def track_daily_error(feed: Feed, model: BiasModel, out: OutputFolder) -> DataFr
 
 def read_figures(table: StoredTable) -> DataFrame:
     """For the totals of a monitor, what its job would return as of the last batch. Other tables as they are."""
-    figures = {"item_totals": _item_biases, "genre_days": _genre_means, "daily_error": _daily_rmse}
+    stored = _lambda_of(table)
+    item_biases = partial(_item_biases, lam=stored.read().first().lam if stored.exists() else SHARED_LAMBDA)
+    figures = {"item_totals": item_biases, "genre_days": _genre_means, "daily_error": _daily_rmse}
     derive = figures.get(table.path.rpartition("/")[2])
     return derive(table.read()) if derive else table.read()
 
 
-def _item_biases(totals: DataFrame, lam: float = SHARED_LAMBDA) -> DataFrame:
+def _lambda_of(totals: StoredTable) -> StoredTable:
+    return StoredTable(totals.spark, f"{totals.path}_lambda")
+
+
+def _item_biases(totals: DataFrame, lam: float) -> DataFrame:
     bias = shrunk(centered_sum(as_double(overall_mean(totals)[0])), "n_ratings", lam)
     return totals.select("item_id", "n_ratings", mean_rating(), bias.alias("b_i"))
 
