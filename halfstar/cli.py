@@ -5,18 +5,24 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import math
+import time
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.factors import FactorOptions
-from halfstar.models.recommend import recommend
+from halfstar.models.progress import FitStopped
+from halfstar.models.recommend import DEVIATIONS, EXACT, recommend
+from halfstar.models.sweeps import GridModel, fit_grid_model
+from halfstar.models.traits import fit_traits
 from halfstar.operators.features import on_scale
 from halfstar.operators.profiles import quality_audit
 from halfstar.operators.splits import describe_parts, train_test_split
 from halfstar.plans import exchange, exploration, hybrid, ingest, leaderboard, refresh, study, upserts
 from halfstar.plans.hybrid import DEFAULT_SETTINGS, HybridModel, HybridSettings
+from halfstar.plans.promotion import ModelVersions, Version, retrain_and_promote
 from halfstar.session import build_session
 from halfstar.sources.archives import read_archive_folder
 from halfstar.sources.outputs import OutputFolder
@@ -58,6 +64,43 @@ def compare(out: OutputFolder, ratings: DataFrame) -> DataFrame:
     return leaderboard.compare_bias_models(train, test, out).orderBy("model")
 
 
+def significance(out: OutputFolder, ratings: DataFrame) -> DataFrame:
+    """Tell which differences between the seven bias predictors exceed chance."""
+    train, test, _ = train_test_split(ratings)
+    return leaderboard.weigh_differences(train, test, out).orderBy("model_a", "model_b")
+
+
+def sweep(out: OutputFolder, validation: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
+    """Score --validation at every lambda. Without --ratings, the fit that an earlier sweep stored here is used."""
+    model = GridModel.load(out) if ratings is None else fit_grid_model(on_scale(ratings)).store(out)
+    return out.table("lambda_curve").replace(model.on(on_scale(validation)).curve()).orderBy("rmse")
+
+
+def score_movies(out: OutputFolder, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Score every movie of the catalogue, the unrated ones by their genres and decade."""
+    model = fit_traits(on_scale(ratings), movies)
+    return out.make_all(movie_scores=lambda: model.score(movies), trait_weights=lambda: model.weights)[0]
+
+
+def fit(out: OutputFolder, ratings: DataFrame, settings: HybridSettings, minutes: float) -> DataFrame:
+    """Tune and train the hybrid model on all ratings. Run it again to go on from the last finished iteration."""
+    deadline = time.monotonic() + 60 * minutes
+    hybrid.fit_resumably(ratings, out, settings, lambda _name, _iterations: time.monotonic() >= deadline)
+    return out.table("training_curve").read().orderBy("iteration")
+
+
+def retrain(out: OutputFolder, ratings: DataFrame, arrivals: DataFrame, validation: DataFrame) -> DataFrame:
+    """Refit with the newly arrived ratings, and serve the new model only if it predicts --validation better."""
+    retrain_and_promote(ratings, arrivals, validation, out)
+    return out.table("decisions").read().orderBy(F.desc("decision"))
+
+
+def roll_back(out: OutputFolder, version: str) -> DataFrame:
+    """Serve an earlier version of a retrained model again."""
+    ModelVersions(out).make_current(version)
+    return out.table("decisions").read().orderBy(F.desc("decision"))
+
+
 def train(
     out: OutputFolder, ratings: DataFrame, settings: HybridSettings, validation: DataFrame | None = None
 ) -> DataFrame:
@@ -94,14 +137,15 @@ def import_predictions(out: OutputFolder, exported: OutputFolder, answers: str)
     return out.table("report").read()
 
 
-def score(out: OutputFolder, model: HybridModel, requests: DataFrame) -> DataFrame:
+def score(out: OutputFolder, model: HybridModel | Version, requests: DataFrame) -> DataFrame:
     """Predict a rating for every request."""
     return hybrid.score_requests(requests, model.biases, model.factors, out)
 
 
-def recommend_movies(out: OutputFolder, model: HybridModel, ratings: DataFrame) -> DataFrame:
+def recommend_movies(out: OutputFolder, model: HybridModel | Version, ratings: DataFrame, exact: bool) -> DataFrame:
     """List each user's ten best unrated movies."""
-    return out.make("recommendations", lambda: recommend(model.biases, model.factors, on_scale(ratings)))
+    rated, deviations = on_scale(ratings), EXACT if exact else DEVIATIONS
+    return out.make("recommendations", lambda: recommend(model.biases, model.factors, rated, deviations=deviations))
 
 
 def merge_catalogue(out: OutputFolder, movies: DataFrame, movie_lines: DataFrame) -> DataFrame:
@@ -129,7 +173,7 @@ def follow_genres(out: OutputFolder, feed: Feed, movies: DataFrame) -> DataFrame
     return monitors.track_genre_days(feed, movies, out)
 
 
-def follow_error(out: OutputFolder, feed: Feed, model: HybridModel) -> DataFrame:
+def follow_error(out: OutputFolder, feed: Feed, model: HybridModel | Version) -> DataFrame:
     """Watch a bias model's daily error and coverage."""
     return monitors.track_daily_error(feed, model.biases, out)
 
@@ -139,7 +183,7 @@ def follow_biases(out: OutputFolder, feed: Feed, ratings: DataFrame) -> DataFram
     return refresh.refresh_biases(ratings, feed, out)
 
 
-def follow_factors(out: OutputFolder, feed: Feed, model: HybridModel) -> DataFrame:
+def follow_factors(out: OutputFolder, feed: Feed, model: HybridModel | Version) -> DataFrame:
     """Keep a trained model's biases and vectors learning from the feed."""
     return factor_updates.track_factors(feed, model.biases, model.factors, model.residuals, out, model.options)
 
@@ -151,7 +195,13 @@ JOBS = {
     "first-look": first_look,
     "explore": explore,
     "compare": compare,
+    "significance": significance,
+    "sweep": sweep,
+    "score-movies": score_movies,
     "train": train,
+    "fit": fit,
+    "retrain": retrain,
+    "roll-back": roll_back,
     "study": run_study,
     "study-ratings": study_ratings,
     "export-triplets": export_triplets,
@@ -174,22 +224,30 @@ _INPUT_HELP = {
     "archives": "a folder of zip files, or a *.parquet table of them",
     "ratings": "a table of user_id, item_id, rating and ts",
     "validation": "a table of ratings that are only scored",
+    "arrivals": "a table of newer ratings, such as the events of a follow-events job",
     "movies": "a table of item_id, title and genres",
     "movie_lines": "a table of line_id and raw_line",
     "requests": "a table of request_id, user_id and item_id",
-    "model": "the output folder of a train job",
+    "model": "the output folder of a train, fit or retrain job",
+    "version": "the name of a folder below versions, as the decisions list it",
     "feed": "the folder that Parquet files of rating events are delivered to",
     "exported": "the output folder of an export-triplets job",
     "answers": "a folder with one file of numbers for each score file, under the same name",
 }
+_SWITCH_HELP = {
+    "tune_lambda": "use the lambda that tests best instead of --lam",
+    "exact": "miss no movie, at several times the cost",
+}
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.name == "settings":
         _add_settings(command)
-    elif parameter.name == "tune_lambda":
-        command.add_argument(flag, action="store_true", help="use the lambda that tests best instead of --lam")
+    elif parameter.name in _SWITCH_HELP:
+        command.add_argument(flag, action="store_true", help=_SWITCH_HELP[parameter.name])
+    elif parameter.name == "minutes":
+        command.add_argument(flag, type=float, default=math.inf, help="stop at the first save after so many minutes")
     else:
         command.add_argument(flag, required=parameter.default is not None, help=_INPUT_HELP[parameter.name])
     if parameter.name == "archives":
@@ -211,18 +269,19 @@ def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> ob
         grid = [FactorOptions(*point) for point in product(options.dims, options.penalties, options.penalties)]
         return HybridSettings(**{setting: vars(options).get(setting, grid) for setting in vars(DEFAULT_SETTINGS)})
     given = getattr(options, name)
-    if given is None or name in ("tune_lambda", "answers"):
+    if given is None or name in (*_SWITCH_HELP, "answers", "minutes", "version"):
         return given
     if name == "feed":
         return Feed(given, options.every)
     if name == "exported":
         return OutputFolder(spark, given.rstrip("/"))
     if name == "model":
-        return hybrid.load_model(OutputFolder(spark, given))
+        folder = OutputFolder(spark, given.rstrip("/"))
+        return ModelVersions(folder).current() or hybrid.load_model(folder)
     if name == "archives" and not given.rstrip("/").endswith(".parquet"):
         return read_archive_folder(spark, given, options.through_spark)
-    kinds = {"archives": "rating_archives", "validation": "ratings", "requests": "score_requests"}
-    return read_input(spark, given, kinds.get(name, name))
+    kinds = {"archives": "rating_archives", "requests": "score_requests"}
+    return read_input(spark, given, "ratings" if name in ("validation", "arrivals") else kinds.get(name, name))
 
 
 def _inputs(job: str) -> list[inspect.Parameter]:
@@ -256,5 +315,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     else:
         names = [parameter.name for parameter in _inputs(options.job)]
         out = OutputFolder(spark, options.output.rstrip("/"), getattr(options, "resume", False))
-        result = JOBS[options.job](out, **{name: _argument(spark, name, options) for name in names})
+        try:
+            result = JOBS[options.job](out, **{name: _argument(spark, name, options) for name in names})
+        except FitStopped as stop:
+            raise SystemExit(f"{stop} Run the same command again to go on.") from None
     result.show(truncate=60)

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models import backtest, bias, evaluation, refinements, sweeps
+from halfstar.models import backtest, bias, evaluation, refinements, sweeps, traits
 from halfstar.models.bias import ITEM_LAMBDA, USER_LAMBDA, fit_biases, fit_item_biases
 from halfstar.operators.lookup import lookup
-from halfstar.operators.splits import train_test_split
+from halfstar.operators.splits import stack, train_test_split
 from halfstar.operators.totals import as_totals
 from halfstar.plans.hybrid import store_biases
-from halfstar.plans.leaderboard import compare_bias_models
-from halfstar.queries.inputs import catalogue, history, new_output, probe
+from halfstar.plans.leaderboard import compare_bias_models, weigh_differences
+from halfstar.queries.inputs import arrivals, catalogue, history, new_output, probe
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 
 
@@ -92,6 +92,13 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.best_point(sweep_shared_lambda(spark, data_dir))
 
 
+def lambda_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error at each shared lambda on the probe and on the later feed, both from one stored fit."""
+    model = sweeps.fit_grid_model(history(spark, data_dir)).store(new_output(spark))
+    test_sets = {"probe": probe(spark, data_dir), "feed": arrivals(spark, data_dir)}
+    return stack("test_set", {name: model.on(rows).curve() for name, rows in test_sets.items()})
+
+
 def cross_validated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold error of both biases at each shared lambda."""
     return sweeps.cross_validate_lambda(history(spark, data_dir))
@@ -103,6 +110,18 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_bias_models(train, test, new_output(spark)).drop("n_scored")
 
 
+def leaderboard_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of those seven predictors, the gain in squared error and whether it exceeds chance."""
+    train, test, _ = train_test_split(history(spark, data_dir))
+    return weigh_differences(train, test, new_output(spark))
+
+
+def cold_start_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A score for every catalogue movie, from its genres and decade and, if it has any, its own ratings."""
+    movies = catalogue(spark, data_dir)
+    return traits.fit_traits(history(spark, data_dir), movies).score(movies)
+
+
 def alternating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bias after one pass and after ten."""
     return refinements.alternating_biases(history(spark, data_dir))

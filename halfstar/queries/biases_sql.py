@@ -1,6 +1,7 @@
 """DuckDB statements for the results of :mod:`halfstar.queries.biases`."""
 
 from halfstar.queries.inputs_sql import (
+    EVENTS,
     GENRE,
     HISTORY,
     MODEL_TERMS,
@@ -16,7 +17,7 @@ _FITTED = f"{HISTORY}, {PROBE}, {biases('history')}"
 _GRID = "(SELECT step / 4 AS lam FROM range(41) AS steps(step))"
 
 
-def _errors(train: str, test: str, lambdas: str) -> str:
+def _row_errors(train: str, test: str, lambdas: str) -> str:
     """A query that refits for each ``lam_item`` and ``lam_user`` of ``lambdas``. Null leaves the term out."""
     return f"""
     WITH points AS (SELECT row_number() OVER (ORDER BY lam_item, lam_user) AS point, * FROM ({lambdas})),
@@ -27,9 +28,14 @@ def _errors(train: str, test: str, lambdas: str) -> str:
     users AS (
         SELECT point, user_id, coalesce(sum(rating - mu - b_i) / (count(*) + lam_user), 0) AS b_u
         FROM {train} JOIN items USING (item_id) JOIN points USING (point), mean GROUP BY point, user_id, lam_user)
-    SELECT lam_item, lam_user, count(*) AS n_scored, sqrt(avg((rating - mu - b_i - b_u) ^ 2)) AS rmse
-    FROM {test} JOIN items USING (item_id) JOIN users USING (point, user_id) JOIN points USING (point), mean
-    GROUP BY ALL"""
+    SELECT points.*, tested.*, rating - mu - b_i - b_u AS miss
+    FROM {test} tested JOIN items USING (item_id) JOIN users USING (point, user_id) JOIN points USING (point), mean"""
+
+
+def _errors(train: str, test: str, lambdas: str) -> str:
+    return f"""
+    SELECT lam_item, lam_user, count(*) AS n_scored, sqrt(avg(miss ^ 2)) AS rmse
+    FROM ({_row_errors(train, test, lambdas)}) GROUP BY ALL"""
 
 
 def _grid(item: str, user: str) -> str:
@@ -90,6 +96,12 @@ SWEEP_SHARED_LAMBDA = f"WITH {HISTORY}, {PROBE} {_curve(_errors('history', 'prob
 
 BEST_LAMBDA = f"SELECT lam, n_scored, rmse FROM ({SWEEP_SHARED_LAMBDA}) WHERE is_best"
 
+LAMBDA_DRIFT = f"""
+WITH {HISTORY}, {EVENTS}
+SELECT *, 'probe' AS test_set FROM ({SWEEP_SHARED_LAMBDA})
+UNION ALL SELECT *, 'feed' FROM ({_curve(_errors("history", "feed", _grid("lam", "lam")))})
+"""
+
 _FOLD_ERRORS = " UNION ALL ".join(
     f"({_errors(f'(FROM folded WHERE fold <> {fold})', f'(FROM folded WHERE fold = {fold})', _grid('lam', 'lam'))})"
     for fold in range(5)
@@ -124,6 +136,29 @@ SELECT * EXCLUDE (n_scored) FROM (
     UNION ALL SELECT 7, 'both offsets, shrunk by one shared lambda', * FROM ({_best("lam", "lam")}))
 """
 
+LEADERBOARD_SIGNIFICANCE = f"""
+WITH {HISTORY}, {train_test("history")},
+models AS MATERIALIZED (SELECT model, lam_item, lam_user FROM ({MODEL_LEADERBOARD})),
+numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM test),
+misses AS (
+    SELECT model, row_id, user_id, miss
+    FROM ({_row_errors("train", "numbered", "SELECT DISTINCT lam_item, lam_user FROM models")}) e
+    JOIN models m ON e.lam_item IS NOT DISTINCT FROM m.lam_item AND e.lam_user IS NOT DISTINCT FROM m.lam_user),
+paired AS (
+    SELECT a.model AS model_a, b.model AS model_b, a.user_id, a.miss ^ 2 AS square_a, b.miss ^ 2 AS square_b,
+           a.miss ^ 2 - b.miss ^ 2 AS d, avg(a.miss ^ 2 - b.miss ^ 2) OVER (PARTITION BY a.model, b.model) AS gain
+    FROM misses a JOIN misses b ON a.row_id = b.row_id AND a.model < b.model),
+per_user AS (
+    SELECT model_a, model_b, gain, count(*) AS n, sum(square_a) AS sum_a, sum(square_b) AS sum_b, sum(d - gain) AS t
+    FROM paired GROUP BY model_a, model_b, gain, user_id)
+SELECT *, CASE WHEN gain > 1.96 * std_error + 1e-9 THEN model_b WHEN -gain > 1.96 * std_error + 1e-9 THEN model_a END
+          AS winner
+FROM (
+    SELECT model_a, model_b, sum(n)::BIGINT AS n_scored, count(*) AS n_users, sqrt(sum(sum_a) / sum(n)) AS rmse_a,
+           sqrt(sum(sum_b) / sum(n)) AS rmse_b, gain, if(count(*) > 1, sqrt(sum(t ^ 2)) / sum(n), NULL) AS std_error
+    FROM per_user GROUP BY model_a, model_b, gain)
+"""
+
 _PASSES = ", ".join(
     f"""items_{number} AS (
         SELECT item_id, sum(centered - coalesce(bias, 0)) / (count(*) + 4.75) AS bias

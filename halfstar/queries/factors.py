@@ -1,26 +1,40 @@
 """Queries that train factor models, or score with vectors that were trained elsewhere."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import fit_biases, fit_item_biases
-from halfstar.models.factors import FactorModel, train_factors, tune_factors
+from halfstar.models.factors import (
+    SEARCH,
+    TRAINING,
+    TRAINING_ITERATIONS,
+    TUNING_ITERATIONS,
+    FactorModel,
+    train_factors,
+    tune_factors,
+)
 from halfstar.models.fold_in import fold_in_users
-from halfstar.models.recommend import EXACT, recommend
+from halfstar.models.progress import FitStopped
+from halfstar.models.recommend import recommend
 from halfstar.operators.lookup import lookup
 from halfstar.operators.splits import train_test_split
 from halfstar.operators.totals import as_totals
-from halfstar.plans.hybrid import fit_and_score, score_requests, store_factors
+from halfstar.plans.hybrid import factors_so_far, fit_and_score, fit_resumably, score_requests, store_factors
 from halfstar.plans.list_quality import evaluate_lists
+from halfstar.plans.promotion import retrain_and_promote
 from halfstar.plans.study import run_study, study_ratings
-from halfstar.queries.inputs import catalogue, history, new_output, probe
-from halfstar.sources.scratch import materialize
+from halfstar.queries.inputs import arrivals, catalogue, history, new_output, probe
+from halfstar.sources.outputs import OutputFolder
+from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import read_table
 from halfstar.sources.triplets import parse_triplet_lines
 from halfstar.streaming.feed import screen_events
 
 # The length of the vectors in the user_factors and movie_factors tables.
 DELIVERED_DIM = 10
+_HALFWAY = ((SEARCH, TUNING_ITERATIONS // 2), (TRAINING, TRAINING_ITERATIONS // 2))
 
 
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +62,27 @@ def factor_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_factors(_residuals(spark, data_dir)).curve
 
 
+def resumable_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and train with a stop halfway through each: the winning options, and the vectors at the last stop and end.
+
+    Every run is given only the ratings and the folder.
+    """
+    folder = scratch_path(spark)
+    for _ in _HALFWAY:
+        with suppress(FitStopped):
+            fit_resumably(history(spark, data_dir), OutputFolder(spark, folder), should_stop=lambda *at: at in _HALFWAY)
+    stopped = factors_so_far(OutputFolder(spark, folder)).to_table().withColumnRenamed("features", "stopped_features")
+    model = fit_resumably(history(spark, data_dir), OutputFolder(spark, folder))
+    options = (F.lit(value).alias(name) for name, value in model.options._asdict().items())
+    both = model.factors.to_table().join(stopped, ["side", "key_id"])
+    return both.select("side", "key_id", *options, "stopped_features", "features")
+
+
+def retraining_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit on the history and the feed: both models' predictions of the probe, and whether the new one is promoted."""
+    return retrain_and_promote(*(read(spark, data_dir) for read in (history, arrivals, probe)), new_output(spark))
+
+
 def factor_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered vectors' estimate of the residual of every score request."""
     return _delivered_factors(spark, data_dir).estimate(read_table(spark, data_dir, "score_requests"))
@@ -78,9 +113,9 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user with a delivered vector, the ten unrated movies with the highest hybrid prediction."""
+    """For each user with a delivered vector, the ten unrated movies found to have the highest hybrid prediction."""
     ratings = history(spark, data_dir)
-    return recommend(fit_biases(ratings), _delivered_factors(spark, data_dir), ratings, deviations=EXACT)
+    return recommend(fit_biases(ratings), _delivered_factors(spark, data_dir), ratings)
 
 
 def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ LEFT JOIN item_bias USING (item_id) LEFT JOIN user_bias USING (user_id)
 LEFT JOIN item_vectors USING (item_id) LEFT JOIN user_vectors USING (user_id), overall
 """
 
-RECOMMEND_UNSEEN_MOVIES = f"""
+# The two queries on top lists prune their search. These statements give the lists of scoring every pair.
+EXACT_RECOMMENDATIONS = f"""
 WITH {HISTORY}, {biases("history")}, {_VECTORS},
 candidates AS (
     SELECT user_id, item_id, mu + coalesce(b_u, 0) AS base, coalesce(b_i, 0) + ({_DOT}) AS merit
@@ -41,7 +42,7 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY merit DESC, it
 FROM candidates ANTI JOIN history USING (user_id, item_id) QUALIFY position <= 10
 """
 
-RECOMMENDATION_QUALITY = f"""
+EXACT_LIST_QUALITY = f"""
 WITH {HISTORY}, {biases("history")}, {_VECTORS},
 candidates AS (
     SELECT * FROM (

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators.features import on_scale
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import scratch_path
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import RATING_COLUMNS, read_table
+from halfstar.streaming.feed import screen_events
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,12 @@ def probe(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_scale(read_table(spark, data_dir, "probe_ratings"))
 
 
+def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that came in after the history: every usable event of the feed, once."""
+    events = screen_events(read_table(spark, data_dir, "rating_feed")).accepted
+    return events.select("event_id", *RATING_COLUMNS).distinct().drop("event_id")
+
+
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies."""
     return read_table(spark, data_dir, "movies")

@@ -4,6 +4,7 @@ import logging
 import random
 import tracemalloc
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import RATING_SCALE
-from halfstar.models import als_block
+from halfstar.models import als_block, shared_vectors
 from halfstar.models.als import Blocking, block_cells, choose_blocking, with_loads
 from halfstar.models.als_block import initial_vectors
 from halfstar.models.bias import fit_biases
@@ -20,13 +21,14 @@ from halfstar.models.factors import OPTION_GRID, FactorModel, FactorOptions, bes
 from halfstar.models.fold_in import fit_vectors
 from halfstar.models.folds import SEED, cross_validation_folds
 from halfstar.models.recommend import EXACT, recommend
+from halfstar.plans.list_quality import evaluate_lists
 from halfstar.queries import factors as queries
-from halfstar.queries.factors_sql import RECOMMEND_UNSEEN_MOVIES
+from halfstar.queries.factors_sql import EXACT_LIST_QUALITY, EXACT_RECOMMENDATIONS
 from halfstar.queries.inputs import history, probe
 from halfstar.session import settings
 from halfstar.sources.scratch import RollingCheckpoint, materialize
 from halfstar.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, connect_duckdb
 
 RESIDUALS = "user_id bigint, item_id bigint, residual double"
 
@@ -64,8 +66,8 @@ def brute_force_als(rows, options, iterations):
 
 @pytest.mark.parametrize(
     "blocking",
-    [Blocking(2, 10**6), Blocking(5, 12), Blocking(3, 0), Blocking(200, 12)],
-    ids=["none busy", "some busy", "all busy", "more blocks than tasks"],
+    [Blocking(2, 10**6), Blocking(5, 12), Blocking(3, 0), Blocking(200, 12), Blocking(5, 12, shared_bytes=300)],
+    ids=["none busy", "some busy", "all busy", "more blocks than tasks", "some broadcast"],
 )
 def test_training_and_its_curve_equal_brute_force(spark, table, blocking):
     rows, options = skewed_residuals(), FactorOptions(dim=4, user_l2=0.02, item_l2=0.3)
@@ -125,6 +127,24 @@ def test_very_many_busy_partners_take_little_memory_and_the_shorter_message(part
     assert peak < 64 * 1024**2
 
 
+def test_the_broadcast_keeps_to_its_budget_and_takes_its_vectors_out_of_the_shuffle(table):
+    loads = table("fold int, item_id bigint, item_load bigint", [(0, item, 40 // (item + 1)) for item in range(40)])
+    assert sorted(shared_vectors.most_wanted(loads, 8, 30, 3 * 132).collect()) == [(0, 0), (0, 1), (0, 2)]
+    assert shared_vectors.most_wanted(loads, 8, 30, 10**9).count() == 8
+
+    # Each of 50 movies goes to 20 blocks, and 40 of them are broadcast.
+    shapes, (key, block) = [als_block.Shape(30, 0.1)], np.divmod(np.arange(1_000), 20)
+    cells = {"block": 0, "key": key, "partner": block, "partner_block": block, "is_relayed": False, "count": 1}
+    columns = {name: np.broadcast_to(values, 1_000).copy() for name, values in (cells | {"sum": np.float32(1)}).items()}
+    whole = list(als_block.start(shapes, SEED, als_block.arrange([pa.record_batch(columns)])))
+    shared = SimpleNamespace(value={0: (np.arange(40), initial_vectors(np.arange(40), 30, SEED))})
+    before, after = (
+        sum(batch[name].buffers()[2].size for batch in messages for name in ("keys", "numbers"))
+        for messages in (whole, shared_vectors.by_reference(shared, 20, whole))
+    )
+    assert (before, after) == (1_000 * 128, 200 * 128 + 800 * 12)
+
+
 def test_a_half_step_shuffles_only_messages(table, monkeypatch):
     plans, advance = [], RollingCheckpoint.advance
 
@@ -150,7 +170,8 @@ def test_penalties_must_be_positive(table):
         train_factors(table(RESIDUALS, []), FactorOptions(user_l2=0.0))
 
 
-def test_tuning_equals_brute_force(table):
+@pytest.mark.parametrize("blocking", [None, Blocking(3, 50, shared_bytes=1_500)], ids=["shuffled", "some broadcast"])
+def test_tuning_equals_brute_force(table, blocking):
     residuals = table(RESIDUALS, skewed_residuals())
     grid = [FactorOptions(2, 0.05, 0.5), FactorOptions(2, 0.5, 0.05), FactorOptions(5, 0.05, 0.05)]
     folded = cross_validation_folds(residuals, folds=3).test.collect()
@@ -164,7 +185,7 @@ def test_tuning_equals_brute_force(table):
             errors.append(np.sqrt(np.mean(np.square(misses))))
         return np.mean(errors)
 
-    tuning = tune_factors(residuals, grid, folds=3, iterations=2)
+    tuning = tune_factors(residuals, grid, folds=3, iterations=2, blocking=blocking)
     losses = {options: loss(options) for options in grid}
     assert {row[:3]: row.loss for row in tuning.collect()} == pytest.approx(losses, rel=1e-4)
     assert best_options(tuning) == min(grid, key=lambda options: round(losses[options], 9))
@@ -244,7 +265,28 @@ def test_skipping_tiles_loses_no_recommendation(spark, request, data, tile_size)
     users, items = (read_table(spark, data_dir, name) for name in ("user_factors", "movie_factors"))
     factors = FactorModel.from_features(users, items, 10)
     lists = recommend(fit_biases(ratings), factors, ratings, tile_size=tile_size, deviations=EXACT)
-    assert_matches_sql(lists, RECOMMEND_UNSEEN_MOVIES, data_dir)
+    assert_matches_sql(lists, EXACT_RECOMMENDATIONS, data_dir)
+
+
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
+def test_exact_lists_are_judged_as_in_sql(spark, request, out, data):
+    data_dir = request.getfixturevalue(data)
+    ratings, factors = history(spark, data_dir), queries._delivered_factors(spark, data_dir)
+    lists = evaluate_lists(fit_biases(ratings), factors, ratings, probe(spark, data_dir), out, deviations=EXACT)
+    assert_matches_sql(lists, EXACT_LIST_QUALITY, data_dir)
+
+
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
+def test_the_ready_made_lists_miss_hardly_a_movie(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    with connect_duckdb(data_dir) as connection:
+        exact = {(user, item): score for user, _, item, score in connection.sql(EXACT_RECOMMENDATIONS).fetchall()}
+    found = {(user, item): score for user, _, item, score in queries.recommend_unseen_movies(spark, data_dir).collect()}
+    assert len(found) == len(exact) and len(found.keys() & exact.keys()) >= 0.99 * len(exact)
+    assert all(found[pair] == pytest.approx(exact[pair]) for pair in found.keys() & exact.keys())
+    judged = queries.recommendation_quality(spark, data_dir).where("method = 'hybrid'").collect()
+    listed = [(row.user_id, item) for row in judged for item in row["items"]]
+    assert sum(pair in exact for pair in listed) >= 0.99 * len(listed)
 
 
 def checked_share(biases, factors, ratings, caplog):

@@ -7,10 +7,13 @@ from collections import defaultdict
 from statistics import fmean, stdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.functions.scale import RATING_SCALE
+from halfstar.models.significance import paired_comparisons
+from halfstar.models.sweeps import GridModel, fit_grid_model
 from halfstar.queries import biases, factors, profiles
-from tests.plain_models import bias_errors, rmse, shrunk_means
+from tests.plain_models import bias_errors, bias_rmse, rmse, shrunk_means
 from tests.support import assert_same_rows, write_data_dir
 
 # Midsummer of 2001, 2002 and 2003, in epoch seconds.
@@ -151,3 +154,53 @@ def test_backtest_by_year(spark, tmp_path):
         biases.backtest_by_year(spark, write_data_dir(tmp_path, ratings=ratings)),
         [(2001, 0, 2, 0, None, None), (2003, 2, 2, 1, rmse([warm, cold]), warm)],
     )
+
+
+def test_a_stored_sweep_scores_any_test_set_without_the_training_ratings(spark, table, out, tmp_path):
+    path = tmp_path / "train"
+    table("ratings", TRAIN).write.parquet(str(path))
+    fit_grid_model(spark.read.parquet(str(path)), grid=(0.0, 2.5)).store(out)
+    model = GridModel.load(out)
+    for test in (PROBE, drawn_ratings(3, 40)):
+        curve = model.on(table("ratings", test)).curve()
+        assert all(out.path in file for file in curve.inputFiles())
+        assert_same_rows(curve.select("lam", "rmse"), [(lam, bias_rmse(TRAIN, test, lam, lam)) for lam in (0.0, 2.5)])
+
+
+def test_further_ratings_merge_into_the_sums_of_their_users(table):
+    # The mean is 3 and the movie has no bias. User 1 then has the sum 2 + 2, and the new user 3 has -2.
+    model = fit_grid_model(table("ratings", [(1, 1, 5.0, 0), (2, 1, 1.0, 0)]), grid=(0.0, 2.0))
+    merged = model.with_ratings(table("ratings", [(1, 1, 5.0, 0), (3, 1, 1.0, 0), (3, 404, 5.0, 0)]))
+    curve = merged.on(table("ratings", [(1, 1, 5.0, 0), (3, 1, 1.0, 0)])).curve()
+    assert_same_rows(curve, [(0.0, 2, 0.0, True), (2.0, 2, rmse([2 - 4 / 4, -2 + 2 / 3]), False)])
+
+
+def test_a_lead_that_comes_from_one_busy_user_is_not_significant(table):
+    # Model 2 is right for the busy user only, model 3 a little better for everyone, and model 4 is model 1 again.
+    rows = table("user_id bigint, busy double", [(0, 0.0)] * 2 + [(1, 1.0), (2, 1.0)])
+    errors = {1: F.lit(1.0), 2: F.col("busy"), 3: F.lit(0.5), 4: F.lit(1.0)}
+    found = paired_comparisons(rows, errors).where("model_a = 1").drop("model_a", "n_scored", "n_users", "rmse_a")
+    expected = [(2, math.sqrt(0.5), 0.5, math.sqrt(1.5) / 4, None), (3, 0.5, 0.75, 0.0, 3), (4, 1.0, 0.0, 0.0, None)]
+    assert_same_rows(found, expected)
+    alone = paired_comparisons(rows.where("user_id = 0"), errors).select("std_error", "winner")
+    assert_same_rows(alone, [(None, None)] * 6)
+
+
+def test_list_quality_and_its_summary(spark, tmp_path, out, monkeypatch):
+    def vector(first):
+        return [first] + [0.0] * 9
+
+    # User 1 has seen movie 4 and likes movie 3, which is the least rated, has the middle bias and suits them best.
+    data_dir = write_data_dir(
+        tmp_path,
+        ratings=[(9, 1, 2.0, 0)] * 3 + [(9, 2, 4.5, 0)] * 2 + [(9, 3, 3.0, 0), (1, 4, 3.0, 0)],
+        probe_ratings=[(1, 3, 4.0, 0), (1, 3, 5.0, 0), (1, 2, 3.5, 0), (1, 4, 5.0, 0)],
+        user_factors=[(1, vector(1.0)), (2, vector(1.0))],
+        movie_factors=[(1, vector(1.0)), (2, vector(-1.0)), (3, vector(2.0)), (4, vector(9.0))],
+    )
+    monkeypatch.setattr(factors, "new_output", lambda _: out)
+    lists = {"popular": ([1, 2, 3], 0.5), "bias": ([2, 3, 1], 1 / math.log2(3)), "hybrid": ([3, 1, 2], 1.0)}
+    expected = [(1, method, items, 1, 1, ndcg) for method, (items, ndcg) in lists.items()]
+    assert_same_rows(factors.recommendation_quality(spark, data_dir), expected)
+    summary = [(method, 1, 0.1, 1.0, ndcg) for method, (_, ndcg) in lists.items()]
+    assert_same_rows(out.table("list_quality").read(), summary)
