@@ -47,7 +47,7 @@ class TraitModel(NamedTuple):
     totals: DataFrame
 
     def score(self, movies: DataFrame) -> DataFrame:
-        """``item_id``, ``n_ratings``, ``trait_score`` and ``score`` of any movies. A model of no ratings gives no rows."""
+        """``item_id``, ``n_ratings``, ``trait_score`` and ``score`` of any movies; no rows if nothing was rated."""
         weighed = lookup(movies.select("item_id", F.explode(movie_traits()).alias("trait")), trait=self.weights)
         trait_score = as_double(self.mu) + F.coalesce(F.sum("weight"), F.lit(0.0))
         scored = weighed.groupBy("item_id").agg(trait_score.alias("trait_score")).dropna(subset="trait_score")
@@ -58,7 +58,7 @@ class TraitModel(NamedTuple):
 
 
 def movie_traits() -> Column:
-    """``all``, one ``genre:`` for each distinct label exactly as written, and the ``decade:`` if the title has a year."""
+    """``all``, one ``genre:`` for each distinct label as written, and the ``decade:`` if the title has a year."""
     labels = F.array_remove(F.array_distinct(genre_list(F.coalesce("genres", F.lit("")))), "")
     decade = F.concat(F.lit("decade:"), (F.floor(release_year(F.col("title")) / 10) * 10).cast("string"))
     genres = F.transform(labels, lambda label: F.concat(F.lit("genre:"), label))
