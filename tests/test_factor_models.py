@@ -4,6 +4,7 @@ import logging
 import random
 import tracemalloc
 from collections import defaultdict
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -20,6 +21,7 @@ from halfstar.models.bias import fit_biases
 from halfstar.models.factors import OPTION_GRID, FactorModel, FactorOptions, best_options, train_factors, tune_factors
 from halfstar.models.fold_in import fit_vectors
 from halfstar.models.folds import SEED, cross_validation_folds
+from halfstar.models.movie_tree import build_tree
 from halfstar.models.recommend import EXACT, recommend
 from halfstar.plans.list_quality import evaluate_lists
 from halfstar.queries import factors as queries
@@ -258,13 +260,16 @@ def test_fold_in_equals_brute_force(spark, request, data):
     assert_same_rows(queries.fold_in_new_users(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("data", "tile_size"), [("medium_dir", 32), ("awkward_dir", 3)])
-def test_skipping_tiles_loses_no_recommendation(spark, request, data, tile_size):
+@pytest.mark.parametrize(
+    ("data", "tile_size", "fan_out"),
+    [("medium_dir", 32, 256), ("medium_dir", 32, 5), ("awkward_dir", 3, 256), ("awkward_dir", 3, 4)],
+)
+def test_skipping_tiles_loses_no_recommendation(spark, request, data, tile_size, fan_out):
     data_dir = request.getfixturevalue(data)
     ratings = history(spark, data_dir)
     users, items = (read_table(spark, data_dir, name) for name in ("user_factors", "movie_factors"))
     factors = FactorModel.from_features(users, items, 10)
-    lists = recommend(fit_biases(ratings), factors, ratings, tile_size=tile_size, deviations=EXACT)
+    lists = recommend(fit_biases(ratings), factors, ratings, tile_size=tile_size, deviations=EXACT, fan_out=fan_out)
     assert_matches_sql(lists, EXACT_RECOMMENDATIONS, data_dir)
 
 
@@ -289,10 +294,10 @@ def test_the_ready_made_lists_miss_hardly_a_movie(spark, request, data):
     assert sum(pair in exact for pair in listed) >= 0.99 * len(listed)
 
 
-def checked_share(biases, factors, ratings, caplog):
+def checked_share(biases, factors, ratings, caplog, **options):
     """The percentage of pairs that the default recommendation scores, once brute force has confirmed its lists."""
     with caplog.at_level(logging.INFO, "halfstar.models.recommend"):
-        lists = recommend(biases, factors, ratings).toPandas()
+        lists = recommend(biases, factors, ratings, **options).toPandas()
     users = factors.users.join(biases.users, "user_id", "left").fillna(0).toPandas().set_index("user_id")
     items = factors.items.join(biases.items, "item_id", "left").fillna(0).toPandas().set_index("item_id")
     scores = np.stack(users.p).astype(float) @ np.stack(items.q).T + biases.mu
@@ -324,3 +329,30 @@ def test_movies_of_equal_length_and_bias_are_pruned_by_direction(table, caplog):
     factors = FactorModel.from_features(table("user_factors", rows[:200]), table("movie_factors", rows), 6)
     ratings = table("ratings", [(0, 0, 3.0, 0)])
     assert checked_share(fit_biases(ratings), factors, ratings, caplog) < 50
+
+
+def test_a_deeper_tree_scores_a_smaller_share_of_a_larger_catalogue(table, caplog):
+    rows = list(enumerate(np.random.default_rng(5).normal(size=(40_000, 5)).tolist()))
+    ratings = table("ratings", [(0, 0, 3.0, 0)])
+    small, large = (
+        FactorModel.from_features(table("user_factors", rows[:100]), table("movie_factors", rows[:size]), 5)
+        for size in (2_500, 40_000)
+    )
+    share = partial(checked_share, fit_biases(ratings), ratings=ratings, caplog=caplog, tile_size=64, fan_out=12)
+    assert 4 * share(large) < share(small)
+
+
+def test_nodes_and_tiles_stay_bounded_when_a_third_of_the_movies_are_equal(spark, table, without_broadcasts):
+    points = np.random.default_rng(6).normal(size=(3_000, 3)) * (np.arange(3_000) % 3 > 0)[:, None]
+    movies = table("item_id bigint, point array<double>", enumerate(points.tolist()))
+    tree = build_tree(movies, 3_000, np.eye(3), tile_size=100, fan_out=8)
+    assert len(tree.levels) == 2
+    for level in tree.levels:
+        nodes = level.groupBy("node").agg(F.count("*"), F.sum("size")).collect()
+        assert max(children for _, children, _ in nodes) <= 8 and sum(size for _, _, size in nodes) == 3_000
+    tiles = dict(tree.movies.groupBy("tile").count().collect())
+    assert max(tiles.values()) < 130 and sum(tiles.values()) == 3_000
+
+    user = table("user_id bigint, point array<float>, bar double", [(1, [1.0, 1.0, 1.0], 0.0)])
+    everywhere = tree.descend(user, lambda users, _, children: np.ones((len(users), len(children.sizes)), bool))
+    assert sorted(tile for _, tile in tree.tiles(everywhere).collect()) == sorted(tiles)
