@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from halfstar.models.factors import FactorOptions
+from halfstar.models.factors import FactorModel, FactorOptions
 from halfstar.models.progress import FitStopped
 from halfstar.models.recommend import DEVIATIONS, EXACT, recommend
 from halfstar.models.sweeps import GridModel, fit_grid_model
@@ -93,13 +92,23 @@ def fit(out: OutputFolder, ratings: DataFrame, settings: HybridSettings, minutes
 def retrain(out: OutputFolder, ratings: DataFrame, arrivals: DataFrame, validation: DataFrame) -> DataFrame:
     """Refit with the newly arrived ratings, and serve the new model only if it predicts --validation better."""
     retrain_and_promote(ratings, arrivals, validation, out)
-    return out.table("decisions").read().orderBy(F.desc("decision"))
+    return ModelVersions(out).decisions()
+
+
+def adopt(
+    out: OutputFolder, ratings: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, dim: int
+) -> DataFrame:
+    """Serve vectors that were trained elsewhere, with the biases of the ratings."""
+    versions = ModelVersions(out)
+    versions.make_current(versions.adopt(ratings, FactorModel.from_features(user_factors, movie_factors, dim)).name)
+    return versions.decisions()
 
 
 def roll_back(out: OutputFolder, version: str) -> DataFrame:
     """Serve an earlier version of a retrained model again."""
-    ModelVersions(out).make_current(version)
-    return out.table("decisions").read().orderBy(F.desc("decision"))
+    versions = ModelVersions(out)
+    versions.make_current(version)
+    return versions.decisions()
 
 
 def train(
@@ -202,6 +211,7 @@ JOBS = {
     "train": train,
     "fit": fit,
     "retrain": retrain,
+    "adopt": adopt,
     "roll-back": roll_back,
     "study": run_study,
     "study-ratings": study_ratings,
@@ -229,7 +239,9 @@ _INPUT_HELP = {
     "movies": "a table of item_id, title and genres",
     "movie_lines": "a table of line_id and raw_line",
     "requests": "a table of request_id, user_id and item_id",
-    "model": "the output folder of a train, fit or retrain job",
+    "user_factors": "a table of user_id and features",
+    "movie_factors": "a table of item_id and features",
+    "model": "the output folder of a train, fit, retrain or adopt job",
     "version": "the name of a folder below versions, as the decisions list it",
     "feed": "the folder that Parquet files of rating events are delivered to",
     "exported": "the output folder of an export-triplets job",
@@ -249,6 +261,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true", help=_SWITCH_HELP[parameter.name])
     elif parameter.name == "minutes":
         command.add_argument(flag, type=float, default=math.inf, help="stop at the first save after so many minutes")
+    elif parameter.name == "dim":
+        command.add_argument(flag, type=int, required=True, help="the length of the vectors; others are left out")
     else:
         command.add_argument(flag, required=parameter.default is not None, help=_INPUT_HELP[parameter.name])
     if parameter.name == "archives":
@@ -270,7 +284,7 @@ def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> ob
         grid = [FactorOptions(*point) for point in product(options.dims, options.penalties, options.penalties)]
         return HybridSettings(**{setting: vars(options).get(setting, grid) for setting in vars(DEFAULT_SETTINGS)})
     given = getattr(options, name)
-    if given is None or name in (*_SWITCH_HELP, "answers", "minutes", "version"):
+    if given is None or name in (*_SWITCH_HELP, "answers", "dim", "minutes", "version"):
         return given
     if name == "feed":
         return Feed(given, options.every)

@@ -26,7 +26,9 @@ from halfstar.models.progress import Progress, StoredState
 from halfstar.models.ridge import sum_by_key
 from halfstar.operators.lookup import lookup, lookup_bucketed
 from halfstar.operators.ranking import mark_best
+from halfstar.operators.sizing import partitions_for
 from halfstar.operators.splits import stack
+from halfstar.sources.bucketed import BucketedTable, write_bucketed
 from halfstar.sources.tables import small_table
 
 TRAINING_ITERATIONS, TUNING_ITERATIONS = 20, 10
@@ -85,6 +87,18 @@ class FactorModel:
         users, items = (vectors.where(F.col("side") == side).select("key_id", "features") for side in ("user", "item"))
         return cls(dim, users.toDF("user_id", "p"), items.toDF("item_id", "q"))
 
+    @classmethod
+    def from_buckets(cls, listing: DataFrame, dim: int) -> FactorModel:
+        """The model that :meth:`to_buckets` wrote."""
+        tables = {row.key: BucketedTable(*row) for row in listing.select(*BucketedTable._fields).collect()}
+        return cls(dim, *(tables[key].read(listing.sparkSession) for key in ("user_id", "item_id")), is_bucketed=True)
+
+    def to_buckets(self, folder: str) -> DataFrame:
+        """Write both tables by their ids to new subfolders. Returns the two rows that tell where they are."""
+        sides = (self.users, self.items)
+        tables = [write_bucketed(vectors, folder, vectors.columns[0], partitions_for(vectors)) for vectors in sides]
+        return small_table(self.users.sparkSession, tables, "path string, schema string, key string, buckets int")
+
     def to_table(self) -> DataFrame:
         """All vectors as ``side``, ``key_id`` and ``features``."""
         sides = {"user": self.users.toDF("key_id", "features"), "item": self.items.toDF("key_id", "features")}

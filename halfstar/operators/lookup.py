@@ -141,6 +141,8 @@ def lookup_bucketed(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     Their rows cannot be copied for salts either. So the at most 1,000 rows of the popular keys are broadcast, and
     the rows that want those pass through random buckets without meeting anything.
     """
+    if all(map(will_broadcast, tables.values())):
+        return lookup(rows, **tables)
     joined = rows
     for key, hot in find_hot_keys(rows, list(tables)).items():
         table, values = tables[key], tables[key].drop(key).columns

@@ -23,7 +23,7 @@ from halfstar.operators.splits import train_test_split
 from halfstar.operators.totals import as_totals
 from halfstar.plans.hybrid import factors_so_far, fit_and_score, fit_resumably, score_requests, store_factors
 from halfstar.plans.list_quality import evaluate_lists
-from halfstar.plans.promotion import retrain_and_promote
+from halfstar.plans.promotion import ModelVersions, retrain_and_promote
 from halfstar.plans.study import run_study, study_ratings
 from halfstar.queries.inputs import arrivals, catalogue, history, new_output, probe
 from halfstar.sources.outputs import OutputFolder
@@ -94,6 +94,13 @@ def hybrid_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(requests, biases, _delivered_factors(spark, data_dir), new_output(spark))
 
 
+def served_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the delivered vectors as a model version, and predict every probe rating from its buckets."""
+    versions = ModelVersions(new_output(spark))
+    versions.make_current(versions.adopt(history(spark, data_dir), _delivered_factors(spark, data_dir)).name)
+    return versions.current().predict(probe(spark, data_dir))
+
+
 def score_triplet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same model's answer to every good line of the triplet files, in place of an outside predictor's."""
     lines = parse_triplet_lines(read_table(spark, data_dir, "triplet_lines")).accepted.drop("value")

@@ -1,7 +1,7 @@
 """DuckDB statements for those results of :mod:`halfstar.queries.factors` that use delivered vectors."""
 
 from halfstar.queries.biases_sql import BASELINE_PREDICTIONS
-from halfstar.queries.inputs_sql import HISTORY, biases
+from halfstar.queries.inputs_sql import HISTORY, PROBE, biases
 from halfstar.queries.sources_sql import SCAN_TRIPLETS
 
 _IS_USABLE = "len(features) = 10 AND len([x FOR x IN features IF isfinite(x)]) = 10"
@@ -22,6 +22,14 @@ SELECT request_id, b.user_id, b.item_id, fallback AS baseline, estimate IS NOT N
 FROM ({BASELINE_PREDICTIONS}) b JOIN ({FACTOR_ESTIMATES}) USING (request_id)
 """
 
+SERVED_MODEL_PREDICTIONS = f"""
+WITH {HISTORY}, {PROBE}, {biases("history")}, {_VECTORS}
+SELECT probe.*, mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS baseline, baseline + coalesce({_DOT}, 0) AS prediction
+FROM probe
+LEFT JOIN item_bias USING (item_id) LEFT JOIN user_bias USING (user_id)
+LEFT JOIN item_vectors USING (item_id) LEFT JOIN user_vectors USING (user_id), overall
+"""
+
 SCORE_TRIPLET_FILES = f"""
 WITH {HISTORY}, {biases("history")}, {_VECTORS}
 SELECT t.* EXCLUDE (value), mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS baseline,

@@ -82,7 +82,12 @@ def test_further_columns_join_too(table, without_broadcasts):
 def test_a_stored_rating_table_is_sketched_once_for_all_lookups(skewed, names, out, without_broadcasts, monkeypatch):
     ratings, sketched, commonest = skewed.withColumn("user_id", F.lit(1)), [], lookups._commonest
     expected = find_hot_keys(ratings, ["item_id"])
-    monkeypatch.setattr(lookups, "_commonest", lambda rows, keys, most: sketched.extend(keys) or commonest(rows, keys, most))
+
+    def watched(rows, keys, most):
+        sketched.extend(keys)
+        return commonest(rows, keys, most)
+
+    monkeypatch.setattr(lookups, "_commonest", watched)
     out.make("ratings", lambda: ratings)
     stored = out.table("ratings").read()
     assert find_hot_keys(stored.where("user_id = 1"), ["item_id"]) == expected

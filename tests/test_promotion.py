@@ -1,20 +1,23 @@
 """Model versions: what is served after a better, a worse and a stopped retraining, and how it is scored."""
 
 import re
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar import cli
 from halfstar.cli import main
 from halfstar.models.factors import FactorModel, FactorOptions
-from halfstar.plans import promotion
+from halfstar.plans.hybrid import HybridSettings, fit_resumably
 from halfstar.plans.promotion import ModelVersions, Recipe, retrain_and_promote
 from halfstar.queries import factors as queries
 from halfstar.queries import inputs_sql
 from halfstar.session import settings
 from halfstar.sources.bucketed import write_bucketed
-from halfstar.sources.tables import RATING_COLUMNS, table_path
+from halfstar.sources.tables import RATING_COLUMNS, read_table, table_path
 from tests.support import assert_matches_sql, assert_same_rows, stop, write_data_dir
 
 QUICK = Recipe(options=FactorOptions(2, 0.1, 0.1), iterations=1)
@@ -22,7 +25,8 @@ QUICK = Recipe(options=FactorOptions(2, 0.1, 0.1), iterations=1)
 
 def test_only_a_better_and_whole_candidate_is_served(spark, table, out, tmp_path, monkeypatch):
     history = table("ratings", [(user, item, 3.0, 0) for user in range(4) for item in range(3)])
-    held_out = table("ratings", [(0, 9, 5.0, 1), (77, 9, 5.0, None), (0, 0, 3.0, 1), (0, 0, 99.0, 1), (None, 0, 3.0, 1)])
+    unusable = [(0, 0, 99.0, 1), (None, 0, 3.0, 1)]
+    held_out = table("ratings", [(0, 9, 5.0, 1), (77, 9, 5.0, None), (0, 0, 3.0, 1), *unusable])
     versions = ModelVersions(out)
 
     def retrain(*stars):
@@ -33,14 +37,15 @@ def test_only_a_better_and_whole_candidate_is_served(spark, table, out, tmp_path
     first = versions.current_name()
     assert not retrain(1.0, 1.0)[0].promoted
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(promotion, "write_bucketed", stop)
+        patch.setattr(FactorModel, "to_buckets", stop)
         retrain(5.0, 5.0)
     assert versions.current_name() == first
 
     rows = retrain(5.0, 5.0)
     assert all(row.promoted and row.live_prediction == 3.0 for row in rows)
     assert versions.current().biases.n_ratings == 14
-    errors = [np.sqrt(np.mean([(row.rating - row[f"{it}_prediction"]) ** 2 for row in rows])) for it in ("live", "candidate")]
+    misses = [[row.rating - row[f"{model}_prediction"] for row in rows] for model in ("live", "candidate")]
+    errors = np.sqrt(np.mean(np.square(misses), axis=1))
     decisions = out.table("decisions").read().orderBy("decision").collect()
     assert [row.promoted for row in decisions] == [True, False, False, True]
     assert (decisions[-1].live_version, decisions[-1].n_scored) == (first, 3)
@@ -52,6 +57,43 @@ def test_only_a_better_and_whole_candidate_is_served(spark, table, out, tmp_path
     assert (out / "answers").table("predictions").read().first().prediction == 3.0
 
 
+def test_adopted_vectors_are_served_until_a_retrained_model_beats_them(spark, out, tmp_path, monkeypatch):
+    data_dir = write_data_dir(
+        tmp_path,
+        ratings=[(user, item, 3.0, 0) for user in range(3) for item in range(3)],
+        user_factors=[(0, [1.0, 2.0]), (1, [1.0]), (2, None)],
+        movie_factors=[(0, [0.5, 0.25]), (1, [float("nan"), 1.0])],
+        score_requests=[(1, 0, 0), (2, 1, 0), (3, 0, 1), (4, None, 0)],
+    )
+
+    def run(job, folder, *options, **inputs):
+        named = [part for flag, name in inputs.items() for part in (f"--{flag}", table_path(data_dir, name))]
+        main([job, *options, *named, "--output", folder.path], spark)
+
+    def answers():
+        run("score", out / "answers", "--model", out.path, requests="score_requests")
+        return dict((out / "answers").table("predictions").read().select("request_id", "prediction").collect())
+
+    vectors = {"user-factors": "user_factors", "movie-factors": "movie_factors"}
+    run("adopt", out, "--dim", "2", ratings="ratings", **vectors)
+    assert answers() == {1: 4.0, 2: 3.0, 3: 3.0, 4: 3.0}
+    monkeypatch.setattr(cli, "retrain_and_promote", partial(retrain_and_promote, recipe=QUICK))
+    run("retrain", out, ratings="ratings", arrivals="probe_ratings", validation="ratings")
+    assert answers() == {1: 3.0, 2: 3.0, 3: 3.0, 4: 3.0}
+    assert ModelVersions(out).decisions().first().live_rmse == pytest.approx(1 / 3)
+
+
+def test_a_trained_model_is_served_from_buckets_only_while_it_is_large(spark, awkward_dir, out):
+    quick = HybridSettings(grid=[QUICK.options], folds=2, tuning_iterations=1, training_iterations=1)
+    ratings = read_table(spark, awkward_dir, "ratings")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        large = fit_resumably(ratings, out, quick).factors
+        plain = FactorModel.from_table(out.table("factors").read(), large.dim)
+        assert large.is_bucketed
+        assert_same_rows(large.estimate(ratings), plain.estimate(ratings))
+    assert not fit_resumably(ratings, out, replace(quick, seed=1)).factors.is_bucketed
+
+
 def test_bucketed_vectors_are_never_shuffled_and_a_popular_movie_is_spread(spark, out, without_broadcasts):
     vectors = spark.range(2_000).select("id", F.array("id", F.lit(1)).cast("array<float>").alias("features"))
     plain = FactorModel.from_features(vectors, vectors, 2)

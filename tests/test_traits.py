@@ -24,7 +24,8 @@ def brute_force(ratings, movies, lam=4.75):
     x, y = np.array([rows[row[1]] for row in listed]), np.array([row[2] - mu for row in listed])
     solved = np.linalg.solve(x.T @ x + lam * np.eye(len(names)), x.T @ y)
     weights = solved * [name[0] != "own" for name in names]
-    return [(item, sum(it[1] == item for it in listed), mu + row @ weights, mu + row @ solved) for item, row in rows.items()]
+    rated = [row[1] for row in listed]
+    return [(item, rated.count(item), mu + row @ weights, mu + row @ solved) for item, row in rows.items()]
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
