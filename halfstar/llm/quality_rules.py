@@ -107,17 +107,27 @@ def keep_good_documents(docs: DataFrame, cutoffs: DataFrame, control: RiskContro
 
 
 def binomial_tail(failures: Column, trials: Column, rate: float) -> Column:
-    """The exact probability of at most so many failures. Each term follows from the last, in logarithms."""
+    """The exact probability of at most so many failures, as the sum of the binomial terms.
 
-    def state(log_term: Column, total: Column) -> Column:
-        return F.struct(log_term.alias("log_term"), total.alias("total"))
+    Terms that lie twelve deviations from the largest are lost in rounding. Leaving them out makes the work grow only
+    with the root of the trials.
+    """
+    mode, reach = F.floor(trials * rate), F.ceil(12 * F.sqrt(trials * rate * (1 - rate))) + 60
+    counts = F.sequence(F.greatest(F.least(failures, mode) - reach, F.lit(0)), F.least(failures, mode + reach))
+
+    def add_term(total: Column, count: Column) -> Column:
+        log_ways = _log_factorial(trials) - _log_factorial(count) - _log_factorial(trials - count)
+        return total + F.exp(log_ways + count * math.log(rate) + (trials - count) * math.log1p(-rate))
+
+    return F.aggregate(counts, F.lit(0.0), add_term)
 
-    def add_term(so_far: Column, count: Column) -> Column:
-        ratio = (trials - count) / (count + 1) * (rate / (1 - rate))
-        return state(so_far.log_term + F.log(ratio), so_far.total + F.exp(so_far.log_term))
 
-    first = state(trials * math.log1p(-rate), F.lit(0.0))
-    return F.aggregate(F.sequence(F.lit(0), failures.cast("int")), first, add_term).total
+def _log_factorial(number: Column) -> Column:
+    """From where a factorial no longer fits 64 bits, Stirling's series is right to double precision."""
+    x = number.cast("double")
+    correction = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / x**2) / x**2) / x**2) / x
+    series = x * F.log(x) - x + F.log(2 * math.pi * x) / 2 + correction
+    return F.when(number <= 20, F.log(F.factorial(number.cast("int")))).otherwise(series)
 
 
 def _fails_base() -> Column:

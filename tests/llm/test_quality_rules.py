@@ -49,10 +49,17 @@ def test_counts_equal_plain_python(table):
 
 
 def test_the_binomial_tail_is_exact_even_where_its_first_term_underflows(table):
-    cases = [(0, 0), (0, 59), (3, 200), (7, 7), (20, 100), (900, 20_000)]
+    cases = [(0, 0), (0, 59), (3, 200), (7, 7), (20, 100), (1, 21), (500, 20_000), (900, 20_000), (1_500, 20_000)]
     found = table("k bigint, n bigint", cases).select(binomial_tail(F.col("k"), F.col("n"), 0.05)).collect()
     expected = [sum(comb(n, j) * 19 ** (n - j) for j in range(k + 1)) / 20**n for k, n in cases]
-    assert [row[0] for row in found] == pytest.approx(expected, rel=1e-9)
+    assert [row[0] for row in found] == pytest.approx(expected, rel=1e-9, abs=0)
+
+
+def test_the_binomial_tail_of_billions_of_labels_is_that_of_the_normal_curve(table):
+    trials = 3 * 10**9
+    failures = round(trials * 0.05 - 2 * (trials * 0.05 * 0.95) ** 0.5)
+    found = table("k bigint, n bigint", [(failures, trials)]).select(binomial_tail(F.col("k"), F.col("n"), 0.05))
+    assert found.first()[0] == pytest.approx(statistics.NormalDist().cdf(-2), rel=1e-3)
 
 
 def test_cutoffs_equal_a_plain_calibration_and_keep_their_promise(table, without_broadcasts):
@@ -97,12 +104,12 @@ def test_odd_rows_and_labels(table):
     rows = [(number, with_symbols(0, number), "en") for number in range(100)]
     rows += [(100, with_symbols(90, "bad"), "en"), (101, None, "en"), (102, "", None), (103, "too short", "en")]
     rows += [(None, with_symbols(90, "no id"), "en"), (104, with_symbols(90, "unlearned"), "fr"), rows[0], rows[100]]
-    rows += [(105, " ".join(words(25, 0) * 2 + words(50, 1)), "en"), (106, " ".join(words(26, 0) * 2 + words(50, 1)), "en")]
-    labels = [*((number, 1) for number in range(104) if number != 100), (100, 0), (None, 0), (1, None), (2, 0), (999, 1)]
+    rows += [(n, " ".join(words(twice, 0) * 2 + words(50, 1)), "en") for n, twice in ((105, 25), (106, 26))]
+    labels = [*((n, 1) for n in range(104) if n != 100), (100, 0), (None, 0), (1, None), (2, 0), (999, 1)]
     docs = with_clashing_columns(table(STRATIFIED, rows)).withColumns(dict.fromkeys(("kept", "n_words"), F.lit(1)))
     verdicts, cutoffs = screen_documents(docs, with_clashing_columns(table(LABELS, labels)), SYMBOLS_ONLY)
 
-    rejected = [(100, False, ["symbols"])] * 2 + [(None, False, ["symbols"])] + [(n, True, []) for n in (101, 102, 103, 106)]
+    rejected = [(n, False, ["symbols"]) for n in (100, 100, None)] + [(n, True, []) for n in (101, 102, 103, 106)]
     assert verdicts.count() == len(rows)
     assert_same_rows(verdicts.where(~F.col("kept")).select("doc_id", "base_failed", "failed_rules"), rejected)
     left = keep_good_documents(docs, cutoffs, SYMBOLS_ONLY)
@@ -119,7 +126,8 @@ def test_empty_tables(table):
 def test_the_sample_corpus_keeps_its_good_documents_and_loses_its_english_junk(spark, medium_dir):
     docs, labels = (queries.read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
     verdicts = queries.quality_verdicts(spark, medium_dir)
-    assert_same_rows(verdicts.select("doc_id", *BASE_COUNTS), [(it.doc_id, *plain_counts(it.text)) for it in docs.collect()])
+    expected = [(row.doc_id, *plain_counts(row.text)) for row in docs.collect()]
+    assert_same_rows(verdicts.select("doc_id", *BASE_COUNTS), expected)
     judged = verdicts.where(~F.col("base_failed")).join(labels, "doc_id").join(docs, "doc_id").collect()
     assert statistics.fmean(row.kept for row in judged if row.quality) >= 0.98
     assert statistics.fmean(row.kept for row in judged if not row.quality and row.lang == "en") <= 0.1
