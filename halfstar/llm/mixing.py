@@ -25,7 +25,7 @@ from halfstar.operators.ranking import with_position
 from halfstar.session import shuffle_partitions
 
 # A word is a run of anything but ASCII white space.
-_WORD, _SPACE = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]"
+_WORD = r"[^\x20\x09-\x0D]"
 _POINTS_PER_CELL = 64
 
 Weights = Callable[[Column, Column], Column]

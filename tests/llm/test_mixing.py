@@ -54,7 +54,8 @@ def test_the_spans_equal_a_plain_schedule_of_single_words(mix, spans):
     draws = F.array(*(F.shiftrightunsigned(F.xxhash64(F.lit(0), F.lit(n), "sort_id", "row_id"), 24) for n in range(3)))
     docs, blocks = mix.sizes.withColumn("draws", draws).collect(), {}
     for source in ("books", "rare", "web", None):
-        order = sorted((n, doc.draws[n], doc.doc_id, doc.size) for doc in docs if doc.source == source for n in range(3))
+        of_source = [doc for doc in docs if doc.source == source]
+        order = sorted((n, doc.draws[n], doc.doc_id, doc.size) for doc in of_source for n in range(3))
         taken = [(doc_id, epoch, word) for epoch, _, doc_id, size in order for word in range(size)][: TARGETS[source]]
         blocks[source] = [taken[start : start + 16] for start in range(0, len(taken), 16)]
     owners, expected = [source for source in blocks for _ in blocks[source]], []

@@ -71,11 +71,8 @@ def test_pages_without_markup_equal_plain_pairing_and_deleting(table):
         lines, near = pages[url], [pages[other] for other in order[max(0, place - 1) : place + 2] if other[0] == url[0]]
         # No page has a line twice or two lines swapped, so a line is aligned if the alignment is shorter without it.
         shorter = {line: [its for its in lines if its != line] for line in lines}
-        own = [
-            line
-            for line in lines
-            if all(other is lines or common_length(shorter[line], other) == common_length(lines, other) for other in near)
-        ]
+        others = [(other, common_length(lines, other)) for other in near if other is not lines]
+        own = [line for line in lines if all(common_length(shorter[line], other) == most for other, most in others)]
         expected.append(("".join(url), " ".join(own), len(lines) - len(own)))
     rows = [(0, "".join(url), "".join(f"<p>{line}</p>" for line in lines)) for url, lines in pages.items()]
     assert_same_rows(extract_main_text(table(PAGES, rows)).drop("page_id"), expected)
@@ -99,16 +96,19 @@ def test_a_notice_inside_the_article_goes_if_the_whole_host_has_it(table):
     [
         '<h1>Title</h1><article class="post category-social-media tag-ads"><p>First<p>Last</article>',
         '<h1>Title</h1><article class="social-science"><p>First<p>Last</article>',
-        '<div class="layout has-sidebar"><article><h2>Title</h2><p>First<p>Last</article><div class=sidebar>x</div></div>',
+        '<div class="layout has-sidebar"><article><h2>Title</h2><p>First<p>Last</article>'
+        "<div class=sidebar>x</div></div>",
         '<div class="sidebar-layout"><article><h2>Title</h2><p>First<p>Last</article><p class=old-promo>x</div>',
-        '<article><h1>Title</h1><h2 id="binary-search">First</h2><section id="related-work"><p>Last</section></article>',
+        '<article><h1>Title</h1><h2 id="binary-search">First</h2>'
+        '<section id="related-work"><p>Last</section></article>',
         '<article><h1>Title</h1><section id="search"><p>First</section><div class="share-tools"><a href=/>x</a></div>'
         '<p>Last<div class="comment-body"><p>x</div><div class="related-posts"><p>x</div><p id=ad-2>x</article>',
         '<div><h1>Title</h1><p>First</p><section id="related-work"><p>Last</section></div><p class=old-promo>x',
     ],
 )
 def test_a_name_that_only_mentions_furniture_deletes_no_prose(html):
-    assert main_text(page_lines(f"<nav><a href=/>Home</a></nav>{html}<footer>Imprint</footer>"), ()) == "Title First Last"
+    lines = page_lines(f"<nav><a href=/>Home</a></nav>{html}<footer>Imprint</footer>")
+    assert main_text(lines, ()) == "Title First Last"
 
 
 def test_odd_rows(table):

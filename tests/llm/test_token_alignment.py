@@ -38,7 +38,9 @@ def plain_groups():
     a.encode_special_tokens = True
     b = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_TOKENIZER))
     pieces = [b.id_to_piece(token) for token in range(len(b))]
-    b_bytes = [bytes([int(it[1:-1], 16)]) if b.is_byte(n) else it.replace("▁", " ").encode() for n, it in enumerate(pieces)]
+    b_bytes = [
+        bytes([int(it[1:-1], 16)]) if b.is_byte(n) else it.replace("▁", " ").encode() for n, it in enumerate(pieces)
+    ]
 
     def groups(text):
         if not text or b"".join(b_bytes[token] for token in b.encode(text)) != f" {text}".encode():
@@ -100,7 +102,8 @@ def test_a_deep_tree_of_tiny_ranges_gives_the_groups_of_the_whole_texts(table, v
 
 def test_link_statistics_of_odd_and_very_long_texts(table, vocabularies, plain_groups):
     rows = [*odd_rows(), (1_000, " ".join(words(90_000, "long")))]
-    not_utf8 = table("doc_id bigint, text binary", [(1_001, b"caf\xe9")]).withColumn("text", F.col("text").cast("string"))
+    raw = table("doc_id bigint, text binary", [(1_001, b"caf\xe9")])
+    not_utf8 = raw.withColumn("text", F.col("text").cast("string"))
     pairs, documents = link_statistics(table(DOCS, rows).union(not_utf8), *vocabularies)
     expected_pairs, expected_documents = plain_statistics([*rows, (1_001, None)], plain_groups)
     assert_same_rows(pairs, expected_pairs)

@@ -20,7 +20,7 @@ def plain_whitening(fitted, applied, components):
     axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:components]])
     whitened = (x - fit.mean(axis=0)) @ axes.T / singular[:components] * math.sqrt(len(fit))
     sums = [sum(map(int, column)) for column in fit.T]
-    deviations = [sum((len(fit) * int(value) - total) ** 2 for value, total in zip(row, sums, strict=True)) for row in x]
+    deviations = [sum((len(fit) * int(own) - total) ** 2 for own, total in zip(row, sums, strict=True)) for row in x]
     return whitened, deviations, (singular**2 / (singular**2).sum())[:components]
 
 
