@@ -13,13 +13,14 @@ _FIRST_SYMBOL = 0x10000
 def within_edits(first: Column, second: Column, allowed: Column) -> Column:
     """Whether ``allowed`` insertions, deletions and replacements turn one array into the other. The answer is exact.
 
-    Three bounds settle nearly all pairs. Only the rest fill the whole table, which takes quadratic time.
+    Four bounds settle nearly all pairs. Only the rest fill the whole table, which takes quadratic time.
     """
     out_of_place = F.size(F.array_remove(F.zip_with(first, second, lambda one, other: one.eqNullSafe(other)), True))
     return (
         F.when(out_of_place <= allowed, True)
         .when((_fewest_edits(first, second) > allowed) | (_fewest_edits(second, first) > allowed), False)
         .when(_edits_between_anchors(first, second) <= allowed, True)
+        .when(F.size(F.array_except(_neighbours(first), _neighbours(second))) > 2 * allowed, False)
         .otherwise(_edits(first, second) <= allowed)
     )
 
@@ -29,6 +30,11 @@ def _fewest_edits(one: Column, other: Column) -> Column:
     return F.size(F.array_except(one, other)) + F.greatest(F.size(other) - F.size(one), F.lit(0))
 
 
+def _neighbours(words: Column) -> Column:
+    """A hash of each word with the next. An edit breaks two of these pairs at most."""
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.xxhash64(word, following))
+
+
 def _edits(first: Column, second: Column) -> Column:
     """``levenshtein`` counts characters, so a word becomes the symbol of its first place in ``first``, if any."""
 
@@ -42,15 +48,38 @@ def _edits(first: Column, second: Column) -> Column:
 def _edits_between_anchors(first: Column, second: Column) -> Column:
     """An upper bound: both arrays are cut at some of the words that they share, and compared piece by piece."""
 
-    def pieces(words: Column, anchors: Column) -> Column:
-        def between(cuts: Column) -> Column:
-            starts, stops = F.array_prepend(cuts, 1), F.array_append(cuts, F.size(words) + 1)
-            return F.zip_with(starts, stops, lambda start, stop: F.slice(words, start, stop - start))
+    def pieces(words: Column, cuts: Column) -> Column:
+        starts, stops = F.array_prepend(cuts, 1), F.array_append(cuts, F.size(words) + 1)
+        return F.zip_with(starts, stops, lambda start, stop: F.slice(words, start, stop - start))
 
-        return let(F.sort_array(F.transform(anchors, lambda word: F.array_position(words, word).cast("int"))), between)
-
-    def total(anchors: Column) -> Column:
-        edits = F.zip_with(pieces(first, anchors), pieces(second, anchors), _edits)
+    def total(cuts: Column) -> Column:
+        edits = F.zip_with(pieces(first, cuts.in_first), pieces(second, F.sort_array(cuts.in_second)), _edits)
         return F.aggregate(edits, F.lit(0), lambda so_far, more: so_far + more)
 
-    return let(F.filter(F.array_intersect(first, second), lambda _, place: (place + 1) % _ANCHOR_SPACING == 0), total)
+    return let(let(_anchors(first, second), _in_step), total)
+
+
+def _anchors(first: Column, second: Column) -> Column:
+    """The first places of some shared words. Each takes a search, so long arrays get them further apart."""
+
+    def places(word: Column) -> Column:
+        sides = {"in_first": first, "in_second": second}
+        return F.struct(*(F.array_position(words, word).cast("int").alias(name) for name, words in sides.items()))
+
+    spacing = F.greatest(F.lit(_ANCHOR_SPACING), F.floor(F.sqrt(F.size(first)) / 4))
+    return F.transform(F.filter(F.array_intersect(first, second), lambda _, place: (place + 1) % spacing == 0), places)
+
+
+def _in_step(anchors: Column) -> Column:
+    """The anchors that lie about as far behind the one before in both arrays.
+
+    A word whose first occurrence was edited turns up far away, and would set all pieces up to there against the wrong
+    partners.
+    """
+
+    def keeps_step(anchor: Column, number: Column) -> Column:
+        before = F.get(anchors, number - 1)
+        one, other = (anchor[side] - F.coalesce(before[side], F.lit(0)) for side in ("in_first", "in_second"))
+        return 2 * F.abs(one - other) <= one
+
+    return F.filter(anchors, keeps_step)
