@@ -13,7 +13,7 @@ _FIRST_SYMBOL = 0x10000
 def within_edits(first: Column, second: Column, allowed: Column) -> Column:
     """Whether ``allowed`` insertions, deletions and replacements turn one array into the other. The answer is exact.
 
-    Four bounds settle nearly all pairs. Only the rest fill the whole table, which takes quadratic time.
+    Cheap bounds settle nearly all pairs. Only the rest fill the whole table, which takes quadratic time.
     """
     out_of_place = F.size(F.array_remove(F.zip_with(first, second, lambda one, other: one.eqNullSafe(other)), True))
     return (
@@ -21,13 +21,27 @@ def within_edits(first: Column, second: Column, allowed: Column) -> Column:
         .when((_fewest_edits(first, second) > allowed) | (_fewest_edits(second, first) > allowed), False)
         .when(_edits_between_anchors(first, second) <= allowed, True)
         .when(F.size(F.array_except(_neighbours(first), _neighbours(second))) > 2 * allowed, False)
+        .when((_unmatched(first, second) > allowed) | (_unmatched(second, first) > allowed), False)
         .otherwise(_edits(first, second) <= allowed)
     )
 
 
 def _fewest_edits(one: Column, other: Column) -> Column:
     """A lower bound: an array needs an edit for every word that only it has, and for every word that it is short."""
-    return F.size(F.array_except(one, other)) + F.greatest(F.size(other) - F.size(one), F.lit(0))
+    return F.size(F.array_except(one, other)) + _shortfall(one, other)
+
+
+def _unmatched(one: Column, other: Column) -> Column:
+    """The same bound with every occurrence counted. That costs more, but settles a few words repeated many times."""
+
+    def occurrences(only_here: Column) -> Column:
+        return F.size(F.filter(one, lambda word: F.array_contains(only_here, word)))
+
+    return let(F.array_except(one, other), occurrences) + _shortfall(one, other)
+
+
+def _shortfall(one: Column, other: Column) -> Column:
+    return F.greatest(F.size(other) - F.size(one), F.lit(0))
 
 
 def _neighbours(words: Column) -> Column:

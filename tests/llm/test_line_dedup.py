@@ -79,10 +79,12 @@ def test_long_lines_of_common_words_are_settled_without_the_whole_table(table):
     # The whole table of such a pair would have 3.6 billion cells.
     original = random.Random(2).choices(words(20_000, 0), [1 / rank for rank in range(1, 20_001)], k=60_000)
     pairs = [(edits, original, edited(original, edits, 0)) for edits in (3_000, 30_000)]
+    pairs.append((15_000, list("abcd") * 15_000, list("abce") * 15_000))
     rows = table("edits int, first array<string>, second array<string>", pairs)
     first, second = (F.transform(name, lambda word: F.xxhash64(word)).alias(name) for name in ("first", "second"))
     verdict = within_edits(F.col("first"), F.col("second"), F.lit(12_000))
-    assert dict(rows.select("edits", first, second).select("edits", verdict).collect()) == {3_000: True, 30_000: False}
+    verdicts = rows.select("edits", first, second).select("edits", verdict).collect()
+    assert dict(verdicts) == {3_000: True, 15_000: False, 30_000: False}
 
 
 def test_the_first_line_of_each_connected_group_stays(table, without_broadcasts):
