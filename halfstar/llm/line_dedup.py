@@ -92,7 +92,8 @@ def _grouped_occurrences(rows: DataFrame, matching: LineMatching) -> DataFrame:
     suspects = candidates.union(prints.where("copies > 1").select("node_id"))
     occurrences = stage(probably_among(lines, suspects, "node_id"))
     nodes = _described(candidates, prints, occurrences)
-    classes = similarity_classes(members, nodes, partial(_may_match, matching), partial(_matches, matching))
+    derived = {"parts": simhash.blocks(F.col("sketch")), "content": _mapped_words(F.xxhash64)}
+    classes = similarity_classes(members, nodes, partial(_may_match, matching), partial(_matches, matching), **derived)
     grouped = lookup(occurrences.drop("line"), node_id=classes)
     return stage(grouped.select(*ROW_KEY, "place", root_or("node_id").alias("group_id")))
 
@@ -111,7 +112,7 @@ def _mapped_words(function: Callable[[Column], Column]) -> Column:
     spaced = F.replace(F.replace(F.lower("line"), F.lit(","), F.lit(" ")), F.lit("."), F.lit(" "))
 
     def split(text: Column) -> Column:
-        separator = F.when(text.rlike(r"\A[\p{L} ]*+\z"), " ").otherwise(r"[^\p{L}\p{M}\p{N}]+")
+        separator = F.when(text.rlike(r"\A[\p{L} ]*\z"), " ").otherwise(r"[^\p{L}\p{M}\p{N}]+")
         return F.array_remove(F.split(text, separator), "")
 
     return F.transform(let(spaced, split), lambda word: function(word))
@@ -119,10 +120,8 @@ def _mapped_words(function: Callable[[Column], Column]) -> Column:
 
 def _described(wanted: DataFrame, prints: DataFrame, occurrences: DataFrame) -> DataFrame:
     examples = probably_among(occurrences.select("node_id", "line"), wanted, "node_id").dropDuplicates(["node_id"])
-    sketch, content = F.struct("n_words", *simhash.QUARTERS), _mapped_words(F.xxhash64)
     found = examples.join(probably_among(prints, wanted, "node_id"), "node_id")
-    nodes = stage(found.select("node_id", sketch.alias("sketch"), content.alias("content")))
-    return nodes.withColumn("parts", simhash.blocks(F.col("sketch")))
+    return stage(found.select("node_id", F.struct("n_words", *simhash.QUARTERS).alias("sketch"), "line"))
 
 
 def _may_match(matching: LineMatching, first: Column, second: Column) -> Column:
