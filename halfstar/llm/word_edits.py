@@ -16,12 +16,13 @@ def within_edits(first: Column, second: Column, allowed: Column) -> Column:
     Cheap bounds settle nearly all pairs. Only the rest fill the whole table, which takes quadratic time.
     """
     out_of_place = F.size(F.array_remove(F.zip_with(first, second, lambda one, other: one.eqNullSafe(other)), True))
+    is_repetitive = F.size(F.array_distinct(first)) * _ANCHOR_SPACING < F.size(first)
     return (
         F.when(out_of_place <= allowed, True)
         .when((_fewest_edits(first, second) > allowed) | (_fewest_edits(second, first) > allowed), False)
+        .when(is_repetitive & (F.greatest(_unmatched(first, second), _unmatched(second, first)) > allowed), False)
         .when(_edits_between_anchors(first, second) <= allowed, True)
         .when(F.size(F.array_except(_neighbours(first), _neighbours(second))) > 2 * allowed, False)
-        .when((_unmatched(first, second) > allowed) | (_unmatched(second, first) > allowed), False)
         .otherwise(_edits(first, second) <= allowed)
     )
 
