@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.bias import SHARED_LAMBDA, fit_item_biases, fit_user_biases
 from halfstar.operators.lookup import lookup
+from halfstar.operators.sizing import bounded_tasks
 from halfstar.operators.totals import as_totals, rating_totals, roll_up
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import scratch_scope
@@ -34,7 +35,8 @@ class RefreshableBiases:
     def load_history(self, ratings: DataFrame) -> None:
         """Store the state for the history, unless that was done before."""
         if not self._pairs.exists():
-            self._pairs.replace(rating_totals(screen_events(ratings).accepted, "user_id", "item_id"))
+            with bounded_tasks(ratings.sparkSession, ratings.count()):
+                self._pairs.replace(rating_totals(screen_events(ratings).accepted, "user_id", "item_id"))
         if not self._items.exists():
             self._items.replace(roll_up(self._pairs.read(), "item_id"))
 
@@ -54,7 +56,7 @@ class RefreshableBiases:
         if self.model.has_batch(merges):
             return self.model.read()
         pairs, items = map(self._with_recent, (self._pairs, self._items))
-        with scratch_scope(pairs.sparkSession):
+        with scratch_scope(pairs.sparkSession), bounded_tasks(pairs.sparkSession, pairs.count()):
             refit = fit_user_biases(pairs, fit_item_biases(items, self.lam), self.lam)
             return self.model.replace(refit.to_table(), partition_by="term", batch=merges)
 
@@ -68,9 +70,10 @@ class RefreshableBiases:
             self._items: roll_up(self._with_recent(self._items), "item_id"),
             self._ids: self._merged_ids().orderBy("event_id"),
         }
-        for table, rows in folded.items():
-            if not table.has_batch(merges):
-                table.replace(rows, batch=merges)
+        with bounded_tasks(self._pairs.spark, self._with_recent(self._pairs).count()):
+            for table, rows in folded.items():
+                if not table.has_batch(merges):
+                    table.replace(rows, batch=merges)
         self._recent.replace(self._recent.read().limit(0))
 
     def _merged_ids(self) -> DataFrame:

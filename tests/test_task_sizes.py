@@ -4,6 +4,7 @@ import pytest
 
 from halfstar.models.sweeps import fit_grid_model
 from halfstar.operators import sizing
+from halfstar.plans.refresh import RefreshableBiases
 from halfstar.session import settings, shuffle_partitions
 
 
@@ -19,3 +20,9 @@ def ratings(spark, monkeypatch):
 def test_the_sums_of_a_sweep_are_made_in_tasks_of_bounded_size(ratings):
     users = fit_grid_model(ratings).users
     assert (len(users.inputFiles()), users.count()) == (20, 2_000)
+
+
+def test_the_pair_totals_of_a_history_are_made_in_tasks_of_bounded_size(ratings, out):
+    RefreshableBiases(out).load_history(ratings)
+    pairs = out.table("folded_pair_totals").read()
+    assert (len(pairs.inputFiles()), pairs.count()) == (20, 2_000)
