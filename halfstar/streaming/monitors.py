@@ -47,7 +47,9 @@ def track_item_biases(feed: Feed, out: OutputFolder, lam: float = SHARED_LAMBDA)
     Every bias moves with the overall mean, so biases are derived on reading, with the ``lam`` that is stored beside
     the totals.
     """
-    _lambda_of(out.table("item_totals")).replace(small_table(out.spark, [(lam,)], "lam double"))
+    stored = _lambda_of(out.table("item_totals"))
+    if not stored.exists() or stored.read().first().lam != lam:
+        stored.replace(small_table(out.spark, [(lam,)], "lam double"))
     totals = _running_totals(feed, out, "item_totals", ["item_id"], lambda events: rating_totals(events, "item_id"))
     return _item_biases(totals, lam)
 

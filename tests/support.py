@@ -73,7 +73,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
-def stop(*_arguments: object) -> None:
+def stop(*_arguments: object, **_keywords: object) -> None:
     """Stands in for a step, to end a job there as a crash would."""
     raise InterruptedError("stopped by the test")
 
