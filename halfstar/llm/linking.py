@@ -1,13 +1,13 @@
-"""Classes of similar items from hash buckets, at a cost in proportion to the members of the buckets.
+"""Classes of similar items from hash buckets, without losing a link however crowded a bucket is.
 
-Two nodes are linked if they meet and pass a test; the classes are the connected components.
+Two nodes are linked if they share a bucket and pass a test; the classes are the connected components.
 
 1. Each member of a bucket meets its most central node, the one whose buckets are the fullest. In a family of near
    copies that is the one closest to the original, so the family is joined with about one test per member.
-2. A bucket that is crowded and still holds several classes says little about its members: they share a template or a
-   passage. It is split by further parts of their fingerprints, again and again (Bawa, Condie and Ganesan 2005).
-3. In the buckets that result, all members of different classes meet. Nodes whose fingerprints are equal throughout
-   cannot be split, and meet in tiles of bounded size however many they are.
+2. A bucket with very many members outside its largest class may hide further families. To join those just as cheaply,
+   it is split by further parts of the fingerprints, again and again (Bawa, Condie and Ganesan 2005).
+3. In every whole bucket, all members that are still of different classes meet, in tiles of bounded size. So the first
+   two steps only save tests. Different texts on one template cost a comparison of sketches for each pair of them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from halfstar.operators.lookup import lookup
 PairTest = Callable[[Column, Column], Column]
 
 CROWDED_ABOVE = 24
-_TILE_SIDE = 256
+_TILE_SIDE = 2048
 # How many further parts of the fingerprint split a crowded bucket, in turn. All of them do so last.
 _SPLIT_WIDTHS = (1, 3, 9)
 
@@ -47,7 +47,7 @@ def similarity_classes(
 
     ``members`` comes from :func:`shared_buckets`. ``nodes`` is a stored table with one row for each of its nodes:
     ``node_id``, a small ``sketch``, the ``parts`` of its fingerprint, equally many for all, and its ``content``. A
-    pair that meets is linked if its sketches pass ``may_match`` and its contents pass ``matches``. Columns that are
+    pair in a bucket is linked if its sketches pass ``may_match`` and its contents pass ``matches``. Columns that are
     ``derived`` from the stored ones are computed only for the nodes that come to need them.
     """
 
@@ -61,17 +61,27 @@ def similarity_classes(
         tested = both.select(*pairs.columns, test(F.col(name), F.col(f"other_{name}")).alias("passes"))
         return stage(in_few_tasks(tested, nodes)).where("passes").drop("passes")
 
+    def unsettled(roots: DataFrame) -> DataFrame:
+        classed = members.join(roots, "node_id", "left").withColumn("class", root_or("node_id"))
+        return _in_mixed_buckets(stored(classed.drop("size", "root_id")))
+
+    def joined(roots: DataFrame, tiled: DataFrame) -> DataFrame:
+        sketched = stored(tiled.join(nodes.select("node_id", "sketch"), "node_id"))
+        bridges = passing(stored(_pairs_across_classes(sketched, may_match).distinct()), "content", matches)
+        merges = connected_components(bridges.select("class", "other_class").toDF("node_id", "other_id"))
+        merged = lookup(roots.toDF("node_id", "family_id"), family_id=merges.toDF("family_id", "root_id"))
+        return stored(merged.select("node_id", root_or("family_id").alias("root_id")).unionByName(merges))
+
     led = lookup(members, "inner", bucket_id=stored(_leaders(members)))
     followers = stored(led.where(F.col("node_id") != F.col("other_id")).select("node_id", "other_id").distinct())
     families = connected_components(passing(passing(followers, "sketch", may_match), "content", matches))
 
-    classed = members.join(families, "node_id", "left").withColumn("class", root_or("node_id")).drop("size", "root_id")
-    unsettled = reduce(DataFrame.unionByName, _uncrowded_buckets(stored(classed), nodes, **derived))
-    sketched = stored(unsettled.join(nodes.select("node_id", "sketch"), "node_id"))
-    bridges = passing(stored(_pairs_across_classes(sketched, may_match).distinct()), "content", matches)
-    merges = connected_components(bridges.select("class", "other_class").toDF("node_id", "other_id"))
-    merged = lookup(families.toDF("node_id", "family_id"), family_id=merges.toDF("family_id", "root_id"))
-    return stored(merged.select("node_id", root_or("family_id").alias("root_id")).unionByName(merges))
+    mixed = unsettled(families)
+    vast = mixed.where(F.col("outsiders") > _TILE_SIDE).select("node_id", "bucket_id", "class")
+    if not vast.isEmpty():
+        families = joined(families, reduce(DataFrame.unionByName, _uncrowded_buckets(vast, nodes, **derived)))
+        mixed = unsettled(families)
+    return joined(families, _tiled(mixed, is_split=F.lit(False)))
 
 
 def root_or(node: str) -> Column:
@@ -92,23 +102,11 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 
 def _uncrowded_buckets(members: DataFrame, nodes: DataFrame, **derived: Column) -> Iterator[DataFrame]:
-    """Level by level, the members of the buckets with several classes, each bucket with its grid of tiles.
-
-    A member that ``is_active`` meets all others of its bucket. Those are the members outside the largest class, and
-    in a bucket that is split further only one of them.
-    """
+    """Level by level, ever finer buckets with their tiles. They hold the likeliest pairs, in linear number."""
     finest = len(_SPLIT_WIDTHS) + 1
     for level in range(finest + 1):
-        is_split, is_outsider = (F.col("size") > CROWDED_ABOVE) & (level < finest), F.col("class") != F.col("largest")
-        mixed = stage(in_few_tasks(lookup(members, "inner", bucket_id=_mixed_buckets(members)), members))
-        yield mixed.select(
-            "node_id",
-            "bucket_id",
-            "class",
-            F.when(is_split, F.col("node_id") == F.col("drawn")).otherwise(is_outsider).alias("is_active"),
-            F.when(is_split, 1).otherwise(F.ceil(F.col("outsiders") / _TILE_SIDE)).alias("rows"),
-            F.ceil(F.col("size") / _TILE_SIDE).alias("columns"),
-        )
+        is_split, mixed = (F.col("size") > CROWDED_ABOVE) & (level < finest), _in_mixed_buckets(members)
+        yield _tiled(mixed, is_split)
         crowded = mixed.where(is_split)
         if crowded.isEmpty():
             return
@@ -116,6 +114,27 @@ def _uncrowded_buckets(members: DataFrame, nodes: DataFrame, **derived: Column)
         members = stage(in_few_tasks(with_parts.select("node_id", _finer_bucket(level), "class"), mixed))
 
 
+def _tiled(mixed: DataFrame, is_split: Column) -> DataFrame:
+    """The members of buckets with several classes, each bucket with its grid of tiles.
+
+    A member that ``is_active`` meets all others of its bucket. Those are the members outside the largest class, and
+    in a bucket that is split further only one of them.
+    """
+    is_outsider = F.col("class") != F.col("largest")
+    return mixed.select(
+        "node_id",
+        "bucket_id",
+        "class",
+        F.when(is_split, F.col("node_id") == F.col("drawn")).otherwise(is_outsider).alias("is_active"),
+        F.when(is_split, 1).otherwise(F.ceil(F.col("outsiders") / _TILE_SIDE)).alias("rows"),
+        F.ceil(F.col("size") / _TILE_SIDE).alias("columns"),
+    )
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    return stage(in_few_tasks(lookup(members, "inner", bucket_id=_mixed_buckets(members)), members))
+
+
 def _mixed_buckets(members: DataFrame) -> DataFrame:
     """The buckets with several classes: ``size``, the ``largest`` class, the ``outsiders`` and one ``drawn`` node."""
     lot = F.col("node_id").bitwiseXOR(F.col("bucket_id"))

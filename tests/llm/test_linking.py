@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import linking
@@ -35,6 +36,19 @@ def test_no_link_is_lost_in_crowded_buckets_that_cannot_be_split(table, without_
     assert sorted(found.collect()) == [(node, root) for node, root in expected.items() if node != root]
 
 
+@pytest.mark.parametrize("tile_side", [32, 2048], ids=["many tiles", "one tile"])
+def test_no_link_is_lost_between_members_that_share_nothing_but_a_crowded_bucket(spark, monkeypatch, tile_side):
+    monkeypatch.setattr(linking, "_TILE_SIDE", tile_side)
+    nodes = spark.range(200).selectExpr("id AS node_id", "id AS sketch", "array(id) AS parts", "id AS content")
+    found = similarity_classes(
+        shared_buckets(nodes.selectExpr("node_id", "0L AS bucket_id")),
+        nodes,
+        lambda first, second: first % 50 == second % 50,
+        lambda first, second: first % 100 == second % 100,
+    )
+    assert sorted(found.collect()) == [(node, node - 100) for node in range(100, 200)]
+
+
 def test_a_family_that_only_its_original_holds_together_takes_one_test_per_member(spark):
     tests = spark.sparkContext.accumulator(0)
 
