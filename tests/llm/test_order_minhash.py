@@ -45,6 +45,26 @@ def test_classes_equal_brute_force(table, without_broadcasts):
     )
 
 
+def templated_copies():
+    """Pairs of near copies that all begin with one passage, how they are searched for, and their classes."""
+    texts, copies = [], NearCopies(samples=1, sketches=8)
+    for pair in range(60):
+        own = words(60, pair)
+        texts += [words(40, "passage") + own, words(40, "passage") + edited(own, 15, pair)]
+    buckets = list(map(set, sketched(texts, copies)["parts"].to_pylist()))
+
+    def is_linked(first, second):
+        return buckets[first] & buckets[second] and are_near_copies(texts[first], texts[second])
+
+    return list(enumerate(map(" ".join, texts))), copies, classes_of(range(len(texts)), is_linked)
+
+
+def test_near_copies_are_found_through_the_buckets_of_a_common_passage(table):
+    docs, copies, classes = templated_copies()
+    assert len(set(classes.values())) < 70
+    assert_same_rows(near_duplicate_classes(table(DOCS, docs), copies).drop("class_size"), classes.items())
+
+
 def test_sketches_see_order_and_repetition():
     text = words(400, "order")
     variants = [text, edited(text, 2, 0), text[::-1], text * 2]
