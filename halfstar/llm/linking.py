@@ -7,13 +7,14 @@ Two nodes are linked if they share a bucket and pass a test; the classes are the
 2. A bucket with very many members outside its largest class may hide further families. To join those just as cheaply,
    it is split by further parts of the fingerprints, again and again (Bawa, Condie and Ganesan 2005).
 3. In every whole bucket, all members that are still of different classes meet, in tiles of bounded size. So the first
-   two steps only save tests. Different texts on one template cost a comparison of sketches for each pair of them.
+   two steps only save tests. Different texts on one template cost a comparison of sketches for each pair of them,
+   unless the caller has an index for such buckets, like that of :mod:`halfstar.llm.crowds`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +42,20 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
 
 
 def similarity_classes(
-    members: DataFrame, nodes: DataFrame, may_match: PairTest, matches: PairTest, **derived: Column
+    members: DataFrame,
+    nodes: DataFrame,
+    may_match: PairTest,
+    matches: PairTest,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+    **derived: Column,
 ) -> DataFrame:
     """``node_id`` and ``root_id``, the smallest node of its class, for every node that is not that root itself.
 
     ``members`` comes from :func:`shared_buckets`. ``nodes`` is a stored table with one row for each of its nodes:
     ``node_id``, a small ``sketch``, the ``parts`` of its fingerprint, equally many for all, and its ``content``. A
     pair in a bucket is linked if its sketches pass ``may_match`` and its contents pass ``matches``. Columns that are
-    ``derived`` from the stored ones are computed only for the nodes that come to need them.
+    ``derived`` from the stored ones are computed only for the nodes that come to need them. If given,
+    ``link_crowds`` takes the members of the buckets with many classes, and returns the pairs of classes that it links.
     """
 
     def stored(rows: DataFrame) -> DataFrame:
@@ -65,10 +72,11 @@ def similarity_classes(
         classed = members.join(roots, "node_id", "left").withColumn("class", root_or("node_id"))
         return _in_mixed_buckets(stored(classed.drop("size", "root_id")))
 
-    def joined(roots: DataFrame, tiled: DataFrame) -> DataFrame:
+    def joined(roots: DataFrame, tiled: DataFrame, *known_links: DataFrame) -> DataFrame:
         sketched = stored(tiled.join(nodes.select("node_id", "sketch"), "node_id"))
         bridges = passing(stored(_pairs_across_classes(sketched, may_match).distinct()), "content", matches)
-        merges = connected_components(bridges.select("class", "other_class").toDF("node_id", "other_id"))
+        links = reduce(DataFrame.unionByName, known_links, bridges.select("class", "other_class"))
+        merges = connected_components(links.toDF("node_id", "other_id"))
         merged = lookup(roots.toDF("node_id", "family_id"), family_id=merges.toDF("family_id", "root_id"))
         return stored(merged.select("node_id", root_or("family_id").alias("root_id")).unionByName(merges))
 
@@ -81,7 +89,11 @@ def similarity_classes(
     if not vast.isEmpty():
         families = joined(families, reduce(DataFrame.unionByName, _uncrowded_buckets(vast, nodes, **derived)))
         mixed = unsettled(families)
-    return joined(families, _tiled(mixed, is_split=F.lit(False)))
+    is_crowded, whole = F.col("outsiders") > CROWDED_ABOVE, partial(_tiled, is_split=F.lit(False))
+    if link_crowds is None or mixed.where(is_crowded).isEmpty():
+        return joined(families, whole(mixed))
+    crowd_links = link_crowds(whole(mixed.where(is_crowded)).drop("rows", "columns"))
+    return joined(families, whole(mixed.where(~is_crowded)), crowd_links)
 
 
 def root_or(node: str) -> Column:
@@ -102,7 +114,10 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 
 def _uncrowded_buckets(members: DataFrame, nodes: DataFrame, **derived: Column) -> Iterator[DataFrame]:
-    """Level by level, ever finer buckets with their tiles. They hold the likeliest pairs, in linear number."""
+    """Level by level, ever finer buckets with their tiles. They hold the likeliest pairs, in linear number.
+
+    This only settles pairs early. Those that a split parts still meet afterwards, in their whole bucket.
+    """
     finest = len(_SPLIT_WIDTHS) + 1
     for level in range(finest + 1):
         is_split, mixed = (F.col("size") > CROWDED_ABOVE) & (level < finest), _in_mixed_buckets(members)

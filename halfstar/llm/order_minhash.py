@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.alignment import banded_common_length
 from halfstar.llm.arrays import as_lists, in_portions, places_in_runs, run_lengths
+from halfstar.llm.crowds import crowd_links
 from halfstar.llm.documents import ROW_KEY, keyed_rows, valid_text
 from halfstar.llm.linking import root_or, shared_buckets, similarity_classes
 from halfstar.llm.staging import stage, stage_alone
@@ -90,7 +91,8 @@ def _grouped_rows(rows: DataFrame, copies: NearCopies) -> DataFrame:
     # Texts with the same words are one node, so exact copies cost nothing from here on.
     nodes = stage(sketched.drop(*ROW_KEY, "doc_id").dropDuplicates(["node_id"]), wide_rows=True)
     candidates = shared_buckets(nodes.select("node_id", F.explode("parts").alias("bucket_id")))
-    roots = similarity_classes(candidates, nodes, partial(_may_match, copies), _alignment_test(copies))
+    link_crowds = partial(crowd_links, nodes, copies.min_similarity, _labelled, partial(_are_near_copies, copies))
+    roots = similarity_classes(candidates, nodes, partial(_may_match, copies), _alignment_test(copies), link_crowds)
     members = lookup(sketched.select(*ROW_KEY, "doc_id", "node_id"), node_id=roots)
     return members.select(*ROW_KEY, "doc_id", root_or("node_id").alias("group_id"))
 

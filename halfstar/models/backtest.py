@@ -2,50 +2,115 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.models.bias import SHARED_LAMBDA, shrunk
-from halfstar.operators.lookup import lookup
-from halfstar.operators.totals import centered_sum, rating_totals, roll_up
+from halfstar.operators.lookup import find_hot_keys, lookup
+from halfstar.operators.sizing import bounded_tasks
+from halfstar.operators.totals import rating_totals, roll_up
+from halfstar.operators.user_blocks import map_user_blocks, number_users, squared_error
 from halfstar.sources.scratch import materialize
 
+# Per user and year: the earlier ratings and what the movie biases leave of them; then the number, sum and squares of
+# what they leave of the year's own, for all movies and for the fitted ones.
+_SUMS = ("n_u", "s_u", "n_all", "miss_all", "squares_all", "n_warm", "miss_warm", "squares_warm")
+_HISTORY = {"years": "rate_year", "counts": "n_ratings", "sums": "rating_sum"}
+
 
 def backtest_by_year(ratings: DataFrame, lam: float = SHARED_LAMBDA) -> DataFrame:
     """Per UTC year, the error on all its ratings and on the *warm* ones, whose user and movie were both fitted.
 
-    All fits run together, with the year that each predicts as one more key. A user's bias is fitted only for the
-    years in which they rate. Ratings without a valid time take no part.
+    All fits run together. A rating takes its movie's yearly totals along to its user's block, so it is shuffled
+    twice, however many years it is fitted for. Ratings without a valid time take no part.
     """
-    dated = ratings.withColumn("rate_year", utc_year(F.col("ts"))).where(F.col("rate_year").isNotNull())
+    dated = ratings.select("user_id", "item_id", "rating", utc_year(F.col("ts")).alias("rate_year"))
+    dated = dated.where(F.col("rate_year").isNotNull())
     item_years = materialize(rating_totals(dated, "item_id", "rate_year"))
     earlier = Window.orderBy("rate_year").rowsBetween(Window.unboundedPreceding, -1)
     n_train = F.coalesce(F.sum("n_ratings").over(earlier), F.lit(0))
     mu = F.try_divide(F.sum("rating_sum").over(earlier), n_train)
     # There are at most 9,999 years.
-    years = materialize(roll_up(item_years, "rate_year").select("rate_year", n_train.alias("n_train"), mu.alias("mu")))
-    all_years = F.lit([row.rate_year for row in years.collect()]).cast("array<int>")
-
-    def for_later_years(rows: DataFrame) -> DataFrame:
-        later = rows.withColumn("later", F.explode("years")).where(F.col("later") > F.col("rate_year"))
-        return later.withColumn("rate_year", F.col("later")).join(F.broadcast(years), "rate_year")
-
-    item_totals = roll_up(for_later_years(item_years.withColumn("years", all_years)), "rate_year", "item_id", "mu")
-    b_i = shrunk(centered_sum(F.col("mu")), "n_ratings", lam).alias("b_i")
-    items = materialize(item_totals.select("rate_year", "item_id", b_i))
-    active_years = materialize(dated.groupBy("user_id").agg(F.collect_set("rate_year").alias("years")))
-    needed = for_later_years(lookup(dated, "inner", user_id=active_years))
-    fitted = lookup(needed, "inner", ["rate_year"], item_id=items)
-    b_u = shrunk(F.sum(F.col("rating") - F.col("mu") - F.col("b_i")), F.count("*"), lam).alias("b_u")
-    users = materialize(fitted.groupBy("rate_year", "user_id").agg(b_u))
-
-    scored = lookup(dated, "left", ["rate_year"], item_id=items, user_id=users).join(F.broadcast(years), "rate_year")
-    error = F.col("rating") - F.col("mu") - F.coalesce("b_i", F.lit(0.0)) - F.coalesce("b_u", F.lit(0.0))
-    is_warm = F.col("b_i").isNotNull() & F.col("b_u").isNotNull()
-    return scored.groupBy("rate_year", "n_train").agg(
-        F.count("*").alias("n_ratings"),
-        F.count_if(is_warm).alias("n_warm"),
-        F.sqrt(F.avg(error * error)).alias("rmse_all"),
-        F.sqrt(F.avg(F.when(is_warm, error * error))).alias("rmse_warm"),
+    years = roll_up(item_years, "rate_year").select("rate_year", "n_ratings", n_train.alias("n_train"), mu.alias("mu"))
+    years = materialize(years)
+    calendar = sorted(years.collect())
+    n_ratings = sum(year.n_ratings for year in calendar)
+    year_means = np.array([year.rate_year for year in calendar]), np.array([year.mu or 0.0 for year in calendar])
+
+    with bounded_tasks(ratings.sparkSession, n_ratings):
+        busy = find_hot_keys(dated, ["user_id"])["user_id"]
+        schema = "user_id bigint, rate_year int, " + ", ".join(f"{name} double" for name in _SUMS)
+        user_years = partial(_user_years, lam, *year_means)
+        parts = map_user_blocks(_with_later_totals(dated, item_years), n_ratings, busy, user_years, schema)
+        errors = materialize(_yearly_errors(parts, lam))
+
+    def rmse(name: str) -> Column:
+        return F.when(F.col("n_train") > 0, F.sqrt(F.try_divide(f"squares_{name}", f"n_{name}"))).alias(f"rmse_{name}")
+
+    return years.join(errors, "rate_year").select(
+        "rate_year", "n_train", "n_ratings", F.col("n_warm").cast("bigint"), rmse("all"), rmse("warm")
+    )
+
+
+def _with_later_totals(dated: DataFrame, item_years: DataFrame) -> DataFrame:
+    """Each rating with its movie's totals: ``n_i`` and ``sum_i`` overall, and by year from its own year on."""
+    history = F.array_sort(F.collect_list(F.struct(*_HISTORY.values()))).alias("history")
+    overall = F.sum("n_ratings").alias("n_i"), F.sum("rating_sum").alias("sum_i")
+    items = item_years.groupBy("item_id").agg(*overall, history)
+    columns = {name: F.col("history")[field] for name, field in _HISTORY.items()}
+    known = lookup(dated, item_id=materialize(items.withColumns(columns).drop("history")))
+    own_year = F.array_position("years", F.col("rate_year")).cast("int")
+    return known.withColumns({name: F.slice(name, own_year, F.size(name)) for name in _HISTORY})
+
+
+def _user_years(lam: float, years: np.ndarray, means: np.ndarray, block: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The sums of a block. A user has them for the years in which they rate, and one who is spread for all."""
+    user_ids, is_spread, users = number_users(block)
+    own_years, width = years.searchsorted(block["rate_year"].to_numpy()), len(years)
+    every_year = np.flatnonzero(is_spread)[:, None] * width + np.arange(width)
+    visits = np.union1d(users * width + own_years, every_year)
+    own_visits = visits.searchsorted(users * width + own_years)
+    last_visits = visits.searchsorted((users + 1) * width) - 1
+
+    ratings = block["rating"].to_numpy()
+    n_i, sum_i = (block[name].fill_null(0).to_numpy() for name in ("n_i", "sum_i"))
+    lengths = pc.list_value_length(block["years"]).fill_null(0).to_numpy()
+    entry_years, counts, sums = (pc.list_flatten(block[name]).to_numpy() for name in _HISTORY)
+    entries = np.repeat(np.arange(len(block)) * width, lengths) + years.searchsorted(entry_years)
+    ends, (counts, sums) = lengths.cumsum(), (np.append(0, values.cumsum()) for values in (counts, sums))
+
+    def misses(rows: np.ndarray, year: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the mean and movie bias of a year leave of these ratings, and whether the movie was fitted by then."""
+        first, end, mu = entries.searchsorted(rows * width + year), ends[rows], means[year]
+        n, total = n_i[rows] - (counts[end] - counts[first]), sum_i[rows] - (sums[end] - sums[first])
+        return ratings[rows] - mu - np.divide(total - n * mu, n + lam, out=np.zeros(len(n)), where=n > 0), n > 0
+
+    miss, is_warm = misses(np.arange(len(block)), own_years)
+    scored = [np.bincount(own_visits, share * miss**power, len(visits)) for share in (1, is_warm) for power in range(3)]
+    n_u, s_u = np.zeros((2, len(visits)))
+    rows, reached = np.flatnonzero(n_i > 0), own_visits[n_i > 0]
+    while (goes_on := reached < last_visits[rows]).any():
+        rows, reached = rows[goes_on], reached[goes_on] + 1
+        np.add.at(n_u, reached, 1.0)
+        np.add.at(s_u, reached, misses(rows, visits[reached] % width)[0])
+    keys = {"user_id": user_ids.take(visits // width), "rate_year": years[visits % width].astype(np.int32)}
+    yield pa.record_batch(keys | dict(zip(_SUMS, (n_u, s_u, *scored), strict=True)))
+
+
+def _yearly_errors(parts: DataFrame, lam: float) -> DataFrame:
+    users = parts.groupBy("user_id", "rate_year").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    is_fitted = F.col("user_id").isNotNull() & (F.col("n_u") > 0)
+    b_u = F.when(is_fitted, shrunk(F.col("s_u"), "n_u", lam)).otherwise(0.0)
+    return users.groupBy("rate_year").agg(
+        F.sum("n_all").alias("n_all"),
+        F.sum(squared_error("n_all", "miss_all", "squares_all", b_u)).alias("squares_all"),
+        F.sum(F.when(is_fitted, F.col("n_warm")).otherwise(0)).alias("n_warm"),
+        F.sum(F.when(is_fitted, squared_error("n_warm", "miss_warm", "squares_warm", b_u))).alias("squares_warm"),
     )

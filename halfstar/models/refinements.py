@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.measures import root_mean_square
 from halfstar.models.bias import SHARED_LAMBDA, fit_biases, shrunk
+from halfstar.models.bias_blocks import refit_in_turn
 from halfstar.operators.features import split_titles, with_age, with_rate_year, with_year_features
-from halfstar.operators.lookup import SALT, HotKeys, find_hot_keys, lookup
-from halfstar.operators.sizing import partitions_for
+from halfstar.operators.lookup import lookup
 from halfstar.operators.splits import stack
-from halfstar.operators.totals import centered_sum, rating_totals
-from halfstar.sources.scratch import RollingCheckpoint, materialize
+from halfstar.sources.scratch import materialize
 
 # The terms that follow the movie and the user bias, in the order of fitting, and their columns.
 FEATURE_TERMS = {"genres": "genres", "age": "age_at_rating", "release_year": "release_year"}
@@ -21,31 +20,18 @@ FEATURE_TERMS = {"genres": "genres", "age": "age_at_rating", "release_year": "re
 def alternating_biases(ratings: DataFrame, passes: int = 10, lam: float = SHARED_LAMBDA) -> DataFrame:
     """Refit movie and user biases in turn: ``side``, ``key_id``, ``first_bias`` and the last ``bias``.
 
-    The first pass is the ordinary model. For the others the rated pairs are partitioned once by salted
-    user and once by salted movie and cached, so that each step shuffles only biases and partial sums.
+    The first pass is the ordinary model. For the others the ratings are cached in blocks, so that a step shuffles
+    one number for each movie and block of users in which it is rated.
     """
     first = fit_biases(ratings, lam, lam)
     starts = {
         "item": first.items.select("item_id", F.col("b_i").alias("bias")),
         "user": first.users.select("user_id", F.col("b_u").alias("bias")),
     }
-    totals = rating_totals(ratings, "user_id", "item_id")
-    pairs = materialize(totals.select("user_id", "item_id", "n_ratings", centered_sum(first.mean).alias("s")))
-    hot = find_hot_keys(pairs, ["user_id", "item_id"])
-    partitions = partitions_for(pairs)
-    placed = {
-        key: hot[key].salt(pairs).repartition(partitions, key, SALT).sortWithinPartitions(key, SALT).persist()
-        for key in hot
-    }
-    item_state, user_state = RollingCheckpoint(ratings.sparkSession), RollingCheckpoint(ratings.sparkSession)
     items, users = starts.values()
-    try:
-        for _ in range(passes - 1):
-            items = item_state.advance(_refit(placed["user_id"], hot["user_id"], users, "item_id", lam))
-            users = user_state.advance(_refit(placed["item_id"], hot["item_id"], items, "user_id", lam))
-    finally:
-        for rows in placed.values():
-            rows.unpersist()
+    if passes > 1:
+        centered = ratings.select("user_id", "item_id", (F.col("rating") - first.mean).alias("s"))
+        items, users = refit_in_turn(centered, first.n_ratings, users, passes - 1, lam)
     sides = {
         side: starts[side].toDF("key_id", "first_bias").join(last.toDF("key_id", "bias"), "key_id")
         for side, last in (("item", items), ("user", users))
@@ -53,13 +39,6 @@ def alternating_biases(ratings: DataFrame, passes: int = 10, lam: float = SHARED
     return stack("side", sides).select("side", "key_id", "first_bias", "bias")
 
 
-def _refit(pairs: DataFrame, hot: HotKeys, fixed: DataFrame, key: str, lam: float) -> DataFrame:
-    """The biases of ``key``, given the ``fixed`` ones of the side by which ``pairs`` is partitioned."""
-    remainder = F.col("s") - F.col("n_ratings") * F.col("bias")
-    joined = pairs.join(hot.replicate(fixed), [hot.key, SALT])
-    return joined.groupBy(key).agg(shrunk(F.sum(remainder), F.sum("n_ratings"), lam).alias("bias"))
-
-
 def feature_bias_errors(train: DataFrame, test: DataFrame, movies: DataFrame, lam: float = SHARED_LAMBDA) -> DataFrame:
     """The test error after each of five terms: movie, user, genre combination, movie age, release year."""
     model = fit_biases(train, lam, lam)
