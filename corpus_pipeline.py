@@ -12,7 +12,7 @@ from halfstar.llm.bpe import encode_documents
 from halfstar.llm.language_id import keep_identified
 from halfstar.llm.line_dedup import drop_repeated_lines
 from halfstar.llm.order_minhash import drop_near_duplicates
-from halfstar.llm.pieces import read_tokenizer
+from halfstar.llm.pieces import tokenizer_text
 from halfstar.llm.queries import WORD_TOKENIZER, corpus_language_model, corpus_mix, read_corpus_table
 from halfstar.sources.scratch import scratch_path, scratch_scope
 
@@ -47,7 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per input row: ``doc_id``, its BPE ``ids`` and their number ``n_tokens``. A null text has none."""
-    return encode_documents(docs, read_tokenizer(WORD_TOKENIZER)).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    return encode_documents(docs, tokenizer_text(WORD_TOKENIZER)).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from halfstar.llm.arrays import as_lists, in_portions, offsets_of, portions
 from halfstar.llm.documents import ids_and_texts
 from halfstar.llm.merge_automaton import MergeAutomaton, compile_merges
-from halfstar.llm.pieces import require_word_boundaries, worker_memory
+from halfstar.llm.pieces import require_word_boundaries, without_limits, worker_memory
 from halfstar.operators.sizing import spread_if_small
 
 _PORTION_BYTES, _MEMORY_BYTES = 3 * 1024**2, 14 * 1024**2
@@ -36,7 +36,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, with_decoded: bool =
     is encoded whole. Ids may be null or repeated. An empty table gives no rows, and further columns are ignored,
     whatever their names. The tables that are broadcast grow with the vocabulary only.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(compile_tokenizer(tokenizer_json))
+    tables = _shared_tables(docs.sparkSession.sparkContext, tokenizer_json)
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
     return spread_if_small(ids_and_texts(docs)).mapInArrow(partial(_encode_batches, tables, with_decoded), schema)
 
@@ -46,7 +46,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
 
     A byte-level decoder restores the bytes. Without a decoder the labels are joined by spaces.
     """
-    tables = encoded.sparkSession.sparkContext.broadcast(compile_tokenizer(tokenizer_json))
+    tables = _shared_tables(encoded.sparkSession.sparkContext, tokenizer_json)
 
     def decode(ids: pa.Array) -> pa.Array:
         return _emit_labels(tables.value, ids)
@@ -55,7 +55,26 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     return encoded.select("doc_id", F.arrow_udf(decode, "string")(F.coalesce(known, F.array())).alias("text"))
 
 
+def _shared_tables(context: SparkContext, tokenizer_json: str) -> Broadcast:
+    return context.broadcast(_compile_in_task(context, tokenizer_json))
+
+
 @lru_cache(maxsize=4)
+def _compile_in_task(context: SparkContext, tokenizer_json: str) -> dict:
+    """Compiling takes over ten times the memory of its result, and a process does not give that back."""
+
+    def tables_or_refusal(text: str) -> dict | ValueError:
+        try:
+            return compile_tokenizer(without_limits(text))
+        except ValueError as refusal:
+            return refusal
+
+    (outcome,) = context.parallelize([tokenizer_json], 1).map(tables_or_refusal).collect()
+    if isinstance(outcome, ValueError):
+        raise outcome
+    return outcome
+
+
 def compile_tokenizer(tokenizer_json: str) -> dict:
     """All that tasks need of a byte-level BPE tokenizer, with or without word-end marks, as plain values."""
     description = json.loads(tokenizer_json)

@@ -25,7 +25,17 @@ _PROBE = "It's 12.5, Dr. Öz said,\n\n  café 日本 x..y, (a) \n end.\nNew York
 
 def read_tokenizer(file_name: str, folder: str | None = None) -> str:
     """The JSON of a tokenizer file in ``folder``, by default ``$TOKENIZER_DIR``, without truncation and padding."""
-    tokenizer = Tokenizer.from_file(str(Path(folder or os.environ["TOKENIZER_DIR"], file_name)))
+    return without_limits(tokenizer_text(file_name, folder))
+
+
+def tokenizer_text(file_name: str, folder: str | None = None) -> str:
+    """Like :func:`read_tokenizer`, but the file as it is, which spares this process the memory of loading it."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8")
+
+
+def without_limits(tokenizer_json: str) -> str:
+    """The same tokenizer without truncation and padding."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer.to_str()
