@@ -3,12 +3,16 @@
 Listing their pairs would take rows in the square of their number. Instead the bucket is cut into tiles of a bounded
 number of words, and a task returns only the links that join two classes. It finds them by prefix filtering (Xiao et al.
 2008): texts with enough words in common must share one of their rarest, and the words of a template are the commonest.
+
+A text goes to every tile of its row and column, so a growing bucket copies it ever more often. The tiles are therefore
+searched in waves, each of which frees its copies before the next begins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +22,12 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import offsets_of, places_in_runs
 from halfstar.llm.staging import in_few_tasks, probably_among, stage
 from halfstar.operators.lookup import lookup
+from halfstar.operators.sizing import estimated_bytes
 from halfstar.session import shuffle_partitions
 
 _TILE_WORDS = 2**19
+# A wave shuffles about half as many bytes as all nodes take, or so many if that is more.
+_MIN_WAVE_BYTES = 256 * 1024**2
 
 Items = Callable[[np.ndarray], np.ndarray]
 Test = Callable[[np.ndarray, np.ndarray], bool]
@@ -36,25 +43,33 @@ def crowd_links(nodes: DataFrame, share: float, items_of: Items, matches: Test,
     described = stage(probably_among(nodes, members, "node_id").select("node_id", "parts", "content"), wide_rows=True)
     weights = described.select("node_id", (F.length("content") / 4 + F.size("parts")).alias("words"))
 
-    def tiles(words: Column) -> Column:
-        return F.ceil(F.sum(words) / _TILE_WORDS)
+    def tiles(words: str) -> Column:
+        return F.ceil(F.col(words) / _TILE_WORDS)
 
     weighed = members.join(weights, "node_id").groupBy("bucket_id")
-    words = F.col("words")
-    grids = weighed.agg(tiles(F.when(F.col("is_active"), words)).alias("rows"), tiles(words).alias("columns"))
-    placed = lookup(members, "inner", bucket_id=stage(in_few_tasks(grids, members)))
+    totals = weighed.agg(F.sum(F.when(F.col("is_active"), F.col("words"))).alias("active"), F.sum("words").alias("all"))
+    grids = stage(in_few_tasks(totals.withColumns({"rows": tiles("active"), "columns": tiles("all")}), members))
+    copied_words = grids.agg(F.sum(F.col("all") * F.col("rows") + F.col("active") * (F.col("columns") - 1))).first()[0]
+    waves = max(1, math.ceil(4 * (copied_words or 0) / max(_MIN_WAVE_BYTES, estimated_bytes(nodes) // 2)))
+    placed = lookup(members, "inner", bucket_id=grids.drop("active", "all"))
     row, column = (F.pmod(F.xxhash64("node_id"), count) for count in ("rows", "columns"))
     tile, columns = F.col("tile"), F.col("columns")
     down = F.sequence(column, F.col("rows") * columns - 1, columns)
     across = F.sequence(row * columns, (row + 1) * columns - 1)
-    met = placed.withColumn("tile", F.explode(F.when(F.col("is_active"), F.array_union(down, across)).otherwise(down)))
+    own_tiles = F.when(F.col("is_active"), F.array_union(down, across)).otherwise(down)
     asks = F.col("is_active") & (F.floor(tile / columns) == row)
-    roles = met.select(*members.columns, "tile", asks.alias("asks"), (tile % columns == column).alias("answers"))
+    roles = "tile", asks.alias("asks"), (tile % columns == column).alias("answers")
     link = partial(_tile_links, share, items_of, matches)
     # Spark would merge tasks by their compressed size, which says little about the work in a tile.
     tasks = max(members.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(members.sparkSession))
-    tiled = roles.join(described, "node_id").repartition(tasks, "bucket_id", "tile").groupBy("bucket_id", "tile")
-    return stage(tiled.applyInArrow(lambda rows: link(rows), "class bigint, other_class bigint"))
+
+    def links_of(wave: int) -> DataFrame:
+        due = F.filter(own_tiles, lambda number: F.pmod(F.xxhash64("bucket_id", number), F.lit(waves)) == wave)
+        met = placed.withColumn("tile", F.explode(due)).select(*members.columns, *roles)
+        tiled = met.join(described, "node_id").repartition(tasks, "bucket_id", "tile").groupBy("bucket_id", "tile")
+        return stage(tiled.applyInArrow(lambda rows: link(rows), "class bigint, other_class bigint"))
+
+    return reduce(DataFrame.unionByName, map(links_of, range(waves)))
 
 
 def _tile_links(share: float, items_of: Items, matches: Test, tile: pa.Table) -> pa.Table:

@@ -26,7 +26,7 @@ from halfstar.llm.arrays import as_lists, in_portions, places_in_runs, run_lengt
 from halfstar.llm.crowds import crowd_links
 from halfstar.llm.documents import ROW_KEY, keyed_rows, valid_text
 from halfstar.llm.linking import root_or, shared_buckets, similarity_classes
-from halfstar.llm.staging import stage, stage_alone
+from halfstar.llm.staging import once_each, stage, stage_alone
 from halfstar.llm.words import ngram_hashes, scramble, split_words
 from halfstar.operators.lookup import lookup
 from halfstar.operators.sizing import spread_if_small
@@ -89,7 +89,7 @@ def _grouped_rows(rows: DataFrame, copies: NearCopies) -> DataFrame:
     schema += ", sketch struct<size: bigint, parity: array<bigint>, signs: array<bigint>>"
     sketched = stage(texts.mapInArrow(partial(_sketch_texts, copies), schema), wide_rows=True)
     # Texts with the same words are one node, so exact copies cost nothing from here on.
-    nodes = stage(sketched.drop(*ROW_KEY, "doc_id").dropDuplicates(["node_id"]), wide_rows=True)
+    nodes = once_each(sketched.drop(*ROW_KEY, "doc_id"), "node_id")
     candidates = shared_buckets(nodes.select("node_id", F.explode("parts").alias("bucket_id")))
     link_crowds = partial(crowd_links, nodes, copies.min_similarity, _labelled, partial(_are_near_copies, copies))
     roots = similarity_classes(candidates, nodes, partial(_may_match, copies), _alignment_test(copies), link_crowds)
