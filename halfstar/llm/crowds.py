@@ -51,7 +51,7 @@ def crowd_links(nodes: DataFrame, share: float, items_of: Items, matches: Test,
     grids = stage(in_few_tasks(totals.withColumns({"rows": tiles("active"), "columns": tiles("all")}), members))
     copied_words = grids.agg(F.sum(F.col("all") * F.col("rows") + F.col("active") * (F.col("columns") - 1))).first()[0]
     waves = max(1, math.ceil(4 * (copied_words or 0) / max(_MIN_WAVE_BYTES, estimated_bytes(nodes) // 2)))
-    placed = lookup(members, "inner", bucket_id=grids.drop("active", "all"))
+    placed = stage(in_few_tasks(lookup(members, "inner", bucket_id=grids.drop("active", "all")), members))
     row, column = (F.pmod(F.xxhash64("node_id"), count) for count in ("rows", "columns"))
     tile, columns = F.col("tile"), F.col("columns")
     down = F.sequence(column, F.col("rows") * columns - 1, columns)

@@ -26,7 +26,7 @@ from halfstar.llm.arrays import as_lists, in_portions, places_in_runs, run_lengt
 from halfstar.llm.crowds import crowd_links
 from halfstar.llm.documents import ROW_KEY, keyed_rows, valid_text
 from halfstar.llm.linking import root_or, shared_buckets, similarity_classes
-from halfstar.llm.staging import once_each, stage, stage_alone
+from halfstar.llm.staging import once_each, probably_among, stage, stage_alone
 from halfstar.llm.words import ngram_hashes, scramble, split_words
 from halfstar.operators.lookup import lookup
 from halfstar.operators.sizing import spread_if_small
@@ -83,20 +83,30 @@ def _classes(rows: DataFrame, copies: NearCopies) -> DataFrame:
 
 
 def _grouped_rows(rows: DataFrame, copies: NearCopies) -> DataFrame:
+    """The texts are read twice, so that only those which share a bucket with another have their words stored."""
     texts = spread_if_small(rows).select(*ROW_KEY, F.col("row.doc_id").cast("bigint"), valid_text("row.text"))
-    texts = texts.toDF(*ROW_KEY, "doc_id", "text")
-    schema = "sort_id bigint, row_id bigint, doc_id bigint, node_id bigint, parts array<bigint>, content binary"
-    schema += ", sketch struct<size: bigint, parity: array<bigint>, signs: array<bigint>>"
-    sketched = stage(texts.mapInArrow(partial(_sketch_texts, copies), schema), wide_rows=True)
-    # Texts with the same words are one node, so exact copies cost nothing from here on.
-    nodes = once_each(sketched.drop(*ROW_KEY, "doc_id"), "node_id")
-    candidates = shared_buckets(nodes.select("node_id", F.explode("parts").alias("bucket_id")))
+    texts = texts.toDF(*ROW_KEY, "doc_id", "text").withColumn("text_id", F.xxhash64("text"))
+    schema = "sort_id bigint, row_id bigint, doc_id bigint, text_id bigint, node_id bigint, parts array<bigint>"
+    sketched = stage(texts.mapInArrow(partial(_sketch_texts, copies, with_words=False), schema), wide_rows=True)
+    # Texts with the same words are one node, so exact copies add nothing to the buckets.
+    distinct = once_each(sketched.drop(*ROW_KEY, "doc_id"), "node_id")
+    candidates = shared_buckets(distinct.select("node_id", F.explode("parts").alias("bucket_id")))
+    wanted = stage(probably_among(distinct.select("node_id", "text_id"), candidates, "node_id"))
+    nodes = _described(probably_among(texts.select("text_id", "text"), wanted, "text_id"), copies)
     link_crowds = partial(crowd_links, nodes, copies.min_similarity, _labelled, partial(_are_near_copies, copies))
     roots = similarity_classes(candidates, nodes, partial(_may_match, copies), _alignment_test(copies), link_crowds)
     members = lookup(sketched.select(*ROW_KEY, "doc_id", "node_id"), node_id=roots)
     return members.select(*ROW_KEY, "doc_id", root_or("node_id").alias("group_id"))
 
 
+def _described(texts: DataFrame, copies: NearCopies) -> DataFrame:
+    """One stored row for each node of these texts, with all that it takes to compare it with another."""
+    schema = "node_id bigint, parts array<bigint>, content binary"
+    schema += ", sketch struct<size: bigint, parity: array<bigint>, signs: array<bigint>>"
+    described = texts.select("text").mapInArrow(partial(_sketch_texts, copies), schema)
+    return once_each(stage(described, wide_rows=True), "node_id")
+
+
 def _may_match(copies: NearCopies, first: Column, second: Column) -> Column:
     """It takes an unmatched word to change the size by one or to flip a parity bit, but parities saturate.
 
@@ -179,7 +189,10 @@ def _lowest_in_text_order(items: np.ndarray, multipliers: np.ndarray, samples: i
     return items[places]
 
 
-def _sketch_texts(copies: NearCopies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_texts(
+    copies: NearCopies, batches: Iterator[pa.RecordBatch], with_words: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by ``node_id`` and ``parts``, and ``with_words`` also by ``content`` and ``sketch``."""
     random = np.random.default_rng(copies.seed)
     multipliers = random.integers(2**32, size=copies.sketches, dtype=np.uint32) | 1
     weights = random.integers(2**64, size=(copies.sketches, copies.samples), dtype=np.uint64) | 1
@@ -193,7 +206,8 @@ def _sketch_texts(copies: NearCopies, batches: Iterator[pa.RecordBatch]) -> Iter
         described = {
             "node_id": np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).view(np.int64),
             "parts": as_lists(parts.ravel(), np.arange(len(texts) + 1) * copies.sketches),
-            "content": [words.tobytes() for words in texts],
-            "sketch": pa.array(map(_small_sketch, texts), _SKETCH),
         }
-        yield pa.record_batch({name: batch[name] for name in (*ROW_KEY, "doc_id")} | described)
+        if with_words:
+            described["content"] = [words.tobytes() for words in texts]
+            described["sketch"] = pa.array(map(_small_sketch, texts), _SKETCH)
+        yield pa.record_batch({name: batch[name] for name in batch.schema.names if name != "text"} | described)
